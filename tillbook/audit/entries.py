@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import moment, month_start, timestamp_text
-from tillbook.functions.documents import integer_field, parse_all_fields
+from tillbook.functions.documents import as_integer, parse_all_fields, parse_fields
 from tillbook.ingest.order_changes import CHANGED_COLUMNS, real_effects
 from tillbook.operators.ordered import Total, latest_per_key, running
 from tillbook.sources.scratch import stage
@@ -17,7 +17,8 @@ LOG_ORDER = ("logged_at", "audit_id")
 
 def record_id() -> Column:
     """The integer "id" of an entry's new document or, failing that, of its old one."""
-    return F.coalesce(*(integer_field(F.col(side), "id") for side in ("new_data", "old_data")))
+    documents = (parse_fields(F.col(side), "id") for side in ("new_data", "old_data"))
+    return F.coalesce(*(as_integer(document["id"]) for document in documents))
 
 
 def activity(log: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Strict reading of JSON objects held in text columns.
+"""Strict reading of JSON objects held in text columns. A repeated key's last value counts.
 
-Values come back as variants, which keep their JSON type and up to 38 exact digits, and which
-tell an explicit null (a variant) from an omitted key (SQL null). A repeated key's last value
-counts.
+On its own, ``from_json`` reads 7 as a string if asked to, takes an explicit null for an omitted
+key and passes long numbers through a double. So before it runs, each scalar is wrapped in a
+string that keeps what was written: a string "abc" becomes "|abc", and 1.005, true and null become
+"1.005|", "true|" and "null|". The ``as_`` functions read such marked values.
 """
 
 from collections.abc import Callable
@@ -13,43 +14,84 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
 
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_UP_TO_SCALAR = rf'(?:[^":]++|"{_CHARACTERS}"|:(?=\s*+[\[{{]))*+:[ \t\r\n]*+'
+_NEXT_SCALAR = rf'\G({_UP_TO_SCALAR})(?:({_NUMBER}|true|false|null)|"({_CHARACTERS})")'
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often ``use`` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
 
+def parse_fields(text: Column, *names: str) -> Column:
+    """The named top-level fields as a struct of marked values; null unless the text is one object."""
+    fields = ", ".join(f"`{name}`: string" for name in (*names, _SEAL))
+    return _parse_object(F.regexp_replace(text, _NEXT_SCALAR, '$1"$2|$3"'), f"struct<{fields}>")
 
-def _parse_object(text: Column, shape: str) -> Column:
-    """Parse text that must be exactly one JSON object; anything else gives null.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is put in an
-    array ahead of a seal made from its hash: the parser only arrives at that seal, as the second
-    element, if the text was one value and nothing more.
-    """
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+def is_object(text: Column) -> Column:
+    """Whether the text is exactly one valid JSON object."""
+    return _parse_object(text, f"struct<{_SEAL}: string>").isNotNull()
+
 
-    def first_if_sealed(values: Column) -> Column:
-        sealed = F.get(values, 1)[_SEAL].cast("string") == seal
-        return F.when((F.size(values) == 2) & sealed, values[0])
+def has_value(marked: Column) -> Column:
+    """Whether a field is present and not JSON null."""
+    return marked.isNotNull() & (marked != "null|")
 
-    return _once(F.from_json(wrapped, f"array<{shape}>", _STRICT), first_if_sealed)
 
+def as_integer(marked: Column) -> Column:
+    """A JSON integer that fits 64 bits, else null. Neither "7" nor 7.0 is one."""
+    return F.regexp_extract(marked, r"^(-?[0-9]+)\|", 1).try_cast("bigint")
 
-def parse_fields(text: Column, *names: str) -> Column:
-    """The named top-level fields as a struct of variants; null unless the text is one object."""
-    fields = ", ".join(f"`{name}`: variant" for name in (*names, _SEAL))
-    return _parse_object(text, f"struct<{fields}>")
+
+def as_text(marked: Column) -> Column:
+    """A JSON string, else null."""
+    return F.when(marked.startswith("|"), F.substr(marked, F.lit(2)))
+
+
+def as_decimal(marked: Column, decimal_type: str) -> Column:
+    """A JSON number rounded as written, half away from zero; null if it is none or does not fit."""
+    number = F.regexp_extract(marked, rf"^({_NUMBER})\|", 1)
+    # Rounding a number like 1e-999999999 exactly would never finish.
+    is_negligible = F.abs(number.try_cast("double")) < 1e-40
+    return F.when(is_negligible, "0").otherwise(number).try_cast(decimal_type)
+
+
+def as_timestamp(marked: Column) -> Column:
+    """A JSON string that names a real time as 'yyyy-MM-dd HH:mm:ss', else null."""
+    well_formed = F.regexp_extract(marked, r"^\|(?!0000)(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)\z", 1)
+    return well_formed.try_cast("timestamp_ntz")
 
 
 def parse_all_fields(text: Column) -> Column:
-    """All top-level fields as a map of variants; null unless the text is one object."""
+    """All top-level fields as a map of variants; null unless the text is one object.
+
+    A field that holds JSON null has a variant null, which is not SQL null.
+    """
     # A variant cannot hold a nested object that repeats a key; such documents are read as text.
-    as_text = F.transform_values(
+    as_texts = F.transform_values(
         _parse_object(text, "map<string, string>"),
         lambda _, value: F.coalesce(value.cast("variant"), F.parse_json(F.lit("null"))),
     )
-    return _once(F.coalesce(_parse_object(text, "map<string, variant>"), as_text), _last_per_key)
+    return _once(F.coalesce(_parse_object(text, "map<string, variant>"), as_texts), _last_per_key)
+
+
+def _parse_object(text: Column, shape: str) -> Column:
+    """Parse text that must be exactly one JSON object; anything else gives null.
+
+    Spark's parser stops after the first value and ignores what follows. So the text is put in an
+    array ahead of a seal made from its hash: the parser only arrives at that seal, as the second
+    element, if the text was one value and nothing more.
+    """
+
+    def parse(document: Column) -> Column:
+        seal = F.xxhash64(document).cast("string")
+        wrapped = F.concat(F.lit("["), document, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+
+        def first_if_sealed(values: Column) -> Column:
+            sealed = F.get(values, 1)[_SEAL].cast("string") == seal
+            return F.when((F.size(values) == 2) & sealed, values[0])
+
+        return _once(F.from_json(wrapped, f"array<{shape}>", _STRICT), first_if_sealed)
+
+    return _once(text, parse)
 
 
 def _last_per_key(fields: Column) -> Column:
@@ -62,34 +104,6 @@ def _last_per_key(fields: Column) -> Column:
     return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(fields)
 
 
-def has_value(value: Column) -> Column:
-    """Whether a field is present and not JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
-def as_integer(value: Column) -> Column:
-    """A JSON integer that fits 64 bits, else null. Neither "7" nor 7.0 is one."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
-
-
-def as_text(value: Column) -> Column:
-    """A JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def as_decimal(value: Column, decimal_type: str) -> Column:
-    """A JSON number rounded half away from zero; null if it is no number or does not fit."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, value.try_cast(decimal_type))
-
-
-def as_timestamp(value: Column) -> Column:
-    """A JSON string that names a real time as 'yyyy-MM-dd HH:mm:ss', else null."""
-    text = as_text(value)
-    well_formed = text.rlike(r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z")
-    return F.when(well_formed, text.try_cast("timestamp_ntz"))
-
-
-def integer_field(text: Column, name: str) -> Column:
-    """One top-level integer of a JSON object, else null."""
-    return _once(parse_fields(text, name)[name], as_integer)
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]

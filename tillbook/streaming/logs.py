@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.audit.entries import record_id
 from tillbook.functions.dates import hour_start
-from tillbook.functions.documents import parse_fields
+from tillbook.functions.documents import is_object
 from tillbook.functions.money import or_zero
 from tillbook.health.statements import is_workload
 from tillbook.operators.constraints import any_of, is_too_long
@@ -117,7 +117,7 @@ def _first_deliveries(warehouse: Warehouse, log: TableSpec, rows: DataFrame) ->
 
 def _audit_outcome() -> Column:
     texts = F.col("old_data"), F.col("new_data")
-    is_unreadable = any_of(text.isNotNull() & parse_fields(text).isNull() for text in texts)
+    is_unreadable = any_of(text.isNotNull() & ~is_object(text) for text in texts)
     return (
         F.when(is_too_long(AUDIT_LOG.fields), "too_long")
         .when(is_unreadable, "bad_document")
