@@ -93,7 +93,7 @@ def test_building_a_shop_drops_the_earlier_one_with_its_dependents(spark, awkwar
 def test_a_repeated_primary_key_stops_the_load(spark, tmp_path, target):
     shop = awkward_shop.tables()
     source = write_tables(tmp_path / "source", shop | {ORDERS: shop[ORDERS] + shop[ORDERS][:1]})
-    with pytest.raises(ValueError, match="order_id -3 more than once"):
+    with pytest.raises(ValueError, match=r"primary_key on order_id \(1\)"):
         JOBS["load_shop_database"](spark, source, target)
     assert Warehouse(spark, target).table_names() == []
 

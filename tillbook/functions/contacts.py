@@ -32,8 +32,9 @@ _PLAIN_LETTERS = {
 
 def email_key(email: Column) -> Column:
     """An email without surrounding spaces, ASCII capitals, or the prefix of a copied account."""
-    lowered = F.translate(F.trim(email), string.ascii_uppercase, string.ascii_lowercase)
-    return F.nullif(F.regexp_replace(lowered, "^dup_", ""), F.lit(""))
+    capitals_lowered = F.translate(email, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(_is_ascii(email), F.lower(email)).otherwise(capitals_lowered)
+    return F.nullif(F.regexp_replace(F.trim(lowered), "^dup_", ""), F.lit(""))
 
 
 def phone_key(phone: Column) -> Column:
@@ -48,8 +49,9 @@ def digits_of(text: Column) -> Column:
 def words_of(text: Column) -> Column:
     """The words of a text in lower case, without accents or punctuation."""
     plain = F.translate(F.lower(text), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    joined = F.regexp_replace(plain, r"[\p{M}'’]", "")
-    return F.regexp_extract_all(joined, F.lit(r"[\p{L}\p{N}]+"), 0)
+    plain = F.regexp_replace(plain, r"[\u0300-\u036f’]", "")
+    joined = F.replace(F.when(_is_ascii(text), F.lower(text)).otherwise(plain), F.lit("'"))
+    return F.regexp_extract_all(joined, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
 def name_key(name: Column) -> Column:
@@ -65,3 +67,8 @@ def place_key(place: Column) -> Column:
     )
     words = F.transform(words_of(place), lambda word: F.coalesce(F.try_element_at(short, word), word))
     return F.nullif(F.array_join(words, " "), F.lit(""))
+
+
+def _is_ascii(text: Column) -> Column:
+    """Lets the great majority of texts skip ``translate``, which is slow."""
+    return F.octet_length(text) == F.length(text)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
+from tillbook.operators.per_column import count_distinct
 from tillbook.sources.schema import Field, TableSpec
 
 
@@ -56,39 +57,27 @@ def constraint_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     Keys count the rows beyond the first for each value. Nulls never collide, but a null primary
     key is a violation in itself.
     """
-
-    def rule(kind: str, column: str, **values: Column) -> Column:
-        named = (value.alias(name) for name, value in values.items())
-        return F.struct(
-            F.lit(kind).alias("constraint_type"), F.lit(column).alias("column_name"), *named
-        )
-
-    keys = [("primary_key", spec.key)]
-    broken = [("primary_key", spec.key, F.col(spec.key).isNull())]
+    # For keys these count all rows concerned; their distinct values are subtracted below.
+    rules = [("primary_key", spec.key, F.lit(True))]
     for field in spec.fields:
         if field.unique:
-            keys.append(("unique", field.name))
-            broken.append(("unique", field.name, F.lit(False)))
+            rules.append(("unique", field.name, F.isnotnull(field.name)))
         if field.required:
-            broken.append(("not_null", field.name, lacks_value([field])))
+            rules.append(("not_null", field.name, F.isnull(field.name)))
         if field.max_length:
-            broken.append(("max_length", field.name, is_too_long([field])))
-
-    counts = [rule(kind, column, violations=F.count_if(test)) for kind, column, test in broken]
-    row_rules = rows.agg(F.array(*counts).alias("rules")).select(F.inline("rules"))
-    values = [rule(kind, column, value=F.col(column).cast("string")) for kind, column in keys]
-    repeats = (
-        rows.select(F.inline(F.array(*values)))
-        .where(F.col("value").isNotNull())
-        .groupBy("constraint_type", "column_name", "value")
-        .agg((F.count("*") - 1).alias("violations"))
-        .where("violations > 0")
-        .drop("value")
+            rules.append(("max_length", field.name, F.length(field.name) > field.max_length))
+    counts = [
+        F.struct(F.lit(kind), F.lit(column), F.count_if(test)) for kind, column, test in rules
+    ]
+    counted = rows.agg(F.array(*counts).alias("rules")).select(
+        F.inline("rules").alias("constraint_type", "column_name", "rows")
     )
-    return (
-        row_rules.unionByName(repeats)
-        .groupBy("constraint_type", "column_name")
-        .agg(F.sum("violations").alias("violations"))
+
+    keys = rows.select(spec.key, *(field.name for field in spec.fields if field.unique))
+    is_key = F.col("constraint_type").isin("primary_key", "unique")
+    allowed = F.coalesce(F.when(is_key, F.col("distinct_count")), F.lit(0))
+    return counted.join(count_distinct({spec.name: keys}), "column_name", "left").select(
+        "constraint_type", "column_name", (F.col("rows") - allowed).alias("violations")
     )
 
 
@@ -102,6 +91,4 @@ def require_valid(rows: DataFrame, spec: TableSpec) -> None:
 
 def require_unique_key(rows: DataFrame, spec: TableSpec) -> None:
     """Raise ``ConstraintError`` if a primary key occurs twice."""
-    repeated = rows.dropna(subset=spec.key).groupBy(spec.key).count().where("count > 1").first()
-    if repeated:
-        raise ConstraintError(f"{spec.name} has {spec.key} {repeated[0]} more than once.")
+    require_valid(rows.dropna(subset=spec.key), TableSpec(spec.name, spec.fields[:1]))

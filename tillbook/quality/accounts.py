@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.contacts import digits_of, email_key, name_key, phone_key, place_key
 from tillbook.operators.components import connected_components, link_by_key
-from tillbook.operators.joins import union_all
+from tillbook.operators.constraints import any_of
+from tillbook.operators.joins import lookup, union_all
 from tillbook.sources.schema import SIGN_UP_COLUMNS
 from tillbook.sources.scratch import stage
 
@@ -65,26 +66,32 @@ def similar_records(customers: DataFrame, sign_ups: DataFrame) -> DataFrame:
     records = union_all(
         [_records(customers, "account", "customer_id"), _records(sign_ups, "sign_up", "intake_id")]
     )
-    records = stage(_with_details(records.distinct()))
+    # Staging fixes the generated node numbers, which are far cheaper to group on than the records.
+    numbered = _with_details(records.distinct()).withColumn("node", F.monotonically_increasing_id())
+    records = stage(numbered)
 
     # Most records share their exact details with nobody and need no spelling variants.
-    blocked = records.select("node", F.inline(F.array(*map(_block, MATCH_RULES))))
-    blocked = stage(blocked.where(F.col("block").isNotNull()))
-    spelled = link_by_key(blocked, ["block"]).select(
-        "node", "label", "block", F.explode(_spellings(F.col("text"))).alias("spelling")
-    )
-    links = link_by_key(stage(spelled), ["block", "spelling"])
-    links = stage(links.select("node", "other", "label").distinct())
-
-    labels = F.array_join(F.sort_array(F.collect_set("label")), "; ")
-    evidence = links.groupBy("node").agg(labels.alias("matched_on"))
+    blocks = F.posexplode(F.array(*map(_block, MATCH_RULES))).alias("rule", "block")
+    blocked = records.select("node", blocks).where(F.isnotnull("block"))
+    shared = link_by_key(blocked, ["rule", "block"]).drop("other")
+    similar = F.get(F.array(*(rule.similar for rule in MATCH_RULES)), "rule")
+    texts = shared.join(records, "node").select(*shared.columns, similar.alias("text"))
+    spellings = F.explode(_spellings(F.col("text"))).alias("spelling")
+    spelled = stage(texts.select(*shared.columns, spellings))
+    links = link_by_key(spelled, ["rule", "block", "spelling"])
+    links = stage(links.select("node", "other", "rule").distinct())
+
+    label = F.get(F.lit([rule.label for rule in MATCH_RULES]), "rule")
+    labels = F.array_join(F.sort_array(F.collect_set(label)), "; ").alias("matched_on")
+    members = records.join(connected_components(links), "node")
+    people = members.groupBy("component").agg(F.min("record").alias("person"))
     return (
-        records.join(evidence, "node")
-        .join(connected_components(links), "node")
+        lookup(members, people, "component", spread_by="node")
+        .join(links.groupBy("node").agg(labels), "node")
         .select(
-            "node.*",
-            F.col("component.record_kind").alias("person_kind"),
-            F.col("component.record_id").alias("person_id"),
+            "record.*",
+            F.col("person.record_kind").alias("person_kind"),
+            F.col("person.record_id").alias("person_id"),
             F.col("size").alias("person_records"),
             "matched_on",
             "given.*",
@@ -93,13 +100,13 @@ def similar_records(customers: DataFrame, sign_ups: DataFrame) -> DataFrame:
 
 
 def _records(rows: DataFrame, kind: str, key: str) -> DataFrame:
-    node = F.struct(F.lit(kind).alias("record_kind"), F.col(key).alias("record_id"))
-    return rows.select(node.alias("node"), *SIGN_UP_COLUMNS)
+    record = F.struct(F.lit(kind).alias("record_kind"), F.col(key).alias("record_id"))
+    return rows.select(record.alias("record"), *SIGN_UP_COLUMNS)
 
 
 def _with_details(records: DataFrame) -> DataFrame:
     canonical = records.select(
-        "node",
+        "record",
         F.struct("customer_name", "email", "phone", "address").alias("given"),
         name_key(F.col("customer_name")).alias("name"),
         email_key(F.col("email")).alias("email"),
@@ -108,25 +115,24 @@ def _with_details(records: DataFrame) -> DataFrame:
     )
     mailbox = F.regexp_extract("email", "^[^@+]*", 0)
     is_personal = ~mailbox.isin("", *PLACEHOLDER_MAILBOXES)
-    return canonical.withColumns(
+    personal = canonical.withColumns(
         {
             "name": F.when(~F.col("name").isin(*PLACEHOLDER_NAMES), F.col("name")),
             "email": F.when(is_personal, F.col("email")),
-            "mailbox": F.when(is_personal, F.translate(mailbox, "._-", "")),
+            "mailbox": F.when(is_personal, F.regexp_replace(mailbox, "[._-]", "")),
         }
     )
+    varied = {rule.similar for rule in MATCH_RULES}
+    return personal.withColumns({f"{name}_digits": digits_of(F.col(name)) for name in sorted(varied)})
 
 
 def _block(rule: MatchRule) -> Column:
-    """A digest of what must agree exactly, null if a detail is missing, and the text to vary.
+    """A hash of what must agree exactly, or null if a detail is missing.
 
     Digits count as exact: 12 and 13 Elm Road are neighbours, not a misspelling.
     """
-    exact = [F.lit(str(rule)), *map(F.col, rule.same), digits_of(F.col(rule.similar))]
-    digest = F.unhex(F.md5(F.concat(*(F.concat(part, F.lit("\n")) for part in exact))))
-    return F.struct(
-        F.lit(rule.label).alias("label"), digest.alias("block"), F.col(rule.similar).alias("text")
-    )
+    exact = [*rule.same, f"{rule.similar}_digits"]
+    return F.when(~any_of(map(F.isnull, exact)), F.xxhash64(*exact))
 
 
 def _spellings(text: Column) -> Column:

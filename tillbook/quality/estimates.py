@@ -7,9 +7,11 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tillbook.functions.money import or_zero
 from tillbook.operators.joins import union_all
+from tillbook.operators.per_column import COLUMN, per_column, unpivot
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%.
 DISTINCT_PRECISION = 14
@@ -30,27 +32,27 @@ def distinct_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         registers = F.hll_sketch_agg(hashed, DISTINCT_PRECISION)
         return F.struct(F.count(name).alias("values"), registers.alias("registers"))
 
-    def estimate(name: str) -> Column:
-        values = or_zero(F.sum(F.col(name)["values"]))
-        distinct = F.hll_sketch_estimate(F.hll_union_agg(F.col(name)["registers"]))
+    def estimate(field: StructField) -> Column:
+        values = or_zero(F.sum(F.col(field.name)["values"]))
+        distinct = F.hll_sketch_estimate(F.hll_union_agg(F.col(field.name)["registers"]))
         capped = F.least(distinct, values)
         return F.struct(values.alias("value_count"), capped.alias("distinct_estimate"))
 
     sketches = {table: _in_merge_groups(rows, sketch) for table, rows in tables.items()}
-    return _per_column(sketches, estimate)
+    return per_column(sketches, estimate)
 
 
 def histograms(tables: Mapping[str, DataFrame], buckets: int = 100) -> DataFrame:
     """Per numeric column the bounds of equally filled buckets. The outer two are exact."""
+    levels = F.lit([number / buckets for number in range(1, buckets)])
 
-    def bounds(name: str) -> Column:
-        levels = [number / buckets for number in range(1, buckets)]
-        inner = F.percentile_approx(name, F.expr(f"array{tuple(levels)}"), QUANTILE_ACCURACY)
-        values = F.concat(F.array(F.min(name)), inner, F.array(F.max(name)))
+    def bounds(field: StructField) -> Column:
+        inner = F.percentile_approx(field.name, levels, QUANTILE_ACCURACY)
+        values = F.concat(F.array(F.min(field.name)), inner, F.array(F.max(field.name)))
         return F.struct(values.cast("array<decimal(20,2)>").alias("bounds"))
 
     numbered = F.posexplode("bounds").alias("bound_number", "bound_value")
-    return _per_column(tables, bounds).select("table_name", "column_name", numbered)
+    return per_column(tables, bounds).select(*COLUMN, numbered)
 
 
 def common_values(tables: Mapping[str, DataFrame], min_share: float = 0.0075) -> DataFrame:
@@ -64,8 +66,8 @@ def common_values(tables: Mapping[str, DataFrame], min_share: float = 0.0075) ->
     merged = F.call_function("approx_top_k_combine", "counters", F.lit(TRACKED_VALUES))
     leaders = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / min_share)))
     return (
-        union_all(_unpivot(table, _in_merge_groups(rows, sketch)) for table, rows in tables.items())
-        .groupBy("table_name", "column_name")
+        union_all(unpivot(table, _in_merge_groups(rows, sketch)) for table, rows in tables.items())
+        .groupBy(*COLUMN)
         .agg(F.sum("rows").alias("rows"), leaders.alias("leaders"))
         .select("*", F.inline("leaders").alias("common_value", "row_estimate"))
         .where(F.isnotnull("common_value") & (F.col("row_estimate") >= min_share * F.col("rows")))
@@ -76,16 +78,3 @@ def common_values(tables: Mapping[str, DataFrame], min_share: float = 0.0075) ->
 def _in_merge_groups(rows: DataFrame, sketch: Callable[[str], Column]) -> DataFrame:
     group = F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("_group")
     return rows.groupBy(group).agg(*(sketch(name).alias(name) for name in rows.columns)).drop("_group")
-
-
-def _per_column(tables: Mapping[str, DataFrame], figures: Callable[[str], Column]) -> DataFrame:
-    """One row per column, with the fields of the struct of aggregates that ``figures`` gives."""
-    return union_all(
-        _unpivot(table, rows.agg(*(figures(name).alias(name) for name in rows.columns)))
-        for table, rows in tables.items()
-    )
-
-
-def _unpivot(table: str, structs: DataFrame) -> DataFrame:
-    long = structs.unpivot([], structs.columns, "column_name", "figures")
-    return long.select(F.lit(table).alias("table_name"), "column_name", "figures.*")

@@ -4,53 +4,31 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, TimestampNTZType
 
 from tillbook.functions.dates import timestamp_text
-from tillbook.operators.joins import union_all
-from tillbook.sources.scratch import small_frame
-
-COLUMN = ("table_name", "column_name")
+from tillbook.functions.money import or_zero
+from tillbook.operators.per_column import COLUMN, count_distinct, per_column
 
 
 def column_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls, distinct values and the range as text, for each column of the named tables.
+    """Rows, nulls, distinct values and range for each column of the named tables.
 
-    Every cell becomes a row, with its value in the slot for its type so that it keeps its own
-    order. One scan per table and one pre-aggregated shuffle then serve all columns.
+    The extremes are found in the column's own type and only then written as text.
     """
-    types = sorted({kind for rows in tables.values() for _, kind in rows.dtypes})
-    slots = {kind: f"slot_{index}" for index, kind in enumerate(types)}
-
-    def cells(table: str, rows: DataFrame) -> DataFrame:
-        stacked = []
-        for name, own_type in rows.dtypes:
-            values = (F.col(name) if kind == own_type else F.lit(None).cast(kind) for kind in types)
-            stacked += [F.lit(name), *values]
-        cell = F.stack(F.lit(len(rows.columns)), *stacked).alias("column_name", *slots.values())
-        return rows.select(F.lit(table).alias("table_name"), cell, F.lit(1).alias("rows"))
-
-    def extreme(aggregate) -> Column:
-        return F.coalesce(*(_as_text(aggregate(slot), kind) for kind, slot in slots.items()))
-
-    # A weightless cell per column gives the columns of empty tables their row too.
-    names = [(table, name, 0) for table, rows in tables.items() for name in rows.columns]
-    spark = next(iter(tables.values())).sparkSession
-    blanks = small_frame(spark, names, "table_name string, column_name string, rows int")
-    has_value = F.coalesce(*(F.when(F.col(slot).isNotNull(), True) for slot in slots.values()))
-    return (
-        union_all([*(cells(table, rows) for table, rows in tables.items()), blanks])
-        .groupBy(*COLUMN, *slots.values())
-        .agg(F.sum("rows").alias("rows"))
-        .groupBy(*COLUMN)
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum(F.when(has_value, 0).otherwise(F.col("rows"))).alias("null_count"),
-            F.count(has_value).alias("distinct_count"),
-            extreme(F.min).alias("min_value"),
-            extreme(F.max).alias("max_value"),
-        )
-    )
 
+    def figures(field: StructField) -> Column:
+        def as_text(value: Column) -> Column:
+            is_time = isinstance(field.dataType, TimestampNTZType)
+            return timestamp_text(value) if is_time else value.cast("string")
+
+        return F.struct(
+            F.count("*").alias("row_count"),
+            (F.count("*") - F.count(field.name)).alias("null_count"),
+            as_text(F.min(field.name)).alias("min_value"),
+            as_text(F.max(field.name)).alias("max_value"),
+        )
 
-def _as_text(value: Column, kind: str) -> Column:
-    return timestamp_text(value) if kind == "timestamp_ntz" else value.cast("string")
+    profile = per_column(tables, figures).join(count_distinct(tables), COLUMN, "left")
+    distinct_count = or_zero("distinct_count").alias("distinct_count")
+    return profile.select(*COLUMN, "row_count", "null_count", distinct_count, "min_value", "max_value")
