@@ -10,19 +10,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 from tillbook.sources import schema
-from tillbook.sources.schema import Field, TableSpec
-
-EXPORTED_ORDERS = TableSpec(
-    "orders",
-    (
-        Field("o_orderkey", "bigint"),
-        Field("o_custkey", "bigint"),
-        Field("o_orderstatus"),
-        Field("o_totalprice", "double"),
-        Field("o_orderdate", "timestamp_ntz"),
-        Field("o_orderpriority"),
-    ),
-)
+from tillbook.sources.schema import TableSpec
 
 MARKER = "DELETED ROW FOR BLOAT"
 NAMES = [
@@ -249,5 +237,5 @@ def tables(seed: int = 7) -> dict[TableSpec, list[dict]]:
         schema.STATEMENT_LOG: with_copies(statements),
         schema.STORED_OBJECTS: objects,
         schema.OBJECT_SCANS: with_copies(scans),
-        EXPORTED_ORDERS: exported,
+        schema.ORDER_EXPORT: exported,
     }

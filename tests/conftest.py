@@ -59,6 +59,6 @@ def target(tmp_path) -> str:
 def as_if_large(spark, monkeypatch):
     """Take the paths meant for large tables: nothing is broadcast, and repeated keys are salted."""
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3 / 32)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

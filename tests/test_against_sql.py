@@ -6,6 +6,7 @@ from tests import awkward_shop
 from tests.support import SQL_FILES, assert_same_rows, expected, physical_plan, write_tables
 from tillbook.registry import JOBS
 
+READING_JOBS = [name for name, job in JOBS.items() if "source" in job.__annotations__]
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
@@ -29,11 +30,11 @@ def test_on_the_sample_shop(spark, small_shop, name):
     check(spark, name, small_shop)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name != "build_shop"])
+@pytest.mark.parametrize("name", READING_JOBS)
 def test_on_awkward_rows_with_hot_keys(spark, awkward, as_if_large, name):
     check(spark, name, awkward)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name != "build_shop"])
+@pytest.mark.parametrize("name", READING_JOBS)
 def test_on_empty_tables(spark, empty, name):
     check(spark, name, empty)

@@ -104,6 +104,11 @@ def test_random_and_damaged_messages(spark, batch):
     assert_judged_alike(spark, batch)
 
 
+def test_very_long_messages_are_read_whole(spark):
+    extras = {f"key {number}": [number, {"x": None}] for number in range(30_000)}
+    assert_judged_alike(spark, [json.dumps({"notes": 'a"\n' * 300_000, **extras, "customer_id": 1})])
+
+
 def test_import_numbers_the_inserted_messages(spark, medium_shop):
     ((next_id,),) = tuples(query(medium_shop, "SELECT max(order_id) + 1 FROM shop_orders"))
     messages = query(medium_shop, "SELECT DISTINCT message_id, payload FROM order_intake ORDER BY 1")

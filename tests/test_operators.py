@@ -55,6 +55,18 @@ def test_lookup_spreads_a_key_with_a_third_of_the_rows(spark):
         assert largest_share(lookup(facts, dimension, "key", spread_by="id")) < 0.15
 
 
+def test_a_join_with_hot_keys_on_both_sides_is_spread_and_complete(spark):
+    def side(name: str, hot_key: int):
+        key = F.when(F.col(name) % 3 == 0, hot_key).otherwise(F.col(name))
+        return spark.range(60_000).toDF(name).withColumn("key", key)
+
+    left, right = side("a", 1), side("b", 2)
+    with settings(spark, FIXED_PARTITIONS):
+        joined = joins.join_many(left, right, "key", spread_by=("a", "b"))
+        assert largest_share(joined) < 0.15
+        assert sorted(tuples(joined)) == sorted(tuples(left.join(right, "key")))
+
+
 def test_hot_keys_beyond_the_salted_ones_still_join(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 2)
     facts = spark.range(100).withColumn("key", F.col("id") % 10)

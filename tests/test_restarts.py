@@ -106,3 +106,14 @@ def test_the_ids_of_deleted_rows_are_not_reused(spark, awkward, target):
     new_ids = [sorted(tuples(rows.where(F.col("order_id") > 2**33 + 9).select("order_id"))) for rows in (first, second)]
     assert new_ids[0] == [(2**33 + 10,), (2**33 + 11,)]
     assert new_ids[1][0] == (2**33 + 12,)
+
+
+def test_a_fresh_load_forgets_what_was_done_to_the_old_tables(spark, awkward, target):
+    def load_and_update() -> Warehouse:
+        for name in ("load_shop_database", "update_totals_after_import", "append_customer_address"):
+            JOBS[name](spark, awkward, target)
+        return Warehouse(spark, target)
+
+    first, second = load_and_update(), load_and_update()
+    for table in (CUSTOMERS, ORDERS, ORDER_ITEMS):
+        assert_same_rows(second.read(table), first.read(table))

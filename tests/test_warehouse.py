@@ -7,8 +7,11 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import Stopped, assert_same_rows, tuples
+from tillbook.ingest.jobs import load_external_orders
+from tillbook.maintenance.jobs import superseded_folders
 from tillbook.sources import scratch
 from tillbook.sources import warehouse as warehouse_module
+from tillbook.sources.columns import SourceSchemaError
 from tillbook.sources.schema import CUSTOMERS, ORDERS
 from tillbook.sources.warehouse import ConcurrentWriteError, Warehouse
 
@@ -72,6 +75,21 @@ def test_partitions_are_replaced_cleared_or_left_alone(spark, target):
     assert_same_rows(Warehouse(spark, target).read("months"), [(1, one), (4, None)])
 
 
+def test_superseded_folders_are_those_of_older_versions(spark, target):
+    warehouse = Warehouse(spark, target)
+    for _ in range(3):
+        warehouse.store("numbers", spark.range(1))
+    listed = superseded_folders(spark, target, keep_versions=2).select("folder")
+    assert tuples(listed) == [tuple(warehouse.at_version(1).folders("numbers"))]
+
+
+def test_missing_and_mistyped_source_columns_are_named(spark, target):
+    columns = "CAST(id AS INT) AS o_orderkey", "CAST(id AS STRING) AS o_custkey"
+    spark.range(1).selectExpr(*columns).write.parquet(f"{target}/orders.parquet")
+    with pytest.raises(SourceSchemaError, match=", o_custkey is string.*o_orderstatus is missing"):
+        load_external_orders(spark, target)
+
+
 def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
     outer = scratch.stage(spark.range(1))
     with scratch.scratch_scope():

@@ -9,6 +9,7 @@ from tillbook.defaults import LOAD_TIME
 from tillbook.ingest import order_changes
 from tillbook.operators.inserts import apply_defaults, assign_ids
 from tillbook.sources.schema import AUDIT_LOG
+from tillbook.sources.scratch import scratch_scope
 from tillbook.sources.warehouse import open_target, read_table
 
 MERGE_LOG = "order_merge_log"
@@ -27,7 +28,9 @@ def audit_field_changes(spark: SparkSession, source: str) -> DataFrame:
 def audit_record_versions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store every audited record's versions and their periods as table ``record_versions``."""
     warehouse = open_target(spark, source, target)
-    return warehouse.store("record_versions", entries.record_versions(warehouse.read(AUDIT_LOG)))
+    with scratch_scope():
+        versions = entries.record_versions(warehouse.read(AUDIT_LOG))
+        return warehouse.store("record_versions", versions)
 
 
 def audit_records_as_of(
@@ -51,7 +54,7 @@ def audit_order_merge(
     what merges have logged in this target, as kept in table ``order_merge_log``.
     """
     warehouse = open_target(spark, source, target)
-    with warehouse.transaction():
+    with scratch_scope(), warehouse.transaction():
         new = entries.merge_entries(order_changes.merge(warehouse), user_name)
         start = warehouse.next_id(AUDIT_LOG)
         numbered = apply_defaults(assign_ids(new, AUDIT_LOG, ["order_id"], start), AUDIT_LOG, now)

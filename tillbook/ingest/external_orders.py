@@ -5,38 +5,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import AMOUNT
 
-FILE_NAME = "orders.parquet"
-
-# The columns that the export must have, and the types accepted for each.
-EXPECTED_TYPES = {
-    "o_orderkey": ("bigint", "int"),
-    "o_custkey": ("bigint", "int"),
-    "o_orderstatus": ("string",),
-    "o_totalprice": ("double",),
-    "o_orderdate": ("timestamp_ntz", "date"),
-    "o_orderpriority": ("string",),
-}
-
+# The other system's status codes with the shop's names for them, and its value for no priority.
 STATUS_CODES = {"F": "completed", "P": "shipped", "O": "pending"}
 NO_PRIORITY = "4-NOT SPECIFIED"
 
 
-class SourceSchemaError(ValueError):
-    """The export lacks a column, or has one in a type that cannot be read safely."""
-
-
-def check_columns(export: DataFrame) -> None:
-    """Raise ``SourceSchemaError``, naming every missing or mistyped column."""
-    found = dict(export.dtypes)
-    problems = [
-        f"{name} is {found.get(name, 'missing')}, expected {' or '.join(accepted)}"
-        for name, accepted in EXPECTED_TYPES.items()
-        if found.get(name) not in accepted
-    ]
-    if problems:
-        raise SourceSchemaError("; ".join(problems))
-
-
 def split_export(export: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The usable rows in the shop's columns, and the others as they came with an ``outcome``."""
     price = F.col("o_totalprice")

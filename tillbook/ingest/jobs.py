@@ -16,16 +16,18 @@ from tillbook.ingest.order_messages import MESSAGE_FIELDS, judge_messages
 from tillbook.maintenance.totals import apply_totals, line_totals, total_updates
 from tillbook.operators.inserts import append_rows, apply_defaults
 from tillbook.operators.joins import lookup
+from tillbook.sources.columns import require_columns
 from tillbook.sources.quarantine import quarantine_of, set_aside
 from tillbook.sources.schema import (
     CUSTOMER_INTAKE,
     CUSTOMERS,
     ITEM_CSV_LINES,
+    ORDER_EXPORT,
     ORDER_INTAKE,
     ORDER_ITEMS,
     ORDERS,
 )
-from tillbook.sources.scratch import stage
+from tillbook.sources.scratch import scratch_scope, stage
 from tillbook.sources.warehouse import Warehouse, open_target
 
 EXTERNAL_ORDERS = "external_orders"
@@ -38,7 +40,7 @@ def import_customers(
     """Open an account for each valid sign-up with a free email. Returns a receipt per sign-up."""
     warehouse = open_target(spark, source, target)
     intake = warehouse.read(CUSTOMER_INTAKE).distinct()
-    pending = stage(receipts.pending(warehouse, CUSTOMER_INTAKE, intake))
+    pending = receipts.pending(warehouse, CUSTOMER_INTAKE, intake)
     judged = sign_ups.judge_rows(pending, warehouse.read(CUSTOMERS), sign_ups.storable(pending))
     loaded = receipts.load(warehouse, CUSTOMER_INTAKE, CUSTOMERS, judged, now)
     return loaded.select("intake_id", "outcome", *CUSTOMERS.columns)
@@ -55,10 +57,11 @@ def append_customer_batches(
     warehouse = open_target(spark, source, target)
     intake = warehouse.read(CUSTOMER_INTAKE)
     pending = receipts.pending(warehouse, CUSTOMER_INTAKE, intake.distinct())
-    judged = stage(sign_ups.judge_rows(pending, warehouse.read(CUSTOMERS), intake))
-    judged = sign_ups.refuse_spoiled_batches(judged)
-    id_order = ["batch_id", "intake_id"]
-    loaded = receipts.load(warehouse, CUSTOMER_INTAKE, CUSTOMERS, judged, now, id_order)
+    with scratch_scope():
+        judged = stage(sign_ups.judge_rows(pending, warehouse.read(CUSTOMERS), intake))
+        judged, id_order = sign_ups.refuse_spoiled_batches(judged), ["batch_id", "intake_id"]
+        loaded = receipts.load(warehouse, CUSTOMER_INTAKE, CUSTOMERS, judged, now, id_order)
+    # Sign-ups that were imported one by one have receipts without a batch.
     return sign_ups.batch_results(loaded.where(F.col("batch_id").isNotNull()))
 
 
@@ -109,7 +112,7 @@ def update_totals_after_import(
     """
     warehouse = open_target(spark, source, target)
     imported = _import_lines(warehouse).where(F.col("outcome") == receipts.INSERTED)
-    totalled_below = warehouse.notes.get("imported lines totalled below")
+    totalled_below = warehouse.notes_on(ORDER_ITEMS).get("totalled below")
     if totalled_below == warehouse.next_id(ORDER_ITEMS):
         return warehouse.read(TOTAL_UPDATES)
     if totalled_below is not None:
@@ -122,7 +125,7 @@ def update_totals_after_import(
     with warehouse.transaction():
         updates = warehouse.replace(TOTAL_UPDATES, gained.join(updates, "order_id"))
         warehouse.replace(ORDERS, apply_totals(orders, updates))
-        warehouse.notes["imported lines totalled below"] = warehouse.next_id(ORDER_ITEMS)
+        warehouse.notes_on(ORDER_ITEMS)["totalled below"] = warehouse.next_id(ORDER_ITEMS)
     return updates
 
 
@@ -146,10 +149,9 @@ def load_external_orders(
 
     Its ids are that system's, so it becomes table ``external_orders`` beside the shop's own.
     """
-    export = spark.read.parquet(f"{source}/{external_orders.FILE_NAME}")
-    external_orders.check_columns(export)
-    orders, rejected = external_orders.split_export(export)
     warehouse = open_target(spark, source, target)
+    require_columns(warehouse, ORDER_EXPORT)
+    orders, rejected = external_orders.split_export(warehouse.read(ORDER_EXPORT))
     with warehouse.transaction():
         warehouse.replace(quarantine_of(EXTERNAL_ORDERS), rejected)
         return warehouse.replace(EXTERNAL_ORDERS, apply_defaults(orders, ORDERS, now))

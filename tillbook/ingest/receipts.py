@@ -16,7 +16,7 @@ from tillbook.operators.joins import union_all
 from tillbook.sources.catalog import record_dependent
 from tillbook.sources.quarantine import quarantine_of
 from tillbook.sources.schema import TableSpec
-from tillbook.sources.scratch import stage
+from tillbook.sources.scratch import scratch_scope, stage
 from tillbook.sources.warehouse import Warehouse
 
 INSERTED = "inserted"
@@ -34,6 +34,7 @@ def pending(warehouse: Warehouse, feed: TableSpec, rows: DataFrame) -> DataFrame
     return rows.join(warehouse.read(receipts_of(feed)), feed.key, "left_anti")
 
 
+@scratch_scope()
 def load(
     warehouse: Warehouse,
     feed: TableSpec,

@@ -21,7 +21,7 @@ from tillbook.sources.schema import (
     SHOP_TABLES,
     STATEMENT_LOG,
 )
-from tillbook.sources.scratch import stage
+from tillbook.sources.scratch import scratch_scope, stage
 from tillbook.sources.warehouse import Warehouse, open_target, read_tables
 
 REPEAT_MODEL, REPEAT_DAYS = "repeat_purchase_model", 90
@@ -116,8 +116,10 @@ def recommend_products(
     warehouse = open_target(spark, source, target)
     customers, products, orders, items = map(warehouse.read, SHOP_TABLES)
     known = orders.where(F.col("order_date") <= moment(today - timedelta(holdout_days)))
-    bought = stage(recommendations.purchases(customers, products, known, items))
-    return warehouse.store("recommendations", recommendations.recommend(bought, products, choices))
+    with scratch_scope():
+        bought = stage(recommendations.purchases(customers, products, known, items))
+        offers = recommendations.recommend(bought, products, choices)
+        return warehouse.store("recommendations", offers)
 
 
 def forecast_product_demand(

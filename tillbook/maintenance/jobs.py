@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.defaults import LOAD_TIME
 from tillbook.maintenance import duplicates, monthly_orders, steps
-from tillbook.sources.schema import CUSTOMERS, ORDERS
+from tillbook.sources import storage
+from tillbook.sources.schema import CUSTOMERS, ORDERS, TableSpec
+from tillbook.sources.scratch import scratch_scope, small_frame
 from tillbook.sources.warehouse import Warehouse, open_target
 
 FIRST_RUN = "first"
@@ -38,7 +40,7 @@ def clone_orders(
 ) -> DataFrame:
     """Add a purge-marked copy of each order, to rehearse a larger table. Returns the table."""
     warehouse = open_target(spark, source, target)
-    _apply_once(warehouse, run_id, steps.clone_orders, now, max_id)
+    _apply_once(warehouse, ORDERS, run_id, steps.clone_orders, now, max_id)
     return warehouse.read(ORDERS)
 
 
@@ -66,7 +68,7 @@ def clone_customers(
     Copies that do not fit go to table ``customer_copies_quarantine``.
     """
     warehouse = open_target(spark, source, target)
-    _apply_once(warehouse, run_id, steps.clone_customers, now, max_id)
+    _apply_once(warehouse, CUSTOMERS, run_id, steps.clone_customers, now, max_id)
     return warehouse.read(CUSTOMERS)
 
 
@@ -99,7 +101,7 @@ def append_customer_address(
 ) -> DataFrame:
     """Add a suffix to every customer's address. Returns the table."""
     warehouse = open_target(spark, source, target)
-    _apply_once(warehouse, run_id, steps.append_customer_address, suffix, max_id)
+    _apply_once(warehouse, CUSTOMERS, run_id, steps.append_customer_address, suffix, max_id)
     return warehouse.read(CUSTOMERS)
 
 
@@ -124,7 +126,7 @@ def remove_duplicate_orders(
 ) -> DataFrame:
     """Take twice-entered orders and their lines out of the tables. Returns what was removed."""
     warehouse = open_target(spark, source, target)
-    with warehouse.transaction():
+    with scratch_scope(), warehouse.transaction():
         return duplicates.remove_duplicates(warehouse)
 
 
@@ -141,9 +143,25 @@ def write_orders_by_month(
     return monthly_orders.control_figures(warehouse.read(monthly_orders.ORDERS_BY_MONTH))
 
 
-def _apply_once(warehouse: Warehouse, run_id: str, step: Callable, *arguments) -> None:
-    with warehouse.transaction():
-        finished = warehouse.notes.setdefault(f"runs of {step.__name__}", [])
+def superseded_folders(spark: SparkSession, target: str, *, keep_versions: int = 10) -> DataFrame:
+    """List the data folders that none of a warehouse's last versions uses, with their sizes.
+
+    Nothing is removed. Run it while no job is writing, as uncommitted folders are listed too.
+    """
+    latest = Warehouse(spark, target)
+    states = map(latest.at_version, range(latest.version, 0, -1)[: max(keep_versions, 1)])
+    used = {path for state in states for name in state.table_names() for path in state.folders(name)}
+    used |= {path.rpartition("/")[0] for path in used}
+    unused = set(storage.matches(spark, f"{latest.path}/*/write=*")) - used
+    sizes = [(path, storage.size_bytes(spark, path)) for path in sorted(unused)]
+    return small_frame(spark, sizes, "folder string, size_bytes bigint")
+
+
+def _apply_once(
+    warehouse: Warehouse, table: TableSpec, run_id: str, step: Callable, *arguments
+) -> None:
+    with scratch_scope(), warehouse.transaction():
+        finished = warehouse.notes_on(table).setdefault(f"runs of {step.__name__}", [])
         if run_id not in finished:
             step(warehouse, *arguments)
             finished.append(run_id)

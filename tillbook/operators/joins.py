@@ -1,19 +1,21 @@
-"""Many-to-one joins that do not pile a hot key onto one task."""
+"""Joins that do not pile a hot key onto one task."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.session import shuffle_partitions
 
-# A key is hot if a sample suggests that it has this many rows.
-HOT_KEY_ROWS = 5_000
+SALTS_PER_PARTITION = 4
+# A key is hot if a sample suggests that it would give every salt this many rows. So the copies
+# made for the salts stay near 0.5% of the rows they serve, on a cluster of any size.
+ROWS_PER_SALT = 200
 SAMPLE_FRACTION = 0.01
 # Only the hottest keys are salted. Any other has under 0.1% of the rows and is joined plainly.
 MAX_SALTED_KEYS = 1_024
-SALTS_PER_PARTITION = 4
 
 
 def lookup(
@@ -37,19 +39,25 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copied dimension rows.")
     keys = _names(on)
-    hot_hashes = []
-    if not (_is_small(dimension) or _is_small(facts)):
-        hot_hashes = _hot_key_hashes(facts if keys_like is None else keys_like, keys)
-    if not hot_hashes:
+    if _is_small(dimension) or _is_small(facts):
         return facts.join(dimension, keys, how)
+    hot = _hot_key_hashes(facts if keys_like is None else keys_like, keys)
+    return _salted_join(_Side(facts, hot, spread_by), _Side(dimension), keys, how)
 
-    if facts.select(keys).dtypes != dimension.select(keys).dtypes:
-        raise TypeError(f"The join keys {keys} must have the same types on both sides.")
-    salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    salt_count = F.when(F.xxhash64(*keys).isin(hot_hashes), salts).otherwise(1).cast("bigint")
-    spread = facts.withColumn("_salt", F.pmod(F.xxhash64(*_names(spread_by)), salt_count))
-    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+def join_many(
+    left: DataFrame, right: DataFrame, on: str, *, spread_by: tuple[str, str]
+) -> DataFrame:
+    """An inner join like ``lookup`` in which a key may be hot on either side.
+
+    ``spread_by`` names a column of the left side and one of the right.
+    """
+    if _is_small(left) or _is_small(right):
+        return left.join(right, on)
+    hot_left = _hot_key_hashes(left, [on])
+    hot_right = _hot_key_hashes(right, [on]) - hot_left
+    sides = _Side(left, hot_left, spread_by[0]), _Side(right, hot_right, spread_by[1])
+    return _salted_join(*sides, [on], "inner")
 
 
 def matching(table: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -67,6 +75,35 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+class _Side(NamedTuple):
+    rows: DataFrame
+    hot: frozenset[int] = frozenset()
+    spread_by: str | Sequence[str] = ()
+
+
+def _salted_join(left: _Side, right: _Side, keys: list[str], how: str) -> DataFrame:
+    """Spread each side's own hot keys over salts, and copy the other's to all of them."""
+    if not (left.hot or right.hot):
+        return left.rows.join(right.rows, keys, how)
+    if left.rows.select(keys).dtypes != right.rows.select(keys).dtypes:
+        raise TypeError(f"The join keys {keys} must have the same types on both sides.")
+    salts = _salts(left.rows)
+
+    def salt_count(hot: frozenset[int]) -> Column:
+        return F.when(F.xxhash64(*keys).isin(sorted(hot)), salts).otherwise(1).cast("bigint")
+
+    def salted(own: _Side, other: _Side) -> DataFrame:
+        salt = F.pmod(F.xxhash64(F.lit(0), *_names(own.spread_by)), salt_count(own.hot))
+        copies = F.explode(F.sequence(salt, salt + salt_count(other.hot) - 1))
+        return own.rows.withColumn("_salt", copies if other.hot else salt)
+
+    return salted(left, right).join(salted(right, left), [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts(rows: DataFrame) -> int:
+    return SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+
 def _names(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 
@@ -78,7 +115,7 @@ def _is_small(rows: DataFrame) -> bool:
     return estimate <= session.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
+def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> frozenset[int]:
     counts = rows.sample(SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
-    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-    return [row["hash"] for row in hot.orderBy(F.desc("count")).take(MAX_SALTED_KEYS)]
+    hot = counts.where(F.col("count") >= _salts(rows) * ROWS_PER_SALT * SAMPLE_FRACTION)
+    return frozenset(row["hash"] for row in hot.orderBy(F.desc("count")).take(MAX_SALTED_KEYS))

@@ -10,28 +10,31 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import join_many, lookup
 from tillbook.sources.scratch import stage
 
 # The stride doubles only while that join yields at most this many rows per edge, or no more than
 # the allowance. Past that, as around a hub, the walk goes on at the stride it has reached.
 JUMPS_PER_EDGE = 8
 JUMP_ALLOWANCE = 1_000_000
+# The results of a long walk are gathered after this many passes, to keep its plan small.
+PASSES_PER_STAGE = 8
 
 
 def reachable(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """Every ``node`` that each ``root`` reaches, with its shortest ``distance``; 0 to itself."""
+    distance = F.col("distance")
     found = roots.select("root", F.col("root").alias("node"), F.lit(0).alias("distance"))
-    for horizon, stride, jumps in _strides(edges):
-        frontier = found.where(F.col("distance") >= horizon - stride)
-        landed = lookup(frontier.withColumnRenamed("node", "source"), jumps, "source", spread_by="root")
+    for number, (horizon, stride, jumps) in enumerate(_strides(edges), start=1):
+        frontier = found.where(distance >= horizon - stride).withColumnRenamed("node", "source")
         new = stage(
-            landed.groupBy("root", F.col("target").alias("node"))
-            .agg((F.min("distance") + stride).alias("distance"))
+            join_many(frontier, jumps, "source", spread_by=("root", "target"))
+            .groupBy("root", F.col("target").alias("node"))
+            .agg((F.min(distance) + stride).alias("distance"))
             .join(found, ["root", "node"], "left_anti")
         )
-        found = found.unionByName(new)
-        if new.where(F.col("distance") == horizon + stride - 1).isEmpty():
+        found = _gather(found, new, number)
+        if new.where(distance == horizon + stride - 1).isEmpty():
             break
     return found
 
@@ -41,38 +44,42 @@ def depths(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
     Nodes on a cycle, or downstream of one, have chains of every length and get no row.
     """
+    depth = F.col("depth")
     # A node's depth is exact once it is below the horizon; until then it equals the horizon.
     reached = edges.select(F.col("target").alias("node"), F.lit(1).alias("depth")).distinct()
     recent = stage(nodes.select("node").join(reached, "node", "left").fillna({"depth": 0}))
-    settled = recent.where("depth = 0")
-    for horizon, stride, jumps in _strides(edges):
-        frontier = settled.where(F.col("depth") >= horizon - stride).unionByName(
-            recent.where(F.col("depth") == horizon)
-        )
-        landed = lookup(jumps, frontier.withColumnRenamed("node", "source"), "source", spread_by="target")
+    settled = recent.where(depth == 0)
+    for number, (horizon, stride, jumps) in enumerate(_strides(edges), start=1):
+        frontier = settled.where(depth >= horizon - stride).union(recent.where(depth == horizon))
         recent = stage(
-            landed.groupBy(F.col("target").alias("node")).agg((F.max("depth") + stride).alias("depth"))
+            lookup(jumps, frontier.toDF("source", "depth"), "source", spread_by="target")
+            .groupBy(F.col("target").alias("node"))
+            .agg((F.max(depth) + stride).alias("depth"))
         )
-        settled = settled.unionByName(recent.where(F.col("depth") < horizon + stride))
+        settled = _gather(settled, recent.where(depth < horizon + stride), number)
         # Finite depths have no gaps, so beyond an empty level there are only cycles.
-        if recent.where(F.col("depth") == horizon + stride - 1).isEmpty():
+        if recent.where(depth == horizon + stride - 1).isEmpty():
             break
     return settled
 
 
+def _gather(earlier: DataFrame, new: DataFrame, pass_number: int) -> DataFrame:
+    both = earlier.unionByName(new)
+    return both if pass_number % PASSES_PER_STAGE else stage(both)
+
+
 def _strides(edges: DataFrame) -> Iterator[tuple[int, int, DataFrame]]:
     """Endless passes: the number of steps covered so far, the next stride, and its jumps."""
-    jumps, horizon, stride, doubling = edges, 1, 1, True
+    jumps, horizon, stride, doubling = edges.select("source", "target"), 1, 1, True
     budget = max(JUMPS_PER_EDGE * edges.count(), JUMP_ALLOWANCE)
     while True:
         yield horizon, stride, jumps
         horizon += stride
         doubling = doubling and _two_jump_walks(jumps) <= budget
         if doubling:
-            first = jumps.withColumnRenamed("target", "via")
-            second = jumps.withColumnRenamed("source", "via")
-            jumps = stage(lookup(second, first, "via", spread_by="target").drop("via").distinct())
-            stride *= 2
+            first, second = jumps.toDF("source", "via"), jumps.toDF("via", "target")
+            walks = join_many(first, second, "via", spread_by=("source", "target"))
+            jumps, stride = stage(walks.select("source", "target").distinct()), 2 * stride
 
 
 def _two_jump_walks(jumps: DataFrame) -> float:

@@ -105,7 +105,7 @@ def table_churn(
 def _run_steps(warehouse: Warehouse, run_id: str, now: datetime) -> list[dict]:
     note = f"bulk maintenance {run_id}"
     for number, step in enumerate(maintenance_steps(now), start=1):
-        if number <= len(warehouse.notes.get(note, [])):
+        if number <= len(warehouse.notes_on(ORDERS).get(note, [])):
             continue
         with scratch_scope(), warehouse.transaction():
             changed = step.apply(warehouse).count()
@@ -117,6 +117,6 @@ def _run_steps(warehouse: Warehouse, run_id: str, now: datetime) -> list[dict]:
                 "rows_after": warehouse.read(step.table).count(),
                 "version": warehouse.version + 1,
             }
-            warehouse.notes.setdefault(note, []).append(line)
+            warehouse.notes_on(ORDERS).setdefault(note, []).append(line)
         logger.info("Step %d, %s, changed %d rows.", number, step.name, changed)
-    return warehouse.notes[note]
+    return warehouse.notes_on(ORDERS)[note]

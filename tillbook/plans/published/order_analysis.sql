@@ -1,10 +1,10 @@
--- Earlier orders are counted per customer and hour, and then within the hour, so that no window
--- holds all the orders of a busy customer.
+-- Earlier orders are counted per customer and hour, and then within the hour, and the name is
+-- looked up once per hour. So no window or join has all the orders of a busy customer on one key.
 CREATE OR REPLACE VIEW {database}.order_analysis
 COMMENT 'Each completed order with its lines, units, customer name and number of earlier orders'
 AS
 WITH timed AS (
-    SELECT *, CAST(unix_date(CAST(order_date AS DATE)) AS BIGINT) * 24 + hour(order_date) AS order_hour
+    SELECT *, unix_date(CAST(order_date AS DATE)) * 24L + hour(order_date) AS order_hour
     FROM {database}.orders
 ),
 moments AS (
@@ -17,12 +17,15 @@ moments AS (
 ),
 hours AS (
     SELECT customer_id, order_hour,
-           sum(count(*)) OVER (PARTITION BY customer_id ORDER BY order_hour)
-               - count(*) AS in_earlier_hours
+           sum(count(order_date)) OVER (PARTITION BY customer_id ORDER BY order_hour)
+               - count(order_date) AS in_earlier_hours
     FROM timed
-    WHERE order_date IS NOT NULL
     GROUP BY customer_id, order_hour
 ),
+named_hours AS (
+    SELECT customer_id AS buyer_id, order_hour AS buying_hour, in_earlier_hours, customer_name
+    FROM hours LEFT JOIN {database}.customers USING (customer_id)
+),
 lines AS (
     SELECT order_id, count(*) AS item_count, sum(quantity) AS total_items
     FROM {database}.order_items
@@ -34,8 +37,7 @@ SELECT order_id, customer_id, total_amount,
        customer_name,
        coalesce(in_earlier_hours + earlier_in_hour, 0) AS previous_orders
 FROM timed
-LEFT JOIN hours USING (customer_id, order_hour)
 LEFT JOIN moments USING (customer_id, order_hour, order_date)
-LEFT JOIN {database}.customers USING (customer_id)
+LEFT JOIN named_hours ON buyer_id = customer_id AND buying_hour <=> order_hour
 LEFT JOIN lines USING (order_id)
 WHERE status = 'completed'

@@ -22,6 +22,7 @@ from tillbook.plans.bulk_maintenance import maintenance_steps
 from tillbook.plans.reporting_layer import sql_objects
 from tillbook.quality.jobs import store_column_stats
 from tillbook.sources import catalog
+from tillbook.sources.columns import require_columns
 from tillbook.sources.quarantine import quarantine_of
 from tillbook.sources.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES
 from tillbook.sources.scratch import scratch_scope
@@ -106,6 +107,7 @@ def load_shop_database(spark: SparkSession, source: str, target: str | None = No
     with scratch_scope(), warehouse.transaction():
         _declare_afresh(warehouse)
         for spec in SHOP_TABLES:
+            require_columns(raw, spec)
             rows = raw.read(spec)
             require_unique_key(rows, spec)
             # Accounts that share an email both load: dropping one would orphan its orders.

@@ -19,6 +19,8 @@ from tillbook.sources.scratch import stage
 # Names and mailboxes that staff enter when the customer gives none.
 PLACEHOLDER_NAMES = ("anonymous", "customer", "guest", "test", "unknown")
 PLACEHOLDER_MAILBOXES = ("no-reply", "nobody", "none", "noreply", "test", "unknown")
+# A longer text was pasted rather than typed, so it has no slips and must agree in full.
+MAX_TYPED_LENGTH = 1_000
 
 
 class MatchRule(NamedTuple):
@@ -144,4 +146,5 @@ def _spellings(text: Column) -> Column:
     def without(position: Column) -> Column:
         return F.xxhash64(F.overlay(text, F.lit(""), position, F.lit(1)))
 
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(text) + 1), without))
+    variants = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(text) + 1), without))
+    return F.when(F.length(text) > MAX_TYPED_LENGTH, F.array(F.xxhash64(text))).otherwise(variants)

@@ -1,6 +1,6 @@
 """Column statistics from sketches, for tables too large to profile exactly.
 
-Each takes one scan per table and shuffles only fixed-size sketches.
+Each takes one scan per table and shuffles only small sketches.
 """
 
 from collections.abc import Callable, Mapping
@@ -9,9 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tillbook.functions.money import or_zero
-from tillbook.operators.joins import union_all
-from tillbook.operators.per_column import COLUMN, per_column, unpivot
+from tillbook.operators.per_column import COLUMN, per_column
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%.
 DISTINCT_PRECISION = 14
@@ -19,62 +17,57 @@ DISTINCT_PRECISION = 14
 QUANTILE_ACCURACY = 2_000
 # Frequent-item counts are off by at most 3.5/4096 of the rows, under 0.1%.
 TRACKED_VALUES = 4_096
-# The tasks' sketches are first merged in this many groups, so that no task has to read them all.
-MERGE_GROUPS = 256
+# Every scan task hands a sketch to the final merge, so this bounds that merge at any table size.
+MAX_SCAN_TASKS = 8_192
 
 
 def distinct_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column the exact ``value_count`` of non-null values and their ``distinct_estimate``."""
 
-    def sketch(name: str) -> Column:
+    def figures(field: StructField) -> Column:
         # Hashing first admits every type, and the empty text that the sketch itself would skip.
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        registers = F.hll_sketch_agg(hashed, DISTINCT_PRECISION)
-        return F.struct(F.count(name).alias("values"), registers.alias("registers"))
+        hashed = F.when(F.isnotnull(field.name), F.xxhash64(field.name))
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_PRECISION))
+        return F.struct(
+            F.count(field.name).alias("value_count"),
+            F.least(estimate, F.count(field.name)).alias("distinct_estimate"),
+        )
 
-    def estimate(field: StructField) -> Column:
-        values = or_zero(F.sum(F.col(field.name)["values"]))
-        distinct = F.hll_sketch_estimate(F.hll_union_agg(F.col(field.name)["registers"]))
-        capped = F.least(distinct, values)
-        return F.struct(values.alias("value_count"), capped.alias("distinct_estimate"))
-
-    sketches = {table: _in_merge_groups(rows, sketch) for table, rows in tables.items()}
-    return per_column(sketches, estimate)
+    return _sketched(tables, figures)
 
 
 def histograms(tables: Mapping[str, DataFrame], buckets: int = 100) -> DataFrame:
     """Per numeric column the bounds of equally filled buckets. The outer two are exact."""
     levels = F.lit([number / buckets for number in range(1, buckets)])
 
-    def bounds(field: StructField) -> Column:
+    def figures(field: StructField) -> Column:
         inner = F.percentile_approx(field.name, levels, QUANTILE_ACCURACY)
-        values = F.concat(F.array(F.min(field.name)), inner, F.array(F.max(field.name)))
-        return F.struct(values.cast("array<decimal(20,2)>").alias("bounds"))
+        bounds = F.concat(F.array(F.min(field.name)), inner, F.array(F.max(field.name)))
+        return F.struct(bounds.cast("array<decimal(20,2)>").alias("bounds"))
 
     numbered = F.posexplode("bounds").alias("bound_number", "bound_value")
-    return per_column(tables, bounds).select(*COLUMN, numbered)
+    return _sketched(tables, figures).select(*COLUMN, numbered)
 
 
 def common_values(tables: Mapping[str, DataFrame], min_share: float = 0.0075) -> DataFrame:
     """Per column the non-null values estimated to be on at least ``min_share`` of the rows."""
+    limits = F.lit(int(2 / min_share)), F.lit(TRACKED_VALUES)
 
-    def sketch(name: str) -> Column:
-        text = F.col(name).cast("string")
-        counters = F.call_function("approx_top_k_accumulate", text, F.lit(TRACKED_VALUES))
-        return F.struct(F.count("*").alias("rows"), counters.alias("counters"))
+    def figures(field: StructField) -> Column:
+        leaders = F.call_function("approx_top_k", field.name, *limits)
+        as_text = leaders.cast("array<struct<common_value: string, row_estimate: bigint>>")
+        return F.struct(F.count("*").alias("rows"), as_text.alias("leaders"))
 
-    merged = F.call_function("approx_top_k_combine", "counters", F.lit(TRACKED_VALUES))
-    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / min_share)))
     return (
-        union_all(unpivot(table, _in_merge_groups(rows, sketch)) for table, rows in tables.items())
-        .groupBy(*COLUMN)
-        .agg(F.sum("rows").alias("rows"), leaders.alias("leaders"))
-        .select("*", F.inline("leaders").alias("common_value", "row_estimate"))
+        _sketched(tables, figures)
+        .select(*COLUMN, "rows", F.inline("leaders"))
         .where(F.isnotnull("common_value") & (F.col("row_estimate") >= min_share * F.col("rows")))
-        .drop("rows", "leaders")
+        .drop("rows")
     )
 
 
-def _in_merge_groups(rows: DataFrame, sketch: Callable[[str], Column]) -> DataFrame:
-    group = F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("_group")
-    return rows.groupBy(group).agg(*(sketch(name).alias(name) for name in rows.columns)).drop("_group")
+def _sketched(
+    tables: Mapping[str, DataFrame], figures: Callable[[StructField], Column]
+) -> DataFrame:
+    bounded = {name: rows.coalesce(MAX_SCAN_TASKS) for name, rows in tables.items()}
+    return per_column(bounded, figures)

@@ -142,6 +142,20 @@ AUDIT_LOG = TableSpec(
     ),
 )
 
+# Another system's orders, in that system's columns.
+ORDER_EXPORT = TableSpec(
+    "order_export",
+    (
+        Field("o_orderkey", "bigint"),
+        Field("o_custkey", "bigint"),
+        Field("o_orderstatus"),
+        Field("o_totalprice", "double"),
+        Field("o_orderdate", "timestamp_ntz"),
+        Field("o_orderpriority"),
+    ),
+    stored_as="orders",
+)
+
 # Feeds and logs deliver at least once: rows that share a key are copies of each other.
 
 CUSTOMER_INTAKE = TableSpec(

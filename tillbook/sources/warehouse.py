@@ -103,6 +103,10 @@ class Warehouse:
             return kept
         return (self.read(spec).agg(F.max(spec.key)).first()[0] or 0) + 1
 
+    def notes_on(self, table: Table) -> dict:
+        """The notes about what has been done to one table, which are dropped with it."""
+        return self.notes.setdefault(f"on {name_of(table)}", {})
+
     @contextmanager
     def transaction(self, point_views: bool = True) -> Iterator[None]:
         """Publish all changes made in a block as one new version, or none if the block fails."""
@@ -126,6 +130,7 @@ class Warehouse:
     def drop(self, table: Table) -> None:
         """Leave a table out of later versions. Its files stay for the earlier ones."""
         self._tables[name_of(table)] = None
+        self.notes.pop(f"on {name_of(table)}", None)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.session import preferring
+from tillbook.sources import storage
 from tillbook.sources.schema import TableSpec
 from tillbook.sources.scratch import scratch_scope, stage
 from tillbook.sources.warehouse import Warehouse
@@ -29,6 +30,8 @@ class Pace:
 
 def read_stream(spark: SparkSession, source: str, spec: TableSpec, pace: Pace) -> DataFrame:
     """A source table as a stream, under its declared schema."""
+    if not storage.matches(spark, f"{source}/{spec.file_name}"):
+        raise FileNotFoundError(f"There is no {spec.file_name} to follow in {source}.")
     reader = spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", pace.files_per_batch)
     # Without this, a file dated a week before the newest one would be ignored.
     reader = reader.option("maxFileAge", "36500d")
