@@ -78,7 +78,9 @@ def tables(seed: int = 7) -> dict[TableSpec, list[dict]]:
     emails = [
         form.format(number)
         for number in range(30)
-        for form in ("u{}@example.com", "U{}@example.com ", "dup_u{}@example.com", "É{}@example.com")
+        for form in (
+            "u{}@example.com", "U{}@example.com ", "dup_u{}@example.com", "É{}@example.com"
+        )
     ] + ["", " ", "dup_", "e" * 252, "é1@example.com"]
     customers = [
         {"customer_id": key, "customer_name": pick(NAMES), "email": email, **contact()}
@@ -124,7 +126,9 @@ def tables(seed: int = 7) -> dict[TableSpec, list[dict]]:
     ]
 
     def document() -> str | None:
-        fields = {name: pick([None, "", "a", 'q"\n😀', 5, True, [1, "x"]]) for name in ("a", "b.c", "")}
+        fields = {
+            name: pick([None, "", "a", 'q"\n😀', 5, True, [1, "x"]]) for name in ("a", "b.c", "")
+        }
         kept = chance.sample(sorted(fields), chance.randrange(4))
         regular = json.dumps({"id": hot([1, 2, 3, 2**40]), **{name: fields[name] for name in kept}})
         return pick([regular, regular, pick(DOCUMENTS)])
@@ -143,7 +147,9 @@ def tables(seed: int = 7) -> dict[TableSpec, list[dict]]:
     ]
 
     def sign_up(key: int) -> dict:
-        clean = {"intake_id": key, "batch_id": hot(list(range(60))), "submitted_at": pick(TIMES[:4])}
+        clean = {
+            "intake_id": key, "batch_id": hot(list(range(60))), "submitted_at": pick(TIMES[:4])
+        }
         clean |= {"customer_name": pick(NAMES), "email": f"new{key}@example.com", **contact()}
         flaws = [
             *({"customer_name": None}, {"email": None}, {"customer_name": "n" * 256}),
@@ -159,7 +165,9 @@ def tables(seed: int = 7) -> dict[TableSpec, list[dict]]:
 
     def csv_line() -> str | None:
         fields = [str(hot([*order_ids, 5555])), "5", "2", "1.005", "12.5"][: pick([4, 5])]
-        flaw = ["", " ", " +7 ", "-0", "1.", ".5", "1e2", "1.5", "\t1", "٣", "999.995", "99999999.99"]
+        flaw = [
+            "", " ", " +7 ", "-0", "1.", ".5", "1e2", "1.5", "\t1", "٣", "999.995", "99999999.99"
+        ]
         fields[chance.randrange(1, len(fields))] = pick([*flaw, "2147483648", *["3"] * 9])
         return pick([*[",".join(fields)] * 12, None, "", "1,2,3", "1,2,3,4,5,", ",,,"])
 
@@ -211,7 +219,9 @@ def tables(seed: int = 7) -> dict[TableSpec, list[dict]]:
         }
         for key in ids(400)
     ]
-    prices = [None, 1.005, -2.675, 0.0, 99999999.994, 99999999.995, float("nan"), float("inf"), 1e300]
+    prices = [
+        None, 1.005, -2.675, 0.0, 99999999.994, 99999999.995, float("nan"), float("inf"), 1e300
+    ]
     exported = [
         {
             "o_orderkey": key,
@@ -223,7 +233,9 @@ def tables(seed: int = 7) -> dict[TableSpec, list[dict]]:
         }
         for key in ids(80)
     ]
-    messages = [{"message_id": key, "received_at": TIMES[1], "payload": pick(payloads)} for key in ids(40)]
+    messages = [
+        {"message_id": key, "received_at": TIMES[1], "payload": pick(payloads)} for key in ids(40)
+    ]
     return {
         schema.CUSTOMERS: customers,
         schema.PRODUCTS: products,

@@ -38,12 +38,20 @@ def test_records_match_on_two_details_despite_spelling(spark):
         8: (None, None, None, None, None),
     }
     tables = [
-        frame(spark, spec, [{spec.key: key, **dict(zip(DETAILS, row))} for key, row in rows.items()] * copies)
-        for spec, rows, copies in [(schema.CUSTOMERS, accounts, 1), (schema.CUSTOMER_INTAKE, sign_ups, 2)]
+        frame(
+            spark,
+            spec,
+            [{spec.key: key, **dict(zip(DETAILS, row))} for key, row in rows.items()] * copies,
+        )
+        for spec, rows, copies in [
+            (schema.CUSTOMERS, accounts, 1), (schema.CUSTOMER_INTAKE, sign_ups, 2)
+        ]
     ]
     people = defaultdict(dict)
     for row in records(similar_records(*tables)):
-        people[row["person_kind"], row["person_id"]][row["record_kind"], row["record_id"]] = row["matched_on"]
+        people[row["person_kind"], row["person_id"]][
+            row["record_kind"], row["record_id"]
+        ] = row["matched_on"]
     assert people == {
         ("account", 1): {
             ("account", 1): "name and phone",
@@ -77,7 +85,10 @@ def test_tuning_advice_follows_the_evidence(spark):
         (5, "SELECT * FROM busy", 5),
     ]
     runs = [(object_id, text) for object_id, text, calls in workload for _ in range(calls)]
-    log = [{"statement_id": n, "query_text": run[1], "exec_ms": Decimal(250)} for n, run in enumerate(runs)]
+    log = [
+        {"statement_id": n, "query_text": run[1], "exec_ms": Decimal(250)}
+        for n, run in enumerate(runs)
+    ]
     scans = [{"scan_id": n, "statement_id": n, "object_id": run[0]} for n, run in enumerate(runs)]
     objects = [dict(zip(schema.STORED_OBJECTS.columns, row)) for row in inventory]
     advice = recommend(
@@ -86,7 +97,12 @@ def test_tuning_advice_follows_the_evidence(spark):
         frame(spark, schema.STATEMENT_LOG, log * 2),
     )
     assert tuples(advice.select("action", "ms_at_stake", "bytes_at_stake", "command")) == [
-        ("add_summary", 1_250, None, 'CREATE MATERIALIZED VIEW "s"."busy_stored" AS TABLE "s"."busy"'),
+        (
+            "add_summary",
+            1_250,
+            None,
+            'CREATE MATERIALIZED VIEW "s"."busy_stored" AS TABLE "s"."busy"',
+        ),
         ("add_index", 1_000, None, 'CREATE INDEX ON "s"."bins" ("zone")'),
         ("vacuum", None, 900, 'VACUUM (ANALYZE) "s"."bins"'),
         ("drop_index", None, 200, 'DROP INDEX "s"."bins_stage_idx"'),
@@ -100,17 +116,23 @@ def test_a_sample_has_a_tenth_of_the_customers_with_all_their_rows(spark, large_
         FROM shop_customers LEFT JOIN shop_orders USING (customer_id)
         LEFT JOIN shop_order_items USING (order_id) GROUP BY ALL ORDER BY ALL
     """
-    everyone, chosen = tuples(query(large_shop, sql)), set(tuples(sample_shop_database(spark, large_shop, target)))
+    everyone, chosen = tuples(query(large_shop, sql)), set(
+        tuples(sample_shop_database(spark, large_shop, target))
+    )
     assert chosen <= set(everyone)
     for half in (everyone[: len(everyone) // 2], everyone[len(everyone) // 2 :]):
-        assert abs(len(chosen.intersection(half)) - len(half) / 10) < 4 * math.sqrt(len(half) * 0.09)
+        assert abs(
+            len(chosen.intersection(half)) - len(half) / 10
+        ) < 4 * math.sqrt(len(half) * 0.09)
     assert orphan_rows(spark, target).where("column_name != 'product_id'").isEmpty()
 
 
 def test_a_sample_does_not_depend_on_the_order_or_split_of_rows(spark, awkward, tmp_path):
     shop = awkward_shop.tables()
     for part in range(3):
-        source = write_tables(tmp_path, {spec: shop[spec][::-1][part::3] for spec in schema.SHOP_TABLES})
+        source = write_tables(
+            tmp_path, {spec: shop[spec][::-1][part::3] for spec in schema.SHOP_TABLES}
+        )
     assert_same_rows(sample_shop_database(spark, source), sample_shop_database(spark, awkward))
     with pytest.raises(ValueError, match="would replace"):
         sample_shop_database(spark, source, source)

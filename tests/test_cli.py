@@ -7,7 +7,6 @@ import pytest
 from tests.support import assert_same_rows, expected
 from tillbook import cli
 from tillbook.registry import JOBS
-from tillbook.sources.warehouse import read_table
 
 
 def run(spark, *arguments: str) -> None:
@@ -20,15 +19,26 @@ def test_a_report_is_written_for_the_given_date(spark, awkward, target):
 
 
 def test_a_jobs_tables_outlive_its_scratch_folders(spark, awkward, target, capsys):
-    run(spark, "stream_lifetime_value", "--source", awkward, "--target", target, "--files-per-batch", "1")
+    run(
+        spark,
+        "stream_lifetime_value",
+        "--source",
+        awkward,
+        "--target",
+        target,
+        "--files-per-batch",
+        "1",
+    )
     assert "lifetime_value" in capsys.readouterr().out
-    stored = read_table(spark, target, "lifetime_values")
+    stored = JOBS["stored_table"](spark, target, "lifetime_values")
     assert_same_rows(stored, expected("stream_lifetime_value", awkward))
 
 
 def test_dates_default_to_the_clock_and_writing_jobs_need_a_target():
     parser = cli.build_parser()
-    assert abs((parser.parse_args(["top_products", "--source", "x"]).today - date.today()).days) <= 1
+    assert abs(
+        (parser.parse_args(["top_products", "--source", "x"]).today - date.today()).days
+    ) <= 1
     with pytest.raises(SystemExit):
         parser.parse_args(["clone_orders", "--source", "x"])
 

@@ -21,13 +21,45 @@ VALUES = [
     *("9223372036854775807", "9223372036854775808", "-9223372036854775808", "1e400", "1e-400"),
     *("1.005", "-1.005", "1.00499999999999999999", "99999999.994", "99999999.995", "1005e-3"),
     *("0.004" + "9" * 50, "1.00499999999999999999e0", '{"a": 1, "a": 2}', '{"status": "x"}'),
-    *("0e400", "1e-999999999", "1e999999999", "1.", "-", "nul", '"7|"', '"|"', '"a\\": 1"', '["a:", 1]'),
-    *('""', '"7"', '"null"', '"a\\n\\u00e9\\""', '"a\tb"', "'a'", '"' + "😀" * 50 + '"', '"' + "s" * 51 + '"'),
-    *('"2024-02-29 23:59:59"', '"2023-02-29 00:00:00"', '"2023-10-01 00:30:00"', '"2024-1-1 00:00:00"'),
+    *(
+        "0e400",
+        "1e-999999999",
+        "1e999999999",
+        "1.",
+        "-",
+        "nul",
+        '"7|"',
+        '"|"',
+        '"a\\": 1"',
+        '["a:", 1]',
+    ),
+    *(
+        '""',
+        '"7"',
+        '"null"',
+        '"a\\n\\u00e9\\""',
+        '"a\tb"',
+        "'a'",
+        '"' + "😀" * 50 + '"',
+        '"' + "s" * 51 + '"',
+    ),
+    *(
+        '"2024-02-29 23:59:59"',
+        '"2023-02-29 00:00:00"',
+        '"2023-10-01 00:30:00"',
+        '"2024-1-1 00:00:00"',
+    ),
     *('"2024-01-01T00:00:00"', '"2024-01-01 24:00:00"', '"2024-01-01 00:00:00\\n"', '"2024-01-01"'),
-    *('"0000-01-01 00:00:00"', '"0001-01-01 00:00:00"', '"1582-10-10 00:00:00"', '"9999-12-31 23:59:59"'),
+    *(
+        '"0000-01-01 00:00:00"',
+        '"0001-01-01 00:00:00"',
+        '"1582-10-10 00:00:00"',
+        '"9999-12-31 23:59:59"',
+    ),
+]
+FRAMES = [
+    "%s", "%s", "%s", " %s\n", "%s x", "%s}", "%s,", "%s{}", "%s,{}]", "[%s]", "\ufeff%s", "/**/%s"
 ]
-FRAMES = ["%s", "%s", "%s", " %s\n", "%s x", "%s}", "%s,", "%s{}", "%s,{}]", "[%s]", "\ufeff%s", "/**/%s"]
 
 
 def judged_in_python(payload: str | None) -> tuple:
@@ -66,7 +98,9 @@ def judged_in_python(payload: str | None) -> tuple:
 
 
 def assert_judged_alike(spark, payloads: list[str | None]) -> None:
-    messages = frame(spark, ORDER_INTAKE, [{"payload": payload} for payload in payloads]).repartition(2)
+    messages = frame(
+        spark, ORDER_INTAKE, [{"payload": payload} for payload in payloads]
+    ).repartition(2)
     judged = judge_messages(messages, LOAD_TIME).select("payload", "outcome", *KEYS)
     differences = [
         (payload, actual, wanted)
@@ -77,14 +111,18 @@ def assert_judged_alike(spark, payloads: list[str | None]) -> None:
 
 
 def test_every_value_under_every_key(spark):
-    payloads = [f'{{"customer_id": 1, "{key}": {value}}}' for key in [*KEYS, "Status"] for value in VALUES]
+    payloads = [
+        f'{{"customer_id": 1, "{key}": {value}}}' for key in [*KEYS, "Status"] for value in VALUES
+    ]
     framed = [form % '{"customer_id": 1}' for form in FRAMES]
     assert_judged_alike(spark, [*payloads, *framed, *VALUES, None, "", " "])
 
 
 @st.composite
 def payloads(draw) -> str:
-    members = draw(st.lists(st.tuples(st.sampled_from([*KEYS, "_seal"]), st.sampled_from(VALUES)), max_size=3))
+    members = draw(
+        st.lists(st.tuples(st.sampled_from([*KEYS, "_seal"]), st.sampled_from(VALUES)), max_size=3)
+    )
     text = '{"customer_id": 1' + "".join(f', "{key}": {value}' for key, value in members) + "}"
     text = draw(st.sampled_from(FRAMES)) % text
     cut = draw(st.integers(0, 4 * len(text)))
@@ -106,12 +144,16 @@ def test_random_and_damaged_messages(spark, batch):
 
 def test_very_long_messages_are_read_whole(spark):
     extras = {f"key {number}": [number, {"x": None}] for number in range(30_000)}
-    assert_judged_alike(spark, [json.dumps({"notes": 'a"\n' * 300_000, **extras, "customer_id": 1})])
+    assert_judged_alike(
+        spark, [json.dumps({"notes": 'a"\n' * 300_000, **extras, "customer_id": 1})]
+    )
 
 
 def test_import_numbers_the_inserted_messages(spark, medium_shop):
     ((next_id,),) = tuples(query(medium_shop, "SELECT max(order_id) + 1 FROM shop_orders"))
-    messages = query(medium_shop, "SELECT DISTINCT message_id, payload FROM order_intake ORDER BY 1")
+    messages = query(
+        medium_shop, "SELECT DISTINCT message_id, payload FROM order_intake ORDER BY 1"
+    )
     wanted = []
     for message_id, payload in tuples(messages):
         outcome, *values = judged_in_python(payload)

@@ -28,7 +28,9 @@ def is_percentile(value, ordered: list, percent: float) -> bool:
 
 
 def test_distinct_counts(spark, source):
-    exact = {(r["table_name"], r["column_name"]): r for r in records(expected("column_stats", source))}
+    exact = {
+        (r["table_name"], r["column_name"]): r for r in records(expected("column_stats", source))
+    }
     estimates = tuples(jobs.approx_distinct_counts(spark, source))
     assert len(estimates) == len(exact)
     for table, column, count, estimate in estimates:
@@ -56,7 +58,9 @@ def test_common_values(spark, source):
         reported[table, column][value] = estimate
     for spec, columns in jobs.JOIN_AND_GROUP_KEYS.items():
         for column in columns:
-            values, found = values_of(source, spec.stored_as, column), reported[spec.stored_as, column]
+            values, found = values_of(
+                source, spec.stored_as, column
+            ), reported[spec.stored_as, column]
             counts = Counter(str(value) for value in values if value is not None)
             assert {value for value, n in counts.items() if n >= 0.01 * len(values)} <= set(found)
             for value, estimate in found.items():
@@ -66,19 +70,23 @@ def test_common_values(spark, source):
 
 def test_product_reach(spark, source):
     sql = """
-        SELECT product_id, coalesce(year::VARCHAR, 'all'), sum(quantity), count(DISTINCT customer_id)
+        SELECT product_id, coalesce(year::VARCHAR, 'all'),
+               sum(quantity), count(DISTINCT customer_id)
         FROM (SELECT *, year(order_date) AS year FROM shop_orders WHERE order_date IS NOT NULL)
         JOIN shop_order_items USING (order_id) JOIN shop_products USING (product_id)
         GROUP BY product_id, ROLLUP (year)
     """
-    exact, estimated = sorted(tuples(query(source, sql))), sorted(tuples(approx_product_reach(spark, source)))
+    exact, estimated = sorted(tuples(query(source, sql))), sorted(
+        tuples(approx_product_reach(spark, source))
+    )
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], rel=0.04)
 
 
 def test_statement_percentiles(spark, source):
     sql = """
-        SELECT query_text, list(exec_ms ORDER BY exec_ms) FROM (SELECT DISTINCT * FROM statement_log)
+        SELECT query_text, list(exec_ms ORDER BY exec_ms)
+        FROM (SELECT DISTINCT * FROM statement_log)
         WHERE exec_ms IS NOT NULL AND NOT regexp_matches(query_text, '(?s)pg.stat') GROUP BY ALL
     """
     times = dict(tuples(query(source, sql)))

@@ -34,7 +34,9 @@ def assert_uniform(values: pd.Series, low: float, high: float) -> None:
 
 def test_customers(spark):
     rows = Generator(spark).customers(ROWS).toArrow().to_pandas()
-    assert list(rows.iloc[6][:5]) == [7, "Customer 7", "customer7@example.com", "555-0007", "7 Main Street"]
+    assert list(rows.iloc[6][:5]) == [
+        7, "Customer 7", "customer7@example.com", "555-0007", "7 Main Street"
+    ]
     assert list(rows.iloc[6][-3:]) == ["USA", LOAD_TIME, LOAD_TIME]
     assert rows.phone.is_unique and (rows.zip_code.str.len() == 5).all()
     assert_uniform(rows.zip_code, 0, 99_999)
@@ -44,7 +46,9 @@ def test_customers(spark):
 
 def test_products(spark):
     rows = Generator(spark).products(ROWS).toArrow().to_pandas()
-    assert list(rows.iloc[6][["product_name", "sku", "description"]]) == ["Product 7", "SKU-000007", None]
+    assert list(rows.iloc[6][["product_name", "sku", "description"]]) == [
+        "Product 7", "SKU-000007", None
+    ]
     assert_shares(rows.category, tables.CATEGORIES)
     assert_uniform(rows.price, 10, 510)
     assert_uniform(rows.stock_quantity, 0, 1_000)
@@ -70,7 +74,9 @@ def test_order_items(spark):
 
 def test_audit_log(spark):
     rows = Generator(spark).audit_log(ROWS).toArrow().to_pandas()
-    assert list(rows.iloc[6][-4:]) == ["app_user", LOAD_TIME, '{"id":7}', '{"id":7,"modified":true}']
+    assert list(rows.iloc[6][-4:]) == [
+        "app_user", LOAD_TIME, '{"id":7}', '{"id":7,"modified":true}'
+    ]
     assert_shares(rows.table_name, tables.AUDITED_TABLES)
     assert_shares(rows.operation, tables.OPERATIONS)
 

@@ -32,7 +32,9 @@ def test_repeat_purchase_is_calibrated_and_ranks_as_well_as_recency(spark, mediu
     rows = scored.merge(table(medium_shop, sql), how="outer")
     assert rows.bought_again.equals(rows.returned)
     assert rows.probability.mean() == pytest.approx(rows.returned.mean(), abs=0.05)
-    assert area_under_curve(rows.probability, rows.returned) > area_under_curve(rows.latest, rows.returned)
+    assert area_under_curve(
+        rows.probability, rows.returned
+    ) > area_under_curve(rows.latest, rows.returned)
 
 
 def test_predicted_spend_ranks_better_than_past_spend(spark, medium_shop):
@@ -52,7 +54,9 @@ def test_predicted_spend_ranks_better_than_past_spend(spark, medium_shop):
 
 def test_segments_are_tight_clusters(spark, medium_shop, target):
     rows = jobs.customer_segments(spark, medium_shop, target).toPandas()
-    points = np.log1p(rows[["recency_days", "order_count", "total_spent"]].astype(float).clip(lower=0))
+    points = np.log1p(
+        rows[["recency_days", "order_count", "total_spent"]].astype(float).clip(lower=0)
+    )
     points = (points - points.mean()) / points.std(ddof=0)
     means = points.groupby(rows.segment).mean()
     distances = ((points.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
@@ -81,7 +85,9 @@ def test_recommendations_are_new_and_beat_best_sellers(spark, medium_shop):
 
     rows = tuples(jobs.recommend_products(spark, medium_shop))
     offered = {(customer, product) for customer, _, product in rows}
-    assert sorted(row[:2] for row in rows) == [(c, rank) for c in owned.index for rank in range(1, 11)]
+    assert sorted(row[:2] for row in rows) == [
+        (c, rank) for c in owned.index for rank in range(1, 11)
+    ]
     assert len(offered) == len(rows)
     assert not any(product in owned[customer] for customer, product in offered)
     assert len(offered & later) > 1.3 * len(baseline & later)
@@ -101,9 +107,10 @@ def test_a_customer_who_owns_nearly_everything_is_offered_the_rest(spark, awkwar
 def test_demand_forecast_beats_repeating_the_last_period(spark, large_shop):
     sql = """
         SELECT product_id, stock_quantity,
-               coalesce(sum(quantity) FILTER (order_date::DATE BETWEEN '2025-04-21' AND '2025-05-18'), 0)::INT,
-               coalesce(sum(quantity) FILTER (order_date::DATE BETWEEN '2025-05-19' AND '2025-06-15'), 0)::INT
-        FROM shop_products LEFT JOIN shop_order_items USING (product_id) LEFT JOIN shop_orders USING (order_id)
+               coalesce(sum(quantity) FILTER (day BETWEEN '2025-04-21' AND '2025-05-18'), 0)::INT,
+               coalesce(sum(quantity) FILTER (day BETWEEN '2025-05-19' AND '2025-06-15'), 0)::INT
+        FROM shop_products LEFT JOIN shop_order_items USING (product_id)
+        LEFT JOIN (SELECT order_id, order_date::DATE AS day FROM shop_orders) USING (order_id)
         GROUP BY ALL
     """
     forecast = jobs.forecast_product_demand(spark, large_shop)
@@ -118,11 +125,16 @@ def test_shortfalls_include_all_stock_owed_and_come_worst_first(spark, medium_sh
     owed = table(medium_shop, "SELECT product_id FROM shop_products WHERE stock_quantity < 0")
     assert set(owed.product_id) <= set(rows.product_id)
     assert rows.shortfall.is_monotonic_decreasing
-    assert np.allclose(rows.shortfall, rows.predicted_units - rows.stock_quantity.fillna(0), atol=0.5)
+    assert np.allclose(
+        rows.shortfall, rows.predicted_units - rows.stock_quantity.fillna(0), atol=0.5
+    )
 
 
 def test_expected_statement_times_beat_the_median(spark, medium_shop):
-    runs = table(medium_shop, "SELECT DISTINCT * FROM statement_log WHERE exec_ms >= 0 AND query_text NOTNULL")
+    runs = table(
+        medium_shop,
+        "SELECT DISTINCT * FROM statement_log WHERE exec_ms >= 0 AND query_text NOTNULL",
+    )
     is_late = runs.started_at >= "2025-06-09"
     rows = jobs.predict_statement_time(spark, medium_shop).toPandas()
     actual = np.log1p(rows.exec_ms.astype(float))
@@ -148,16 +160,22 @@ def test_held_out_rows_have_no_influence(spark, small_shop, tmp_path, job, colum
     altered = {
         "shop_orders": f"FROM shop_orders WHERE NOT order_date {held_out}",
         "statement_log": f"""
-            SELECT * REPLACE (if(started_at {held_out}, 0 * exec_ms, exec_ms)::DECIMAL(12, 3) AS exec_ms)
+            SELECT * REPLACE (if(started_at {held_out}, 0, exec_ms)::DECIMAL(12, 3) AS exec_ms)
             FROM statement_log
         """,
     }
     for name, sql in altered.items():
         pq.write_table(query(small_shop, sql), tmp_path / f"{name}.parquet")
-    assert_same_rows(job(spark, str(tmp_path)).select(columns), job(spark, small_shop).select(columns))
+    assert_same_rows(
+        job(spark, str(tmp_path)).select(columns), job(spark, small_shop).select(columns)
+    )
 
 
 def test_live_scoring_uses_the_stored_model(spark, medium_shop, target):
     backtest = jobs.predict_repeat_purchase(spark, medium_shop, target)
-    live = jobs.score_customer_outlook(spark, medium_shop, target, today=pd.Timestamp("2025-03-17").date())
-    assert_same_rows(live.select("customer_id", "repeat_probability"), backtest.drop("bought_again"))
+    live = jobs.score_customer_outlook(
+        spark, medium_shop, target, today=pd.Timestamp("2025-03-17").date()
+    )
+    assert_same_rows(
+        live.select("customer_id", "repeat_probability"), backtest.drop("bought_again")
+    )

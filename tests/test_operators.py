@@ -42,13 +42,17 @@ def edge_frame(spark, edges, names=("source", "target")):
 def test_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
     keys = [1] * 40 + [None] * 20 + [9] * 20 + [2, 3]
     facts = small_frame(spark, list(enumerate(keys)), "id bigint, key bigint")
-    dimension = small_frame(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key bigint, v string")
+    dimension = small_frame(
+        spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key bigint, v string"
+    )
     salted = lookup(facts, dimension, "key", how, spread_by="id")
     assert_same_rows(salted, facts.join(dimension, "key", how))
 
 
 def test_lookup_spreads_a_key_with_a_third_of_the_rows(spark):
-    facts = spark.range(60_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    facts = spark.range(60_000).withColumn(
+        "key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    )
     dimension = spark.range(60_000).toDF("key")
     with settings(spark, FIXED_PARTITIONS):
         assert largest_share(facts.join(dimension, "key")) > 1 / 3
@@ -76,7 +80,11 @@ def test_hot_keys_beyond_the_salted_ones_still_join(spark, as_if_large, monkeypa
 def test_running_totals_and_next_values_cross_the_cuts(spark):
     chance = random.Random(1)
     rows = [
-        (chance.choice([None, "hot", "hot", f"g{number % 50}"]), number, chance.choice([None, -1, 5]))
+        (
+            chance.choice([None, "hot", "hot", f"g{number % 50}"]),
+            number,
+            chance.choice([None, -1, 5]),
+        )
         for number in range(3_000)
     ]
     wanted, groups = [], defaultdict(list)
@@ -100,7 +108,9 @@ def test_running_totals_and_next_values_cross_the_cuts(spark):
 
 
 def test_numbering_is_even_despite_huge_holes_in_the_ids(spark):
-    rows = spark.range(40_000).withColumn("key", F.col("id") + (F.col("id") > 39_990).cast("bigint") * 2**60)
+    rows = spark.range(40_000).withColumn(
+        "key", F.col("id") + (F.col("id") > 39_990).cast("bigint") * 2**60
+    )
     with settings(spark, FIXED_PARTITIONS):
         numbered = ordered.number_rows(rows, "number", order_by=["key"], start=2**40)
         assert largest_share(numbered) < 0.2
@@ -120,7 +130,9 @@ def test_a_tie_of_half_the_rows_is_spread(spark, tied):
             spread_by="id",
         )
         assert largest_share(counted) < 0.2
-        assert tuples(counted.where("id % 2 = 0").select("before").distinct()) == [(tied and 2_500,)]
+        assert tuples(
+            counted.where("id % 2 = 0").select("before").distinct()
+        ) == [(tied and 2_500,)]
 
 
 def test_components_of_a_long_chain_a_star_and_random_links(spark):
@@ -188,13 +200,17 @@ def test_recurring_pairs_equal_counting_every_pair(spark, block_size):
 
 
 def test_a_huge_basket_is_not_paired_up(spark):
-    huge = spark.range(300_000).select(F.lit(0).cast("bigint").alias("basket"), F.col("id").alias("item"))
+    huge = spark.range(300_000).select(
+        F.lit(0).cast("bigint").alias("basket"), F.col("id").alias("item")
+    )
     members = huge.union(small_frame(spark, [(1, 5), (1, 6)], "basket bigint, item bigint"))
     assert tuples(pairs.recurring_pairs(members)) == [(5, 6, 2, 2, 2, 2)]
 
 
 def test_updates_see_the_old_row_and_null_conditions_do_nothing(spark):
-    rows = small_frame(spark, [(1, 2, True), (3, 4, None), (None, None, True)], "a int, b int, c boolean")
+    rows = small_frame(
+        spark, [(1, 2, True), (3, 4, None), (None, None, True)], "a int, b int, c boolean"
+    )
     swap = {"a": F.col("b"), "b": F.col("a")}
     assert tuples(update_where(rows, F.col("c"), swap))[:2] == [(2, 1, True), (3, 4, None)]
     assert tuples(altered_by(rows, F.col("c"), swap)) == [(1, 2, True)]
@@ -210,7 +226,9 @@ def test_defaults_fill_omitted_columns_but_not_explicit_nulls(spark):
 def test_null_skus_do_not_collide_but_null_keys_are_violations(spark):
     products = frame(spark, PRODUCTS, [{"product_id": 1}, {"product_id": 1}, {}])
     broken = constraint_violations(products, PRODUCTS).where("violations > 0")
-    wanted = [("primary_key", "product_id", 2), ("not_null", "product_name", 3), ("not_null", "price", 3)]
+    wanted = [
+        ("primary_key", "product_id", 2), ("not_null", "product_name", 3), ("not_null", "price", 3)
+    ]
     assert_same_rows(broken, wanted)
 
 
@@ -218,7 +236,9 @@ def test_one_bad_row_refuses_a_whole_insert(spark, target):
     warehouse = Warehouse(spark, target)
 
     def insert(*emails: str) -> None:
-        rows = small_frame(spark, [("Ada", email) for email in emails], "customer_name string, email string")
+        rows = small_frame(
+            spark, [("Ada", email) for email in emails], "customer_name string, email string"
+        )
         with warehouse.transaction():
             warehouse.create(CUSTOMERS)
             append_rows(warehouse, CUSTOMERS, rows, order_by=["email"], now=NOW)

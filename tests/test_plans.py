@@ -47,7 +47,9 @@ def test_published_objects_answer_and_follow_later_changes(spark, awkward, targe
                 assert_same_rows(answer, JOBS[name](spark, source))
             last_year = spark.sql("SELECT * FROM customer_report(days_back => 365)")
             assert_same_rows(last_year, JOBS["customer_report"](spark, source, days_back=365))
-            values = spark.sql("SELECT customer_id, customer_lifetime_value(customer_id) FROM customers")
+            values = spark.sql(
+                "SELECT customer_id, customer_lifetime_value(customer_id) FROM customers"
+            )
             assert_same_rows(values, JOBS["customer_lifetime_value"](spark, source))
 
     wanted = [(n, kind, *control_figures(n, awkward, column)) for n, kind, column in READ_BACK[:6]]
@@ -83,7 +85,9 @@ def test_building_a_shop_drops_the_earlier_one_with_its_dependents(spark, awkwar
     assert not first.has("sales_summary") and first.has(AUDIT_LOG) and first.has("column_stats")
     assert not spark.catalog.tableExists("rebuilt.order_analysis")
     with catalog.using(spark, "rebuilt"):
-        assert_same_rows(spark.sql("SELECT * FROM customer_report()"), JOBS["customer_report"](spark, target))
+        assert_same_rows(
+            spark.sql("SELECT * FROM customer_report()"), JOBS["customer_report"](spark, target)
+        )
 
     JOBS["build_shop"](spark, target, **sizes)
     for spec in SHOP_TABLES:
@@ -99,13 +103,17 @@ def test_a_repeated_primary_key_stops_the_load(spark, tmp_path, target):
 
 
 def test_churn_equals_comparing_the_stored_versions(spark, awkward, target):
-    measured = {row["tablename"]: row for row in records(JOBS["table_churn"](spark, awkward, target))}
+    measured = {
+        row["tablename"]: row for row in records(JOBS["table_churn"](spark, awkward, target))
+    }
     warehouse = Warehouse(spark, target)
     for spec in (ORDERS, CUSTOMERS):
         states = map(warehouse.at_version, range(warehouse.version + 1))
         versions = [Counter(tuples(state.read(spec))) for state in states]
         files = (Path(target) / spec.name).glob("*/*.parquet")
-        assert measured[spec.name]["dead_tuples"] == sum((a - b).total() for a, b in pairwise(versions))
+        assert measured[spec.name]["dead_tuples"] == sum(
+            (a - b).total() for a, b in pairwise(versions)
+        )
         assert measured[spec.name]["live_tuples"] == versions[-1].total()
         assert measured[spec.name]["size_bytes"] == sum(file.stat().st_size for file in files)
 
@@ -113,13 +121,17 @@ def test_churn_equals_comparing_the_stored_versions(spark, awkward, target):
 def test_a_resumed_batch_runs_only_the_missing_reports(spark, awkward, target):
     with stopping_at_commit(4):
         JOBS["run_report_batch"](spark, awkward, target)
-    wanted = [(name, *control_figures(name, awkward, column)) for name, column in CONTROL_COLUMNS.items()]
+    wanted = [
+        (name, *control_figures(name, awkward, column)) for name, column in CONTROL_COLUMNS.items()
+    ]
     assert_same_rows(JOBS["run_report_batch"](spark, awkward, target), wanted)
     assert Warehouse(spark, target).version == 6
 
     JOBS["delete_marked_orders"](spark, awkward, target)
     JOBS["run_report_batch"](spark, awkward, target)
-    assert_same_rows(Warehouse(spark, target).read("table_counts"), JOBS["table_counts"](spark, target))
+    assert_same_rows(
+        Warehouse(spark, target).read("table_counts"), JOBS["table_counts"](spark, target)
+    )
 
 
 def test_health_check_lists_the_lines_of_each_report_in_order(spark, tmp_path, target):
@@ -132,7 +144,9 @@ def test_health_check_lists_the_lines_of_each_report_in_order(spark, tmp_path, t
         "storage": [(None, *row) for row in tuples(expected("storage_size", source))],
         "tables": [(f"{r[0]}.{r[1]}", r[6], r[3]) for r in tuples(expected("table_bloat", source))],
         "statements": [(r[0], r[2], None) for r in tuples(expected("slowest_statements", source))],
-        "indexes": [(f"{r[1]}.{r[3]}", *r[4:]) for r in tuples(expected("least_used_objects", indexes_only))],
+        "indexes": [
+            (f"{r[1]}.{r[3]}", *r[4:]) for r in tuples(expected("least_used_objects", indexes_only))
+        ],
     }
     wanted = [
         (section, number, subject, Decimal(figure), size)
@@ -146,7 +160,9 @@ def test_health_check_lists_the_lines_of_each_report_in_order(spark, tmp_path, t
 def test_only_changed_months_get_new_files(spark, small_shop, target):
     changed = records(JOBS["refresh_changed_months"](spark, small_shop, target))
     warehouse = Warehouse(spark, target)
-    new = set(warehouse.folders(SALES_BY_MONTH)) - set(warehouse.at_version(1).folders(SALES_BY_MONTH))
+    new = set(warehouse.folders(SALES_BY_MONTH)) - set(
+        warehouse.at_version(1).folders(SALES_BY_MONTH)
+    )
     assert 0 < len(new) == sum(month["action"] != "removed" for month in changed)
     full = JOBS["sales_summary"](spark, target).select("month", *MONTH_FIGURES)
     assert_same_rows(warehouse.read(SALES_BY_MONTH).select(full.columns), full)
@@ -183,10 +199,14 @@ def test_a_merge_logs_exactly_its_real_changes(spark, awkward, target):
     after = by_id(records(expected("merge_order_changes", awkward)))
     changed = sorted(key for key in before | after if before.get(key) != after.get(key))
     entries = sorted(tuples(JOBS["audit_order_merge"](spark, awkward, target)))
-    assert [entry[:2] for entry in entries] == [(key, 2**33 + 10 + n) for n, key in enumerate(changed)]
+    assert [entry[:2] for entry in entries] == [
+        (key, 2**33 + 10 + n) for n, key in enumerate(changed)
+    ]
     for key, _, operation, columns, old_data, new_data in entries:
         old, new = before.get(key), after.get(key)
         assert operation == ("UPDATE" if old and new else "DELETE" if old else "INSERT")
-        assert columns == (old and new and ",".join(c for c, a, b in zip(CHANGED_COLUMNS, old, new) if a != b))
+        assert columns == (
+            old and new and ",".join(c for c, a, b in zip(CHANGED_COLUMNS, old, new) if a != b)
+        )
         assert (amount_in(old_data), amount_in(new_data)) == (old and old[3], new and new[3])
     assert Warehouse(spark, target).read(AUDIT_LOG).count() == 400 + len(changed)

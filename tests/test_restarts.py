@@ -75,7 +75,9 @@ def test_a_second_run_changes_no_table(spark, awkward, target, name):
     ],
     ids=lambda value: getattr(value, "name", value),
 )
-def test_a_feed_loaded_in_two_parts_equals_one_load(spark, awkward, tmp_path, target, name, feed, table):
+def test_a_feed_loaded_in_two_parts_equals_one_load(
+    spark, awkward, tmp_path, target, name, feed, table
+):
     shop = awkward_shop.tables()
     early = [row for row in shop[feed] if row[feed.key] < 25]
     source = write_tables(tmp_path / "source", {table: shop[table], feed: early})
@@ -95,7 +97,9 @@ def test_a_feed_loaded_in_two_parts_equals_one_load(spark, awkward, tmp_path, ta
 
 def test_a_new_run_id_applies_an_update_again(spark, awkward, target):
     for run_id in ("monday", "monday", "tuesday"):
-        customers = JOBS["append_customer_address"](spark, awkward, target, run_id=run_id, suffix="!")
+        customers = JOBS["append_customer_address"](
+            spark, awkward, target, run_id=run_id, suffix="!"
+        )
     assert ("2 Oak Lane!!",) in tuples(customers.select("address"))
 
 
@@ -103,7 +107,10 @@ def test_the_ids_of_deleted_rows_are_not_reused(spark, awkward, target):
     first = JOBS["clone_orders"](spark, awkward, target, max_id=0)
     JOBS["delete_marked_orders"](spark, awkward, target)
     second = JOBS["clone_orders"](spark, awkward, target, run_id="again")
-    new_ids = [sorted(tuples(rows.where(F.col("order_id") > 2**33 + 9).select("order_id"))) for rows in (first, second)]
+    new_ids = [
+        sorted(tuples(rows.where(F.col("order_id") > 2**33 + 9).select("order_id")))
+        for rows in (first, second)
+    ]
     assert new_ids[0] == [(2**33 + 10,), (2**33 + 11,)]
     assert new_ids[1][0] == (2**33 + 12,)
 

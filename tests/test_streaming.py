@@ -35,7 +35,9 @@ MAY = datetime(2025, 5, 1)
 def test_shuffled_batches_with_stops_give_the_batch_answer(spark, tmp_path, target, name):
     shop, chance = awkward_shop.tables(), random.Random(5)
     arrivals = {spec: chance.sample(shop[spec], len(shop[spec])) for spec in STREAMS[name]}
-    source = write_tables(tmp_path / "source", {s: rows for s, rows in shop.items() if s not in arrivals})
+    source = write_tables(
+        tmp_path / "source", {s: rows for s, rows in shop.items() if s not in arrivals}
+    )
 
     def deliver(part: int) -> None:
         write_tables(source, {spec: rows[part::3] for spec, rows in arrivals.items()})
@@ -60,7 +62,9 @@ def test_withdrawn_sales_leave_no_trace_in_the_summary(spark, tmp_path, target):
     orders = [sale | {"order_id": key, "total_amount": amount} for key, amount in amounts.items()]
     source = write_tables(tmp_path / "source", {ORDERS: orders})
     for order_id in (2, 3, 1, 4):
-        delete = {"change_id": order_id, "changed_at": MAY, "operation": "DELETE", "order_id": order_id}
+        delete = {
+            "change_id": order_id, "changed_at": MAY, "operation": "DELETE", "order_id": order_id
+        }
         write_tables(source, {ORDER_CHANGES: [delete]})
         summary = JOBS["stream_sales_summary"](spark, source, target)
         assert_same_rows(summary, expected("stream_sales_summary", source))

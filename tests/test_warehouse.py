@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import Stopped, assert_same_rows, tuples
 from tillbook.ingest.jobs import load_external_orders
-from tillbook.maintenance.jobs import superseded_folders
+from tillbook.maintenance.housekeeping import superseded_folders
 from tillbook.sources import scratch
 from tillbook.sources import warehouse as warehouse_module
 from tillbook.sources.columns import SourceSchemaError
@@ -25,7 +25,9 @@ def test_a_failed_transaction_changes_no_table(spark, target):
         warehouse.notes["done"] = True
         raise Stopped
     for state in (warehouse, Warehouse(spark, target)):
-        assert (state.table_names(), state.read("numbers").count(), state.notes) == (["numbers"], 3, {})
+        assert (
+            state.table_names(), state.read("numbers").count(), state.notes
+        ) == (["numbers"], 3, {})
 
 
 def test_readers_keep_their_version_while_it_is_replaced_or_dropped(spark, target):
@@ -39,6 +41,11 @@ def test_readers_keep_their_version_while_it_is_replaced_or_dropped(spark, targe
         warehouse.read("numbers")
 
 
+def test_tables_change_only_inside_a_transaction(spark, target):
+    with pytest.raises(RuntimeError, match="in a transaction"):
+        Warehouse(spark, target).create(ORDERS)
+
+
 def test_the_second_of_two_writers_is_refused(spark, target):
     first, second = Warehouse(spark, target), Warehouse(spark, target)
     first.store("numbers", spark.range(1))

@@ -60,7 +60,9 @@ def test_repeat_customers_qualify_by_account(spark, shop):
 def test_thresholds_are_arguments(spark, shop):
     frequent = JOBS["frequent_high_value_customers"](spark, shop, amount_over=100, orders_over=2)
     assert tuples(frequent) == [("Ada",)]
-    assert tuples(JOBS["orders_per_customer"](spark, shop, limit=3)) == [("Ada", 6), ("Bo", 3), ("Cy", 0)]
+    assert tuples(JOBS["orders_per_customer"](spark, shop, limit=3)) == [
+        ("Ada", 6), ("Bo", 3), ("Cy", 0)
+    ]
 
 
 def test_products_with_one_name_stay_apart(spark, shop):
@@ -69,11 +71,15 @@ def test_products_with_one_name_stay_apart(spark, shop):
 
 
 def test_an_order_equal_to_the_mean_is_not_above_it(spark, shop):
-    assert_same_rows(JOBS["orders_above_customer_average"](spark, shop).select("order_id"), [(3,), (8,)])
+    assert_same_rows(
+        JOBS["orders_above_customer_average"](spark, shop).select("order_id"), [(3,), (8,)]
+    )
 
 
 def test_tied_and_undated_orders_are_not_earlier(spark, shop):
-    earlier = dict(tuples(JOBS["order_analysis"](spark, shop).select("order_id", "previous_orders")))
+    earlier = dict(
+        tuples(JOBS["order_analysis"](spark, shop).select("order_id", "previous_orders"))
+    )
     assert earlier == {1: 0, 2: 1, 3: 2, 4: 2, 6: 0, 8: 1, 9: 0, 10: 0, 11: 0}
 
 
@@ -88,8 +94,12 @@ def test_totals_are_rounded_after_summing_and_only_up_to_max_id(spark, shop, tar
     JOBS["recompute_order_totals"](spark, shop, target, max_id=6)
     stored = read_table(spark, target, ORDERS)
     totals = dict(tuples(stored.select("order_id", "total_amount")))
-    assert [totals[key] for key in range(1, 11)] == [0, 0, 20, Decimal("27.03"), 0, 0, 10, 30, None, 70]
-    assert_same_rows(stored.drop("total_amount"), read_table(spark, shop, ORDERS).drop("total_amount"))
+    assert [totals[key] for key in range(1, 11)] == [
+        0, 0, 20, Decimal("27.03"), 0, 0, 10, 30, None, 70
+    ]
+    assert_same_rows(
+        stored.drop("total_amount"), read_table(spark, shop, ORDERS).drop("total_amount")
+    )
 
 
 def test_readable_sizes_change_unit_at_10240(spark):
@@ -99,6 +109,8 @@ def test_readable_sizes_change_unit_at_10240(spark):
     assert dict(tuples(rows.select("size", readable_size("size")))) == sizes
 
 
-@pytest.mark.parametrize("name", ["top_products", "table_bloat", "slowest_statements", "least_used_objects"])
+@pytest.mark.parametrize(
+    "name", ["top_products", "table_bloat", "slowest_statements", "least_used_objects"]
+)
 def test_ranked_reports_come_in_order(spark, awkward, name):
     assert tuples(JOBS[name](spark, awkward)) == tuples(expected(name, awkward))

@@ -79,7 +79,8 @@ def record_versions(log: DataFrame) -> DataFrame:
 
 def records_as_of(log: DataFrame, when: date) -> DataFrame:
     """The last logged state of every record that existed at a moment, and who wrote it."""
-    latest = latest_per_key(_writes(log.where(F.col("logged_at") <= moment(when))), RECORD, LOG_ORDER)
+    writes = _writes(log.where(F.col("logged_at") <= moment(when)))
+    latest = latest_per_key(writes, RECORD, LOG_ORDER)
     return latest.where(F.col("operation") != "DELETE").select(
         *RECORD,
         "audit_id",
@@ -96,7 +97,9 @@ def merge_entries(effects: DataFrame, user_name: str) -> DataFrame:
     def document(values: Column) -> Column:
         readable = values.withField("order_date", timestamp_text(values["order_date"]))
         fields = (readable[name].alias(name) for name in CHANGED_COLUMNS)
-        text = F.to_json(F.struct(F.col("order_id").alias("id"), *fields), {"ignoreNullFields": "false"})
+        text = F.to_json(
+            F.struct(F.col("order_id").alias("id"), *fields), {"ignoreNullFields": "false"}
+        )
         return F.when(values.isNotNull(), text)
 
     operation = F.when(before.isNull(), "INSERT").when(after.isNull(), "DELETE").otherwise("UPDATE")

@@ -69,9 +69,13 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         elif name == "target" or parameter.default is parameter.empty:
             command.add_argument(flag, type=reader, required=True)
         elif name in _CLOCK:
-            command.add_argument(flag, type=reader, default=_CLOCK[name](), help="default: the clock")
+            command.add_argument(
+                flag, type=reader, default=_CLOCK[name](), help="default: the clock"
+            )
         else:
-            command.add_argument(flag, type=reader, default=parameter.default, help="default: %(default)r")
+            command.add_argument(
+                flag, type=reader, default=parameter.default, help="default: %(default)r"
+            )
 
 
 def _arguments(function: Callable, options: argparse.Namespace) -> dict:

@@ -65,7 +65,9 @@ def place_key(place: Column) -> Column:
     short = F.map_from_arrays(
         F.lit(list(ADDRESS_ABBREVIATIONS)), F.lit(list(ADDRESS_ABBREVIATIONS.values()))
     )
-    words = F.transform(words_of(place), lambda word: F.coalesce(F.try_element_at(short, word), word))
+    words = F.transform(
+        words_of(place), lambda word: F.coalesce(F.try_element_at(short, word), word)
+    )
     return F.nullif(F.array_join(words, " "), F.lit(""))
 
 

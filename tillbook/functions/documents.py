@@ -21,7 +21,7 @@ _NEXT_SCALAR = rf'\G({_UP_TO_SCALAR})(?:({_NUMBER}|true|false|null)|"({_CHARACTE
 
 
 def parse_fields(text: Column, *names: str) -> Column:
-    """The named top-level fields as a struct of marked values; null unless the text is one object."""
+    """Named top-level fields as a struct of marked values; null unless the text is one object."""
     fields = ", ".join(f"`{name}`: string" for name in (*names, _SEAL))
     return _parse_object(F.regexp_replace(text, _NEXT_SCALAR, '$1"$2|$3"'), f"struct<{fields}>")
 

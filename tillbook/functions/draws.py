@@ -41,4 +41,6 @@ class Draws:
         fraction = self.fraction(name)
         *labels, last = shares
         limits = zip(labels, accumulate(shares.values()))
-        return F.coalesce(*(F.when(fraction < limit, label) for label, limit in limits), F.lit(last))
+        return F.coalesce(
+            *(F.when(fraction < limit, label) for label, limit in limits), F.lit(last)
+        )

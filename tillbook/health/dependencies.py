@@ -15,7 +15,9 @@ def dependency_edges(objects: DataFrame) -> DataFrame:
     """Distinct id pairs from a needed ``source`` to its dependent ``target``, among the objects."""
     full_name = F.concat("schemaname", F.lit("."), "object_name")
     names = objects.select(full_name.alias("name"), F.col("object_id").alias("source"))
-    needs = objects.select(F.explode("depends_on").alias("name"), F.col("object_id").alias("target"))
+    needs = objects.select(
+        F.explode("depends_on").alias("name"), F.col("object_id").alias("target")
+    )
     return lookup(needs, names, "name", spread_by="target").select("source", "target").distinct()
 
 
@@ -37,7 +39,7 @@ def drop_cascade_impact(objects: DataFrame) -> DataFrame:
 
 
 def view_refresh_order(objects: DataFrame) -> DataFrame:
-    """Each view's or summary's ``wave``, one after the latest it reads; ``blocked`` by any cycle."""
+    """Each view's or summary's ``wave``, one after the latest it reads; cycles block it."""
     derived = objects.where(F.col("object_kind").isin(*DERIVED_KINDS))
     nodes = derived.withColumn("node", F.col("object_id"))
     return nodes.join(depths(stage(dependency_edges(derived)), nodes), "node", "left").select(

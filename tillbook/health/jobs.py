@@ -43,7 +43,8 @@ def compare_statement_times(
 
 def least_used_objects(spark: SparkSession, source: str, *, limit: int = 10) -> DataFrame:
     """Show the stored objects that are read least, as candidates for removal."""
-    return usage.least_used_objects(*read_tables(spark, source, STORED_OBJECTS, OBJECT_SCANS), limit)
+    tables = read_tables(spark, source, STORED_OBJECTS, OBJECT_SCANS)
+    return usage.least_used_objects(*tables, limit)
 
 
 def table_workload(spark: SparkSession, source: str) -> DataFrame:
@@ -52,9 +53,12 @@ def table_workload(spark: SparkSession, source: str) -> DataFrame:
     return usage.table_workload(*tables)
 
 
-def recommend_tuning(spark: SparkSession, source: str) -> DataFrame:
+def recommend_tuning(
+    spark: SparkSession, source: str, *, limits: tuning.Thresholds = tuning.Thresholds()
+) -> DataFrame:
     """Advise on indexes and summaries to add or drop and tables to vacuum, with the evidence."""
-    return tuning.recommend(*read_tables(spark, source, STORED_OBJECTS, OBJECT_SCANS, STATEMENT_LOG))
+    tables = read_tables(spark, source, STORED_OBJECTS, OBJECT_SCANS, STATEMENT_LOG)
+    return tuning.recommend(*tables, limits)
 
 
 def drop_cascade_impact(spark: SparkSession, source: str) -> DataFrame:

@@ -22,7 +22,8 @@ def is_workload() -> Column:
 
 def workload_runs(log: DataFrame, *more: str) -> DataFrame:
     """Id, text, time and any further columns of the workload's runs, each run once."""
-    return log.where(is_workload()).select("statement_id", "query_text", "exec_ms", *more).distinct()
+    runs = log.where(is_workload())
+    return runs.select("statement_id", "query_text", "exec_ms", *more).distinct()
 
 
 def slowest_first() -> list[Column]:

@@ -53,7 +53,9 @@ def recommend(
             _tables_to_vacuum(objects, limits),
         ]
     )
-    columns = ("action", "schemaname", "object_name", "column_name", "ms_at_stake", "bytes_at_stake")
+    columns = (
+        "action", "schemaname", "object_name", "column_name", "ms_at_stake", "bytes_at_stake"
+    )
     return stage(advice.select(*columns, "reason", "command")).orderBy(
         F.desc("ms_at_stake"), F.desc("bytes_at_stake"), "command"
     )
@@ -110,7 +112,9 @@ def _indexes_to_drop(counted: DataFrame) -> DataFrame:
     unused = counted.where(is_unused_index() & ~F.col("object_name").endswith("_key"))
     reason = F.lit("never read, yet updated with every write")
     command = F.format_string("DROP INDEX %s", _sql_name())
-    return _advise(unused, "drop_index", reason, command, F.col("size_bytes").alias("bytes_at_stake"))
+    return _advise(
+        unused, "drop_index", reason, command, F.col("size_bytes").alias("bytes_at_stake")
+    )
 
 
 def _summaries_to_drop(counted: DataFrame) -> DataFrame:
@@ -120,7 +124,9 @@ def _summaries_to_drop(counted: DataFrame) -> DataFrame:
     idle = idle.join(needed, "object_id", "left_anti")
     reason = F.lit("never read, and nothing depends on it")
     command = F.format_string("DROP MATERIALIZED VIEW %s", _sql_name())
-    return _advise(idle, "drop_summary", reason, command, F.col("size_bytes").alias("bytes_at_stake"))
+    return _advise(
+        idle, "drop_summary", reason, command, F.col("size_bytes").alias("bytes_at_stake")
+    )
 
 
 def _tables_to_vacuum(objects: DataFrame, limits: Thresholds) -> DataFrame:

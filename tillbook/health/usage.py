@@ -25,12 +25,14 @@ def is_unused_index() -> Column:
 
 
 def least_used_objects(objects: DataFrame, scans: DataFrame, limit: int = 10) -> DataFrame:
-    """The objects with the fewest scans, ties to the lower id. Views take no space and are left out."""
+    """The objects, other than views, with the fewest scans. Ties go to the lower id."""
     return (
         with_scan_counts(objects.where(F.col("object_kind") != "view"), scans)
         .orderBy("scans", "object_id")
         .limit(limit)
-        .select("object_id", *TABLE, "object_name", "scans", readable_size("size_bytes").alias("size"))
+        .select(
+            "object_id", *TABLE, "object_name", "scans", readable_size("size_bytes").alias("size")
+        )
     )
 
 

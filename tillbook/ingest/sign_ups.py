@@ -22,7 +22,9 @@ def judge_rows(sign_ups: DataFrame, customers: DataFrame, claims: DataFrame) ->
 
     An email is taken if a customer has it, or a row of ``claims`` with a lower ``intake_id``.
     """
-    accounts = matching(customers, claims, "email").select("email", F.lit(True).alias("has_account"))
+    accounts = matching(customers, claims, "email").select(
+        "email", F.lit(True).alias("has_account")
+    )
     emails = (
         claims.groupBy("email")
         .agg(F.min("intake_id").alias("first_claim"))
@@ -73,7 +75,7 @@ def latest_per_email(sign_ups: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def overwrite_details(customers: DataFrame, sign_ups: DataFrame, now: datetime) -> DataFrame:
-    """The customers with the details of the sign-up that has their email, if any. Nulls overwrite."""
+    """The customers with the details of the sign-up that has their email. Nulls overwrite."""
     offered = sign_ups.select("email", F.struct(*SIGN_UP_COLUMNS).alias("new"))
     values = {column: F.col("new")[column] for column in SIGN_UP_COLUMNS}
     joined = customers.join(offered, "email", "left")

@@ -23,7 +23,7 @@ MAX_LOG_SPEND = 40.0
 
 
 def snapshot(orders: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
-    """Each customer who had ordered by the cutoff: their past, and what the horizon then brought."""
+    """Each customer who had ordered by the cutoff: their past, and what the horizon brought."""
     is_past = F.col("order_date") <= moment(cutoff)
     age = F.when(is_past, F.datediff(F.lit(cutoff), F.col("order_date").cast("date")))
     amount = F.col("total_amount")
@@ -59,7 +59,9 @@ def features() -> dict[str, Column]:
     }
 
 
-def fit_repeat_purchase(orders: DataFrame, cutoff: date, horizon_days: int) -> dict[str, LinearModel]:
+def fit_repeat_purchase(
+    orders: DataFrame, cutoff: date, horizon_days: int
+) -> dict[str, LinearModel]:
     """Learn the chance of another order within the horizon, from orders up to the cutoff."""
     examples = _examples(orders, cutoff, horizon_days)
     return {"returns": fit_logistic(examples, features(), F.col("bought_again"))}

@@ -24,7 +24,7 @@ HALF_LIVES = {"long": 26, "short": 3}
 def forecast(
     products: DataFrame, items: DataFrame, orders: DataFrame, cutoff: date, period_days: int = 28
 ) -> DataFrame:
-    """Per product the units of the periods before and from the cutoff, and the latter's forecast."""
+    """Per product the units of the periods before and from the cutoff, the latter also forecast."""
     sales = stage(_sales_per_period(items, orders, cutoff, period_days))
     views = stage(_views_of_the_past(sales.where("period >= 1")))
     corrections = {
@@ -93,7 +93,9 @@ def _views_of_the_past(sales: DataFrame) -> DataFrame:
         )
     )
     volume = F.greatest(F.sum("previous"), F.lit(0)).cast("double")
-    scales = (or_zero(F.try_divide(volume, F.sum(name))).alias(f"{name}_scale") for name in histories)
+    scales = (
+        or_zero(F.try_divide(volume, F.sum(name))).alias(f"{name}_scale") for name in histories
+    )
     # One row per origin, so at most TRAINING_PERIODS + 1.
     shop = F.broadcast(views.groupBy("origin").agg(*scales))
     scaled = {name: F.col(name) * F.col(f"{name}_scale") for name in histories}

@@ -156,7 +156,7 @@ def predict_statement_time(
     today: date = TODAY,
     holdout_days: int = 7,
 ) -> DataFrame:
-    """Set the runs of the last days against the time they should have taken, and store the model."""
+    """Set the last days' runs against the time they should have taken, and store the model."""
     warehouse = open_target(spark, source, target)
     runs = stage(statement_time.timed_runs(warehouse.read(STATEMENT_LOG)))
     is_earlier = F.col("started_at") < moment(today - timedelta(holdout_days - 1))

@@ -55,7 +55,7 @@ def fit_linear(
     weight: Column | None = None,
     intercept: bool = True,
 ) -> LinearModel:
-    """Fit least squares in one pass. A label that never varies, or has no rows, gives a constant."""
+    """Fit least squares in one pass. Without rows or variation it gives a constant."""
     low, high = rows.agg(F.min(label), F.max(label)).first()
     if low == high:
         return LinearModel(float(low or 0) if intercept else 0.0)

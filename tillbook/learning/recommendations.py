@@ -26,7 +26,7 @@ MAX_LOYALTY = 100.0
 def purchases(
     customers: DataFrame, products: DataFrame, orders: DataFrame, items: DataFrame
 ) -> DataFrame:
-    """Distinct ``customer_id``, ``product_id`` and ``category`` of lines with a positive quantity."""
+    """Distinct ``customer_id``, ``product_id`` and ``category`` of lines with positive units."""
     bought = dated_lines(items.where("quantity > 0"), orders)
     pairs = bought.select("customer_id", "product_id").distinct()
     known = pairs.join(customers, "customer_id", "left_semi")
@@ -91,7 +91,8 @@ def _learn_loyalty(tastes: DataFrame, shelf_totals: DataFrame) -> tuple[int, flo
     agreement = F.try_divide(F.sum(owned * (owned - 1)), F.sum(owned) * (F.sum(owned) - 1))
     per_customer = tastes.where(in_category).groupBy("customer_id").agg(agreement.alias("share"))
     observed = per_customer.agg(F.avg("share")).first()[0]
-    total, squares = shelf_totals.where(in_category).agg(F.sum(buyers), F.sum(buyers * buyers)).first()
+    categories = shelf_totals.where(in_category)
+    total, squares = categories.agg(F.sum(buyers), F.sum(buyers * buyers)).first()
     if observed is None:
         return int(total or 1), 0.0
     loyalty = (observed - squares / total**2) / max(1 - observed, 1 / MAX_LOYALTY)

@@ -37,7 +37,9 @@ class Segmentation:
             sum(((x - c) * (x - c) for x, c in zip(point, centre)), F.lit(0.0))
             for centre in self.centres
         ]
-        ranked = (F.struct(d.alias("distance"), F.lit(n).alias("n")) for n, d in enumerate(distances))
+        ranked = (
+            F.struct(d.alias("distance"), F.lit(n).alias("n")) for n, d in enumerate(distances)
+        )
         return F.array_min(F.array(*ranked))["n"]
 
     def to_table(self, spark: SparkSession) -> DataFrame:

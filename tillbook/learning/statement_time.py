@@ -66,7 +66,7 @@ def fit(runs: DataFrame) -> TimeModel:
 
 
 def _families() -> Column:
-    """A row per level: the text itself, the text without comments, its first word, and all texts."""
+    """A row per level: the text, the text without comments, its first word, and all texts."""
     bare = F.trim(F.regexp_replace("query_text", r"(?s)/\*.*?\*/", ""))
     verb = F.lower(F.regexp_extract(bare, r"\w+", 0))
     return F.posexplode(F.array("query_text", bare, verb, F.lit(""))).alias("level", "family")

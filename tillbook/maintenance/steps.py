@@ -41,7 +41,7 @@ def is_named_like(pattern: str = COPY_NAME_PATTERN) -> Column:
 
 
 def recompute_order_totals(warehouse: Warehouse, max_id: int | None = None) -> DataFrame:
-    """Set totals from the lines. Returns ``total_updates`` for all orders covered, changed or not."""
+    """Set totals from the lines. Returns ``total_updates`` of all orders covered."""
     orders, covered = warehouse.read(ORDERS), _up_to(ORDERS, max_id)
     totals = line_totals(warehouse.read(ORDER_ITEMS).where(covered))
     updates = stage(total_updates(orders.where(covered), totals))

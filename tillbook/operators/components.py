@@ -10,7 +10,7 @@ from tillbook.sources.scratch import stage
 
 
 def link_by_key(members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key is shared by several values of ``node``, and add the least as ``other``.
+    """Keep the rows whose key has more than one ``node``, and add the least as ``other``.
 
     Linking all holders of a key to one of them connects them with n links instead of n squared.
     """
@@ -44,7 +44,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         roots = followed.select("node", F.coalesce("root", "target").alias("target"))
 
     roots = stage(roots)
-    groups = roots.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    groups = roots.groupBy("target").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return lookup(roots, groups, "target", spread_by="node").drop("target")
 
 

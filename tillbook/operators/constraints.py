@@ -47,7 +47,9 @@ def with_outcome(rows: DataFrame, spec: TableSpec, first_wins: Sequence[str] = (
     for column in first_wins:
         owners = rows.dropna(subset=column).groupBy(column).agg(F.min(spec.key).alias(f"_{column}"))
         judged = lookup(judged, owners, column, "left", spread_by=spec.key, keys_like=rows)
-        outcome = F.coalesce(outcome, F.when(F.col(f"_{column}") < F.col(spec.key), f"{column}_taken"))
+        outcome = F.coalesce(
+            outcome, F.when(F.col(f"_{column}") < F.col(spec.key), f"{column}_taken")
+        )
     return judged.select(*rows.columns, outcome.alias("outcome"))
 
 
@@ -85,7 +87,9 @@ def require_valid(rows: DataFrame, spec: TableSpec) -> None:
     """Raise ``ConstraintError``, naming each broken rule, unless the rows satisfy them all."""
     broken = constraint_violations(rows, spec).where("violations > 0").collect()
     if broken:
-        details = ", ".join(f"{kind} on {column} ({count})" for kind, column, count in sorted(broken))
+        details = ", ".join(
+            f"{kind} on {column} ({count})" for kind, column, count in sorted(broken)
+        )
         raise ConstraintError(f"Rows for {spec.name} violate {details}.")
 
 

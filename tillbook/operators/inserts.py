@@ -53,7 +53,8 @@ def append_rows(
     before anything is written, and one violation refuses them all.
     """
     start = warehouse.next_id(spec)
-    complete = apply_defaults(assign_ids(rows, spec, order_by, start), spec, now).select(spec.columns)
+    numbered = assign_ids(rows, spec, order_by, start)
+    complete = apply_defaults(numbered, spec, now).select(spec.columns)
     if not screened:
         require_valid(warehouse.read(spec).unionByName(complete), spec)
     stored = warehouse.append(spec, complete)

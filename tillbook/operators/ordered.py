@@ -56,9 +56,13 @@ def running(
         return _carry(sliced, local, totals, group_by).select(*rows.columns, *totals)
 
     values = F.struct(*(value.alias(name) for name, value in following.items()))
-    carried = _carry(sliced, {**local, "_next": F.lead(values).over(window)}, totals, group_by, values)
+    carried = _carry(
+        sliced, {**local, "_next": F.lead(values).over(window)}, totals, group_by, values
+    )
     next_row = F.coalesce("_next", "_next_slice")
-    return carried.select(*rows.columns, *totals, *(next_row[name].alias(name) for name in following))
+    return carried.select(
+        *rows.columns, *totals, *(next_row[name].alias(name) for name in following)
+    )
 
 
 def totals_strictly_before(
@@ -99,7 +103,9 @@ def number_rows(
     start: int = 1,
 ) -> DataFrame:
     """Add a 64-bit column that numbers each group's rows from ``start``, without gaps."""
-    counted = running(rows, {"_before": Total("sum", F.lit(1))}, order_by=order_by, group_by=group_by)
+    counted = running(
+        rows, {"_before": Total("sum", F.lit(1))}, order_by=order_by, group_by=group_by
+    )
     return counted.withColumn(name, F.coalesce("_before", F.lit(0)) + start).drop("_before")
 
 
@@ -113,7 +119,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(rows.columns)
 
 
-def _sliced(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+def _sliced(
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str]
+) -> DataFrame:
     """Add each row's ``_place`` in the order, and its ``_slice`` if its group is cut.
 
     Slice 2n lies strictly between cuts n - 1 and n; slice 2n + 1 is the rows equal to cut n.
@@ -148,7 +156,9 @@ def _sample_cuts(placed: DataFrame, group_hash: Column) -> tuple[Column, int, li
     text, count, groups = (
         placed.sample(fraction, seed=0)
         .agg(cuts.alias("cuts"))
-        .select(F.to_json("cuts._place", _EXACT_TIMES), F.size("cuts"), F.array_distinct("cuts.group"))
+        .select(
+            F.to_json("cuts._place", _EXACT_TIMES), F.size("cuts"), F.array_distinct("cuts.group")
+        )
         .first()
     )
     place_list = ArrayType(placed.schema["_place"].dataType)

@@ -47,7 +47,9 @@ def recurring_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
             "item": F.when(a_skipped_first, F.col("item_b")).otherwise(F.col("item_a")),
         }
     )
-    checked = skipped.join(members.withColumn("missed", F.lit(1)), ["basket", "item"], "left")
+    sat_out = items.select("largest.basket").distinct()
+    contents = lookup(members, sat_out, "basket", "left_semi", spread_by="item")
+    checked = skipped.join(contents.withColumn("missed", F.lit(1)), ["basket", "item"], "left")
     return checked.select(
         "item_a",
         "item_b",
@@ -61,9 +63,10 @@ def recurring_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
 def _candidates(members: DataFrame, block_size: int) -> DataFrame:
     """Pair the members block by block, so that no row or task has to hold a whole large basket."""
     block_count = F.ceil(F.col("size") / block_size)
-    blocks = members.groupBy(
-        "basket", block_count.alias("blocks"), F.pmod(F.xxhash64("item"), block_count).alias("block")
-    ).agg(F.sort_array(F.collect_list("item")).alias("items"))
+    block = F.pmod(F.xxhash64("item"), block_count)
+    blocks = members.groupBy("basket", block_count.alias("blocks"), block.alias("block")).agg(
+        F.sort_array(F.collect_list("item")).alias("items")
+    )
 
     within = blocks.select("items", F.posexplode("items").alias("index", "item_a")).select(
         "item_a", F.explode(F.slice("items", F.col("index") + 2, F.size("items"))).alias("item_b")

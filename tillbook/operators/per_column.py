@@ -23,7 +23,7 @@ def per_column(
 
 
 def unpivot(table: str, structs: DataFrame) -> DataFrame:
-    """Turn columns of like structs into rows of ``table_name``, ``column_name`` and their fields."""
+    """Turn each column of like structs into a row with the names and the struct's fields."""
     long = structs.unpivot([], structs.columns, "column_name", "figures")
     return long.select(F.lit(table).alias("table_name"), "column_name", "figures.*")
 
@@ -40,11 +40,15 @@ def count_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:
         stacked = []
         for field in rows.schema:
             stacked += [F.lit(names.index((table, field.name))), *_number_or_text(field)]
-        return rows.select(F.stack(F.lit(len(rows.columns)), *stacked).alias("at", "number", "text"))
+        return rows.select(
+            F.stack(F.lit(len(rows.columns)), *stacked).alias("at", "number", "text")
+        )
 
     place = F.coalesce("number", F.lit(0)).bitwiseAND(63).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-    labels = (F.get(F.lit(list(texts)), "at").alias(name) for name, texts in zip(COLUMN, zip(*names)))
+    labels = (
+        F.get(F.lit(list(texts)), "at").alias(name) for name, texts in zip(COLUMN, zip(*names))
+    )
     return (
         union_all(cells(table, rows) for table, rows in tables.items())
         .where(F.isnotnull("number") | F.isnotnull("text"))

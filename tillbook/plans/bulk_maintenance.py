@@ -83,7 +83,7 @@ def table_churn(
     run_id: str = FIRST_RUN,
     now: datetime = LOAD_TIME,
 ) -> DataFrame:
-    """Measure the dead rows and stored bytes of a maintenance run, finishing it first if need be."""
+    """Measure the dead rows and stored bytes of a maintenance run, finishing it if need be."""
     warehouse = open_target(spark, source, target)
     with warehouse.transaction():
         for spec in (ORDERS, CUSTOMERS):

@@ -23,12 +23,16 @@ def run_health_check(spark: SparkSession, source: str, target: str | None = None
     indexes = objects.where("object_kind = 'index'")
     sections = {
         "storage": space.storage_size(objects).withColumn("line_number", F.lit(1)),
-        "tables": number_rows(stage(space.table_sizes(objects)), "line_number", order_by=largest_first),
+        "tables": number_rows(
+            stage(space.table_sizes(objects)), "line_number", order_by=largest_first
+        ),
         "statements": _number_top(statements.slowest_statements(log), *statements.slowest_first()),
         "indexes": _number_top(usage.least_used_objects(indexes, scans), "scans", "object_id"),
     }
     with warehouse.transaction():
-        stored = {name: warehouse.replace(f"health_{name}", rows) for name, rows in sections.items()}
+        stored = {
+            name: warehouse.replace(f"health_{name}", rows) for name, rows in sections.items()
+        }
 
     def lines(section: str, subject: Column, figure: str, *size: str) -> DataFrame:
         return stored[section].select(

@@ -10,7 +10,8 @@ RETURN coalesce(
                    count(total_amount) AS priced_orders,
                    CAST(sum(total_amount) AS DOUBLE) AS spent,
                    year(max(order_date)) - year(min(order_date)) - CAST(
-                       substr(string(max(order_date)), 6) < substr(string(min(order_date)), 6) AS INT
+                       substr(string(max(order_date)), 6)
+                           < substr(string(min(order_date)), 6) AS INT
                    ) AS years
             FROM {database}.orders
             WHERE customer_id = wanted_id

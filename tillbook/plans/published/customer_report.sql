@@ -1,4 +1,7 @@
-CREATE FUNCTION {database}.customer_report(days_back INT DEFAULT 90, as_of DATE DEFAULT DATE '{today}')
+CREATE FUNCTION {database}.customer_report(
+    days_back INT DEFAULT 90,
+    as_of DATE DEFAULT DATE '{today}'
+)
 RETURNS TABLE
 COMMENT 'Recent completed orders per customer name, highest spend first'
 RETURN

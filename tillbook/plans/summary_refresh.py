@@ -44,7 +44,9 @@ def refresh_sales_summary(spark: SparkSession, source: str, target: str | None =
     return union_all(rows.select(F.lit(name).alias("stage"), "*") for name, rows in stages.items())
 
 
-def refresh_changed_months(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def refresh_changed_months(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Merge the change feed, and rewrite only the months of ``sales_by_month`` that it alters.
 
     Returns those months with their old and new figures. If other jobs have changed the orders
@@ -81,7 +83,9 @@ def summary_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The months that were 'added', 'removed' or 'updated' between two summaries."""
     sides = {"old": old, "new": new}
     paired = (
-        union_all(rows.select("month", F.struct(*MONTH_FIGURES).alias(s)) for s, rows in sides.items())
+        union_all(
+            rows.select("month", F.struct(*MONTH_FIGURES).alias(s)) for s, rows in sides.items()
+        )
         .groupBy("month")
         .agg(*(F.max(side).alias(side) for side in sides))
     )

@@ -125,7 +125,9 @@ def _with_details(records: DataFrame) -> DataFrame:
         }
     )
     varied = {rule.similar for rule in MATCH_RULES}
-    return personal.withColumns({f"{name}_digits": digits_of(F.col(name)) for name in sorted(varied)})
+    return personal.withColumns(
+        {f"{name}_digits": digits_of(F.col(name)) for name in sorted(varied)}
+    )
 
 
 def _block(rule: MatchRule) -> Column:

@@ -31,4 +31,6 @@ def column_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     profile = per_column(tables, figures).join(count_distinct(tables), COLUMN, "left")
     distinct_count = or_zero("distinct_count").alias("distinct_count")
-    return profile.select(*COLUMN, "row_count", "null_count", distinct_count, "min_value", "max_value")
+    return profile.select(
+        *COLUMN, "row_count", "null_count", distinct_count, "min_value", "max_value"
+    )

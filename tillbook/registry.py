@@ -10,6 +10,7 @@ JOB_MODULES = (
     "reports.jobs",
     "generation.jobs",
     "maintenance.jobs",
+    "maintenance.housekeeping",
     "ingest.jobs",
     "quality.jobs",
     "health.jobs",

@@ -35,7 +35,7 @@ def figures_per_customer(orders: DataFrame, *more: Column) -> DataFrame:
 def customer_report(
     customers: DataFrame, orders: DataFrame, today: date, days_back: int = 90
 ) -> DataFrame:
-    """Recent completed orders per name, with namesakes pooled. Highest spend first, nulls on top."""
+    """Recent completed orders per name, namesakes pooled. Highest spend first, nulls on top."""
     recent = orders.where(is_completed() & within_last_days("order_date", today, days_back))
     spent = F.sum("total_spent")
     return (
@@ -137,7 +137,7 @@ def frequent_high_value_customers(
 
 
 def customer_spend_ranking(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """All customers ranked by lifetime spend, with their decile and the spend down to their rank."""
+    """All customers ranked by lifetime spend, with their decile and a running total."""
     figures = customers.join(figures_per_customer(orders), "customer_id", "left")
     spend = stage(figures.select("customer_id", or_zero("total_spent").alias("total_spent")))
     ranked = running(

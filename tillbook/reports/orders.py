@@ -58,7 +58,7 @@ def lifetime_value_before_each_order(orders: DataFrame) -> DataFrame:
 
 
 def orders_above_customer_average(orders: DataFrame) -> DataFrame:
-    """The orders strictly above their customer's mean amount. Nothing is divided, so it is exact."""
+    """The orders strictly above their customer's mean amount, compared without dividing."""
     priced = orders.where(F.col("total_amount").isNotNull())
     totals = (
         figures_per_customer(priced)

@@ -45,7 +45,7 @@ def top_products(
 
 
 def category_monthly_sales(products: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Units, revenue, orders and buyers of completed orders by category, by month, both and neither.
+    """Units, revenue, orders and buyers of completed orders by category and month, with totals.
 
     A cube with two distinct counts would shuffle twelve copies of every line. Rolling up to
     orders and then to customers turns both into plain counts of ever fewer rows.

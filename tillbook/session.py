@@ -12,7 +12,9 @@ PREFERRED_SETTINGS = {
 }
 
 
-def build_session(name: str = "tillbook", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "tillbook", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session without the web UI. Master, memory and parallelism come from spark-submit."""
     builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
     # Recording the Python call site of every expression more than doubles plan-building time.

@@ -16,6 +16,8 @@ import json
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
+from posixpath import basename
+from typing import NotRequired, TypedDict
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,16 @@ MAX_APPENDED_FOLDERS = 32
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class _Entry(TypedDict):
+    """A table in a version record. Only partitioned tables have a ``base``."""
+
+    schema: str
+    folders: list[str]
+    base: NotRequired[str]
+    next_id: NotRequired[int]
+    view: NotRequired[str]
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job committed to the same target first; nothing of this transaction is visible."""
 
@@ -69,12 +81,13 @@ class Warehouse:
         record = json.loads(storage.read_text(spark, record_path)) if record_path else {}
         self.version: int = record.get("version", 0)
         self.notes: dict = record.get("notes", {})
-        self._tables: dict[str, dict | None] = record.get("tables", {})
+        self._tables: dict[str, _Entry | None] = record.get("tables", {})
 
         given = storage.qualified(spark, source) if source else self.path
         fallback = record.get("source") if given == self.path else given
         self._first_source = record.get("source") or fallback
         self._source = Warehouse(spark, fallback) if fallback else None
+        self._in_transaction = False
 
     def at_version(self, version: int) -> "Warehouse":
         """The tables as they were after an earlier commit; 0 is before the first."""
@@ -109,8 +122,14 @@ class Warehouse:
 
     @contextmanager
     def transaction(self, point_views: bool = True) -> Iterator[None]:
-        """Publish all changes made in a block as one new version, or none if the block fails."""
+        """Publish all changes made in a block as one new version, or none if the block fails.
+
+        Afterwards the catalog views of the changed tables are pointed at the new version.
+        """
+        if self._in_transaction:
+            raise RuntimeError("Transactions cannot be nested.")
         tables, notes = copy.deepcopy((self._tables, self.notes))
+        self._in_transaction = True
         try:
             yield
             if (tables, notes) != (self._tables, self.notes):
@@ -118,6 +137,8 @@ class Warehouse:
         except BaseException:
             self._tables, self.notes = tables, notes
             raise
+        finally:
+            self._in_transaction = False
         for name, entry in self._tables.items():
             if point_views and entry and "view" in entry and entry != tables.get(name):
                 self.point_view(name)
@@ -125,11 +146,11 @@ class Warehouse:
     def create(self, table: Table, ddl: str | None = None) -> None:
         """Start an empty table unless this warehouse holds it. An undeclared one needs ``ddl``."""
         if not self.has(table):
-            self._tables[name_of(table)] = {"schema": ddl or table.ddl, "folders": []}
+            self._put(table, {"schema": ddl or table.ddl, "folders": []})
 
     def drop(self, table: Table) -> None:
         """Leave a table out of later versions. Its files stay for the earlier ones."""
-        self._tables[name_of(table)] = None
+        self._put(table, None)
         self.notes.pop(f"on {name_of(table)}", None)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -164,13 +185,11 @@ class Warehouse:
         All others keep their files. Without ``cleared`` the whole table is replaced.
         """
         written = self._write(name, rows, column)
-        folder = written["folders"][0]
-        filled = {_partition(column, row[0]) for row in self._distinct(written, column)}
-        kept = []
+        folders = storage.matches(self.spark, f"{written['folders'][0]}/{column}=*")
         if cleared is not None and self.has(name):
-            gone = filled | {_partition(column, value) for value in cleared}
-            kept = [old for old in self.folders(name) if old.rpartition("/")[2] not in gone]
-        folders = kept + [f"{folder}/{partition}" for partition in sorted(filled)]
+            gone = {f"{column}={value or _NULL_PARTITION}" for value in cleared}
+            gone |= set(map(basename, folders))
+            folders += [old for old in self.folders(name) if basename(old) not in gone]
         self._update(name, schema=written["schema"], folders=folders, base=f"{self.path}/{name}")
 
     def keep_next_id(self, spec: TableSpec, next_id: int | None = None) -> None:
@@ -196,14 +215,14 @@ class Warehouse:
         parts = [f"SELECT {columns} FROM parquet.`{folder}`" for folder in entry["folders"]]
         self.spark.sql(f"CREATE OR REPLACE VIEW {entry['view']} AS {' UNION ALL '.join(parts)}")
 
-    def _find(self, table: Table) -> dict | None:
+    def _find(self, table: Table) -> _Entry | None:
         if isinstance(table, str) or table.name in self._tables:
             return self._tables.get(name_of(table))
         if self._source:
             return self._source._find(table)
         return {"schema": table.ddl, "folders": [f"{self.path}/{table.file_name}"]}
 
-    def _entry(self, table: Table) -> dict:
+    def _entry(self, table: Table) -> _Entry:
         entry = self._find(table)
         if entry is None:
             raise LookupError(f"There is no table {name_of(table)} in {self.path}.")
@@ -214,9 +233,14 @@ class Warehouse:
         if not self.has(table):
             # A view bound by the source goes on showing the source.
             entry.pop("view", None)
-        self._tables[name_of(table)] = entry | changes
+        self._put(table, entry | changes)
 
-    def _scan(self, entry: dict) -> DataFrame:
+    def _put(self, table: Table, entry: _Entry | None) -> None:
+        if not self._in_transaction:
+            raise RuntimeError(f"Table {name_of(table)} can only be changed in a transaction.")
+        self._tables[name_of(table)] = entry
+
+    def _scan(self, entry: _Entry) -> DataFrame:
         if not entry["folders"]:
             return scratch.small_frame(self.spark, [], entry["schema"])
         reader = self.spark.read.schema(entry["schema"])
@@ -224,10 +248,7 @@ class Warehouse:
             return reader.option("basePath", entry["base"]).parquet(*entry["folders"]).drop("write")
         return reader.parquet(*entry["folders"])
 
-    def _distinct(self, entry: dict, column: str) -> list:
-        return self._scan(entry).select(column).distinct().collect()
-
-    def _write(self, table: Table, rows: DataFrame, *partition_by: str) -> dict:
+    def _write(self, table: Table, rows: DataFrame, *partition_by: str) -> _Entry:
         if isinstance(table, TableSpec):
             rows = rows.select(*(F.col(field.name).cast(field.type) for field in table.fields))
         folder = f"{self.path}/{name_of(table)}/write={uuid4()}"
@@ -252,10 +273,6 @@ class Warehouse:
         self.version = version
 
 
-def _partition(column: str, value: date | None) -> str:
-    return f"{column}={value or _NULL_PARTITION}"
-
-
 def open_target(spark: SparkSession, source: str | None, target: str | None) -> Warehouse:
     """The warehouse a job writes to. Without a target it is a trial run in a scratch folder."""
     return Warehouse(spark, target or scratch.new_folder(spark), source)

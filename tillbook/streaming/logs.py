@@ -11,7 +11,13 @@ from tillbook.health.statements import is_workload
 from tillbook.operators.constraints import any_of, is_too_long
 from tillbook.operators.joins import union_all
 from tillbook.sources.quarantine import quarantine_of, set_aside
-from tillbook.sources.schema import AUDIT_LOG, OBJECT_SCANS, STATEMENT_LOG, STORED_OBJECTS, TableSpec
+from tillbook.sources.schema import (
+    AUDIT_LOG,
+    OBJECT_SCANS,
+    STATEMENT_LOG,
+    STORED_OBJECTS,
+    TableSpec,
+)
 from tillbook.sources.scratch import stage
 from tillbook.sources.warehouse import Warehouse, open_target
 from tillbook.streaming.runner import Pace, read_stream, run_stream
@@ -38,7 +44,9 @@ def stream_audit_ingest(
 
     judged = read_stream(spark, source, AUDIT_LOG, pace).withColumn("outcome", _audit_outcome())
     run_stream(warehouse, "audit_ingest", judged, apply_batch, pace)
-    stored = warehouse.read(AUDIT_LOG).withColumns({"outcome": F.lit("stored"), "record_id": record_id()})
+    stored = warehouse.read(AUDIT_LOG).withColumns(
+        {"outcome": F.lit("stored"), "record_id": record_id()}
+    )
     return union_all([stored, warehouse.read(quarantine_of(AUDIT_LOG))]).select(
         "audit_id", "outcome", "table_name", "operation", "logged_at", "record_id"
     )
@@ -71,7 +79,9 @@ def stream_statement_stats(
     runs = (
         read_stream(spark, source, STATEMENT_LOG, pace)
         .where(is_workload())
-        .select("statement_id", hour_start("started_at").alias("hour_start"), "query_text", "exec_ms")
+        .select(
+            "statement_id", hour_start("started_at").alias("hour_start"), "query_text", "exec_ms"
+        )
     )
     run_stream(warehouse, stats.name, runs, apply_batch, pace)
     mean_ms = (F.col("total_ms").cast("double") / F.col("calls")).alias("avg_ms")

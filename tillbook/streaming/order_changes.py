@@ -74,7 +74,12 @@ def stream_sales_summary(
     run_stream(warehouse, LIVE_SUMMARY, deciding_changes(changes), apply_batch, pace)
     mean = F.try_divide(F.col("total_sales").cast("double"), "priced_orders")
     return warehouse.read(LIVE_SUMMARY).select(
-        "month", "order_count", "total_sales", mean.alias("avg_order_value"), "min_order", "max_order"
+        "month",
+        "order_count",
+        "total_sales",
+        mean.alias("avg_order_value"),
+        "min_order",
+        "max_order",
     )
 
 

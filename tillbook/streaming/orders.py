@@ -88,9 +88,12 @@ def _added_figures(warehouse: Warehouse, sold: DataFrame) -> DataFrame:
     """Per product and month the lines' units and first-time buyers, who are recorded as seen."""
     units = sold.select(*_BUYER, "quantity")
     seen = matching(warehouse.read(BUYERS), units, _BUYER)
-    new_buyers = warehouse.append(BUYERS, units.select(_BUYER).distinct().join(seen, _BUYER, "left_anti"))
+    buyers = units.select(_BUYER).distinct()
+    new_buyers = warehouse.append(BUYERS, buyers.join(seen, _BUYER, "left_anti"))
     return (
         union_all([units.drop("customer_id"), new_buyers])
         .groupBy("product_id", "month")
-        .agg(F.sum("quantity").alias("total_sold"), F.count("customer_id").alias("unique_customers"))
+        .agg(
+            F.sum("quantity").alias("total_sold"), F.count("customer_id").alias("unique_customers")
+        )
     )

@@ -18,28 +18,40 @@ FOLD_AT_SHARE = 0.1
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per non-null key, whose recent upserts are kept in ``<name>_patches``."""
+    """A table with one row per non-null key, stored as ``<name>_base`` and ``<name>_patches``."""
 
     warehouse: Warehouse
     name: str
     keys: Sequence[str]
 
+    @classmethod
+    def find(cls, warehouse: Warehouse, name: str) -> "KeyedTable | None":
+        """The keyed table of that name, if the warehouse has one."""
+        keys = warehouse.notes_on(f"{name}_base").get("keys")
+        return cls(warehouse, name, keys) if keys else None
+
+    @property
+    def _base(self) -> str:
+        return f"{self.name}_base"
+
     @property
     def _patches(self) -> str:
         return f"{self.name}_patches"
 
     def start_from(self, rows: DataFrame) -> None:
         """Fill the table unless it exists."""
-        if not self.warehouse.has(self.name):
-            self.warehouse.replace(self.name, rows)
+        self.warehouse.notes_on(self._base)["keys"] = list(self.keys)
+        if not self.warehouse.has(self._base):
+            self.warehouse.replace(self._base, rows)
 
     def start_empty(self, ddl: str) -> None:
         """Declare the table unless it exists."""
-        self.warehouse.create(self.name, ddl)
+        self.warehouse.notes_on(self._base)["keys"] = list(self.keys)
+        self.warehouse.create(self._base, ddl)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        base = self.warehouse.read(self.name)
+        base = self.warehouse.read(self._base)
         if not self.warehouse.has(self._patches):
             return base
         patches = self.warehouse.read(self._patches)
@@ -54,14 +66,16 @@ class KeyedTable:
             "_deleted": F.lit(False) if deleted is None else deleted,
             "_version": F.lit(self.warehouse.version + 1).cast("bigint"),
         }
-        columns = self.warehouse.read(self.name).dtypes
-        patch = rows.withColumns(marks).select(*(F.col(n).cast(kind) for n, kind in columns), *marks)
-        if not self.warehouse.folders(self.name):
-            self.warehouse.replace(self.name, patch.where("NOT _deleted").drop(*marks))
+        columns = self.warehouse.read(self._base).dtypes
+        patch = rows.withColumns(marks).select(
+            *(F.col(n).cast(kind) for n, kind in columns), *marks
+        )
+        if not self.warehouse.folders(self._base):
+            self.warehouse.replace(self._base, patch.where("NOT _deleted").drop(*marks))
             return
         self.warehouse.append(self._patches, patch)
         if len(self.warehouse.folders(self._patches)) >= FOLD_AFTER_PATCHES:
-            if self._size(self._patches) >= FOLD_AT_SHARE * self._size(self.name):
+            if self._size(self._patches) >= FOLD_AT_SHARE * self._size(self._base):
                 self.fold()
 
     def accumulate(self, rows: DataFrame, merges: Mapping[str, Callable[[str], Column]]) -> None:
@@ -72,7 +86,7 @@ class KeyedTable:
 
     def fold(self) -> None:
         """Rewrite the table with its patches applied."""
-        self.warehouse.replace(self.name, self.read())
+        self.warehouse.replace(self._base, self.read())
         self.warehouse.drop(self._patches)
 
     def _size(self, name: str) -> int:
