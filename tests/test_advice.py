@@ -36,6 +36,9 @@ def test_records_match_on_two_details_despite_spelling(spark):
         6: ("Cy Dahl", "cy@example.com", None, None, None),
         7: ("Cy Dhal", " CY@example.com", None, None, None),
         8: (None, None, None, None, None),
+        9: ("Anne Lee", "y@example.com", None, "9 Burch Str", "00002"),
+        10: ("Di Fox", "z@example.com", None, "a very long address " * 20_000, "00003"),
+        11: ("Di Fox", "fox@example.com", None, "a very long address " * 20_000 + "b", "00003"),
     }
     tables = [
         frame(
@@ -63,6 +66,7 @@ def test_records_match_on_two_details_despite_spelling(spark):
             ("account", 6): "name and email",
             ("sign_up", 2): "name and address",
             ("sign_up", 3): "name and email",
+            ("sign_up", 9): "name and address",
         },
         ("sign_up", 6): {("sign_up", 6): "name and email", ("sign_up", 7): "name and email"},
     }

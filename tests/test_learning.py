@@ -1,6 +1,9 @@
 """The models beat simple rules on held-out data, and never learn from it."""
 
+import random
 import shutil
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import numpy as np
@@ -8,8 +11,11 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, query, tuples
+from tests.support import assert_same_rows, query, tuples, write_tables
 from tillbook.learning import jobs
+from tillbook.learning.recommendations import recommend
+from tillbook.sources import schema
+from tillbook.sources.scratch import small_frame
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -160,7 +166,9 @@ def test_held_out_rows_have_no_influence(spark, small_shop, tmp_path, job, colum
     altered = {
         "shop_orders": f"FROM shop_orders WHERE NOT order_date {held_out}",
         "statement_log": f"""
-            SELECT * REPLACE (if(started_at {held_out}, 0, exec_ms)::DECIMAL(12, 3) AS exec_ms)
+            SELECT * REPLACE (
+                if(started_at {held_out}, 0 * exec_ms, exec_ms)::DECIMAL(12, 3) AS exec_ms
+            )
             FROM statement_log
         """,
     }
@@ -174,8 +182,106 @@ def test_held_out_rows_have_no_influence(spark, small_shop, tmp_path, job, colum
 def test_live_scoring_uses_the_stored_model(spark, medium_shop, target):
     backtest = jobs.predict_repeat_purchase(spark, medium_shop, target)
     live = jobs.score_customer_outlook(
-        spark, medium_shop, target, today=pd.Timestamp("2025-03-17").date()
+        spark, medium_shop, target, today=date(2025, 3, 17)
     )
     assert_same_rows(
         live.select("customer_id", "repeat_probability"), backtest.drop("bought_again")
     )
+
+
+@pytest.fixture(scope="module")
+def planted(tmp_path_factory) -> str:
+    """A made-up shop with plain patterns, and some odd rows among them.
+
+    Customers order ten units of product 1 every four weeks. Those with even ids keep at it; the
+    others stop between half a year and three years ago. Product 2 never sells. Statement 'slow'
+    takes a hundred times as long as 'fast'.
+    """
+    today = datetime(2025, 6, 15)
+    orders = [
+        {"customer_id": customer, "order_date": today - timedelta(age), "total_amount": Decimal(50)}
+        for customer in range(200)
+        for age in range(customer % 28 if customer % 2 == 0 else 180 + 5 * customer, 1_500, 28)
+    ]
+    orders += [{"customer_id": 2**40}, {"customer_id": 1, "order_date": datetime(1999, 1, 1)}]
+    orders += [{"customer_id": -1, "order_date": datetime(2021, 1, 1), "total_amount": Decimal(-9)}]
+    lines = [
+        {"order_item_id": key, "order_id": key, "product_id": 1, "quantity": 10}
+        for key in range(len(orders) + 5)
+    ]
+    times = {"fast": 2, "slow": 200, "slow /* once: %d */": 200, "unfinished": None, None: 7}
+    runs = [
+        {
+            "statement_id": len(times) * hour + index,
+            "started_at": today - timedelta(hours=hour),
+            "query_text": text and text.replace("%d", str(hour)),
+            "exec_ms": ms and Decimal(ms),
+        }
+        for hour in range(500)
+        for index, (text, ms) in enumerate(times.items())
+    ]
+    tables = {
+        schema.PRODUCTS: [{"product_id": 1, "stock_quantity": 400}, {"product_id": 2}],
+        schema.ORDERS: [order | {"order_id": key} for key, order in enumerate(orders)],
+        schema.ORDER_ITEMS: lines,
+        schema.STATEMENT_LOG: runs * 2,
+    }
+    return write_tables(tmp_path_factory.mktemp("planted"), tables)
+
+
+def test_regulars_are_told_from_lapsed_customers(spark, planted):
+    rows = jobs.score_customer_outlook(spark, planted).toPandas()
+    regulars, lapsed = rows[rows.customer_id % 2 == 0], rows[rows.customer_id % 2 == 1]
+    assert regulars.repeat_probability.min() > 0.9 > 0.1 > lapsed.repeat_probability.max()
+    assert regulars.predicted_spend.mean() == pytest.approx(13 * 50, rel=0.25)
+    assert lapsed.predicted_spend.mean() < 50
+
+
+def test_steady_demand_is_forecast_and_set_against_stock(spark, planted):
+    forecast = sorted(tuples(jobs.forecast_product_demand(spark, planted)))
+    assert forecast == [(1, 400, 1_000, 1_000, pytest.approx(1_000, rel=0.02)), (2, None, 0, 0, 0)]
+    shortfalls = jobs.stock_shortfalls(spark, planted).select("product_id", "shortfall")
+    assert tuples(shortfalls) == [(1, pytest.approx(600, abs=20))]
+
+
+def test_unseen_statements_borrow_the_time_of_their_uncommented_text(spark, planted):
+    rows = jobs.predict_statement_time(spark, planted).toPandas()
+    assert len(rows) == 3 * (6 * 24 + 1)
+    assert np.allclose(rows.expected_ms, rows.exec_ms.astype(float), rtol=0.01)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.predict_repeat_purchase,
+        jobs.predict_customer_spend,
+        jobs.forecast_product_demand,
+        jobs.predict_statement_time,
+    ],
+)
+def test_estimates_stay_finite_and_not_negative_on_awkward_rows(spark, awkward, job):
+    estimates = [row[-1] for row in tuples(job(spark, awkward))]
+    assert estimates and all(0 <= estimate < float("inf") for estimate in estimates)
+
+
+def test_recommendations_equal_scoring_the_whole_catalog(spark):
+    chance, categories = random.Random(4), np.arange(90) % 3
+    owns = np.zeros((60, 90), dtype=bool)
+    for customer in range(60):
+        favourites = chance.sample(range(customer % 3, 90, 3), chance.randrange(2, 12))
+        owns[customer, [*favourites, chance.randrange(9)]] = True
+
+    own, buyers = owns @ np.eye(3)[categories], owns.sum(axis=0)
+    sizes, shop = own.sum(axis=1), own.sum(axis=0)
+    agreement = ((own * (own - 1)).sum(axis=1) / (sizes * (sizes - 1))).mean()
+    loyalty = (agreement - ((shop / shop.sum()) ** 2).sum()) / (1 - agreement)
+    scores = np.where(owns, -1, (loyalty * own / shop + 1 / shop.sum())[:, categories] * buyers)
+
+    catalog = [(product, f"c{product % 3}") for product in range(90)]
+    bought = [(int(customer), *catalog[product]) for customer, product in np.argwhere(owns)]
+    offers = recommend(
+        small_frame(spark, bought, "customer_id bigint, product_id bigint, category string"),
+        small_frame(spark, catalog, "product_id bigint, category string"),
+    )
+    chosen = [scores[customer, product] for customer, _, product in sorted(tuples(offers))]
+    assert np.allclose(chosen, -np.sort(-scores)[:, :10].ravel())

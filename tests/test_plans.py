@@ -94,6 +94,12 @@ def test_building_a_shop_drops_the_earlier_one_with_its_dependents(spark, awkwar
         assert_same_rows(Warehouse(spark, target).read(spec), first.read(spec))
 
 
+def test_a_synthetic_shop_takes_its_sizes_from_the_source(spark, awkward):
+    lines = JOBS["init_shop_database"](spark, awkward).select("table_name", "next_id")
+    wanted = {"customers": 121, "products": 26, "orders": 801, "order_items": 1201}
+    assert dict(tuples(lines)) == wanted
+
+
 def test_a_repeated_primary_key_stops_the_load(spark, tmp_path, target):
     shop = awkward_shop.tables()
     source = write_tables(tmp_path / "source", shop | {ORDERS: shop[ORDERS] + shop[ORDERS][:1]})

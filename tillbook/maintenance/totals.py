@@ -15,28 +15,38 @@ def line_totals(items: DataFrame) -> DataFrame:
     )
 
 
-def total_updates(orders: DataFrame, totals: DataFrame) -> DataFrame:
-    """Per order its ``old_total`` and the ``new_total`` from ``line_totals``, 0 without lines.
+def retotalled(orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """The orders with their totals from ``line_totals``, 0 without lines, beside the ``old_total``.
 
     A sum too large for the column is nearly always a mistyped price. Such an order keeps its old
     total and is flagged as an ``overflow``, rather than failing the update of all others.
     """
     fitted = or_zero("line_total").try_cast(AMOUNT)
-    return orders.join(totals, "order_id", "left").select(
-        "order_id",
-        F.col("total_amount").alias("old_total"),
-        F.coalesce(fitted, "total_amount").alias("new_total"),
-        fitted.isNull().alias("overflow"),
+    return orders.join(totals, "order_id", "left").withColumns(
+        {
+            "old_total": F.col("total_amount"),
+            "total_amount": F.coalesce(fitted, "total_amount"),
+            "overflow": fitted.isNull(),
+        }
     )
 
 
+def total_updates(orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """Just the ``old_total``, ``new_total`` and ``overflow`` of each ``retotalled`` order."""
+    new_total = F.col("total_amount").alias("new_total")
+    return retotalled(orders, totals).select("order_id", "old_total", new_total, "overflow")
+
+
 def real_changes(updates: DataFrame) -> DataFrame:
     """The ``total_updates`` that alter a total."""
     return updates.where(~F.col("new_total").eqNullSafe(F.col("old_total")))
 
 
 def apply_totals(orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """The orders with ``total_updates`` applied and nothing else changed."""
+    """The orders with ``total_updates`` applied and nothing else changed.
+
+    When few totals differ, Spark broadcasts those and the wide order rows are not shuffled.
+    """
     changes = real_changes(updates).select("order_id", "new_total")
     updated = orders.join(changes, "order_id", "left")
     return updated.withColumn("total_amount", F.coalesce("new_total", "total_amount")).select(

@@ -33,7 +33,9 @@ def recurring_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
     )
 
     taking_part = lookup(sized, items, "item", spread_by="basket").where(by_size < F.col("largest"))
-    pairs = _candidates(taking_part, block_size).groupBy("item_a", "item_b").count()
+    blocks = stage(_blocks(taking_part, block_size))
+    candidates = _within_blocks(blocks).unionByName(_across_blocks(blocks))
+    pairs = candidates.groupBy("item_a", "item_b").agg(F.sum("count").alias("count"))
     for side, other in (("a", "b"), ("b", "a")):
         figures = items.toDF(*(f"{column}_{side}" for column in items.columns))
         likely = members.select(F.col("item").alias(f"item_{side}"))
@@ -60,38 +62,44 @@ def recurring_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
     ).where("together >= 2")
 
 
-def _candidates(members: DataFrame, block_size: int) -> DataFrame:
-    """Pair the members block by block, so that no row or task has to hold a whole large basket."""
+def _blocks(members: DataFrame, block_size: int) -> DataFrame:
+    """Baskets hashed into ``blocks`` parts of sorted ``items``, so that no row holds a huge one."""
     block_count = F.ceil(F.col("size") / block_size)
     block = F.pmod(F.xxhash64("item"), block_count)
-    blocks = members.groupBy("basket", block_count.alias("blocks"), block.alias("block")).agg(
+    return members.groupBy("basket", block_count.alias("blocks"), block.alias("block")).agg(
         F.sort_array(F.collect_list("item")).alias("items")
     )
 
-    within = blocks.select("items", F.posexplode("items").alias("index", "item_a")).select(
-        "item_a", F.explode(F.slice("items", F.col("index") + 2, F.size("items"))).alias("item_b")
-    )
 
+def _within_blocks(blocks: DataFrame) -> DataFrame:
+    """The candidates inside each block. Equal blocks are paired once, with their ``count``."""
+    distinct = blocks.where(F.size("items") > 1).groupBy("items").count()
+    later_items = F.slice("items", F.col("index") + 2, F.size("items"))
+    firsts = distinct.select("*", F.posexplode("items").alias("index", "item_a"))
+    return firsts.select("item_a", F.explode(later_items).alias("item_b"), "count")
+
+
+def _across_blocks(blocks: DataFrame) -> DataFrame:
+    """The candidates between the blocks of a large basket, one tile for every two blocks."""
     lower = blocks.where(F.col("block") < F.col("blocks") - 1).select(
         "basket",
         F.col("block").alias("low"),
         F.explode(F.sequence(F.col("block") + 1, F.col("blocks") - 1)).alias("high"),
-        F.col("items").alias("low_items"),
+        F.col("items").alias("x"),
     )
     higher = blocks.where("block > 0").select(
         "basket",
         F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("low"),
         F.col("block").alias("high"),
-        F.col("items").alias("high_items"),
-    )
-    # A fixed count keeps Spark from coalescing tiles, which are few bytes but much work.
-    tile = ["basket", "low", "high"]
-    tiles = lower.repartition(shuffle_partitions(members.sparkSession), *tile).join(
-        higher.hint("shuffle_hash"), tile
+        F.col("items").alias("y"),
     )
-    across = (
-        tiles.select(F.explode("low_items").alias("x"), "high_items")
-        .select("x", F.explode("high_items").alias("y"))
-        .select(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b"))
+    return (
+        lower.join(higher.hint("merge"), ["basket", "low", "high"])
+        # A fixed count keeps Spark from coalescing the tiles, which are few bytes but much work.
+        .repartition(shuffle_partitions(blocks.sparkSession), "x", "y")
+        .groupBy("x", "y")
+        .count()
+        .withColumn("x", F.explode("x"))
+        .withColumn("y", F.explode("y"))
+        .select(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b"), "count")
     )
-    return within.unionByName(across)

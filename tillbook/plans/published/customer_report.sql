@@ -22,4 +22,4 @@ FROM (
 )
 JOIN {database}.customers USING (customer_id)
 GROUP BY customer_name
-ORDER BY total_spent DESC NULLS FIRST
+ORDER BY total_spent DESC NULLS FIRST, customer_name

@@ -14,7 +14,7 @@ from tillbook.functions.money import TOTAL
 from tillbook.generation.jobs import sizes_of
 from tillbook.generation.tables import Generator
 from tillbook.maintenance import steps
-from tillbook.maintenance.totals import apply_totals, line_totals, total_updates
+from tillbook.maintenance.totals import line_totals, retotalled
 from tillbook.operators.constraints import require_unique_key, require_valid, with_outcome
 from tillbook.operators.joins import union_all
 from tillbook.operators.mutations import delete_where
@@ -116,9 +116,8 @@ def load_shop_database(spark: SparkSession, source: str, target: str | None = No
             rejected[spec] = warehouse.replace(quarantine_of(spec), bad)
             accepted[spec] = judged.where(F.col("outcome").isNull()).drop("outcome")
 
-        totals = total_updates(accepted[ORDERS], line_totals(accepted[ORDER_ITEMS]))
-        reconciled = accepted | {ORDERS: apply_totals(accepted[ORDERS], totals)}
-        for spec, rows in reconciled.items():
+        orders = retotalled(accepted[ORDERS], line_totals(accepted[ORDER_ITEMS]))
+        for spec, rows in (accepted | {ORDERS: orders}).items():
             warehouse.replace(spec, delete_where(rows, leftovers.get(spec, F.lit(False))))
             warehouse.keep_next_id(spec, raw.next_id(spec))
         store_column_stats(warehouse)

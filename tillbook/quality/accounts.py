@@ -36,12 +36,12 @@ class MatchRule(NamedTuple):
 MATCH_RULES = (
     MatchRule("name and email", ("email",), "name"),
     MatchRule("name and phone", ("phone",), "name"),
-    MatchRule("name and address", ("address", "zip_code"), "name"),
-    MatchRule("name and address", ("address", "city"), "name"),
+    MatchRule("name and address", ("doorstep", "zip_code"), "name"),
+    MatchRule("name and address", ("address",), "name"),
     MatchRule("name and address", ("name", "zip_code"), "address"),
     MatchRule("name and address", ("name", "city"), "address"),
     MatchRule("name and email", ("name",), "mailbox"),
-    MatchRule("phone and email", ("phone",), "mailbox"),
+    MatchRule("phone and email", ("phone", "email"), "mailbox"),
 )
 
 
@@ -117,11 +117,15 @@ def _with_details(records: DataFrame) -> DataFrame:
     )
     mailbox = F.regexp_extract("email", "^[^@+]*", 0)
     is_personal = ~mailbox.isin("", *PLACEHOLDER_MAILBOXES)
+    # The numbers and the street's initial: what stays of an address however it is misspelled.
+    numbers = F.nullif(digits_of(F.col("address")), F.lit(""))
+    doorstep = F.concat(numbers, F.regexp_extract("address", r"\p{L}", 0))
     personal = canonical.withColumns(
         {
             "name": F.when(~F.col("name").isin(*PLACEHOLDER_NAMES), F.col("name")),
             "email": F.when(is_personal, F.col("email")),
             "mailbox": F.when(is_personal, F.regexp_replace(mailbox, "[._-]", "")),
+            "doorstep": doorstep,
         }
     )
     varied = {rule.similar for rule in MATCH_RULES}

@@ -47,7 +47,7 @@ def customer_report(
             F.try_divide(spent.cast("double"), F.sum("priced_orders")).alias("avg_order"),
             F.max("last_order").alias("last_order"),
         )
-        .orderBy(F.desc_nulls_first("total_spent"))
+        .orderBy(F.desc_nulls_first("total_spent"), "customer_name")
     )
 
 
