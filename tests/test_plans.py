@@ -19,14 +19,12 @@ from tests.support import (
     tuples,
     write_tables,
 )
-from tillbook.defaults import TODAY
 from tillbook.ingest.order_changes import CHANGED_COLUMNS
-from tillbook.maintenance.monthly_orders import ORDERS_BY_MONTH, orders_since
+from tillbook.maintenance.monthly_orders import ORDERS_BY_MONTH
 from tillbook.plans.report_batch import CONTROL_COLUMNS
 from tillbook.plans.reporting_layer import READ_BACK
 from tillbook.plans.summary_refresh import MONTH_FIGURES, SALES_BY_MONTH
 from tillbook.registry import JOBS
-from tillbook.reports.sales import recent_monthly_revenue
 from tillbook.sources import catalog
 from tillbook.sources.schema import AUDIT_LOG, CUSTOMERS, ORDERS, SHOP_TABLES
 from tillbook.sources.warehouse import Warehouse
@@ -189,9 +187,13 @@ def test_orders_by_month_are_intact_and_period_reports_prune_them(spark, awkward
     assert len(set(warehouse.folders(ORDERS_BY_MONTH)) - set(earlier)) == 1
     assert_same_rows(warehouse.read(ORDERS_BY_MONTH).drop("order_month"), warehouse.read(ORDERS))
 
-    report = recent_monthly_revenue(orders_since(warehouse, date(2025, 3, 17)), TODAY)
-    assert "PartitionFilters: [isnotnull(order_month" in physical_plan(report)
-    assert_same_rows(report, expected("recent_monthly_revenue", awkward))
+    for name in ("recent_monthly_revenue", "customer_report", "top_products"):
+        report = JOBS[name](spark, target)
+        assert "PartitionFilters: [isnotnull(order_month" in physical_plan(report)
+        assert_same_rows(report, expected(name, awkward))
+
+    JOBS["delete_marked_orders"](spark, awkward, target)
+    assert "order_month" not in physical_plan(JOBS["customer_report"](spark, target))
 
 
 def test_a_merge_logs_exactly_its_real_changes(spark, awkward, target):

@@ -23,6 +23,7 @@ def superseded_folders(spark: SparkSession, target: str, *, keep_versions: int =
     """List the data folders that none of a warehouse's last versions uses, with their sizes.
 
     Nothing is removed. Run it while no job is writing, as uncommitted folders are listed too.
+    A target that has this warehouse as its source may still rely on some of them.
     """
     latest = Warehouse(spark, target)
     states = map(latest.at_version, range(latest.version, 0, -1)[: max(keep_versions, 1)])

@@ -134,7 +134,8 @@ def write_orders_by_month(
 ) -> DataFrame:
     """Store the orders split by month as ``orders_by_month``. Returns control figures per month.
 
-    With ``month`` only that day's month is rewritten.
+    Reports on recent orders use the copy until the orders next change. With ``month`` only that
+    day's month is rewritten, which does not make a stale copy count as up to date.
     """
     warehouse = open_target(spark, source, target)
     with warehouse.transaction():

@@ -1,12 +1,13 @@
 """A copy of the orders with one folder per month, so that period reports skip all other months."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import in_months, month_of
 from tillbook.functions.money import or_zero
+from tillbook.sources.catalog import record_dependent
 from tillbook.sources.schema import ORDERS
 from tillbook.sources.warehouse import Warehouse
 
@@ -16,7 +17,10 @@ ORDERS_BY_MONTH = "orders_by_month"
 def write_months(warehouse: Warehouse, months: list[date | None] | None = None) -> None:
     """Rewrite the given months, by default all of them, inside a transaction."""
     orders = warehouse.read(ORDERS)
-    if months is not None:
+    record_dependent(warehouse, ORDERS_BY_MONTH, "summary", [ORDERS])
+    if months is None:
+        warehouse.notes_on(ORDERS_BY_MONTH)["orders"] = warehouse.folder_sizes(ORDERS)
+    else:
         orders = orders.where(in_months("order_date", months))
     # Ranges give a large month many tasks, and a small month one file instead of one per task.
     arranged = (
@@ -27,9 +31,13 @@ def write_months(warehouse: Warehouse, months: list[date | None] | None = None)
     warehouse.replace_partitions(ORDERS_BY_MONTH, arranged, "order_month", cleared=months)
 
 
-def orders_since(warehouse: Warehouse, day: date) -> DataFrame:
-    """The orders from a day's month onward, ready for any report on recent orders."""
-    recent = warehouse.read(ORDERS_BY_MONTH).where(F.col("order_month") >= day.replace(day=1))
+def orders_covering(warehouse: Warehouse, today: date, days_back: int) -> DataFrame:
+    """Orders that include all of the last days: just those months if the copy is up to date."""
+    copied = warehouse.notes_on(ORDERS_BY_MONTH).get("orders")
+    if copied is None or copied != warehouse.folder_sizes(ORDERS):
+        return warehouse.read(ORDERS)
+    first_month = (today - timedelta(days_back)).replace(day=1)
+    recent = warehouse.read(ORDERS_BY_MONTH).where(F.col("order_month") >= first_month)
     return recent.select(ORDERS.columns)
 
 

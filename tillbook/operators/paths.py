@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import join_many, lookup
 from tillbook.sources.scratch import stage
 
-# The stride doubles only while that join yields at most this many rows per edge, or no more than
-# the allowance. Past that, as around a hub, the walk goes on at the stride it has reached.
+# Around a hub that join can be quadratic, so its size is counted first. Each pass earns it this
+# many rows per edge, or at least the allowance. Until that suffices, the stride stays as it is.
 JUMPS_PER_EDGE = 8
-JUMP_ALLOWANCE = 1_000_000
+JUMP_ALLOWANCE = 4_000_000
 # The results of a long walk are gathered after this many passes, to keep its plan small.
 PASSES_PER_STAGE = 8
 
@@ -70,16 +70,18 @@ def _gather(earlier: DataFrame, new: DataFrame, pass_number: int) -> DataFrame:
 
 def _strides(edges: DataFrame) -> Iterator[tuple[int, int, DataFrame]]:
     """Endless passes: the number of steps covered so far, the next stride, and its jumps."""
-    jumps, horizon, stride, doubling = edges.select("source", "target"), 1, 1, True
-    budget = max(JUMPS_PER_EDGE * edges.count(), JUMP_ALLOWANCE)
+    jumps, horizon, stride = edges.select("source", "target"), 1, 1
+    earned_per_pass = max(JUMPS_PER_EDGE * edges.count(), JUMP_ALLOWANCE)
+    budget, cost = 0, None
     while True:
         yield horizon, stride, jumps
-        horizon += stride
-        doubling = doubling and _two_jump_walks(jumps) <= budget
-        if doubling:
+        horizon, budget = horizon + stride, budget + earned_per_pass
+        cost = _two_jump_walks(jumps) if cost is None else cost
+        if cost <= budget:
             first, second = jumps.toDF("source", "via"), jumps.toDF("via", "target")
             walks = join_many(first, second, "via", spread_by=("source", "target"))
             jumps, stride = stage(walks.select("source", "target").distinct()), 2 * stride
+            budget, cost = 0, None
 
 
 def _two_jump_walks(jumps: DataFrame) -> float:

@@ -14,7 +14,6 @@ from tillbook.reports.jobs import count_rows
 from tillbook.reports.orders import orders_above_customer_average
 from tillbook.reports.products import top_products
 from tillbook.reports.sales import recent_monthly_revenue
-from tillbook.sources import storage
 from tillbook.sources.schema import SHOP_TABLES
 from tillbook.sources.warehouse import Warehouse, open_target
 
@@ -42,8 +41,7 @@ def run_report_batch(
     all run again, so that a batch never mixes two states of the shop.
     """
     warehouse = open_target(spark, source, target)
-    inputs = [folder for spec in SHOP_TABLES for folder in warehouse.folders(spec)]
-    state = [today.isoformat(), {folder: storage.size_bytes(spark, folder) for folder in inputs}]
+    state = [today.isoformat(), *map(warehouse.folder_sizes, SHOP_TABLES)]
     progress = warehouse.notes.get(_PROGRESS, {})
     complete = progress["complete"] if progress.get("state") == state else []
 

@@ -19,8 +19,6 @@ SALES_SUMMARY = "sales_summary"
 SALES_BY_MONTH = "sales_by_month"
 MONTH_FIGURES = ("order_count", "total_sales", "min_order", "max_order")
 
-_SUMMARIZED_FOLDERS = "order folders behind sales_by_month"
-
 
 def store_sales_summary(warehouse: Warehouse, refresh: bool = False) -> DataFrame:
     """Store ``sales_summary`` unless it exists, or with ``refresh`` anew, inside a transaction."""
@@ -59,7 +57,7 @@ def refresh_changed_months(
             _write_months(warehouse, sales_summary(warehouse.read(ORDERS)))
 
     with warehouse.transaction():
-        was_current = warehouse.notes[_SUMMARIZED_FOLDERS] == warehouse.folders(ORDERS)
+        was_current = warehouse.notes_on(SALES_BY_MONTH)["orders"] == warehouse.folder_sizes(ORDERS)
         effects = order_changes.merge(warehouse)
         stored, orders = warehouse.read(SALES_BY_MONTH), warehouse.read(ORDERS)
         if was_current:
@@ -106,4 +104,4 @@ def _write_months(
     # Each row is a file, and opening files is the cost, so all cores share the months.
     spread = rows.repartition(warehouse.spark.sparkContext.defaultParallelism, "first_day")
     warehouse.replace_partitions(SALES_BY_MONTH, spread, "first_day", cleared)
-    warehouse.notes[_SUMMARIZED_FOLDERS] = warehouse.folders(ORDERS)
+    warehouse.notes_on(SALES_BY_MONTH)["orders"] = warehouse.folder_sizes(ORDERS)

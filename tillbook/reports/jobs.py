@@ -1,4 +1,8 @@
-"""The reports, run over the tables of a source folder or warehouse."""
+"""The reports, run over the tables of a source folder or warehouse.
+
+Those on recent orders read only their months if the warehouse has an up-to-date copy of the
+orders by month; see ``write_orders_by_month``.
+"""
 
 from datetime import date
 
@@ -6,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.defaults import TODAY
+from tillbook.maintenance.monthly_orders import orders_covering
 from tillbook.operators.joins import union_all
 from tillbook.reports import customers, orders, products, reach, sales
 from tillbook.sources.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
-from tillbook.sources.warehouse import open_target, read_table, read_tables
+from tillbook.sources.warehouse import Warehouse, open_target, read_table, read_tables
 
 
 def count_rows(**tables: DataFrame) -> DataFrame:
@@ -31,8 +36,9 @@ def customer_report(
     spark: SparkSession, source: str, *, today: date = TODAY, days_back: int = 90
 ) -> DataFrame:
     """Show who spent most on recent completed orders, by customer name."""
-    tables = read_tables(spark, source, CUSTOMERS, ORDERS)
-    return customers.customer_report(*tables, today, days_back)
+    shop = Warehouse(spark, source)
+    recent = orders_covering(shop, today, days_back)
+    return customers.customer_report(shop.read(CUSTOMERS), recent, today, days_back)
 
 
 def repeat_customers(
@@ -104,7 +110,8 @@ def top_products(
     spark: SparkSession, source: str, *, today: date = TODAY, days_back: int = 30, limit: int = 20
 ) -> DataFrame:
     """List the recent best sellers with their units and buyers."""
-    tables = read_tables(spark, source, PRODUCTS, ORDER_ITEMS, ORDERS)
+    shop = Warehouse(spark, source)
+    tables = shop.read(PRODUCTS), shop.read(ORDER_ITEMS), orders_covering(shop, today, days_back)
     return products.top_products(*tables, today, days_back, limit)
 
 
@@ -134,7 +141,8 @@ def recent_monthly_revenue(
     spark: SparkSession, source: str, *, today: date = TODAY, days_back: int = 90
 ) -> DataFrame:
     """Count and total the recent orders per calendar month."""
-    return sales.recent_monthly_revenue(read_table(spark, source, ORDERS), today, days_back)
+    recent = orders_covering(Warehouse(spark, source), today, days_back)
+    return sales.recent_monthly_revenue(recent, today, days_back)
 
 
 def sales_summary(spark: SparkSession, source: str) -> DataFrame:

@@ -105,6 +105,10 @@ class Warehouse:
         """The Parquet folders that make up a table."""
         return list(self._entry(table)["folders"])
 
+    def folder_sizes(self, table: Table) -> dict[str, int]:
+        """The bytes in each of a table's folders. Jobs compare these to notice a change."""
+        return {folder: storage.size_bytes(self.spark, folder) for folder in self.folders(table)}
+
     def read(self, table: Table) -> DataFrame:
         """A table's rows, under its declared schema or the one it was written with."""
         return self._scan(self._entry(table))

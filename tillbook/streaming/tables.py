@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import matching
 from tillbook.operators.ordered import latest_per_key
-from tillbook.sources import storage
 from tillbook.sources.warehouse import Table, Warehouse
 
 # Patches are folded in once there are this many, and they have this share of the table's size.
@@ -90,8 +89,7 @@ class KeyedTable:
         self.warehouse.drop(self._patches)
 
     def _size(self, name: str) -> int:
-        folders = self.warehouse.folders(name)
-        return sum(storage.size_bytes(self.warehouse.spark, folder) for folder in folders)
+        return sum(self.warehouse.folder_sizes(name).values())
 
 
 def not_yet_in(warehouse: Warehouse, table: Table, rows: DataFrame, id_column: str) -> DataFrame:
