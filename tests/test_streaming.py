@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -83,6 +85,25 @@ def test_a_line_waits_for_its_order_even_in_a_backdated_file(spark, tmp_path, ta
     assert Warehouse(spark, target).read(WAITING_LINES).isEmpty()
 
 
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, target):
+    orders = awkward_shop.tables()[ORDERS]
+    source = write_tables(tmp_path / "source", {ORDERS: orders[:200]})
+    later = Path(write_tables(tmp_path / "later", {ORDERS: orders[200:]})) / ORDERS.file_name
+    job = JOBS["stream_lifetime_value"]
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, source, target, pace=Pace(poll_seconds=1))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            (later / "part-0.parquet").rename(Path(source) / ORDERS.file_name / "part-1.parquet")
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert_same_rows(running.result(), expected("stream_lifetime_value", source))
+
+
 def test_patches_are_folded_into_the_table(spark, target, monkeypatch):
     monkeypatch.setattr(tables, "FOLD_AFTER_PATCHES", 3)
     warehouse, wanted = Warehouse(spark, target), {}

@@ -30,10 +30,10 @@ def mean(column: str) -> Column:
     return F.try_divide(F.sum(column).cast("double"), F.count(column))
 
 
-def line_value() -> Column:
-    """An order line's exact value after its percentage discount; null if that is null."""
-    gross = F.col("quantity") * F.col("unit_price")
-    return gross * (100 - F.col("discount")) * F.lit(Decimal("0.01"))
+def value_of_lines() -> Column:
+    """The exact sum of order lines after their percentage discounts, skipping null ones."""
+    hundredfold_price = F.col("unit_price") * (100 - F.col("discount"))
+    return F.sum(F.col("quantity") * hundredfold_price) * F.lit(Decimal("0.01"))
 
 
 def lifetime_value() -> Column:

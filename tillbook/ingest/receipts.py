@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.inserts import apply_defaults, assign_ids
 from tillbook.operators.joins import union_all
 from tillbook.sources.catalog import record_dependent
-from tillbook.sources.quarantine import quarantine_of
+from tillbook.sources.quarantine import set_aside
 from tillbook.sources.schema import TableSpec
 from tillbook.sources.scratch import scratch_scope, stage
 from tillbook.sources.warehouse import Warehouse
@@ -61,5 +61,5 @@ def load(
         receipts = warehouse.append(receipts_of(feed), receipts)
         inserted = warehouse.append(table, receipts.where(F.col("outcome") == INSERTED))
         warehouse.keep_next_id(table, start + inserted.count())
-        warehouse.append(quarantine_of(feed), rejected.select(*feed.columns, "outcome"))
+        set_aside(warehouse, feed, rejected.select(*feed.columns, "outcome"), feed.key)
     return warehouse.read(receipts_of(feed))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import moment
 from tillbook.functions.money import or_zero
-from tillbook.learning.linear import LinearModel, fit_linear, fit_logistic
+from tillbook.learning.linear import LinearModel, fit_linear, fit_logistic, steady_sum
 from tillbook.sources.scratch import stage
 
 # Recent activity is measured as orders whose weight halves after this many days.
@@ -27,8 +27,7 @@ def snapshot(orders: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     is_past = F.col("order_date") <= moment(cutoff)
     age = F.when(is_past, F.datediff(F.lit(cutoff), F.col("order_date").cast("date")))
     amount = F.col("total_amount")
-    # Decimal sums are the same in any order, which keeps the features reproducible.
-    faded = {days: F.pow(0.5, age / days).cast("decimal(8,7)") for days in HALF_LIVES}
+    faded = {days: F.pow(0.5, age / days) for days in HALF_LIVES}
     return (
         orders.where(F.col("order_date") <= moment(cutoff + timedelta(horizon_days)))
         .groupBy("customer_id")
@@ -37,7 +36,7 @@ def snapshot(orders: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
             or_zero(F.sum(F.when(is_past, amount))).alias("past_spend"),
             F.min(age).alias("days_since_last"),
             F.max(age).alias("days_since_first"),
-            *(F.sum(weight).alias(f"activity_{days}") for days, weight in faded.items()),
+            *(steady_sum(weight).alias(f"activity_{days}") for days, weight in faded.items()),
             F.bool_or(~is_past).alias("bought_again"),
             or_zero(F.sum(F.when(~is_past, amount))).alias("actual_spend"),
         )

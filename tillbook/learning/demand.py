@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import moment
 from tillbook.functions.money import or_zero
-from tillbook.learning.linear import fit_linear
+from tillbook.learning.linear import fit_linear, steady_sum
 from tillbook.reports.products import dated_lines
 from tillbook.sources.scratch import stage
 
@@ -76,9 +76,8 @@ def _views_of_the_past(sales: DataFrame) -> DataFrame:
     age = F.col("period") - F.col("origin")
 
     def faded(column: str, half_life: int) -> Column:
-        # Decimal sums are the same in any order, which keeps the forecast reproducible.
-        weight = F.pow(0.5, age / half_life).cast("decimal(8,7)")
-        return F.greatest(F.sum(F.when(age > 0, F.col(column) * weight)), F.lit(0))
+        weighted = F.when(age > 0, F.col(column) * F.pow(0.5, age / half_life))
+        return F.greatest(steady_sum(weighted), F.lit(0))
 
     histories = {name: faded("lines", half_life) for name, half_life in HALF_LIVES.items()}
     histories["long_units"] = faded("units", HALF_LIVES["long"])

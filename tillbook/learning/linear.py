@@ -38,6 +38,11 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.score(features)))
 
 
+def steady_sum(value: Column) -> Column:
+    """A sum to five places that, unlike one of doubles, is the same in any order of the rows."""
+    return F.sum(F.rint(value * 100_000).cast("bigint")).cast("decimal(19,0)") / 100_000
+
+
 def fit_logistic(rows: DataFrame, features: Mapping[str, Column], outcome: Column) -> LinearModel:
     """Fit the log odds of an outcome. With only one outcome seen it is the smoothed base rate."""
     yes, no = rows.agg(F.count_if(outcome), F.count_if(~outcome)).first()

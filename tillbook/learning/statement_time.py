@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
-from tillbook.learning.linear import LinearModel, fit_linear
+from tillbook.learning.linear import LinearModel, fit_linear, steady_sum
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import stage
 
@@ -42,13 +42,11 @@ def timed_runs(log: DataFrame) -> DataFrame:
 
 def fit(runs: DataFrame) -> TimeModel:
     """Learn from ``timed_runs``, which are read several times."""
-    # Decimal sums are the same in any order, which keeps the model reproducible.
-    log_ms, log_rows = F.log1p("exec_ms").cast("decimal(8,6)"), _log_rows().cast("decimal(8,6)")
     per_text = runs.groupBy("query_text").agg(
         F.count("*").alias("runs"),
-        F.sum(log_ms).alias("log_ms"),
-        F.count(log_rows).alias("runs_with_rows"),
-        F.sum(log_rows).alias("log_rows"),
+        steady_sum(F.log1p("exec_ms")).alias("log_ms"),
+        F.count(_log_rows()).alias("runs_with_rows"),
+        steady_sum(_log_rows()).alias("log_rows"),
     )
     usual = F.struct(
         (F.sum("log_ms").cast("double") / F.sum("runs")).alias("log_ms"),

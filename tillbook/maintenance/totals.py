@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import AMOUNT, line_value, or_zero
+from tillbook.functions.money import AMOUNT, or_zero, value_of_lines
 
 
 def line_totals(items: DataFrame) -> DataFrame:
     """Per ``order_id`` its ``line_total``, summed exactly and then rounded, and its line counts."""
     return items.groupBy("order_id").agg(
-        F.round(F.sum(line_value()), 2).alias("line_total"),
+        F.round(value_of_lines(), 2).alias("line_total"),
         F.count("*").alias("line_count"),
         F.count_if(F.col("discount").isNull()).alias("null_discount_lines"),
     )

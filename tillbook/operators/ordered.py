@@ -146,19 +146,22 @@ def _sliced(
 
 
 def _sample_cuts(placed: DataFrame, group_hash: Column) -> tuple[Column, int, list[int]]:
-    """Evenly spaced places as a sorted literal array, their number, and their groups' hashes."""
+    """Evenly spaced places as a sorted literal array, their number, and the large groups' hashes.
+
+    A group counts as large from its second cut on. The others fit in a task as they are.
+    """
     slices = min(SLICES_PER_PARTITION * shuffle_partitions(placed.sparkSession), MAX_SLICES)
     fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(placed.count(), 1))
     point = F.struct("_place", group_hash.alias("group"))
     cuts = F.filter(
         F.sort_array(F.collect_list(point)), lambda _, index: index % SAMPLES_PER_SLICE == 0
     )
+    repeats = F.filter("cuts", lambda cut, index: F.get("cuts", index + 1)["group"] == cut["group"])
+    large_groups = F.array_distinct(repeats["group"])
     text, count, groups = (
         placed.sample(fraction, seed=0)
         .agg(cuts.alias("cuts"))
-        .select(
-            F.to_json("cuts._place", _EXACT_TIMES), F.size("cuts"), F.array_distinct("cuts.group")
-        )
+        .select(F.to_json("cuts._place", _EXACT_TIMES), F.size("cuts"), large_groups)
         .first()
     )
     place_list = ArrayType(placed.schema["_place"].dataType)
@@ -184,7 +187,8 @@ def _carry(
         summary.append(F.min_by(next_values, "_place").alias("_first"))
         carried.append(F.lead("_first").over(in_order).alias("_next_slice"))
 
-    # Each cut adds at most three rows here, so the broadcast is bounded by MAX_SLICES.
+    # Each cut adds at most three rows here, so MAX_SLICES bounds this window and the broadcast.
+    # Without groups Spark warns of a window on a single partition; it means just these rows.
     slices = sliced.where("_is_cut").groupBy("_group", "_slice").agg(*summary)
     carries = F.broadcast(slices.select("_group", "_slice", *carried))
     joined = sliced.withColumns(dict(local)).join(carries, ["_group", "_slice"], "left")

@@ -59,9 +59,10 @@ def publish_reporting_layer(
 ) -> DataFrame:
     """Publish the reports, sales summary and audit table in a catalog database.
 
-    Views and functions follow every later commit to the target. The summary stays as it is until
-    refreshed, and like the audit table is only filled if it does not exist. Returns control
-    figures for each object, read back by name through SQL.
+    Views and functions follow every later commit to the target, so to publish an existing
+    warehouse give it as both source and target. The summary stays as it is until refreshed, and
+    like the audit table is only filled if it does not exist. Returns control figures for each
+    object, read back by name through SQL.
     """
     warehouse = open_target(spark, source, target)
     with warehouse.transaction():

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start, within_last_days
-from tillbook.functions.money import is_completed, line_value, or_zero, to_cents
+from tillbook.functions.money import is_completed, or_zero, to_cents, value_of_lines
 from tillbook.operators.joins import lookup
 from tillbook.operators.pairs import recurring_pairs
 
@@ -57,7 +57,7 @@ def category_monthly_sales(products: DataFrame, items: DataFrame, orders: DataFr
     ).agg(
         (F.grouping("category") == 0).alias("by_category"),
         F.sum("quantity").alias("units"),
-        F.sum(line_value()).alias("revenue"),
+        value_of_lines().alias("revenue"),
     )
 
     sales = orders.where(is_completed() & F.col("order_date").isNotNull())

@@ -16,6 +16,7 @@ import json
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
+from functools import cached_property
 from posixpath import basename
 from typing import NotRequired, TypedDict
 from uuid import uuid4
@@ -84,14 +85,15 @@ class Warehouse:
         self._tables: dict[str, _Entry | None] = record.get("tables", {})
 
         given = storage.qualified(spark, source) if source else self.path
-        fallback = record.get("source") if given == self.path else given
-        self._first_source = record.get("source") or fallback
-        self._source = Warehouse(spark, fallback) if fallback else None
-        self._in_transaction = False
+        self._source_path = record.get("source") if given == self.path else given
+        # Kept in every record, so that the target can later be read without naming a source.
+        self._first_source = record.get("source") or self._source_path
+        # The tables that the open transaction has touched; None outside of one.
+        self._touched: set[str] | None = None
 
     def at_version(self, version: int) -> "Warehouse":
         """The tables as they were after an earlier commit; 0 is before the first."""
-        return Warehouse(self.spark, self.path, self._source and self._source.path, version)
+        return Warehouse(self.spark, self.path, self._source_path, version)
 
     def table_names(self) -> list[str]:
         """The tables that this warehouse holds itself."""
@@ -125,15 +127,15 @@ class Warehouse:
         return self.notes.setdefault(f"on {name_of(table)}", {})
 
     @contextmanager
-    def transaction(self, point_views: bool = True) -> Iterator[None]:
+    def transaction(self) -> Iterator[None]:
         """Publish all changes made in a block as one new version, or none if the block fails.
 
         Afterwards the catalog views of the changed tables are pointed at the new version.
         """
-        if self._in_transaction:
+        if self._touched is not None:
             raise RuntimeError("Transactions cannot be nested.")
         tables, notes = copy.deepcopy((self._tables, self.notes))
-        self._in_transaction = True
+        touched = self._touched = set()
         try:
             yield
             if (tables, notes) != (self._tables, self.notes):
@@ -142,10 +144,10 @@ class Warehouse:
             self._tables, self.notes = tables, notes
             raise
         finally:
-            self._in_transaction = False
-        for name, entry in self._tables.items():
-            if point_views and entry and "view" in entry and entry != tables.get(name):
-                self.point_view(name)
+            self._touched = None
+        for entry in map(self._tables.get, touched):
+            if entry and "view" in entry:
+                self._point_view(entry)
 
     def create(self, table: Table, ddl: str | None = None) -> None:
         """Start an empty table unless this warehouse holds it. An undeclared one needs ``ddl``."""
@@ -206,12 +208,14 @@ class Warehouse:
         self.keep_next_id(spec, rows.agg(beyond).first()[0])
 
     def bind_view(self, table: Table, view: str) -> None:
-        """Name a catalog view that each commit from now on points at the table's new version."""
+        """Name a catalog view that this and every later commit points at the table's folders."""
         self._update(table, view=view)
 
-    def point_view(self, table: Table) -> None:
-        """Create or replace a table's catalog view over its present folders."""
-        entry = self._entry(table)
+    @cached_property
+    def _source(self) -> "Warehouse":
+        return Warehouse(self.spark, self._source_path)
+
+    def _point_view(self, entry: _Entry) -> None:
         columns = ", ".join(
             f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`"
             for field in StructType.fromDDL(entry["schema"])
@@ -222,7 +226,7 @@ class Warehouse:
     def _find(self, table: Table) -> _Entry | None:
         if isinstance(table, str) or table.name in self._tables:
             return self._tables.get(name_of(table))
-        if self._source:
+        if self._source_path:
             return self._source._find(table)
         return {"schema": table.ddl, "folders": [f"{self.path}/{table.file_name}"]}
 
@@ -240,9 +244,10 @@ class Warehouse:
         self._put(table, entry | changes)
 
     def _put(self, table: Table, entry: _Entry | None) -> None:
-        if not self._in_transaction:
+        if self._touched is None:
             raise RuntimeError(f"Table {name_of(table)} can only be changed in a transaction.")
         self._tables[name_of(table)] = entry
+        self._touched.add(name_of(table))
 
     def _scan(self, entry: _Entry) -> DataFrame:
         if not entry["folders"]:
