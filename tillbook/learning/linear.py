@@ -65,8 +65,13 @@ def fit_linear(
     if low == high:
         return LinearModel(float(low or 0) if intercept else 0.0)
     examples = _examples(rows, features, label, weight)
+    # Standardising would blow up a feature that varies only by rounding error, and then fit it.
     estimator = LinearRegression(
-        regParam=RIDGE, solver="normal", fitIntercept=intercept, weightCol="weight"
+        regParam=RIDGE,
+        standardization=False,
+        solver="normal",
+        fitIntercept=intercept,
+        weightCol="weight",
     )
     return _extract(estimator.fit(examples), features)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.contacts import digits_of, email_key, name_key, phone_key, place_key
 from tillbook.operators.components import connected_components, link_by_key
 from tillbook.operators.constraints import any_of
-from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.joins import lookup
 from tillbook.sources.schema import SIGN_UP_COLUMNS
 from tillbook.sources.scratch import stage
 
@@ -65,12 +65,10 @@ def similar_records(customers: DataFrame, sign_ups: DataFrame) -> DataFrame:
     A person is all records connected by matches, and is named after their oldest account or,
     lacking one, their first sign-up. ``matched_on`` lists the evidence for each record.
     """
-    records = union_all(
-        [_records(customers, "account", "customer_id"), _records(sign_ups, "sign_up", "intake_id")]
-    )
+    accounts = _records(customers, "account", "customer_id")
+    records = _with_details(accounts.union(_records(sign_ups, "sign_up", "intake_id").distinct()))
     # Staging fixes the generated node numbers, which are far cheaper to group on than the records.
-    numbered = _with_details(records.distinct()).withColumn("node", F.monotonically_increasing_id())
-    records = stage(numbered)
+    records = stage(records.withColumn("node", F.monotonically_increasing_id()))
 
     # Most records share their exact details with nobody and need no spelling variants.
     blocks = F.posexplode(F.array(*map(_block, MATCH_RULES))).alias("rule", "block")
