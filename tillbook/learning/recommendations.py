@@ -50,13 +50,23 @@ def recommend(bought: DataFrame, products: DataFrame, choices: int = 10) -> Data
         "customer_id",
         "shelf",
         (own_taste + 1 / all_buyers).alias("affinity"),
-        F.explode(F.sequence(F.lit(1), F.col("owned") + choices)).alias("position"),
+        (F.col("owned") + choices).alias("position"),
     )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+
+    # Down to that position a shelf has enough unbought products, so the score found there is a
+    # bar that the customer's candidates from every shelf must reach.
+    place, score = ["shelf", "position"], F.col("affinity") * F.col("buyers")
+    per_customer = Window.partitionBy("customer_id")
+    searches = lookup(wanted, shelves, place, "left", spread_by="customer_id").select(
+        *wanted.columns, or_zero(F.max(score).over(per_customer)).alias("bar")
+    )
+    positions = stage(searches).withColumn("position", F.explode(F.sequence(F.lit(1), "position")))
+    best_first = per_customer.orderBy(F.desc("score"), "product_id")
     return (
-        lookup(wanted, shelves, ["shelf", "position"], spread_by="customer_id")
+        lookup(positions, shelves, place, spread_by="customer_id")
+        .where(score >= F.col("bar"))
         .groupBy("customer_id", "product_id")
-        .agg(F.max(F.col("affinity") * F.col("buyers")).alias("score"))
+        .agg(F.max(score).alias("score"))
         .join(bought, ["customer_id", "product_id"], "left_anti")
         .select("customer_id", F.row_number().over(best_first).alias("choice_rank"), "product_id")
         .where(F.col("choice_rank") <= choices)
