@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, frame, query, tuples
 from tillbook.audit.entries import field_changes, record_id
 from tillbook.defaults import LOAD_TIME
 from tillbook.ingest.jobs import import_orders_json
-from tillbook.ingest.order_messages import MESSAGE_FIELDS, judge_messages
+from tillbook.ingest.order_messages import MESSAGE_FIELDS, screen_messages
 from tillbook.sources.schema import AUDIT_LOG, ORDER_INTAKE
 
 KEYS = [field.name for field in MESSAGE_FIELDS]
@@ -62,7 +62,7 @@ FRAMES = [
 ]
 
 
-def judged_in_python(payload: str | None) -> tuple:
+def screened_in_python(payload: str | None) -> tuple:
     """A message's outcome, and its values if it is inserted."""
 
     def refuse(constant: str):
@@ -97,15 +97,15 @@ def judged_in_python(payload: str | None) -> tuple:
     return ("null_value",) if values[0] is None else ("inserted", *values)
 
 
-def assert_judged_alike(spark, payloads: list[str | None]) -> None:
+def assert_screened_alike(spark, payloads: list[str | None]) -> None:
     messages = frame(
         spark, ORDER_INTAKE, [{"payload": payload} for payload in payloads]
     ).repartition(2)
-    judged = judge_messages(messages, LOAD_TIME).select("payload", "outcome", *KEYS)
+    screened = screen_messages(messages, LOAD_TIME).select("payload", "outcome", *KEYS)
     differences = [
         (payload, actual, wanted)
-        for payload, *actual in tuples(judged)
-        if tuple(actual[: len(wanted := judged_in_python(payload))]) != wanted
+        for payload, *actual in tuples(screened)
+        if tuple(actual[: len(wanted := screened_in_python(payload))]) != wanted
     ]
     assert differences == []
 
@@ -115,7 +115,7 @@ def test_every_value_under_every_key(spark):
         f'{{"customer_id": 1, "{key}": {value}}}' for key in [*KEYS, "Status"] for value in VALUES
     ]
     framed = [form % '{"customer_id": 1}' for form in FRAMES]
-    assert_judged_alike(spark, [*payloads, *framed, *VALUES, None, "", " "])
+    assert_screened_alike(spark, [*payloads, *framed, *VALUES, None, "", " "])
 
 
 @st.composite
@@ -139,12 +139,12 @@ def payloads(draw) -> str:
 )
 @given(st.lists(payloads(), min_size=200, max_size=200))
 def test_random_and_damaged_messages(spark, batch):
-    assert_judged_alike(spark, batch)
+    assert_screened_alike(spark, batch)
 
 
 def test_very_long_messages_are_read_whole(spark):
     extras = {f"key {number}": [number, {"x": None}] for number in range(30_000)}
-    assert_judged_alike(
+    assert_screened_alike(
         spark, [json.dumps({"notes": 'a"\n' * 300_000, **extras, "customer_id": 1})]
     )
 
@@ -156,7 +156,7 @@ def test_import_numbers_the_inserted_messages(spark, medium_shop):
     )
     wanted = []
     for message_id, payload in tuples(messages):
-        outcome, *values = judged_in_python(payload)
+        outcome, *values = screened_in_python(payload)
         wanted.append((message_id, outcome, *([next_id, *values] if values else [None] * 8)))
         next_id += bool(values)
     assert_same_rows(import_orders_json(spark, medium_shop), wanted)

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tests import awkward_shop
 from tests.support import assert_same_rows, expected, stopping_at_commit, tuples, write_tables
+from tillbook.ingest.order_changes import CHANGED_COLUMNS
 from tillbook.registry import JOBS
 from tillbook.sources.schema import (
     CUSTOMER_INTAKE,
     CUSTOMERS,
     ITEM_CSV_LINES,
+    ORDER_CHANGES,
     ORDER_INTAKE,
     ORDER_ITEMS,
     ORDERS,
@@ -95,6 +97,19 @@ def test_a_feed_loaded_in_two_parts_equals_one_load(
     assert_same_rows(quarantine, receipts.where(~was_inserted).select(feed.key, "outcome"))
 
 
+def test_older_changes_in_a_later_feed_do_not_undo_newer_ones(spark, awkward, tmp_path, target):
+    shop = awkward_shop.tables()
+    changes = shop[ORDER_CHANGES]
+    monday = write_tables(tmp_path / "monday", shop | {ORDER_CHANGES: changes[::2]})
+    tuesday = write_tables(tmp_path / "tuesday", {ORDER_CHANGES: changes[1::2]})
+    JOBS["merge_order_changes"](spark, monday, target)
+    JOBS["audit_order_merge"](spark, tuesday, target)
+    # An order that one feed deletes and the next brings back has lost its other columns for good.
+    decided = ["order_id", *CHANGED_COLUMNS, "updated_at"]
+    wanted = expected("merge_order_changes", awkward).select(decided)
+    assert_same_rows(Warehouse(spark, target).read(ORDERS).select(decided), wanted)
+
+
 def test_a_new_run_id_applies_an_update_again(spark, awkward, target):
     for run_id in ("monday", "monday", "tuesday"):
         customers = JOBS["append_customer_address"](

@@ -7,7 +7,7 @@ WITH checked AS (
                     THEN 'too_long' END AS problem
     FROM customer_intake
 ),
-judged AS (
+screened AS (
     SELECT batch_id,
            problem IS NOT NULL OR email IN (SELECT email FROM shop_customers)
                OR intake_id > min(intake_id) OVER (PARTITION BY email) AS bad
@@ -15,7 +15,7 @@ judged AS (
 ),
 batches AS (
     SELECT batch_id, count() AS row_count, count() FILTER (bad) AS bad_rows, bad_rows = 0 AS accepted
-    FROM judged
+    FROM screened
     GROUP BY batch_id
 ),
 numbered AS (

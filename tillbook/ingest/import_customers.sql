@@ -7,7 +7,7 @@ WITH checked AS (
                     THEN 'too_long' END AS problem
     FROM customer_intake
 ),
-judged AS (
+screened AS (
     SELECT *, coalesce(problem, CASE
         WHEN email IN (SELECT email FROM shop_customers)
             OR intake_id > min(intake_id) OVER (PARTITION BY email, problem) THEN 'email_taken'
@@ -19,6 +19,6 @@ SELECT intake_id, outcome,
            + row_number() OVER (ORDER BY intake_id) AS customer_id,
        customer_name, email, phone, address, city, state, zip_code, 'USA' AS country,
        TIMESTAMP '2025-06-23' AS created_at, TIMESTAMP '2025-06-23' AS updated_at
-FROM judged WHERE outcome = 'inserted'
+FROM screened WHERE outcome = 'inserted'
 UNION ALL BY NAME
-SELECT intake_id, outcome FROM judged WHERE outcome <> 'inserted'
+SELECT intake_id, outcome FROM screened WHERE outcome <> 'inserted'

@@ -14,7 +14,7 @@ typed AS (
            TRY_CAST(if(len(parts) = 4, '0', decimals[5]) AS DECIMAL(5, 2)) AS discount
     FROM split
 ),
-judged AS (
+screened AS (
     SELECT line_id, order_id, product_id, quantity, unit_price, discount,
            CASE WHEN coalesce(len(parts), 0) NOT IN (4, 5) THEN 'malformed'
                 WHEN list_count([order_id, product_id, quantity, unit_price, discount][:len(parts)])
@@ -27,6 +27,6 @@ SELECT line_id, outcome,
        (SELECT coalesce(max(order_item_id), 0) FROM shop_order_items)
            + row_number() OVER (ORDER BY line_id) AS order_item_id,
        order_id, product_id, quantity, unit_price, discount
-FROM judged WHERE outcome = 'inserted'
+FROM screened WHERE outcome = 'inserted'
 UNION ALL BY NAME
-SELECT line_id, outcome FROM judged WHERE outcome <> 'inserted'
+SELECT line_id, outcome FROM screened WHERE outcome <> 'inserted'

@@ -18,7 +18,7 @@ WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def screen_lines(lines: DataFrame) -> DataFrame:
     """Add the values in each ``line_text`` and an ``outcome``.
 
     That is 'malformed' without four or five fields, 'bad_value' if one is no number or does not

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillbook.defaults import LOAD_TIME
 from tillbook.ingest import external_orders, order_changes, receipts, sign_ups
-from tillbook.ingest.item_lines import judge_lines
-from tillbook.ingest.order_messages import MESSAGE_FIELDS, judge_messages
+from tillbook.ingest.item_lines import screen_lines
+from tillbook.ingest.order_messages import MESSAGE_FIELDS, screen_messages
 from tillbook.maintenance.totals import apply_totals, line_totals, total_updates
 from tillbook.operators.inserts import append_rows, apply_defaults
 from tillbook.operators.joins import lookup
@@ -41,8 +41,8 @@ def import_customers(
     warehouse = open_target(spark, source, target)
     intake = warehouse.read(CUSTOMER_INTAKE).distinct()
     pending = receipts.pending(warehouse, CUSTOMER_INTAKE, intake)
-    judged = sign_ups.judge_rows(pending, warehouse.read(CUSTOMERS), sign_ups.storable(pending))
-    loaded = receipts.load(warehouse, CUSTOMER_INTAKE, CUSTOMERS, judged, now)
+    screened = sign_ups.screen_rows(pending, warehouse.read(CUSTOMERS), sign_ups.storable(pending))
+    loaded = receipts.load(warehouse, CUSTOMER_INTAKE, CUSTOMERS, screened, now)
     return loaded.select("intake_id", "outcome", *CUSTOMERS.columns)
 
 
@@ -52,15 +52,15 @@ def append_customer_batches(
     """Load each upload of sign-ups whole or not at all. Returns the verdict on every batch.
 
     Here even a rejected row keeps its claim on an email, since its batch may be sent again. Rows
-    that turn up after their batch was loaded are judged together, as the rest of that batch.
+    that turn up after their batch was loaded are screened together, as the rest of that batch.
     """
     warehouse = open_target(spark, source, target)
     intake = warehouse.read(CUSTOMER_INTAKE)
     pending = receipts.pending(warehouse, CUSTOMER_INTAKE, intake.distinct())
     with scratch_scope():
-        judged = stage(sign_ups.judge_rows(pending, warehouse.read(CUSTOMERS), intake))
-        judged, id_order = sign_ups.refuse_spoiled_batches(judged), ["batch_id", "intake_id"]
-        loaded = receipts.load(warehouse, CUSTOMER_INTAKE, CUSTOMERS, judged, now, id_order)
+        screened = stage(sign_ups.screen_rows(pending, warehouse.read(CUSTOMERS), intake))
+        screened, id_order = sign_ups.refuse_spoiled_batches(screened), ["batch_id", "intake_id"]
+        loaded = receipts.load(warehouse, CUSTOMER_INTAKE, CUSTOMERS, screened, now, id_order)
     # Sign-ups that were imported one by one have receipts without a batch.
     return sign_ups.batch_results(loaded.where(F.col("batch_id").isNotNull()))
 
@@ -90,7 +90,7 @@ def import_orders_json(
     """Turn JSON order messages into typed orders. Returns a receipt per message."""
     warehouse = open_target(spark, source, target)
     pending = receipts.pending(warehouse, ORDER_INTAKE, warehouse.read(ORDER_INTAKE).distinct())
-    loaded = receipts.load(warehouse, ORDER_INTAKE, ORDERS, judge_messages(pending, now), now)
+    loaded = receipts.load(warehouse, ORDER_INTAKE, ORDERS, screen_messages(pending, now), now)
     values = [field.name for field in MESSAGE_FIELDS]
     return loaded.select("message_id", "outcome", "order_id", *values)
 
@@ -159,4 +159,4 @@ def load_external_orders(
 
 def _import_lines(warehouse: Warehouse) -> DataFrame:
     pending = receipts.pending(warehouse, ITEM_CSV_LINES, warehouse.read(ITEM_CSV_LINES))
-    return receipts.load(warehouse, ITEM_CSV_LINES, ORDER_ITEMS, judge_lines(pending), LOAD_TIME)
+    return receipts.load(warehouse, ITEM_CSV_LINES, ORDER_ITEMS, screen_lines(pending), LOAD_TIME)

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import matching, union_all
 from tillbook.operators.mutations import delete_where, update_where
 from tillbook.operators.ordered import latest_per_key
+from tillbook.sources.catalog import record_dependent
 from tillbook.sources.quarantine import set_aside
 from tillbook.sources.schema import ORDER_CHANGES, ORDERS
-from tillbook.sources.scratch import stage
 from tillbook.sources.warehouse import Warehouse
 
 CHANGED_COLUMNS = ("customer_id", "order_date", "status", "total_amount")
 CHANGE_ORDER = ("changed_at", "change_id")
+APPLIED_CHANGES = "order_changes_applied"
 
 
 def is_delete() -> Column:
@@ -32,7 +33,7 @@ def change_effects(orders: DataFrame, changes: DataFrame) -> DataFrame:
     deciding = latest_per_key(changes.where(~is_rejected()), ["order_id"], CHANGE_ORDER)
     values = F.struct(*CHANGED_COLUMNS)
     before = matching(orders, changes, "order_id").select("order_id", values.alias("before"))
-    after = deciding.select("order_id", "changed_at", F.when(~is_delete(), values).alias("after"))
+    after = deciding.select("order_id", *CHANGE_ORDER, F.when(~is_delete(), values).alias("after"))
     return after.join(before, "order_id", "left")
 
 
@@ -57,12 +58,27 @@ def apply_effects(orders: DataFrame, effects: DataFrame) -> DataFrame:
 
 
 def merge(warehouse: Warehouse) -> DataFrame:
-    """Merge the feed into the order table, inside a transaction, and return its effects."""
+    """Merge the feed into the order table, inside a transaction, and return its effects.
+
+    The effects are kept in ``order_changes_applied``, so that a change no later than one applied
+    before is passed over, whichever feed it turns up in.
+    """
     orders, changes = warehouse.read(ORDERS), warehouse.read(ORDER_CHANGES)
     rejected = changes.where(is_rejected()).distinct().withColumn("outcome", F.lit("null_value"))
     set_aside(warehouse, ORDER_CHANGES, rejected, ORDER_CHANGES.key)
 
-    effects = stage(change_effects(orders, changes))
+    effects = change_effects(orders, changes)
+    if warehouse.has(APPLIED_CHANGES):
+        effects = _later_than(effects, warehouse.read(APPLIED_CHANGES))
+    record_dependent(warehouse, APPLIED_CHANGES, "table", [ORDERS])
+    effects = warehouse.append(APPLIED_CHANGES, effects)
     warehouse.reserve_ids(ORDERS, effects)
     warehouse.replace(ORDERS, apply_effects(orders, effects))
     return effects
+
+
+def _later_than(effects: DataFrame, applied: DataFrame) -> DataFrame:
+    position = F.struct(*CHANGE_ORDER)
+    reached = applied.groupBy("order_id").agg(F.max(position).alias("reached"))
+    joined = effects.join(reached, "order_id", "left")
+    return delete_where(joined, position <= F.col("reached")).drop("reached")

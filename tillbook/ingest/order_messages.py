@@ -22,7 +22,7 @@ MESSAGE_FIELDS = ORDERS.pick(
 )
 
 
-def judge_messages(messages: DataFrame, now: datetime) -> DataFrame:
+def screen_messages(messages: DataFrame, now: datetime) -> DataFrame:
     """Add the order values in each ``payload`` and an ``outcome``.
 
     That is 'malformed' unless the payload is one JSON object, 'bad_value' if a value has the

@@ -39,19 +39,19 @@ def load(
     warehouse: Warehouse,
     feed: TableSpec,
     table: TableSpec,
-    judged: DataFrame,
+    screened: DataFrame,
     now: datetime,
     id_order: Sequence[str] | None = None,
 ) -> DataFrame:
     """Store pending feed rows by their ``outcome``, and return all the feed's receipts so far.
 
-    ``judged`` has the feed's columns and the values for the table's. Ids follow ``id_order``,
+    ``screened`` has the feed's columns and the values for the table's. Ids follow ``id_order``,
     by default the feed's key.
     """
     id_order = list(id_order or [feed.key])
-    judged = stage(judged)
-    accepted, start = judged.where(F.col("outcome") == INSERTED), warehouse.next_id(table)
-    rejected = judged.where(F.col("outcome") != INSERTED)
+    screened = stage(screened)
+    accepted, start = screened.where(F.col("outcome") == INSERTED), warehouse.next_id(table)
+    rejected = screened.where(F.col("outcome") != INSERTED)
     stored = apply_defaults(assign_ids(accepted, table, id_order, start), table, now)
     receipts = union_all(
         [stored.select(*id_order, "outcome", *table.columns), rejected.select(*id_order, "outcome")]

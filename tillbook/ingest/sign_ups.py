@@ -17,7 +17,7 @@ SIGN_UP_FIELDS = CUSTOMERS.pick(*SIGN_UP_COLUMNS)
 BATCH_REFUSED = "batch_refused"
 
 
-def judge_rows(sign_ups: DataFrame, customers: DataFrame, claims: DataFrame) -> DataFrame:
+def screen_rows(sign_ups: DataFrame, customers: DataFrame, claims: DataFrame) -> DataFrame:
     """Give each sign-up its ``outcome``: 'null_value', 'too_long', 'email_taken' or 'inserted'.
 
     An email is taken if a customer has it, or a row of ``claims`` with a lower ``intake_id``.
@@ -43,17 +43,17 @@ def storable(sign_ups: DataFrame) -> DataFrame:
 
 def unstorable(sign_ups: DataFrame) -> DataFrame:
     """The other sign-ups, once each, with the reason as ``outcome``."""
-    judged = sign_ups.withColumn("outcome", row_problem(SIGN_UP_FIELDS))
-    return judged.where(F.col("outcome").isNotNull()).distinct()
+    screened = sign_ups.withColumn("outcome", row_problem(SIGN_UP_FIELDS))
+    return screened.where(F.col("outcome").isNotNull()).distinct()
 
 
-def refuse_spoiled_batches(judged: DataFrame) -> DataFrame:
+def refuse_spoiled_batches(screened: DataFrame) -> DataFrame:
     """Turn 'inserted' into 'batch_refused' wherever another row of the batch is bad."""
     is_good = F.col("outcome") == INSERTED
-    spoiled = judged.where(~is_good).select("batch_id", F.lit(True).alias("spoiled")).distinct()
-    joined = lookup(judged, spoiled, "batch_id", "left", spread_by="intake_id")
+    spoiled = screened.where(~is_good).select("batch_id", F.lit(True).alias("spoiled")).distinct()
+    joined = lookup(screened, spoiled, "batch_id", "left", spread_by="intake_id")
     refused = update_where(joined, is_good & F.col("spoiled"), {"outcome": F.lit(BATCH_REFUSED)})
-    return refused.select(judged.columns)
+    return refused.select(screened.columns)
 
 
 def batch_results(receipts: DataFrame) -> DataFrame:

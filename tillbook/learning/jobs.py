@@ -111,7 +111,7 @@ def recommend_products(
 ) -> DataFrame:
     """Store each customer's most promising new products as table ``recommendations``.
 
-    The last ``holdout_days`` are kept out, to judge the result by; use 0 for live offers.
+    The last ``holdout_days`` are kept out, to measure the result by; use 0 for live offers.
     """
     warehouse = open_target(spark, source, target)
     customers, products, orders, items = map(warehouse.read, SHOP_TABLES)

@@ -4,6 +4,7 @@ Updates that would add up if repeated take a ``run_id``. A run that has been com
 applied again, so a scheduler can retry freely; a new id applies the update anew.
 """
 
+import logging
 from collections.abc import Callable
 from datetime import date, datetime
 
@@ -15,6 +16,8 @@ from tillbook.sources.schema import CUSTOMERS, ORDERS, TableSpec
 from tillbook.sources.scratch import scratch_scope
 from tillbook.sources.warehouse import Warehouse, open_target
 
+logger = logging.getLogger(__name__)
+
 FIRST_RUN = "first"
 
 
@@ -148,6 +151,8 @@ def _apply_once(
 ) -> None:
     with scratch_scope(), warehouse.transaction():
         finished = warehouse.notes_on(table).setdefault(f"runs of {step.__name__}", [])
-        if run_id not in finished:
+        if run_id in finished:
+            logger.info("Run %r of %s has been applied already.", run_id, step.__name__)
+        else:
             step(warehouse, *arguments)
             finished.append(run_id)

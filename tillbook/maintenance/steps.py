@@ -82,10 +82,10 @@ def clone_customers(warehouse: Warehouse, now: datetime, max_id: int | None = No
     taken = customers.where(F.col("email").startswith(COPY_EMAIL_PREFIX))
     taken = taken.select("email", F.lit("email_taken").alias("outcome")).distinct()
     outcome = F.when(is_too_long(CUSTOMERS.pick(*renamed)), "too_long").otherwise(F.col("outcome"))
-    judged = stage(copies.join(taken, "email", "left").withColumn("outcome", outcome))
+    screened = stage(copies.join(taken, "email", "left").withColumn("outcome", outcome))
 
-    set_aside(warehouse, "customer_copies", judged.where("outcome IS NOT NULL"), "original_id")
-    admitted = judged.where("outcome IS NULL")
+    set_aside(warehouse, "customer_copies", screened.where("outcome IS NOT NULL"), "original_id")
+    admitted = screened.where("outcome IS NULL")
     return append_rows(
         warehouse, CUSTOMERS, admitted, order_by=["original_id"], now=now, screened=True
     )

@@ -43,14 +43,14 @@ def with_outcome(rows: DataFrame, spec: TableSpec, first_wins: Sequence[str] = (
     value in one of the ``first_wins`` columns.
     """
     outcome = F.coalesce(F.when(F.isnull(spec.key), "null_value"), row_problem(spec.fields))
-    judged = rows
+    screened = rows
     for column in first_wins:
         owners = rows.dropna(subset=column).groupBy(column).agg(F.min(spec.key).alias(f"_{column}"))
-        judged = lookup(judged, owners, column, "left", spread_by=spec.key, keys_like=rows)
+        screened = lookup(screened, owners, column, "left", spread_by=spec.key, keys_like=rows)
         outcome = F.coalesce(
             outcome, F.when(F.col(f"_{column}") < F.col(spec.key), f"{column}_taken")
         )
-    return judged.select(*rows.columns, outcome.alias("outcome"))
+    return screened.select(*rows.columns, outcome.alias("outcome"))
 
 
 def constraint_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -27,7 +27,7 @@ fates AS (
     UNION ALL
     SELECT 'order_items', false, false, NULL FROM shop_order_items
 ),
-judged AS (
+screened AS (
     SELECT *, CASE WHEN rejected THEN 'rejected' WHEN purged THEN 'deleted' ELSE 'written' END AS fate
     FROM fates
 )
@@ -35,5 +35,5 @@ SELECT table_name, count(fate) AS rows_read, count() FILTER (fate = 'rejected')
        count() FILTER (fate = 'deleted') AS rows_deleted, count() FILTER (fate = 'written') AS rows_written,
        sum(amount) FILTER (fate = 'written') AS amount_total
 FROM (SELECT unnest(['customers', 'products', 'orders', 'order_items']) AS table_name)
-LEFT JOIN judged USING (table_name)
+LEFT JOIN screened USING (table_name)
 GROUP BY ALL

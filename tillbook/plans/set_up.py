@@ -111,10 +111,10 @@ def load_shop_database(spark: SparkSession, source: str, target: str | None = No
             rows = raw.read(spec)
             require_unique_key(rows, spec)
             # Accounts that share an email both load: dropping one would orphan its orders.
-            judged = with_outcome(rows, spec, first_wins=["sku"] if spec is PRODUCTS else [])
-            bad = judged.where(F.col("outcome").isNotNull())
+            screened = with_outcome(rows, spec, first_wins=["sku"] if spec is PRODUCTS else [])
+            bad = screened.where(F.col("outcome").isNotNull())
             rejected[spec] = warehouse.replace(quarantine_of(spec), bad)
-            accepted[spec] = judged.where(F.col("outcome").isNull()).drop("outcome")
+            accepted[spec] = screened.where(F.col("outcome").isNull()).drop("outcome")
 
         orders = retotalled(accepted[ORDERS], line_totals(accepted[ORDER_ITEMS]))
         for spec, rows in (accepted | {ORDERS: orders}).items():

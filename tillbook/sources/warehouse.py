@@ -62,8 +62,9 @@ class Warehouse:
     """One version of the tables in a folder, by default the latest.
 
     A declared table that was never written here is read from ``source``, which is another
-    warehouse or a folder of ``<table>.parquet`` files. ``notes`` holds what jobs need to
-    remember, such as their finished steps, and is committed together with the tables.
+    warehouse or a folder of ``<table>.parquet`` files, or failing that from the source of the
+    first commit. ``notes`` holds what jobs need to remember, such as their finished steps, and is
+    committed together with the tables.
     """
 
     def __init__(
@@ -86,7 +87,6 @@ class Warehouse:
 
         given = storage.qualified(spark, source) if source else self.path
         self._source_path = record.get("source") if given == self.path else given
-        # Kept in every record, so that the target can later be read without naming a source.
         self._first_source = record.get("source") or self._source_path
         # The tables that the open transaction has touched; None outside of one.
         self._touched: set[str] | None = None
@@ -212,8 +212,9 @@ class Warehouse:
         self._update(table, view=view)
 
     @cached_property
-    def _source(self) -> "Warehouse":
-        return Warehouse(self.spark, self._source_path)
+    def _sources(self) -> list["Warehouse"]:
+        paths = dict.fromkeys([self._source_path, self._first_source])
+        return [Warehouse(self.spark, path) for path in paths if path]
 
     def _point_view(self, entry: _Entry) -> None:
         columns = ", ".join(
@@ -226,14 +227,15 @@ class Warehouse:
     def _find(self, table: Table) -> _Entry | None:
         if isinstance(table, str) or table.name in self._tables:
             return self._tables.get(name_of(table))
-        if self._source_path:
-            return self._source._find(table)
-        return {"schema": table.ddl, "folders": [f"{self.path}/{table.file_name}"]}
+        if plain_files := storage.matches(self.spark, f"{self.path}/{table.file_name}"):
+            return {"schema": table.ddl, "folders": plain_files}
+        return next(filter(None, (source._find(table) for source in self._sources)), None)
 
     def _entry(self, table: Table) -> _Entry:
         entry = self._find(table)
         if entry is None:
-            raise LookupError(f"There is no table {name_of(table)} in {self.path}.")
+            places = " or ".join(filter(None, [self.path, self._source_path]))
+            raise LookupError(f"There is no table {name_of(table)} in {places}.")
         return entry
 
     def _update(self, table: Table, **changes) -> None:

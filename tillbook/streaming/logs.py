@@ -42,8 +42,8 @@ def stream_audit_ingest(
         warehouse.append(AUDIT_LOG, good)
         set_aside(warehouse, AUDIT_LOG, entries.where("outcome != 'stored'"), "audit_id")
 
-    judged = read_stream(spark, source, AUDIT_LOG, pace).withColumn("outcome", _audit_outcome())
-    run_stream(warehouse, "audit_ingest", judged, apply_batch, pace)
+    screened = read_stream(spark, source, AUDIT_LOG, pace).withColumn("outcome", _audit_outcome())
+    run_stream(warehouse, "audit_ingest", screened, apply_batch, pace)
     stored = warehouse.read(AUDIT_LOG).withColumns(
         {"outcome": F.lit("stored"), "record_id": record_id()}
     )
