@@ -4,9 +4,11 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_same_rows, expected
+from tests import awkward_shop
+from tests.support import assert_same_rows, expected, write_tables
 from tillbook import cli
 from tillbook.registry import JOBS
+from tillbook.sources.schema import ORDER_INTAKE
 
 
 def run(spark, *arguments: str) -> None:
@@ -34,6 +36,23 @@ def test_a_jobs_tables_outlive_its_scratch_folders(spark, awkward, target, capsy
     assert_same_rows(stored, expected("stream_lifetime_value", awkward))
 
 
+def test_a_loaded_shop_takes_feeds_and_serves_reports(spark, awkward, tmp_path, target):
+    feed = {ORDER_INTAKE: awkward_shop.tables()[ORDER_INTAKE]}
+    feeds, top = write_tables(tmp_path / "feeds", feed), str(tmp_path / "top")
+    run(spark, "load_shop_database", "--source", awkward, "--target", target)
+    in_place = ("--source", target, "--target", target)
+    run(spark, "publish_reporting_layer", *in_place, "--database", "daily")
+    loaded = spark.table("daily.orders").count()
+
+    run(spark, "import_orders_json", "--source", feeds, "--target", target)
+    rejected = JOBS["stored_table"](spark, target, "order_intake_quarantine").count()
+    assert spark.table("daily.orders").count() == loaded + 40 - rejected > loaded
+
+    as_csv = ("--output", top, "--format", "csv")
+    run(spark, "top_products", "--source", target, "--today", "2025-06-15", "--limit", "3", *as_csv)
+    assert spark.read.csv(top, header=True).count() == 3
+
+
 def test_dates_default_to_the_clock_and_writing_jobs_need_a_target():
     parser = cli.build_parser()
     assert abs(

@@ -68,7 +68,7 @@ def append_customer_batches(
 def upsert_customers_by_email(
     spark: SparkSession, source: str, target: str | None = None, *, now: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Update or open the account of each email from its latest sign-up.
+    """Update or open the account of each email from its latest sign-up in the feed.
 
     Returns the customer table with an ``action``: 'updated', 'inserted' or 'kept'.
     """

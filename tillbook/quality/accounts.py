@@ -69,17 +69,7 @@ def similar_records(customers: DataFrame, sign_ups: DataFrame) -> DataFrame:
     records = _with_details(accounts.union(_records(sign_ups, "sign_up", "intake_id").distinct()))
     # Staging fixes the generated node numbers, which are far cheaper to group on than the records.
     records = stage(records.withColumn("node", F.monotonically_increasing_id()))
-
-    # Most records share their exact details with nobody and need no spelling variants.
-    blocks = F.posexplode(F.array(*map(_block, MATCH_RULES))).alias("rule", "block")
-    blocked = records.select("node", blocks).where(F.isnotnull("block"))
-    shared = link_by_key(blocked, ["rule", "block"]).drop("other")
-    similar = F.get(F.array(*(rule.similar for rule in MATCH_RULES)), "rule")
-    texts = shared.join(records, "node").select(*shared.columns, similar.alias("text"))
-    spellings = F.explode(_spellings(F.col("text"))).alias("spelling")
-    spelled = stage(texts.select(*shared.columns, spellings))
-    links = link_by_key(spelled, ["rule", "block", "spelling"])
-    links = stage(links.select("node", "other", "rule").distinct())
+    links = stage(_matches(records))
 
     label = F.get(F.lit([rule.label for rule in MATCH_RULES]), "rule")
     labels = F.array_join(F.sort_array(F.collect_set(label)), "; ").alias("matched_on")
@@ -132,6 +122,20 @@ def _with_details(records: DataFrame) -> DataFrame:
     )
 
 
+def _matches(records: DataFrame) -> DataFrame:
+    """Links from each matching ``node`` to an ``other``, with the number of the ``rule``."""
+    # Most records share their exact details with nobody and need no spelling variants.
+    blocks = F.posexplode(F.array(*map(_block, MATCH_RULES))).alias("rule", "block")
+    blocked = records.select("node", blocks).where(F.isnotnull("block"))
+    shared = link_by_key(blocked, ["rule", "block"]).drop("other")
+    similar = F.get(F.array(*(rule.similar for rule in MATCH_RULES)), "rule")
+    texts = shared.join(records, "node").select(*shared.columns, similar.alias("text"))
+    spellings = F.explode(_spellings(F.col("text"))).alias("spelling")
+    spelled = stage(texts.select(*shared.columns, spellings))
+    links = link_by_key(spelled, ["rule", "block", "spelling"])
+    return links.select("node", "other", "rule").distinct()
+
+
 def _block(rule: MatchRule) -> Column:
     """A hash of what must agree exactly, or null if a detail is missing.
 
