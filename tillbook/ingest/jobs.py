@@ -80,7 +80,8 @@ def upsert_customers_by_email(
         set_aside(warehouse, CUSTOMER_INTAKE, sign_ups.unstorable(intake), CUSTOMER_INTAKE.key)
         warehouse.replace(CUSTOMERS, sign_ups.overwrite_details(customers, known, now))
         append_rows(warehouse, CUSTOMERS, new, order_by=["intake_id"], now=now, screened=True)
-    merged = warehouse.read(CUSTOMERS).join(latest.select("email", "action"), "email", "left")
+    actions = latest.select("email", "action")
+    merged = lookup(warehouse.read(CUSTOMERS), actions, "email", "left", spread_by="customer_id")
     return merged.select(*CUSTOMERS.columns, "action").fillna({"action": "kept"})
 
 

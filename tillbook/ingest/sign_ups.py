@@ -22,13 +22,11 @@ def screen_rows(sign_ups: DataFrame, customers: DataFrame, claims: DataFrame) ->
 
     An email is taken if a customer has it, or a row of ``claims`` with a lower ``intake_id``.
     """
-    accounts = matching(customers, claims, "email").select(
-        "email", F.lit(True).alias("has_account")
-    )
+    accounts = _known_emails(customers, claims).withColumn("has_account", F.lit(True))
     emails = (
         claims.groupBy("email")
         .agg(F.min("intake_id").alias("first_claim"))
-        .join(accounts.distinct(), "email", "left")
+        .join(accounts, "email", "left")
     )
     is_taken = any_of([F.col("has_account"), F.col("first_claim") < F.col("intake_id")])
     outcome = row_problem(SIGN_UP_FIELDS).when(is_taken, "email_taken").otherwise(INSERTED)
@@ -70,14 +68,19 @@ def batch_results(receipts: DataFrame) -> DataFrame:
 def latest_per_email(sign_ups: DataFrame, customers: DataFrame) -> DataFrame:
     """Each email's latest storable sign-up, with ``action`` 'updated' or 'inserted'."""
     latest = latest_per_key(storable(sign_ups), ["email"], ["submitted_at", "intake_id"])
-    known = matching(customers, sign_ups, "email").select("email", F.lit("updated").alias("action"))
-    return latest.join(known.distinct(), "email", "left").fillna({"action": INSERTED})
+    known = _known_emails(customers, sign_ups).withColumn("action", F.lit("updated"))
+    return latest.join(known, "email", "left").fillna({"action": INSERTED})
 
 
 def overwrite_details(customers: DataFrame, sign_ups: DataFrame, now: datetime) -> DataFrame:
     """The customers with the details of the sign-up that has their email. Nulls overwrite."""
     offered = sign_ups.select("email", F.struct(*SIGN_UP_COLUMNS).alias("new"))
     values = {column: F.col("new")[column] for column in SIGN_UP_COLUMNS}
-    joined = customers.join(offered, "email", "left")
+    joined = lookup(customers, offered, "email", "left", spread_by="customer_id")
     updated = update_where(joined, F.col("new").isNotNull(), {**values, "updated_at": moment(now)})
     return updated.select(customers.columns)
+
+
+def _known_emails(customers: DataFrame, sign_ups: DataFrame) -> DataFrame:
+    """The sign-ups' emails that have an account, once each even where accounts share one."""
+    return matching(customers.select("email").distinct(), sign_ups, "email")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.maintenance.totals import apply_totals, line_totals, total_updates
 from tillbook.operators.constraints import is_too_long
 from tillbook.operators.inserts import append_rows
+from tillbook.operators.joins import lookup
 from tillbook.operators.mutations import altered_by, delete_where, update_where
 from tillbook.sources.quarantine import set_aside
 from tillbook.sources.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, SIGN_UP_COLUMNS, TableSpec
@@ -82,7 +83,8 @@ def clone_customers(warehouse: Warehouse, now: datetime, max_id: int | None = No
     taken = customers.where(F.col("email").startswith(COPY_EMAIL_PREFIX))
     taken = taken.select("email", F.lit("email_taken").alias("outcome")).distinct()
     outcome = F.when(is_too_long(CUSTOMERS.pick(*renamed)), "too_long").otherwise(F.col("outcome"))
-    screened = stage(copies.join(taken, "email", "left").withColumn("outcome", outcome))
+    joined = lookup(copies, taken, "email", "left", spread_by="original_id")
+    screened = stage(joined.withColumn("outcome", outcome))
 
     set_aside(warehouse, "customer_copies", screened.where("outcome IS NOT NULL"), "original_id")
     admitted = screened.where("outcome IS NULL")
