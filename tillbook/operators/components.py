@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import stage
 
+# The later passes are tiny, and would otherwise start as many tasks as the first.
+LINKS_PER_TASK = 250_000
+
 
 def link_by_key(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose key has more than one ``node``, and add the least as ``other``.
@@ -32,10 +35,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     time, so a chain of n nodes takes about log n passes, each smaller than the one before.
     """
     merges: list[DataFrame] = []
-    links = stage(_without_repeats(links))
-    while not links.isEmpty():
-        merges.append(stage(_merge_targets(links, seed=len(merges))))
-        links = stage(_without_repeats(_rename(_rename(links, merges[-1]), merges[-1])))
+    links, most_tasks = stage(_without_repeats(links)), 1
+    while tasks := -(-links.count() // LINKS_PER_TASK):
+        links, most_tasks = links.coalesce(tasks), max(most_tasks, tasks)
+        merges.append(stage(_merge_targets(links, seed=len(merges)).coalesce(tasks)))
+        contracted = _without_repeats(_rename(_rename(links, merges[-1]), merges[-1]))
+        links = stage(contracted.coalesce(tasks))
 
     roots = merges.pop() if merges else links.withColumnRenamed("other", "target")
     for earlier in reversed(merges):
@@ -43,7 +48,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         followed = lookup(earlier, later, "target", "left", spread_by="node")
         roots = followed.select("node", F.coalesce("root", "target").alias("target"))
 
-    roots = stage(roots)
+    roots = stage(roots.coalesce(most_tasks))
     groups = roots.groupBy("target").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )

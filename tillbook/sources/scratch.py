@@ -9,8 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillbook.session import preferring
 from tillbook.sources.storage import OwnFolder
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -55,11 +57,13 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute rows once, store them in the shared folder and read them back.
 
     This cuts the lineage as a checkpoint does. Being Parquet, the result also has a true size
-    for join planning, and later passes read only the columns they need.
+    for join planning, and later passes read only the columns they need. The shuffle files behind
+    it are released at once, so that those of many steps do not pile up on the executors.
     """
     spark = reader or rows.sparkSession
     path = new_folder(spark)
-    rows.write.parquet(path)
+    with preferring(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
