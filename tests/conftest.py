@@ -9,6 +9,12 @@ from tillbook.operators import joins
 from tillbook.session import build_session
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -32,17 +38,17 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_shop() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_shop() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -2,15 +2,17 @@
 
 import json
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import awkward_shop
 from tests.support import (
+    arrow_table,
     assert_same_rows,
     expected,
     physical_plan,
@@ -26,9 +28,11 @@ from tillbook.plans.reporting_layer import READ_BACK
 from tillbook.plans.summary_refresh import MONTH_FIGURES, SALES_BY_MONTH
 from tillbook.registry import JOBS
 from tillbook.sources import catalog
-from tillbook.sources.schema import AUDIT_LOG, CUSTOMERS, ORDERS, SHOP_TABLES
+from tillbook.sources.schema import AUDIT_LOG, CUSTOMERS, ORDER_CHANGES, ORDERS, SHOP_TABLES
 from tillbook.sources.warehouse import Warehouse
 
+JUNE = datetime(2025, 6, 1)
+
 
 def control_figures(name: str, source: str, column: str | None) -> tuple:
     rows = records(expected(name, source))
@@ -218,3 +222,21 @@ def test_a_merge_logs_exactly_its_real_changes(spark, awkward, target):
         )
         assert (amount_in(old_data), amount_in(new_data)) == (old and old[3], new and new[3])
     assert Warehouse(spark, target).read(AUDIT_LOG).count() == 400 + len(changed)
+
+
+def test_an_export_of_equal_size_with_other_amounts_is_noticed(spark, tmp_path, target):
+    shop = awkward_shop.tables()
+    source = write_tables(tmp_path / "source", shop | {ORDERS: [], ORDER_CHANGES: []})
+    file, sizes = Path(source) / ORDERS.file_name / "part-0.parquet", set()
+    order = {"order_id": 1, "customer_id": 5, "order_date": JUNE, "status": "completed"}
+    for amount in (Decimal("10.00"), Decimal("99.00")):
+        pq.write_table(arrow_table(ORDERS, [order | {"total_amount": amount}]), file)
+        if not sizes:
+            JOBS["write_orders_by_month"](spark, source, target)
+        sizes.add(file.stat().st_size)
+        batch = tuples(JOBS["run_report_batch"](spark, source, target))
+        assert ("recent_monthly_revenue", 1, amount) in batch
+        assert tuples(JOBS["recent_monthly_revenue"](spark, target)) == [(JUNE, 1, amount)]
+        JOBS["refresh_changed_months"](spark, source, target)
+        assert Warehouse(spark, target).read(SALES_BY_MONTH).first()["total_sales"] == amount
+    assert len(sizes) == 1

@@ -19,7 +19,7 @@ def write_months(warehouse: Warehouse, months: list[date | None] | None = None)
     orders = warehouse.read(ORDERS)
     record_dependent(warehouse, ORDERS_BY_MONTH, "summary", [ORDERS])
     if months is None:
-        warehouse.notes_on(ORDERS_BY_MONTH)["orders"] = warehouse.folder_sizes(ORDERS)
+        warehouse.notes_on(ORDERS_BY_MONTH)["orders"] = warehouse.stamp(ORDERS)
     else:
         orders = orders.where(in_months("order_date", months))
     # Ranges give a large month many tasks, and a small month one file instead of one per task.
@@ -34,7 +34,7 @@ def write_months(warehouse: Warehouse, months: list[date | None] | None = None)
 def orders_covering(warehouse: Warehouse, today: date, days_back: int) -> DataFrame:
     """Orders that include all of the last days: just those months if the copy is up to date."""
     copied = warehouse.notes_on(ORDERS_BY_MONTH).get("orders")
-    if copied is None or copied != warehouse.folder_sizes(ORDERS):
+    if copied is None or copied != warehouse.stamp(ORDERS):
         return warehouse.read(ORDERS)
     first_month = (today - timedelta(days_back)).replace(day=1)
     recent = warehouse.read(ORDERS_BY_MONTH).where(F.col("order_month") >= first_month)

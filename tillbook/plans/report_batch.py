@@ -41,7 +41,7 @@ def run_report_batch(
     all run again, so that a batch never mixes two states of the shop.
     """
     warehouse = open_target(spark, source, target)
-    state = [today.isoformat(), *map(warehouse.folder_sizes, SHOP_TABLES)]
+    state = [today.isoformat(), *map(warehouse.stamp, SHOP_TABLES)]
     progress = warehouse.notes.get(_PROGRESS, {})
     complete = progress["complete"] if progress.get("state") == state else []
 

@@ -57,7 +57,7 @@ def refresh_changed_months(
             _write_months(warehouse, sales_summary(warehouse.read(ORDERS)))
 
     with warehouse.transaction():
-        was_current = warehouse.notes_on(SALES_BY_MONTH)["orders"] == warehouse.folder_sizes(ORDERS)
+        was_current = warehouse.notes_on(SALES_BY_MONTH)["orders"] == warehouse.stamp(ORDERS)
         effects = order_changes.merge(warehouse)
         stored, orders = warehouse.read(SALES_BY_MONTH), warehouse.read(ORDERS)
         if was_current:
@@ -104,4 +104,4 @@ def _write_months(
     # Each row is a file, and opening files is the cost, so all cores share the months.
     spread = rows.repartition(warehouse.spark.sparkContext.defaultParallelism, "first_day")
     warehouse.replace_partitions(SALES_BY_MONTH, spread, "first_day", cleared)
-    warehouse.notes_on(SALES_BY_MONTH)["orders"] = warehouse.folder_sizes(ORDERS)
+    warehouse.notes_on(SALES_BY_MONTH)["orders"] = warehouse.stamp(ORDERS)

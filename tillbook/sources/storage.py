@@ -3,6 +3,7 @@
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -22,11 +23,15 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    statuses = file_system.globStatus(location)
-    return statuses[len(statuses) - 1].getPath().toString() if statuses else None
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def listing_hash(spark: SparkSession, paths: list[str]) -> int | None:
+    """A hash of the path, length and modification time of every file under some paths."""
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 def size_bytes(spark: SparkSession, path: str) -> int:

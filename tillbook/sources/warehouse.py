@@ -12,7 +12,10 @@ Nothing is overwritten or deleted. A target takes one writer at a time, and any
 """
 
 import copy
+import hashlib
 import json
+import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -34,6 +37,7 @@ Table = TableSpec | str
 MAX_APPENDED_FOLDERS = 32
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_OWN_FOLDER = re.compile(r"/write=[0-9a-f-]{36}(/|$)")
 
 
 class _Entry(TypedDict):
@@ -76,11 +80,8 @@ class Warehouse:
     ):
         self.spark = spark
         self.path = storage.qualified(spark, path)
-        if version is None:
-            record_path = storage.last_match(spark, f"{self.path}/_versions/*.json")
-        else:
-            record_path = self._record_path(version) if version else None
-        record = json.loads(storage.read_text(spark, record_path)) if record_path else {}
+        version = self._latest_version() if version is None else version
+        record = json.loads(storage.read_text(spark, self._record_path(version))) if version else {}
         self.version: int = record.get("version", 0)
         self.notes: dict = record.get("notes", {})
         self._tables: dict[str, _Entry | None] = record.get("tables", {})
@@ -107,9 +108,19 @@ class Warehouse:
         """The Parquet folders that make up a table."""
         return list(self._entry(table)["folders"])
 
-    def folder_sizes(self, table: Table) -> dict[str, int]:
-        """The bytes in each of a table's folders. Jobs compare these to notice a change."""
-        return {folder: storage.size_bytes(self.spark, folder) for folder in self.folders(table)}
+    def size_bytes(self, table: Table) -> int:
+        return sum(storage.size_bytes(self.spark, folder) for folder in self.folders(table))
+
+    def stamp(self, table: Table) -> str:
+        """A value that changes whenever the table does, by which jobs notice that they are stale.
+
+        A folder that a warehouse wrote never changes, so its name is enough. Other files can be
+        replaced in place and count with their lengths and modification times.
+        """
+        folders = self.folders(table)
+        outside = [folder for folder in folders if not _OWN_FOLDER.search(folder)]
+        state = [folders, outside and storage.listing_hash(self.spark, outside)]
+        return hashlib.sha256(json.dumps(state).encode()).hexdigest()
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows, under its declared schema or the one it was written with."""
@@ -269,6 +280,17 @@ class Warehouse:
     def _record_path(self, version: int) -> str:
         return f"{self.path}/_versions/{version:010d}.json"
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last however many a stream has added."""
+
+        def is_missing(version: int) -> bool:
+            return not storage.exists(self.spark, self._record_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
     def _commit(self) -> None:
         version = self.version + 1
         record = {

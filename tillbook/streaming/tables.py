@@ -89,7 +89,7 @@ class KeyedTable:
         self.warehouse.drop(self._patches)
 
     def _size(self, name: str) -> int:
-        return sum(self.warehouse.folder_sizes(name).values())
+        return self.warehouse.size_bytes(name)
 
 
 def not_yet_in(warehouse: Warehouse, table: Table, rows: DataFrame, id_column: str) -> DataFrame:
