@@ -240,3 +240,28 @@ def test_an_export_of_equal_size_with_other_amounts_is_noticed(spark, tmp_path,
         JOBS["refresh_changed_months"](spark, source, target)
         assert Warehouse(spark, target).read(SALES_BY_MONTH).first()["total_sales"] == amount
     assert len(sizes) == 1
+
+
+def test_objects_published_elsewhere_follow_their_source(spark, awkward, tmp_path, target):
+    def count(name: str) -> int:
+        with catalog.using(spark, "elsewhere"):
+            return spark.sql(f"SELECT * FROM {name}").count()
+
+    shop = str(tmp_path / "shop")
+    JOBS["append_customer_address"](spark, awkward, shop)
+    JOBS["publish_reporting_layer"](spark, shop, target, database="elsewhere")
+    JOBS["publish_shop_tables"](spark, shop, target)
+    assert Warehouse(spark, shop).version == 1
+    assert (count("orders"), count("products"), count("customer_summary")) == (400, 25, 60)
+
+    stale = tuples(spark.table("elsewhere.sales_summary"))
+    JOBS["clone_orders"](spark, shop, shop)
+    assert count("orders") == 800
+    JOBS["delete_customers_like"](spark, shop, shop, pattern="%")
+    JOBS["merge_order_changes"](spark, shop, shop)
+    assert count("customer_summary") == count("customer_report()") == 0
+    assert_same_rows(spark.table("elsewhere.order_analysis"), JOBS["order_analysis"](spark, shop))
+
+    assert_same_rows(spark.table("elsewhere.sales_summary"), stale)
+    JOBS["refresh_stored_summary"](spark, shop, target)
+    assert_same_rows(spark.table("elsewhere.sales_summary"), JOBS["sales_summary"](spark, shop))

@@ -8,13 +8,16 @@ from datetime import date
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.defaults import TODAY
-from tillbook.operators.joins import union_all
+from tillbook.functions.dates import within_last_days
+from tillbook.operators.joins import lookup, matching, union_all
 from tillbook.plans.control_totals import control_totals
 from tillbook.plans.summary_refresh import SALES_SUMMARY, store_sales_summary
 from tillbook.sources import catalog
-from tillbook.sources.schema import AUDIT_LOG, CUSTOMERS, ORDER_ITEMS, ORDERS
+from tillbook.sources.schema import AUDIT_LOG, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES
+from tillbook.sources.scratch import stage
 from tillbook.sources.warehouse import open_target
 
 # Each object's kind and the tables it reads, in an order in which they can be created.
@@ -57,20 +60,20 @@ def publish_reporting_layer(
     today: date = TODAY,
     database: str | None = None,
 ) -> DataFrame:
-    """Publish the reports, sales summary and audit table in a catalog database.
+    """Publish the reports, shop tables, sales summary and audit table in a catalog database.
 
-    Views and functions follow every later commit to the target, so to publish an existing
-    warehouse give it as both source and target. The summary stays as it is until refreshed, and
-    like the audit table is only filled if it does not exist. Returns control figures for each
-    object, read back by name through SQL.
+    Views and functions follow every later change to a table: in the target if that holds it, and
+    otherwise in the source. The summary stays as it is until refreshed, and like the audit table
+    is only filled if it does not exist. Returns control figures for each object, read back by name
+    through SQL.
     """
     warehouse = open_target(spark, source, target)
     with warehouse.transaction():
         if not warehouse.has(AUDIT_LOG):
             warehouse.replace(AUDIT_LOG, warehouse.read(AUDIT_LOG))
         store_sales_summary(warehouse)
-    objects = sql_objects(today, *DEFINITIONS)
-    database = catalog.publish(warehouse, objects, [SALES_SUMMARY, AUDIT_LOG], database)
+    tables = [*SHOP_TABLES, SALES_SUMMARY, AUDIT_LOG]
+    database = catalog.publish(warehouse, sql_objects(today, *DEFINITIONS), tables, database)
 
     def read_back(name: str, kind: str, column: str | None) -> DataFrame:
         rows = spark.sql(f"SELECT * FROM {name}{'()' if kind == 'function' else ''}")
@@ -78,3 +81,36 @@ def publish_reporting_layer(
 
     with catalog.using(spark, database):
         return union_all(read_back(*item) for item in READ_BACK)
+
+
+def publish_shop_tables(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    today: date = TODAY,
+    database: str | None = None,
+) -> DataFrame:
+    """Let SQL users query the four shop tables by name, without copying them.
+
+    The names follow later changes as those of ``publish_reporting_layer`` do. Returns each table's
+    columns and rows as read through SQL and, as proof that they join, how many of its rows lie
+    behind the best sellers of the last 30 days.
+    """
+    database = catalog.publish(open_target(spark, source, target), [], SHOP_TABLES, database)
+    tables = {spec: spark.sql(f"SELECT * FROM {database}.{spec.name}") for spec in SHOP_TABLES}
+
+    items, catalog_ids = tables[ORDER_ITEMS], tables[PRODUCTS].select("product_id")
+    recent = tables[ORDERS].where(within_last_days("order_date", today, 30))
+    lines = lookup(items, catalog_ids, "product_id", "left_semi", spread_by="order_item_id")
+    lines = lookup(lines, recent, "order_id", spread_by="order_item_id", keys_like=items)
+    sold = stage(lines.select(*(spec.key for spec in SHOP_TABLES)))
+    return union_all(
+        rows.agg(
+            F.lit(spec.name).alias("table_name"),
+            F.lit(",".join(rows.columns)).alias("column_names"),
+            F.count("*").alias("row_count"),
+            matching(rows, sold, spec.key).agg(F.count("*")).scalar().alias("joined_rows"),
+        )
+        for spec, rows in tables.items()
+    )

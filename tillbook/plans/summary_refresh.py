@@ -26,6 +26,15 @@ def store_sales_summary(warehouse: Warehouse, refresh: bool = False) -> DataFram
     return materialize(warehouse, SALES_SUMMARY, summary, [ORDERS], refresh)
 
 
+def refresh_stored_summary(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Recompute the stored ``sales_summary`` from the orders as they stand, and return it."""
+    warehouse = open_target(spark, source, target)
+    with warehouse.transaction():
+        return store_sales_summary(warehouse, refresh=True)
+
+
 def refresh_sales_summary(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the change feed into the orders and then recompute the whole stored summary.
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.sources.views import sql_text
 from tillbook.sources.warehouse import Table, Warehouse, name_of
 
 
@@ -41,14 +42,12 @@ def publish(
     database = database or warehouse.notes.get("database") or own_name
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", database):
         raise ValueError(f"{database!r} is not a plain database name.")
-    location = f"{warehouse.path}/_catalog".replace("'", r"\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    location = sql_text(f"{warehouse.path}/_catalog")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
 
-    exposed = {*tables, *(table for item in objects for table in item.reads)}
+    warehouse.show_in(database, {*tables, *(table for item in objects for table in item.reads)})
     with warehouse.transaction():
         warehouse.notes["database"] = database
-        for table in exposed:
-            warehouse.bind_view(table, f"{database}.{name_of(table)}")
         for item in objects:
             record_dependent(warehouse, item.name, item.kind, item.reads)
     for item in objects:

@@ -142,6 +142,9 @@ AUDIT_LOG = TableSpec(
     ),
 )
 
+# The declared tables that can be published to SQL users, by name.
+PUBLISHABLE = {spec.name: spec for spec in (*SHOP_TABLES, AUDIT_LOG)}
+
 # Another system's orders, in that system's columns.
 ORDER_EXPORT = TableSpec(
     "order_export",

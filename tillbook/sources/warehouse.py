@@ -26,10 +26,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillbook.sources import scratch, storage
-from tillbook.sources.schema import TableSpec
+from tillbook.sources import scratch, storage, views
+from tillbook.sources.schema import PUBLISHABLE, TableSpec
 
 Table = TableSpec | str
 
@@ -47,7 +46,6 @@ class _Entry(TypedDict):
     folders: list[str]
     base: NotRequired[str]
     next_id: NotRequired[int]
-    view: NotRequired[str]
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -141,7 +139,7 @@ class Warehouse:
     def transaction(self) -> Iterator[None]:
         """Publish all changes made in a block as one new version, or none if the block fails.
 
-        Afterwards the catalog views of the changed tables are pointed at the new version.
+        Afterwards all catalog views that show the changed tables are pointed at the new version.
         """
         if self._touched is not None:
             raise RuntimeError("Transactions cannot be nested.")
@@ -156,9 +154,8 @@ class Warehouse:
             raise
         finally:
             self._touched = None
-        for entry in map(self._tables.get, touched):
-            if entry and "view" in entry:
-                self._point_view(entry)
+        if touched:
+            self._update_views(touched)
 
     def create(self, table: Table, ddl: str | None = None) -> None:
         """Start an empty table unless this warehouse holds it. An undeclared one needs ``ddl``."""
@@ -218,22 +215,36 @@ class Warehouse:
         beyond = F.greatest(F.max(spec.key) + 1, F.lit(self.next_id(spec)))
         self.keep_next_id(spec, rows.agg(beyond).first()[0])
 
-    def bind_view(self, table: Table, view: str) -> None:
-        """Name a catalog view that this and every later commit points at the table's folders."""
-        self._update(table, view=view)
+    def show_in(self, database: str, tables: Iterable[Table]) -> None:
+        """Give tables views of their names that follow later commits here and in the sources."""
+        entries = {name_of(table): self._entry(table) for table in tables}
+        for name, entry in entries.items():
+            views.point(self.spark, f"{database}.{name}", entry["schema"], entry["folders"])
+        names, earlier = set(entries), views.publications(self.spark).get(database)
+        if earlier and earlier.target == self.path:
+            names.update(earlier.tables)
+        published = views.Publication(self.path, self._source_path, self._lineage(), sorted(names))
+        views.record(self.spark, database, published)
 
     @cached_property
     def _sources(self) -> list["Warehouse"]:
         paths = dict.fromkeys([self._source_path, self._first_source])
         return [Warehouse(self.spark, path) for path in paths if path]
 
-    def _point_view(self, entry: _Entry) -> None:
-        columns = ", ".join(
-            f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`"
-            for field in StructType.fromDDL(entry["schema"])
-        )
-        parts = [f"SELECT {columns} FROM parquet.`{folder}`" for folder in entry["folders"]]
-        self.spark.sql(f"CREATE OR REPLACE VIEW {entry['view']} AS {' UNION ALL '.join(parts)}")
+    def _lineage(self) -> list[str]:
+        return [self.path, *(path for source in self._sources for path in source._lineage())]
+
+    def _update_views(self, touched: set[str]) -> None:
+        for database, published in views.publications(self.spark).items():
+            if self.path not in published.follows:
+                continue
+            publisher = Warehouse(self.spark, published.target, published.source)
+            for name in touched.intersection(published.tables):
+                view, entry = f"{database}.{name}", publisher._find(PUBLISHABLE.get(name, name))
+                if entry is None:
+                    self.spark.sql(f"DROP VIEW IF EXISTS {view}")
+                elif self.spark.catalog.tableExists(view):
+                    views.point(self.spark, view, entry["schema"], entry["folders"])
 
     def _find(self, table: Table) -> _Entry | None:
         if isinstance(table, str) or table.name in self._tables:
@@ -250,11 +261,7 @@ class Warehouse:
         return entry
 
     def _update(self, table: Table, **changes) -> None:
-        entry = dict(self._find(table) or {})
-        if not self.has(table):
-            # A view bound by the source goes on showing the source.
-            entry.pop("view", None)
-        self._put(table, entry | changes)
+        self._put(table, (self._find(table) or {}) | changes)
 
     def _put(self, table: Table, entry: _Entry | None) -> None:
         if self._touched is None:
