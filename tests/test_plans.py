@@ -265,3 +265,10 @@ def test_objects_published_elsewhere_follow_their_source(spark, awkward, tmp_pat
     assert_same_rows(spark.table("elsewhere.sales_summary"), stale)
     JOBS["refresh_stored_summary"](spark, shop, target)
     assert_same_rows(spark.table("elsewhere.sales_summary"), JOBS["sales_summary"](spark, shop))
+
+
+def test_a_refresh_without_new_changes_writes_no_orders(spark, awkward, target):
+    JOBS["refresh_changed_months"](spark, awkward, target)
+    written = list((Path(target) / ORDERS.name).iterdir())
+    assert JOBS["refresh_changed_months"](spark, awkward, target).isEmpty()
+    assert list((Path(target) / ORDERS.name).iterdir()) == written

@@ -1,11 +1,15 @@
 """Reports read each table once, for only the rows and columns they need."""
 
 import re
+from datetime import date
 
 import pytest
 
 from tests.support import physical_plan, settings
+from tillbook.functions.dates import in_months
 from tillbook.registry import JOBS
+from tillbook.sources.schema import ORDERS
+from tillbook.sources.warehouse import read_table
 
 
 def order_scans(spark, name: str, source: str) -> list[str]:
@@ -42,3 +46,11 @@ def test_orders_are_scanned_once_and_narrowly(spark, awkward, name, pushed):
 def test_top_lists_sort_nothing_in_full(spark, awkward, name):
     plan = physical_plan(JOBS[name](spark, awkward))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+def test_months_reach_the_scan_as_ranges(spark, awkward):
+    orders = read_table(spark, awkward, ORDERS)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = physical_plan(orders.where(in_months("order_date", [date(2024, 12, 1), None])))
+    bounds = "GreaterThanOrEqual(order_date,2024-12-01T00:00),LessThan(order_date,2025-01-01T00:00)"
+    assert f"PushedFilters: [Or(And({bounds}),IsNull(order_date))]" in plan

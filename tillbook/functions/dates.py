@@ -9,6 +9,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillbook.functions.ranges import either
+
 
 def moment(value: date) -> Column:
     """A datetime, or a date's midnight, as a literal."""
@@ -45,9 +47,16 @@ def hour_start(column: str) -> Column:
 
 
 def in_months(column: str, months: list[date | None]) -> Column:
-    """Whether a timestamp falls in one of the months, where None stands for the undated."""
-    dated = month_of(column).isin([month for month in months if month])
-    return dated | F.col(column).isNull() if None in months else dated
+    """Whether a timestamp falls in one of the months, where None stands for the undated.
+
+    The bare column is compared with each month's bounds, so that the condition reaches the scan.
+    """
+
+    def in_month(first_day: date) -> Column:
+        beyond = moment(first_day) + F.expr("INTERVAL 1 MONTH")
+        return (F.col(column) >= moment(first_day)) & (F.col(column) < beyond)
+
+    return either([in_month(month) if month else F.isnull(column) for month in months])
 
 
 def epoch_micros(column: str) -> Column:

@@ -61,7 +61,7 @@ def merge(warehouse: Warehouse) -> DataFrame:
     """Merge the feed into the order table, inside a transaction, and return its effects.
 
     The effects are kept in ``order_changes_applied``, so that a change no later than one applied
-    before is passed over, whichever feed it turns up in.
+    before is passed over, whichever feed it turns up in. Without effects no order is written.
     """
     orders, changes = warehouse.read(ORDERS), warehouse.read(ORDER_CHANGES)
     rejected = changes.where(is_rejected()).distinct().withColumn("outcome", F.lit("null_value"))
@@ -72,8 +72,9 @@ def merge(warehouse: Warehouse) -> DataFrame:
         effects = _later_than(effects, warehouse.read(APPLIED_CHANGES))
     record_dependent(warehouse, APPLIED_CHANGES, "table", [ORDERS])
     effects = warehouse.append(APPLIED_CHANGES, effects)
-    warehouse.reserve_ids(ORDERS, effects)
-    warehouse.replace(ORDERS, apply_effects(orders, effects))
+    if not effects.isEmpty():
+        warehouse.reserve_ids(ORDERS, effects)
+        warehouse.replace(ORDERS, apply_effects(orders, effects))
     return effects
 
 
