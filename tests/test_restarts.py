@@ -1,5 +1,7 @@
 """Jobs that are stopped and run again end as if they had run once."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,3 +141,24 @@ def test_a_fresh_load_forgets_what_was_done_to_the_old_tables(spark, awkward, ta
     first, second = load_and_update(), load_and_update()
     for table in (CUSTOMERS, ORDERS, ORDER_ITEMS):
         assert_same_rows(second.read(table), first.read(table))
+
+
+def test_a_late_row_shares_the_fate_of_its_refused_batch(spark, tmp_path, target):
+    def sign_up(intake_id: int, batch_id: int, name: str | None) -> dict:
+        email = f"made.up.{intake_id}@example.com"
+        return {"intake_id": intake_id, "batch_id": batch_id, "customer_name": name, "email": email}
+
+    early = [sign_up(1, 7, None), sign_up(2, 8, "Bo")]
+    source = write_tables(tmp_path / "source", {CUSTOMERS: [], CUSTOMER_INTAKE: early})
+    JOBS["append_customer_batches"](spark, source, target)
+    write_tables(source, {CUSTOMER_INTAKE: [sign_up(3, 7, "Cy"), sign_up(4, 8, "Di")]})
+    batches = JOBS["append_customer_batches"](spark, source, target)
+    assert sorted(tuples(batches)) == [(7, 2, 1, False, None, None), (8, 2, 0, True, 1, 2)]
+    set_aside = Warehouse(spark, target).read("customer_intake_quarantine")
+    assert dict(tuples(set_aside.select("intake_id", "outcome"))) == {1: "null_value", 3: "batch_refused"}
+
+
+def test_repeating_an_upsert_on_a_later_day_changes_nothing(spark, awkward, target):
+    first = JOBS["upsert_customers_by_email"](spark, awkward, target)
+    again = JOBS["upsert_customers_by_email"](spark, awkward, target, now=datetime(2030, 1, 1))
+    assert_same_rows(again, first.withColumn("action", F.lit("kept")))

@@ -16,6 +16,8 @@ from tillbook.ingest.order_messages import MESSAGE_FIELDS, screen_messages
 from tillbook.maintenance.totals import apply_totals, line_totals, total_updates
 from tillbook.operators.inserts import append_rows, apply_defaults
 from tillbook.operators.joins import lookup
+from tillbook.operators.ordered import later_than
+from tillbook.sources.catalog import record_dependent
 from tillbook.sources.columns import require_columns
 from tillbook.sources.quarantine import quarantine_of, set_aside
 from tillbook.sources.schema import (
@@ -30,6 +32,7 @@ from tillbook.sources.schema import (
 from tillbook.sources.scratch import scratch_scope, stage
 from tillbook.sources.warehouse import Warehouse, open_target
 
+APPLIED_SIGN_UPS = "customer_intake_applied"
 EXTERNAL_ORDERS = "external_orders"
 TOTAL_UPDATES = "order_total_updates"
 
@@ -51,15 +54,18 @@ def append_customer_batches(
 ) -> DataFrame:
     """Load each upload of sign-ups whole or not at all. Returns the verdict on every batch.
 
-    Here even a rejected row keeps its claim on an email, since its batch may be sent again. Rows
-    that turn up after their batch was loaded are screened together, as the rest of that batch.
+    Here even a rejected row keeps its claim on an email, since its batch may be sent again. Late
+    rows of a refused batch are refused too. Those of a stored batch are screened together as the
+    rest of it; what was stored stays, as it may have orders by then.
     """
     warehouse = open_target(spark, source, target)
     intake = warehouse.read(CUSTOMER_INTAKE)
     pending = receipts.pending(warehouse, CUSTOMER_INTAKE, intake.distinct())
     with scratch_scope():
         screened = stage(sign_ups.screen_rows(pending, warehouse.read(CUSTOMERS), intake))
-        screened, id_order = sign_ups.refuse_spoiled_batches(screened), ["batch_id", "intake_id"]
+        earlier = filter(warehouse.has, [receipts.receipts_of(CUSTOMER_INTAKE)])
+        screened = sign_ups.refuse_spoiled_batches(screened, *map(warehouse.read, earlier))
+        id_order = ["batch_id", "intake_id"]
         loaded = receipts.load(warehouse, CUSTOMER_INTAKE, CUSTOMERS, screened, now, id_order)
     # Sign-ups that were imported one by one have receipts without a batch.
     return sign_ups.batch_results(loaded.where(F.col("batch_id").isNotNull()))
@@ -70,13 +76,18 @@ def upsert_customers_by_email(
 ) -> DataFrame:
     """Update or open the account of each email from its latest sign-up in the feed.
 
-    Returns the customer table with an ``action``: 'updated', 'inserted' or 'kept'.
+    A sign-up no later than one applied before is passed over, so a rerun changes nothing. Returns
+    the customer table with an ``action``: 'updated', 'inserted' or 'kept'.
     """
     warehouse = open_target(spark, source, target)
     customers, intake = warehouse.read(CUSTOMERS), warehouse.read(CUSTOMER_INTAKE)
-    latest = stage(sign_ups.latest_per_email(intake, customers))
-    known, new = latest.where("action = 'updated'"), latest.where("action = 'inserted'")
+    latest = sign_ups.latest_per_email(intake, customers)
+    if warehouse.has(APPLIED_SIGN_UPS):
+        latest = later_than(latest, warehouse.read(APPLIED_SIGN_UPS), "email", sign_ups.SIGN_UP_ORDER)
     with warehouse.transaction():
+        record_dependent(warehouse, APPLIED_SIGN_UPS, "table", [CUSTOMERS])
+        latest = warehouse.append(APPLIED_SIGN_UPS, latest)
+        known, new = latest.where("action = 'updated'"), latest.where("action = 'inserted'")
         set_aside(warehouse, CUSTOMER_INTAKE, sign_ups.unstorable(intake), CUSTOMER_INTAKE.key)
         warehouse.replace(CUSTOMERS, sign_ups.overwrite_details(customers, known, now))
         append_rows(warehouse, CUSTOMERS, new, order_by=["intake_id"], now=now, screened=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import matching, union_all
 from tillbook.operators.mutations import delete_where, update_where
-from tillbook.operators.ordered import latest_per_key
+from tillbook.operators.ordered import later_than, latest_per_key
 from tillbook.sources.catalog import record_dependent
 from tillbook.sources.quarantine import set_aside
 from tillbook.sources.schema import ORDER_CHANGES, ORDERS
@@ -69,17 +69,10 @@ def merge(warehouse: Warehouse) -> DataFrame:
 
     effects = change_effects(orders, changes)
     if warehouse.has(APPLIED_CHANGES):
-        effects = _later_than(effects, warehouse.read(APPLIED_CHANGES))
+        effects = later_than(effects, warehouse.read(APPLIED_CHANGES), "order_id", CHANGE_ORDER)
     record_dependent(warehouse, APPLIED_CHANGES, "table", [ORDERS])
     effects = warehouse.append(APPLIED_CHANGES, effects)
     if not effects.isEmpty():
         warehouse.reserve_ids(ORDERS, effects)
         warehouse.replace(ORDERS, apply_effects(orders, effects))
     return effects
-
-
-def _later_than(effects: DataFrame, applied: DataFrame) -> DataFrame:
-    position = F.struct(*CHANGE_ORDER)
-    reached = applied.groupBy("order_id").agg(F.max(position).alias("reached"))
-    joined = effects.join(reached, "order_id", "left")
-    return delete_where(joined, position <= F.col("reached")).drop("reached")

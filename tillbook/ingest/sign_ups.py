@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import moment
 from tillbook.ingest.receipts import INSERTED
 from tillbook.operators.constraints import any_of, row_problem
-from tillbook.operators.joins import lookup, matching
+from tillbook.operators.joins import lookup, matching, union_all
 from tillbook.operators.mutations import update_where
 from tillbook.operators.ordered import latest_per_key
 from tillbook.sources.schema import CUSTOMERS, SIGN_UP_COLUMNS
 
 SIGN_UP_FIELDS = CUSTOMERS.pick(*SIGN_UP_COLUMNS)
+SIGN_UP_ORDER = ("submitted_at", "intake_id")
 BATCH_REFUSED = "batch_refused"
 
 
@@ -45,10 +46,11 @@ def unstorable(sign_ups: DataFrame) -> DataFrame:
     return screened.where(F.col("outcome").isNotNull()).distinct()
 
 
-def refuse_spoiled_batches(screened: DataFrame) -> DataFrame:
-    """Turn 'inserted' into 'batch_refused' wherever another row of the batch is bad."""
+def refuse_spoiled_batches(screened: DataFrame, *earlier_receipts: DataFrame) -> DataFrame:
+    """Turn 'inserted' into 'batch_refused' wherever another row of the batch is or was bad."""
     is_good = F.col("outcome") == INSERTED
-    spoiled = screened.where(~is_good).select("batch_id", F.lit(True).alias("spoiled")).distinct()
+    bad_rows = union_all([screened, *earlier_receipts]).where(~is_good)
+    spoiled = bad_rows.select("batch_id", F.lit(True).alias("spoiled")).distinct()
     joined = lookup(screened, spoiled, "batch_id", "left", spread_by="intake_id")
     refused = update_where(joined, is_good & F.col("spoiled"), {"outcome": F.lit(BATCH_REFUSED)})
     return refused.select(screened.columns)
@@ -59,7 +61,7 @@ def batch_results(receipts: DataFrame) -> DataFrame:
     return receipts.groupBy("batch_id").agg(
         F.count("*").alias("row_count"),
         F.count_if(~F.col("outcome").isin(INSERTED, BATCH_REFUSED)).alias("bad_rows"),
-        F.bool_and(F.col("outcome") == INSERTED).alias("accepted"),
+        F.bool_or(F.col("outcome") == INSERTED).alias("accepted"),
         F.min("customer_id").alias("first_customer_id"),
         F.max("customer_id").alias("last_customer_id"),
     )
@@ -67,7 +69,7 @@ def batch_results(receipts: DataFrame) -> DataFrame:
 
 def latest_per_email(sign_ups: DataFrame, customers: DataFrame) -> DataFrame:
     """Each email's latest storable sign-up, with ``action`` 'updated' or 'inserted'."""
-    latest = latest_per_key(storable(sign_ups), ["email"], ["submitted_at", "intake_id"])
+    latest = latest_per_key(storable(sign_ups), ["email"], SIGN_UP_ORDER)
     known = _known_emails(customers, sign_ups).withColumn("action", F.lit("updated"))
     return latest.join(known, "email", "left").fillna({"action": INSERTED})
 

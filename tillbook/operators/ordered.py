@@ -119,6 +119,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(rows.columns)
 
 
+def later_than(rows: DataFrame, earlier: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """The rows, unique on their key, that come after all earlier rows of that key in the order."""
+    position = F.struct(*order_by)
+    joined = rows.join(earlier.groupBy(key).agg(F.max(position).alias("_reached")), key, "left")
+    return joined.where(F.isnull("_reached") | (position > F.col("_reached"))).drop("_reached")
+
+
 def _sliced(
     rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str]
 ) -> DataFrame:
