@@ -1,6 +1,7 @@
 """JSON handling against Python's own parser. All messages, damaged or not, are made up."""
 
 import json
+import random
 import re
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
@@ -192,7 +193,58 @@ def test_field_changes_ignore_layout_and_take_a_repeated_keys_last_value(spark):
         (1, "a", "changed", "2", "3"),
         (1, "b", "added", None, None),
         (2, "b", "changed", "null", None),
-        (3, "a", "changed", '{"x":1,"x":2}', '[1.5,"\\""]'),
+        (3, "a", "changed", '{"x":2}', '[1.5,"\\""]'),
         (3, "b", "removed", None, None),
     ]
     assert_same_rows(field_changes(frame(spark, AUDIT_LOG, rows)), wanted)
+
+
+def changes_in_python(old_text: str, new_text: str) -> list[tuple]:
+    class Number(str):
+        """A number as it was written."""
+
+    def compact(value) -> str:
+        if isinstance(value, dict):
+            return "{" + ",".join(f"{compact(k)}:{compact(value[k])}" for k in sorted(value)) + "}"
+        if isinstance(value, list):
+            return "[" + ",".join(map(compact, value)) + "]"
+        return value if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
+
+    def fields(text: str) -> dict:
+        parsed = json.loads(text, parse_int=Number, parse_float=Number).items()
+        return {k: v if v is None or isinstance(v, str) else compact(v) for k, v in parsed}
+
+    try:
+        old, new = fields(old_text), fields(new_text)
+    except ValueError:
+        return []
+    kinds = {name: "changed" for name in old.keys() & new.keys() if old[name] != new[name]}
+    kinds |= dict.fromkeys(old.keys() - new.keys(), "removed")
+    kinds |= dict.fromkeys(new.keys() - old.keys(), "added")
+    return [(name, kind, old.get(name), new.get(name)) for name, kind in kinds.items()]
+
+
+def test_field_changes_keep_numbers_as_written_at_any_depth(spark):
+    chance = random.Random(1)
+    scalars = ["10", "10.0", "1e1", "12.50", "-0", "1" * 40, "1" * 39 + "2", "true", "null"]
+    scalars += ['""', '"10"', '"|"', '"7|"', '"{"', '"a\\": 1,"', '"\\u00e9\\n"', '"é\\n"']
+    damaged = ["01", "1.", "nul", "{1: 2}", "[1,]", "'a'", "1 2"]
+
+    def value(depth: int) -> str:
+        kind = chance.random() if depth else 1
+        if kind < 0.2:
+            return "[" + " , ".join(value(depth - 1) for _ in range(chance.randrange(3))) + "]"
+        return document(depth - 1) if kind < 0.5 else chance.choice(scalars * 30 + damaged)
+
+    def document(depth: int) -> str:
+        keys = chance.choices(['"a"', '"\\u0061"', '"b"', '"|:"', '""'], k=chance.randrange(5))
+        return "{" + ", ".join(f"{key} :{value(depth)}" for key in keys) + "\n}"
+
+    updates = [(document(3), document(3)) for _ in range(1_500)]
+    updates += [('{"n": 10, "s": "x"}', '{"n": 10, "s": "x", "o": {"k": 1, "k": 2}}')]
+    rows = [
+        {"audit_id": number, "operation": "UPDATE", "old_data": old, "new_data": new}
+        for number, (old, new) in enumerate(updates)
+    ]
+    wanted = [(n, *change) for n, pair in enumerate(updates) for change in changes_in_python(*pair)]
+    assert_same_rows(field_changes(frame(spark, AUDIT_LOG, rows).repartition(2)), wanted)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import moment, month_start, timestamp_text
-from tillbook.functions.documents import as_integer, parse_all_fields, parse_fields
+from tillbook.functions.documents import as_integer, as_written, parse_all_fields, parse_fields
 from tillbook.ingest.order_changes import CHANGED_COLUMNS, real_effects
 from tillbook.operators.ordered import Total, latest_per_key, running
 from tillbook.sources.scratch import stage
@@ -32,11 +32,12 @@ def activity(log: DataFrame) -> DataFrame:
 def field_changes(log: DataFrame) -> DataFrame:
     """One row per top-level field that an update added, removed or changed. Nothing is shuffled.
 
-    Strings are shown bare and other values as compact JSON. A field holding null is present.
+    Strings are shown bare and other values as compact JSON with sorted keys. Numbers stay as they
+    were written, so 10 and 10.0 differ. A field holding null is present.
     """
 
     def difference(_: Column, old: Column, new: Column) -> Column:
-        old_value, new_value = old.cast("string"), new.cast("string")
+        old_value, new_value = as_written(old), as_written(new)
         kind = (
             F.when(old.isNull(), "added")
             .when(new.isNull(), "removed")
@@ -60,7 +61,7 @@ def record_versions(log: DataFrame) -> DataFrame:
     """One row per insert or update: the record's version and the period in which it was valid."""
     is_delete = F.col("operation") == "DELETE"
     history = running(
-        _writes(log),
+        record_writes(log),
         {"earlier_versions": Total("sum", (~is_delete).cast("int"))},
         following={"valid_to": F.col("logged_at"), "next_is_delete": is_delete},
         group_by=RECORD,
@@ -79,7 +80,7 @@ def record_versions(log: DataFrame) -> DataFrame:
 
 def records_as_of(log: DataFrame, when: date) -> DataFrame:
     """The last logged state of every record that existed at a moment, and who wrote it."""
-    writes = _writes(log.where(F.col("logged_at") <= moment(when)))
+    writes = record_writes(log.where(F.col("logged_at") <= moment(when)))
     latest = latest_per_key(writes, RECORD, LOG_ORDER)
     return latest.where(F.col("operation") != "DELETE").select(
         *RECORD,
@@ -115,7 +116,7 @@ def merge_entries(effects: DataFrame, user_name: str) -> DataFrame:
     )
 
 
-def _writes(log: DataFrame) -> DataFrame:
+def record_writes(log: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that can be placed in a record's history.
 
     They are staged so that each document is parsed once, whatever reads them afterwards.

@@ -18,6 +18,11 @@ _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _UP_TO_SCALAR = rf'(?:[^":]++|"{_CHARACTERS}"|:(?=\s*+[\[{{]))*+:[ \t\r\n]*+'
 _NEXT_SCALAR = rf'\G({_UP_TO_SCALAR})(?:({_NUMBER}|true|false|null)|"({_CHARACTERS})")'
+_KEY = rf'"{_CHARACTERS}"(?=\s*+:)'
+_NEXT_SCALAR_ANYWHERE = (
+    rf'\G((?:[^"0-9tfn-]++|{_KEY})*+)(?:((?>{_NUMBER}|true|false|null))(?!\s*+:)|"({_CHARACTERS})")'
+)
+_NEXT_MARKED = rf'\G((?:[^"]++|{_KEY})*+)(?:"([^"|]++)\|"|(")\|({_CHARACTERS}"))'
 
 
 def parse_fields(text: Column, *names: str) -> Column:
@@ -61,16 +66,65 @@ def as_timestamp(marked: Column) -> Column:
 
 
 def parse_all_fields(text: Column) -> Column:
-    """All top-level fields as a map of variants; null unless the text is one object.
+    """All top-level fields as a map of marked values; null unless the text is one object.
 
-    A field that holds JSON null has a variant null, which is not SQL null.
+    Arrays and objects are compact JSON with marked scalars, sorted keys and no key repeated.
     """
-    # A variant cannot hold a nested object that repeats a key; such documents are read as text.
-    as_texts = F.transform_values(
-        _parse_object(text, "map<string, string>"),
-        lambda _, value: F.coalesce(value.cast("variant"), F.parse_json(F.lit("null"))),
+    marked = F.regexp_replace(text, _NEXT_SCALAR_ANYWHERE, '$1"$2|$3"')
+    fields = _once(_parse_object(marked, "map<string, string>"), _last_per_key)
+    return F.transform_values(
+        fields, lambda _, value: F.when(_is_nested(value), _sorted_keys(value)).otherwise(value)
     )
-    return _once(F.coalesce(_parse_object(text, "map<string, variant>"), as_texts), _last_per_key)
+
+
+def as_written(marked: Column) -> Column:
+    """A value of ``parse_all_fields``: a string bare, null as null, and all else as compact JSON."""
+    return (
+        F.when(marked.startswith("|"), as_text(marked))
+        .when(_is_nested(marked), F.regexp_replace(marked, _NEXT_MARKED, "$1$2$3$4"))
+        .when(has_value(marked), F.substring_index(marked, "|", 1))
+    )
+
+
+def _is_nested(marked: Column) -> Column:
+    return marked.startswith("{") | marked.startswith("[")
+
+
+def _sorted_keys(nested: Column) -> Column:
+    """A variant sorts the keys at every depth, but does not take an object that repeats one."""
+    variant = F.coalesce(F.try_parse_json(nested), F.try_parse_json(_without_repeated_keys(nested)))
+    return F.coalesce(F.to_json(variant), nested)
+
+
+def _without_repeated_keys(nested: Column) -> Column:
+    """Rebuild valid JSON on a stack, newest first, keeping the last value of each object's keys."""
+
+    def as_object(items: Column) -> Column:
+        def members(keys: Column) -> Column:
+            def member(key: Column, index: Column) -> Column:
+                is_last = F.array_position(keys, key) == index + 1
+                return F.when(is_last, F.concat_ws(":", key, items[2 * index]))
+
+            return F.array_join(F.transform(keys, member), ",")
+
+        keys = F.filter(items, lambda _, index: index % 2 == 1)
+        return F.concat(F.lit("{"), _once(keys, members), F.lit("}"))
+
+    def as_array(items: Column) -> Column:
+        return F.concat(F.lit("["), F.array_join(F.reverse(items), ","), F.lit("]"))
+
+    def close(stack: Column, opener: str, build: Callable[[Column], Column]) -> Column:
+        size = F.array_position(stack, opener).cast("int")
+        below = F.slice(stack, size + 1, F.size(stack))
+        return F.array_prepend(below, _once(F.slice(stack, 1, size - 1), build))
+
+    def read(stack: Column, token: Column) -> Column:
+        closed = F.when(token == "}", close(stack, "{", as_object))
+        closed = closed.when(token == "]", close(stack, "[", as_array))
+        return closed.otherwise(F.array_prepend(stack, token))
+
+    tokens = F.regexp_extract_all(nested, F.lit(rf'"{_CHARACTERS}"|[\[\]{{}}]'), 0)
+    return F.aggregate(tokens, F.array().cast("array<string>"), read)[0]
 
 
 def _parse_object(text: Column, shape: str) -> Column:
