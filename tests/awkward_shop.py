@@ -250,4 +250,5 @@ def tables(seed: int = 7) -> dict[TableSpec, list[dict]]:
         schema.STORED_OBJECTS: objects,
         schema.OBJECT_SCANS: with_copies(scans),
         schema.ORDER_EXPORT: exported,
+        schema.PAPER_SIGNUPS: [sign_up(key) | {"signup_id": key} for key in ids(80)],
     }

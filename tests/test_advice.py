@@ -1,6 +1,8 @@
 """Person matching, tuning advice and sampling. All people and contact details are made up."""
 
 import math
+import random
+import string
 from collections import defaultdict
 from decimal import Decimal
 
@@ -9,8 +11,8 @@ import pytest
 from tests import awkward_shop
 from tests.support import assert_same_rows, frame, query, records, tuples, write_tables
 from tillbook.health.tuning import recommend
-from tillbook.quality.accounts import similar_records
-from tillbook.quality.jobs import orphan_rows, sample_shop_database
+from tillbook.quality.jobs import match_paper_signups, orphan_rows, sample_shop_database
+from tillbook.quality.people import similar_records
 from tillbook.sources import schema
 
 DETAILS = ("customer_name", "email", "phone", "address", "zip_code")
@@ -30,7 +32,7 @@ def test_records_match_on_two_details_despite_spelling(spark):
     sign_ups = {
         1: ("Jose Oniel", "new@example.com", None, "4 elm rd.", "00001"),
         2: ("Ann Lee", "x@example.com", None, "9 Brich St", "00002"),
-        3: ("ann lee", "annlea+shop@example.org", None, None, None),
+        3: ("ann lee", "annlea+shop@example.com", None, None, None),
         4: ("Bo Ek", "nobody@example.com", "n/a", "", None),
         5: ("Bo Ek", "nobody@example.com", "n/a", "", None),
         6: ("Cy Dahl", "cy@example.com", None, None, None),
@@ -69,9 +71,69 @@ def test_records_match_on_two_details_despite_spelling(spark):
             ("sign_up", 9): "name and address",
         },
         ("sign_up", 6): {("sign_up", 6): "name and email", ("sign_up", 7): "name and email"},
+        ("sign_up", 10): {("sign_up", 10): "name and address", ("sign_up", 11): "name and address"},
     }
 
 
+def test_first_letter_slips_match_and_lookalikes_elsewhere_do_not(spark):
+    rows = [
+        ("Carl Jones", "a1@example.com", "555 010 0001", "3 Elm Road", "00001", "Ayr"),
+        ("Jones, Karl", "b2@example.com", "555 010 0001", "3 Elm Road", "00001", "Ayr"),
+        ("Jan Lee", "c3@example.com", None, "12 Main St", "80014", "Denver"),
+        ("Jon Lee", "d4@example.com", None, "12 Main St", "73301", "Austin"),
+        ("John Smith", "john.smith@a.example", "555 010 0002", "1 Oak Lane", "00002", "Bath"),
+        ("John Smith", "john.smith@b.example", "555 010 0003", "7 Ash Road", "00003", "York"),
+        ("Al Roe", "e5@example.com", "+999 000 000 0100", None, None, None),
+        ("Al Roe", "f6@example.com", "+999 000 000 0100", None, None, None),
+    ]
+    accounts = [dict(zip(("customer_id", *DETAILS, "city"), (n, *row))) for n, row in enumerate(rows)]
+    tables = frame(spark, schema.CUSTOMERS, accounts), frame(spark, schema.CUSTOMER_INTAKE, [])
+    assert sorted(tuples(similar_records(*tables).select("record_id", "person_id"))) == [(0, 0), (1, 0)]
+
+
+def test_precision_and_recall_on_planted_slips_and_lookalikes(spark, tmp_path):
+    chance = random.Random(3)
+
+    def word() -> str:
+        return "".join(chance.choices(string.ascii_lowercase, k=chance.randint(4, 8)))
+
+    def person(first: str, last: str) -> dict:
+        return {
+            "customer_name": f"{first} {last}",
+            "email": f"{first}.{last}@{word()}.example",
+            "phone": f"555 {chance.randrange(10**7):07d}",
+            "address": f"{chance.randint(1, 9)} {word()} Road",
+            "city": word(),
+            "zip_code": f"{chance.randrange(10**5):05d}",
+        }
+
+    def retyped(account: dict) -> dict:
+        """The same person with one detail new, and a slip in a third of the texts."""
+        new = chance.choice([["email"], ["phone"], ["address", "city", "zip_code"]])
+        form = account | {column: person(word(), word())[column] for column in new}
+        for column in ("customer_name", "email", "address", "city"):
+            if chance.random() < 1 / 3:
+                text, at = form[column], chance.randrange(len(form[column]) - 1)
+                pair = text[at : at + 2]
+                slip = chance.choice([pair[1], pair[0] + pair, "x" + pair[1], pair[::-1]])
+                form[column] = text[:at] + slip + text[at + 2 :]
+        return form
+
+    def lookalike(account: dict) -> dict:
+        first, last = account["customer_name"].split()
+        relative = {column: person(word(), last)[column] for column in ("customer_name", "email")}
+        same_street = person(first, last) | {"address": account["address"]}
+        return chance.choice([person(first, last), account | relative, same_street])
+
+    accounts = [person(word(), word()) | {"customer_id": key} for key in range(600)]
+    forms = [*map(retyped, accounts), *map(lookalike, accounts)]
+    forms = [form | {"signup_id": key} for key, form in enumerate(forms)]
+    source = write_tables(tmp_path, {schema.CUSTOMERS: accounts, schema.PAPER_SIGNUPS: forms})
+    found = records(match_paper_signups(spark, source).where("outcome = 'has_account'"))
+    right = sum(row["customer_id"] == row["signup_id"] for row in found)
+    assert right / len(found) > 0.995 and right / len(accounts) > 0.95
+
+
 def test_tuning_advice_follows_the_evidence(spark):
     inventory = [
         (1, "s", "bins", "bins", "table", 1_000, 100, 300, []),

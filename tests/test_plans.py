@@ -28,7 +28,17 @@ from tillbook.plans.reporting_layer import READ_BACK
 from tillbook.plans.summary_refresh import MONTH_FIGURES, SALES_BY_MONTH
 from tillbook.registry import JOBS
 from tillbook.sources import catalog
-from tillbook.sources.schema import AUDIT_LOG, CUSTOMERS, ORDER_CHANGES, ORDERS, SHOP_TABLES
+from tillbook.sources.schema import (
+    AUDIT_LOG,
+    CUSTOMER_INTAKE,
+    CUSTOMERS,
+    ITEM_CSV_LINES,
+    ORDER_CHANGES,
+    ORDER_INTAKE,
+    ORDER_ITEMS,
+    ORDERS,
+    SHOP_TABLES,
+)
 from tillbook.sources.warehouse import Warehouse
 
 JUNE = datetime(2025, 6, 1)
@@ -272,3 +282,48 @@ def test_a_refresh_without_new_changes_writes_no_orders(spark, awkward, target):
     written = list((Path(target) / ORDERS.name).iterdir())
     assert JOBS["refresh_changed_months"](spark, awkward, target).isEmpty()
     assert list((Path(target) / ORDERS.name).iterdir()) == written
+
+
+def test_the_weekly_load_builds_on_each_step_and_survives_stops(spark, tmp_path, target):
+    """All people and messages here are made up."""
+    sale = {"customer_id": 1, "order_date": JUNE, "status": "completed", "total_amount": Decimal(7)}
+    change = sale | {"changed_at": JUNE, "operation": "UPDATE"}
+    line = {"order_id": 1, "product_id": 1, "quantity": 1, "unit_price": Decimal(3), "discount": 0}
+    tables = {
+        CUSTOMERS: [{"customer_id": 1, "customer_name": "Ada", "email": "a@example.com"}],
+        ORDERS: [sale | {"order_id": 1}, sale | {"order_id": 2}],
+        ORDER_ITEMS: [line | {"order_item_id": 5}],
+        AUDIT_LOG: [{"audit_id": 40}],
+        CUSTOMER_INTAKE: [
+            {"intake_id": key, "batch_id": 1, "customer_name": "Bo", "email": f"{name}@example.com"}
+            for key, name in [(1, "a"), (1, "a"), (2, "b")]
+        ],
+        ORDER_CHANGES: [
+            change | {"change_id": 1, "order_id": 2, "operation": "DELETE"},
+            change | {"change_id": 2, "order_id": 10, "total_amount": Decimal(20)},
+            change | {"change_id": 3, "order_id": 99, "customer_id": None},
+        ],
+        ORDER_INTAKE: [
+            {"message_id": 1, "payload": '{"customer_id": 2, "total_amount": 1}'},
+            {"message_id": 2, "payload": "{"},
+        ],
+        ITEM_CSV_LINES: [
+            {"line_id": key, "line_text": text}
+            for key, text in enumerate(["1,1,2,4.00,50", "100,1,5,10.00", "no line"])
+        ],
+    }
+    source = write_tables(tmp_path / "source", tables)
+    for commit, committed in [(3, True), (6, True), (3, False)]:
+        with stopping_at_commit(commit, committed):
+            JOBS["load_weekly_feeds"](spark, source, target)
+    wanted = [
+        ("customers", 2, 2, 1, None),
+        ("orders", 3, 100, 2, Decimal(7 + 20 + 50)),
+        ("order_items", 3, 7, 1, Decimal(3 + 8 + 50)),
+        ("audit_log", 3, 42, 0, None),
+        ("sales_summary", 1, None, 0, Decimal(7 + 20)),
+    ]
+    assert_same_rows(JOBS["load_weekly_feeds"](spark, source, target), wanted)
+    version = Warehouse(spark, target).version
+    assert_same_rows(JOBS["load_weekly_feeds"](spark, source, target), wanted)
+    assert Warehouse(spark, target).version == version

@@ -54,6 +54,7 @@ def test_a_stopped_job_can_be_run_again(spark, awkward, target, name, commit, co
         "recompute_order_totals",
         "delete_marked_orders",
         "remove_duplicate_orders",
+        "merge_duplicate_customers",
         "upsert_customers_by_email",
         "merge_order_changes",
         "audit_order_merge",
@@ -162,3 +163,26 @@ def test_repeating_an_upsert_on_a_later_day_changes_nothing(spark, awkward, targ
     first = JOBS["upsert_customers_by_email"](spark, awkward, target)
     again = JOBS["upsert_customers_by_email"](spark, awkward, target, now=datetime(2030, 1, 1))
     assert_same_rows(again, first.withColumn("action", F.lit("kept")))
+
+
+def test_merging_accounts_moves_their_orders_and_keeps_strangers_apart(spark, tmp_path, target):
+    """All people and contact details here are made up."""
+    accounts = {
+        1: ("Zoë Lind", "z@example.com", "555 010 0001"),
+        2: (" ZOË LIND", "other@example.com", "555-010-0001"),
+        3: ("Z. Lind", "dup_Other@example.com ", None),
+        4: ("Al Lind", "al@example.com", "555 010 0001"),
+        5: ("Guest", "g5@example.com", "+999 000 000 0100"),
+        6: ("Guest", "g6@example.com", "+999 000 000 0100"),
+        7: ("Al Lind", "AL@example.com", None),
+    }
+    customers = [dict(zip(CUSTOMERS.columns, (key, *row))) for key, row in accounts.items()]
+    orders = [{"order_id": key, "customer_id": key} for key in (2, 3, 6, 9)]
+    source = write_tables(tmp_path / "source", {CUSTOMERS: customers, ORDERS: orders})
+    merged = JOBS["merge_duplicate_customers"](spark, source, target)
+    kept = dict(tuples(merged.select("customer_id", "kept_customer_id")))
+    assert kept == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 4}
+    warehouse = Warehouse(spark, target)
+    owners = dict(tuples(warehouse.read(ORDERS).select("order_id", "customer_id")))
+    assert owners == {2: 1, 3: 1, 6: 6, 9: 9}
+    assert (warehouse.read(CUSTOMERS).count(), warehouse.next_id(CUSTOMERS)) == (4, 8)

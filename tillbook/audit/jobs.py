@@ -4,13 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.audit import entries
+from tillbook.audit import entries, verification
 from tillbook.defaults import LOAD_TIME
 from tillbook.ingest import order_changes
 from tillbook.operators.inserts import apply_defaults, assign_ids
-from tillbook.sources.schema import AUDIT_LOG
+from tillbook.sources.schema import AUDIT_LOG, CUSTOMERS, ORDERS
 from tillbook.sources.scratch import scratch_scope
-from tillbook.sources.warehouse import open_target, read_table
+from tillbook.sources.warehouse import open_target, read_table, read_tables
 
 MERGE_LOG = "order_merge_log"
 
@@ -40,6 +40,12 @@ def audit_records_as_of(
     return entries.records_as_of(read_table(spark, source, AUDIT_LOG), now)
 
 
+def verify_audit_trail(spark: SparkSession, source: str) -> DataFrame:
+    """Find the orders and customers that were changed or deleted without an audit entry."""
+    log, orders, customers = read_tables(spark, source, AUDIT_LOG, ORDERS, CUSTOMERS)
+    return verification.verify_trail(log, {ORDERS: orders, CUSTOMERS: customers})
+
+
 def audit_order_merge(
     spark: SparkSession,
     source: str,

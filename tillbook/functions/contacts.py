@@ -7,6 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MIN_PHONE_DIGITS = 7
+# The number that staff enter when the customer gives none.
+PLACEHOLDER_PHONE = "9990000000100"
 
 # Street types and unit words, with their usual postal abbreviations.
 ADDRESS_ABBREVIATIONS = {
@@ -33,7 +35,7 @@ _PLAIN_LETTERS = {
 def email_key(email: Column) -> Column:
     """An email without surrounding spaces, ASCII capitals, or the prefix of a copied account."""
     capitals_lowered = F.translate(email, string.ascii_uppercase, string.ascii_lowercase)
-    lowered = F.when(_is_ascii(email), F.lower(email)).otherwise(capitals_lowered)
+    lowered = F.when(is_ascii(email), F.lower(email)).otherwise(capitals_lowered)
     return F.nullif(F.regexp_replace(F.trim(lowered), "^dup_", ""), F.lit(""))
 
 
@@ -42,6 +44,11 @@ def phone_key(phone: Column) -> Column:
     return F.regexp_substr(digits_of(phone), F.lit(f"[0-9]{{{MIN_PHONE_DIGITS},}}"))
 
 
+def personal_phone_key(phone: Column) -> Column:
+    """The ``phone_key``, unless it is the placeholder."""
+    return F.nullif(phone_key(phone), F.lit(PLACEHOLDER_PHONE))
+
+
 def digits_of(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]+", "")
 
@@ -50,14 +57,13 @@ def words_of(text: Column) -> Column:
     """The words of a text in lower case, without accents or punctuation."""
     plain = F.translate(F.lower(text), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
     plain = F.regexp_replace(plain, r"[\u0300-\u036f’]", "")
-    joined = F.replace(F.when(_is_ascii(text), F.lower(text)).otherwise(plain), F.lit("'"))
+    joined = F.replace(F.when(is_ascii(text), F.lower(text)).otherwise(plain), F.lit("'"))
     return F.regexp_extract_all(joined, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def name_key(name: Column) -> Column:
-    """A name's words in alphabetical order, without the suffix of a copied account."""
-    words = words_of(F.regexp_replace(name, r"(?i)(_dup)+\s*\z", ""))
-    return F.nullif(F.array_join(F.sort_array(words), " "), F.lit(""))
+def name_words(name: Column) -> Column:
+    """A name's words, without the suffix of a copied account."""
+    return words_of(F.regexp_replace(name, r"(?i)(_dup)+\s*\z", ""))
 
 
 def place_key(place: Column) -> Column:
@@ -71,6 +77,6 @@ def place_key(place: Column) -> Column:
     return F.nullif(F.array_join(words, " "), F.lit(""))
 
 
-def _is_ascii(text: Column) -> Column:
-    """Lets the great majority of texts skip ``translate``, which is slow."""
+def is_ascii(text: Column) -> Column:
+    """Lets the great majority of texts skip the slow handling of other characters."""
     return F.octet_length(text) == F.length(text)

@@ -11,7 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.defaults import LOAD_TIME
-from tillbook.maintenance import duplicates, monthly_orders, steps
+from tillbook.maintenance import accounts, duplicates, monthly_orders, steps
 from tillbook.sources.schema import CUSTOMERS, ORDERS, TableSpec
 from tillbook.sources.scratch import scratch_scope
 from tillbook.sources.warehouse import Warehouse, open_target
@@ -132,6 +132,19 @@ def remove_duplicate_orders(
         return duplicates.remove_duplicates(warehouse)
 
 
+def merge_duplicate_customers(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Fold each person's accounts into their oldest one, and move the orders over.
+
+    Both tables change in one commit. The removed accounts go to table ``merged_customers``.
+    Returns for each account the one that is kept, and its orders before and after.
+    """
+    warehouse = open_target(spark, source, target)
+    with scratch_scope(), warehouse.transaction():
+        return accounts.merge_accounts(warehouse)
+
+
 def write_orders_by_month(
     spark: SparkSession, source: str, target: str | None = None, *, month: date | None = None
 ) -> DataFrame:

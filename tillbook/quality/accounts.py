@@ -1,49 +1,18 @@
-"""Accounts that belong together.
+"""Accounts that belong together because they share a contact detail.
 
-Records are never compared in pairs. They are linked when they share a key, so a phone number or
+Accounts are never compared in pairs. They are linked when they share a key, so a phone number or
 mailbox on millions of them costs one link each.
 """
 
-from typing import NamedTuple
+import unicodedata
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.contacts import digits_of, email_key, name_key, phone_key, place_key
+from tillbook.functions.contacts import email_key, is_ascii, personal_phone_key, phone_key
 from tillbook.operators.components import connected_components, link_by_key
-from tillbook.operators.constraints import any_of
-from tillbook.operators.joins import lookup
-from tillbook.sources.schema import SIGN_UP_COLUMNS
 from tillbook.sources.scratch import stage
 
-# Names and mailboxes that staff enter when the customer gives none.
-PLACEHOLDER_NAMES = ("anonymous", "customer", "guest", "test", "unknown")
-PLACEHOLDER_MAILBOXES = ("no-reply", "nobody", "none", "noreply", "test", "unknown")
-# A longer text was pasted rather than typed, so it has no slips and must agree in full.
-MAX_TYPED_LENGTH = 1_000
-
-
-class MatchRule(NamedTuple):
-    """Records match if they agree on all ``same`` details and nearly on the ``similar`` one."""
-
-    label: str
-    same: tuple[str, ...]
-    similar: str
-
-
-# Every rule rests on two independent details. Namesakes are common and households share a phone
-# or mailbox, so no single one identifies a person.
-MATCH_RULES = (
-    MatchRule("name and email", ("email",), "name"),
-    MatchRule("name and phone", ("phone",), "name"),
-    MatchRule("name and address", ("doorstep", "zip_code"), "name"),
-    MatchRule("name and address", ("address",), "name"),
-    MatchRule("name and address", ("name", "zip_code"), "address"),
-    MatchRule("name and address", ("name", "city"), "address"),
-    MatchRule("name and email", ("name",), "mailbox"),
-    MatchRule("phone and email", ("phone", "email"), "mailbox"),
-)
-
 
 def duplicate_groups(customers: DataFrame) -> DataFrame:
     """Each customer's group under any chain of shared emails or phones, named by its lowest id."""
@@ -59,100 +28,27 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
     )
 
 
-def similar_records(customers: DataFrame, sign_ups: DataFrame) -> DataFrame:
-    """The accounts and sign-ups that match another record under ``MATCH_RULES``, by person.
+def surplus_accounts(customers: DataFrame) -> DataFrame:
+    """Each ``customer_id`` that can safely be folded into an older ``kept_customer_id``.
 
-    A person is all records connected by matches, and is named after their oldest account or,
-    lacking one, their first sign-up. ``matched_on`` lists the evidence for each record.
+    This is stricter than ``duplicate_groups``. Households share a phone, so it links only accounts
+    under the same name, and the placeholder phone links none.
     """
-    accounts = _records(customers, "account", "customer_id")
-    records = _with_details(accounts.union(_records(sign_ups, "sign_up", "intake_id").distinct()))
-    # Staging fixes the generated node numbers, which are far cheaper to group on than the records.
-    records = stage(records.withColumn("node", F.monotonically_increasing_id()))
-    links = stage(_matches(records))
-
-    label = F.get(F.lit([rule.label for rule in MATCH_RULES]), "rule")
-    labels = F.array_join(F.sort_array(F.collect_set(label)), "; ").alias("matched_on")
-    members = records.join(connected_components(links), "node")
-    people = members.groupBy("component").agg(F.min("record").alias("person"))
-    return (
-        lookup(members, people, "component", spread_by="node")
-        .join(links.groupBy("node").agg(labels), "node")
-        .select(
-            "record.*",
-            F.col("person.record_kind").alias("person_kind"),
-            F.col("person.record_id").alias("person_id"),
-            F.col("size").alias("person_records"),
-            "matched_on",
-            "given.*",
-        )
-    )
-
-
-def _records(rows: DataFrame, kind: str, key: str) -> DataFrame:
-    record = F.struct(F.lit(kind).alias("record_kind"), F.col(key).alias("record_id"))
-    return rows.select(record.alias("record"), *SIGN_UP_COLUMNS)
-
-
-def _with_details(records: DataFrame) -> DataFrame:
-    canonical = records.select(
-        "record",
-        F.struct("customer_name", "email", "phone", "address").alias("given"),
-        name_key(F.col("customer_name")).alias("name"),
-        email_key(F.col("email")).alias("email"),
-        phone_key(F.col("phone")).alias("phone"),
-        *(place_key(F.col(column)).alias(column) for column in ("address", "city", "zip_code")),
-    )
-    mailbox = F.regexp_extract("email", "^[^@+]*", 0)
-    is_personal = ~mailbox.isin("", *PLACEHOLDER_MAILBOXES)
-    # The numbers and the street's initial: what stays of an address however it is misspelled.
-    numbers = F.nullif(digits_of(F.col("address")), F.lit(""))
-    doorstep = F.concat(numbers, F.regexp_extract("address", r"\p{L}", 0))
-    personal = canonical.withColumns(
-        {
-            "name": F.when(~F.col("name").isin(*PLACEHOLDER_NAMES), F.col("name")),
-            "email": F.when(is_personal, F.col("email")),
-            "mailbox": F.when(is_personal, F.regexp_replace(mailbox, "[._-]", "")),
-            "doorstep": doorstep,
-        }
-    )
-    varied = {rule.similar for rule in MATCH_RULES}
-    return personal.withColumns(
-        {f"{name}_digits": digits_of(F.col(name)) for name in sorted(varied)}
-    )
-
-
-def _matches(records: DataFrame) -> DataFrame:
-    """Links from each matching ``node`` to an ``other``, with the number of the ``rule``."""
-    # Most records share their exact details with nobody and need no spelling variants.
-    blocks = F.posexplode(F.array(*map(_block, MATCH_RULES))).alias("rule", "block")
-    blocked = records.select("node", blocks).where(F.isnotnull("block"))
-    shared = link_by_key(blocked, ["rule", "block"]).drop("other")
-    similar = F.get(F.array(*(rule.similar for rule in MATCH_RULES)), "rule")
-    texts = shared.join(records, "node").select(*shared.columns, similar.alias("text"))
-    spellings = F.explode(_spellings(F.col("text"))).alias("spelling")
-    spelled = stage(texts.select(*shared.columns, spellings))
-    links = link_by_key(spelled, ["rule", "block", "spelling"])
-    return links.select("node", "other", "rule").distinct()
-
-
-def _block(rule: MatchRule) -> Column:
-    """A hash of what must agree exactly, or null if a detail is missing.
-
-    Digits count as exact: 12 and 13 Elm Road are neighbours, not a misspelling.
-    """
-    exact = [*rule.same, f"{rule.similar}_digits"]
-    return F.when(~any_of(map(F.isnull, exact)), F.xxhash64(*exact))
-
-
-def _spellings(text: Column) -> Column:
-    """Hashes of the text and of each way to leave out one character.
-
-    Two texts share one if a character was added, dropped or replaced, or two were swapped.
-    """
-
-    def without(position: Column) -> Column:
-        return F.xxhash64(F.overlay(text, F.lit(""), position, F.lit(1)))
-
-    variants = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(text) + 1), without))
-    return F.when(F.length(text) > MAX_TYPED_LENGTH, F.array(F.xxhash64(text))).otherwise(variants)
+    node = F.col("customer_id").alias("node")
+    emails = customers.select(node, email_key(F.col("email")).alias("email")).dropna()
+    phones = customers.select(
+        node,
+        personal_phone_key(F.col("phone")).alias("phone"),
+        F.nullif(F.trim(F.lower("customer_name")), F.lit("")).alias("name"),
+    ).dropna()
+    by_email = link_by_key(emails, ["email"]).select("node", "other")
+    by_phone = link_by_key(_composed(phones, "name"), ["phone", "name"]).select("node", "other")
+    groups = connected_components(by_email.union(by_phone)).where("node != component")
+    return groups.selectExpr("node AS customer_id", "component AS kept_customer_id")
+
+
+def _composed(rows: DataFrame, column: str) -> DataFrame:
+    """The rows with a text in Unicode form NFC. Spark lacks that, so Python sees all but ASCII."""
+    compose = F.udf(lambda text: text and unicodedata.normalize("NFC", text), useArrow=True)
+    plain = is_ascii(F.col(column))
+    return rows.where(plain).union(stage(rows.where(~plain).withColumn(column, compose(column))))

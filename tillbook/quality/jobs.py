@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tillbook.defaults import SEED
 from tillbook.operators import constraints
 from tillbook.operators.joins import union_all
-from tillbook.quality import accounts, estimates, integrity, profile, sampling
+from tillbook.quality import accounts, estimates, integrity, people, profile, sampling
 from tillbook.sources.schema import (
     CUSTOMER_INTAKE,
     CUSTOMERS,
     ORDER_ITEMS,
     ORDERS,
+    PAPER_SIGNUPS,
     PRODUCTS,
     SHOP_TABLES,
     TableSpec,
@@ -103,7 +104,29 @@ def duplicate_customer_groups(spark: SparkSession, source: str) -> DataFrame:
 
 def match_similar_customers(spark: SparkSession, source: str) -> DataFrame:
     """Group accounts and sign-ups by likely person, allowing for misspellings and formats."""
-    return accounts.similar_records(*read_tables(spark, source, CUSTOMERS, CUSTOMER_INTAKE))
+    return people.similar_records(*read_tables(spark, source, CUSTOMERS, CUSTOMER_INTAKE))
+
+
+def match_paper_signups(
+    spark: SparkSession, source: str, *, shop_address: str | None = None
+) -> DataFrame:
+    """Say for each typed-in paper form whether its person has an account or signed up before.
+
+    ``outcome`` is 'has_account' with the oldest ``customer_id``, 'repeat' with the
+    ``first_signup_id``, or 'new'. Give the shop's address if staff enter it for lack of another.
+    """
+    customers, forms = read_tables(spark, source, CUSTOMERS, PAPER_SIGNUPS)
+    matches = people.similar_records(customers, forms, PAPER_SIGNUPS.key, shop_address)
+    has_account, person = F.col("person_kind") == "account", F.col("person_id")
+    known = matches.where("record_kind = 'sign_up'").select(
+        F.col("record_id").alias("signup_id"),
+        F.when(has_account, person).alias("customer_id"),
+        F.when(~has_account & (person < F.col("record_id")), person).alias("first_signup_id"),
+        "matched_on",
+    )
+    outcome = F.when(F.isnotnull("customer_id"), "has_account")
+    outcome = outcome.when(F.isnotnull("first_signup_id"), "repeat").otherwise("new")
+    return forms.select("signup_id").join(known, "signup_id", "left").withColumn("outcome", outcome)
 
 
 def sample_shop_database(

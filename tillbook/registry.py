@@ -18,6 +18,7 @@ JOB_MODULES = (
     "learning.jobs",
     "plans.set_up",
     "plans.bulk_maintenance",
+    "plans.weekly_load",
     "plans.reporting_layer",
     "plans.report_batch",
     "plans.health_check",

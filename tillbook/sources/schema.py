@@ -171,6 +171,15 @@ CUSTOMER_INTAKE = TableSpec(
     ),
 )
 
+PAPER_SIGNUPS = TableSpec(
+    "paper_signups",
+    (
+        Field("signup_id", "bigint"),
+        Field("entered_at", "timestamp_ntz"),
+        *CUSTOMERS.pick(*SIGN_UP_COLUMNS),
+    ),
+)
+
 ORDER_INTAKE = TableSpec(
     "order_intake",
     (Field("message_id", "bigint"), Field("received_at", "timestamp_ntz"), Field("payload")),
