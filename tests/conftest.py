@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
+            # Tests count the rows read by recent stages, and skipped ones are forgotten first.
+            "spark.ui.retainedStages": "1000000",
             # This zone has had daylight saving gaps at midnight; no result may depend on it.
             "spark.sql.session.timeZone": "America/Asuncion",
         },

@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
@@ -105,6 +105,18 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows that Spark reads from files while some work is done."""
+    context = spark.sparkContext._jsc.sc()
+    tracker = spark.sparkContext.statusTracker()
+    first_job = context.dagScheduler().numTotalJobs()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in values}

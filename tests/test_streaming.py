@@ -11,7 +11,14 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_shop
-from tests.support import assert_same_rows, expected, stopping_at_commit, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    expected,
+    rows_read,
+    stopping_at_commit,
+    tuples,
+    write_tables,
+)
 from tillbook.registry import JOBS
 from tillbook.sources import schema
 from tillbook.sources.schema import ORDER_CHANGES, ORDER_ITEMS, ORDERS, PRODUCTS
@@ -77,12 +84,12 @@ def test_a_line_waits_for_its_order_even_in_a_backdated_file(spark, tmp_path, ta
     catalog = [{"product_id": 3, "product_name": "Rope"}]
     source = write_tables(tmp_path / "source", {PRODUCTS: catalog, ORDERS: [], ORDER_ITEMS: [line]})
     assert JOBS["stream_product_sales"](spark, source, target).isEmpty()
-    assert Warehouse(spark, target).read(WAITING_LINES).count() == 1
+    assert JOBS["stored_table"](spark, target, WAITING_LINES).count() == 1
 
     write_tables(source, {ORDERS: [{"order_id": 8, "customer_id": 1, "order_date": MAY}]})
     os.utime(Path(source) / ORDERS.file_name / "part-1.parquet", (1e9, 1e9))
     assert tuples(JOBS["stream_product_sales"](spark, source, target)) == [(3, MAY, "Rope", 2, 1)]
-    assert Warehouse(spark, target).read(WAITING_LINES).isEmpty()
+    assert JOBS["stored_table"](spark, target, WAITING_LINES).isEmpty()
 
 
 def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, target):
@@ -116,3 +123,50 @@ def test_patches_are_folded_into_the_table(spark, target, monkeypatch):
         wanted[key] = value
         assert_same_rows(table.read(), [item for item in wanted.items() if item[1]])
     assert len(warehouse.folders("stock_patches")) == 1
+
+
+def test_an_entry_whose_id_a_merge_has_taken_is_not_lost(spark, tmp_path, target):
+    def entry(key: int) -> dict:
+        return {"audit_id": key, "table_name": "customers", "operation": "SELECT"}
+
+    change = {"change_id": 1, "changed_at": MAY, "operation": "INSERT", "order_id": 1, "customer_id": 1}
+    shop = {ORDERS: [], ORDER_CHANGES: [change], schema.AUDIT_LOG: [entry(1)]}
+    source = write_tables(tmp_path / "source", shop)
+    JOBS["stream_audit_ingest"](spark, source, target)
+    JOBS["audit_order_merge"](spark, source, target)
+    write_tables(source, {schema.AUDIT_LOG: [entry(1), entry(2), entry(3)]})
+    outcomes = JOBS["stream_audit_ingest"](spark, source, target).where("operation = 'SELECT'")
+    assert sorted(row[:2] for row in tuples(outcomes)) == [(1, "stored"), (2, "id_taken"), (3, "stored")]
+    logged = Warehouse(spark, target).read(schema.AUDIT_LOG).select("audit_id", "operation")
+    assert sorted(tuples(logged)) == [(1, "SELECT"), (2, "INSERT"), (3, "SELECT")]
+
+
+@pytest.mark.parametrize("name", ["stream_product_sales", "stream_sales_summary", "stream_statement_stats"])
+def test_a_small_late_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path, name):
+    time_of_row = "timestamp_ntz'2020-01-01' + make_dt_interval(0, 0, 2 * id)"
+    values = {"status": "'completed'", "operation": "'UPDATE'", "product_id": "id % 5"}
+    values |= dict.fromkeys(["order_date", "changed_at", "started_at"], time_of_row)
+
+    def deliver(source: Path, spec: schema.TableSpec, ids: range, key_offset: int = 0) -> None:
+        given = values | {spec.key: f"id + {key_offset}"}
+        columns = (
+            f"try_cast({given.get(f.name, 'NULL' if 'time' in f.type else 'id')} AS {f.type}) {f.name}"
+            for f in spec.fields
+        )
+        rows = spark.range(ids.start, ids.stop, 1, 1).selectExpr(*columns)
+        rows.write.mode("append").parquet(str(source / spec.file_name))
+
+    def cost(history: int) -> int:
+        source, target, feed = tmp_path / f"{history}", f"{tmp_path}/to{history}", STREAMS[name][-1]
+        for spec, rows in {PRODUCTS: 5, ORDERS: history, feed: 0 if feed is ORDER_CHANGES else history}.items():
+            deliver(source, spec, range(rows))
+        JOBS[name](spark, str(source), target)
+        deliver(source, feed, range(20), key_offset=10**9)
+        read = rows_read(spark, lambda: JOBS[name](spark, str(source), target))
+        result = JOBS[name](spark, str(source), target).toArrow()
+        wanted, order = expected(name, str(source)), [(key, "ascending") for key in result.column_names]
+        assert len(result) == len(wanted)
+        assert_same_rows(result.sort_by(order)[:100], wanted.sort_by(order)[:100])
+        return read
+
+    assert cost(800_000) < 2 * cost(80_000)

@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# About the most ranges per column. More values get wider ranges, never fewer rows.
+MAX_RANGES = 64
+
 
 def either(conditions: Sequence[Column]) -> Column:
     """The OR of any number of conditions, as a balanced tree so that its depth stays small."""
@@ -12,3 +15,21 @@ def either(conditions: Sequence[Column]) -> Column:
         return conditions[0] if conditions else F.lit(False)
     half = len(conditions) // 2
     return either(conditions[:half]) | either(conditions[half:])
+
+
+def around(rows: DataFrame, *columns: str) -> Column:
+    """A condition that holds wherever the integer or date columns have values found in the rows.
+
+    Each column's values are covered by about ``MAX_RANGES`` ranges, as narrow as that allows. In
+    files sorted by those columns, a scan then skips all pages but the ones near the values.
+    """
+    condition = F.lit(True)
+    for column in columns:
+        is_date = dict(rows.dtypes)[column] == "date"
+        number = F.unix_date(column).cast("bigint") if is_date else F.col(column).cast("bigint")
+        blocks = [F.shiftright(number, shift) for shift in range(0, 64, 4)]
+        counts = rows.agg(*(F.approx_count_distinct(block, 0.2) for block in blocks)).first()
+        block = next(block for block, count in zip(blocks, counts) if count <= MAX_RANGES)
+        ranges = rows.dropna(subset=column).groupBy(block).agg(F.min(column), F.max(column))
+        condition &= either([F.col(column).between(*ends) for _, *ends in ranges.collect()])
+    return condition

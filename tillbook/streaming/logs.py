@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.audit.entries import record_id
-from tillbook.functions.dates import hour_start
+from tillbook.functions.dates import day_of, hour_start
 from tillbook.functions.documents import is_object
 from tillbook.functions.money import or_zero
 from tillbook.health.statements import is_workload
 from tillbook.operators.constraints import any_of, is_too_long
 from tillbook.operators.joins import union_all
+from tillbook.operators.mutations import delete_where, update_where
 from tillbook.sources.quarantine import quarantine_of, set_aside
 from tillbook.sources.schema import (
     AUDIT_LOG,
@@ -21,7 +22,7 @@ from tillbook.sources.schema import (
 from tillbook.sources.scratch import stage
 from tillbook.sources.warehouse import Warehouse, open_target
 from tillbook.streaming.runner import Pace, read_stream, run_stream
-from tillbook.streaming.tables import KeyedTable, not_yet_in
+from tillbook.streaming.tables import KeyedTable, stored_around
 
 
 def stream_audit_ingest(
@@ -29,7 +30,8 @@ def stream_audit_ingest(
 ) -> DataFrame:
     """Append arriving audit entries to the audit table, and quarantine those that do not fit it.
 
-    Returns every entry's ``outcome``: 'stored', 'too_long' or 'bad_document'.
+    Returns every entry's ``outcome``: 'stored', 'too_long', 'bad_document' or 'id_taken'. The last
+    means that another job has logged something else under that id; the result shows the feed's row.
     """
     warehouse = open_target(spark, source, target)
     with warehouse.transaction():
@@ -37,17 +39,22 @@ def stream_audit_ingest(
         warehouse.create(quarantine_of(AUDIT_LOG), f"{AUDIT_LOG.ddl}, outcome string")
 
     def apply_batch(entries: DataFrame) -> None:
-        good = not_yet_in(warehouse, AUDIT_LOG, entries.where("outcome = 'stored'"), "audit_id")
+        entry = F.struct(*AUDIT_LOG.columns)
+        known = stored_around(warehouse, AUDIT_LOG, entries, "audit_id")
+        joined = entries.join(known.select("audit_id", entry.alias("known")), "audit_id", "left")
+        clashes = (F.col("outcome") == "stored") & F.isnotnull("known")
+        new = delete_where(joined, F.col("known") == entry)
+        new = update_where(new, clashes, {"outcome": F.lit("id_taken")}).select(entries.columns)
         warehouse.reserve_ids(AUDIT_LOG, entries)
-        warehouse.append(AUDIT_LOG, good)
-        set_aside(warehouse, AUDIT_LOG, entries.where("outcome != 'stored'"), "audit_id")
+        warehouse.append(AUDIT_LOG, new.where("outcome = 'stored'").sortWithinPartitions("audit_id"))
+        set_aside(warehouse, AUDIT_LOG, new.where("outcome != 'stored'"), "audit_id")
 
     screened = read_stream(spark, source, AUDIT_LOG, pace).withColumn("outcome", _audit_outcome())
     run_stream(warehouse, "audit_ingest", screened, apply_batch, pace)
-    stored = warehouse.read(AUDIT_LOG).withColumns(
-        {"outcome": F.lit("stored"), "record_id": record_id()}
-    )
-    return union_all([stored, warehouse.read(quarantine_of(AUDIT_LOG))]).select(
+    refused = warehouse.read(quarantine_of(AUDIT_LOG))
+    stored = warehouse.read(AUDIT_LOG).join(refused, "audit_id", "left_anti")
+    stored = stored.withColumns({"outcome": F.lit("stored"), "record_id": record_id()})
+    return union_all([stored, refused]).select(
         "audit_id", "outcome", "table_name", "operation", "logged_at", "record_id"
     )
 
@@ -57,10 +64,10 @@ def stream_statement_stats(
 ) -> DataFrame:
     """Keep calls and times per statement and starting hour in table ``statement_stats``."""
     warehouse = open_target(spark, source, target)
-    stats = KeyedTable(warehouse, "statement_stats", ["hour_start", "query_text"])
+    stats = KeyedTable(warehouse, "statement_stats", ["day", "hour_start", "query_text"], ["day"])
     with warehouse.transaction():
         stats.start_empty(
-            "hour_start timestamp_ntz, query_text string, "
+            "day date, hour_start timestamp_ntz, query_text string, "
             "calls bigint, total_ms decimal(22,3), max_ms decimal(12,3)"
         )
 
@@ -79,13 +86,12 @@ def stream_statement_stats(
     runs = (
         read_stream(spark, source, STATEMENT_LOG, pace)
         .where(is_workload())
-        .select(
-            "statement_id", hour_start("started_at").alias("hour_start"), "query_text", "exec_ms"
-        )
+        .withColumns({"day": day_of("started_at"), "hour_start": hour_start("started_at")})
+        .select("statement_id", *stats.keys, "exec_ms")
     )
     run_stream(warehouse, stats.name, runs, apply_batch, pace)
     mean_ms = (F.col("total_ms").cast("double") / F.col("calls")).alias("avg_ms")
-    return stats.read().select(*stats.keys, "calls", "total_ms", mean_ms, "max_ms")
+    return stats.read().select("hour_start", "query_text", "calls", "total_ms", mean_ms, "max_ms")
 
 
 def stream_object_usage(
@@ -97,7 +103,7 @@ def stream_object_usage(
     that the inventory lists late loses none of its scans.
     """
     warehouse = open_target(spark, source, target)
-    counters = KeyedTable(warehouse, "object_usage", ["object_id"])
+    counters = KeyedTable(warehouse, "object_usage", ["object_id"], sorted_by=["object_id"])
     with warehouse.transaction():
         counters.start_empty("object_id bigint, scans bigint, last_scanned_at timestamp_ntz")
 
@@ -120,8 +126,10 @@ def stream_object_usage(
 def _first_deliveries(warehouse: Warehouse, log: TableSpec, rows: DataFrame) -> DataFrame:
     """A batch's rows without repeats, within it or of any earlier batch. Their ids are recorded."""
     counted = f"{log.name}_counted"
-    first = stage(not_yet_in(warehouse, counted, rows.distinct(), log.key))
-    warehouse.append(counted, first.select(log.key).sortWithinPartitions(log.key))
+    warehouse.create(counted, f"{log.key} bigint")
+    known = stored_around(warehouse, counted, rows, log.key)
+    first = stage(rows.distinct().join(known, log.key, "left_anti"))
+    warehouse.append(counted, first.select(log.key).orderBy(log.key))
     return first
 
 

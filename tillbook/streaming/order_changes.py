@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import in_months, month_of, month_start
+from tillbook.functions.dates import month_of
 from tillbook.functions.money import TOTAL, is_completed
+from tillbook.functions.ranges import either
 from tillbook.ingest.order_changes import CHANGE_ORDER, CHANGED_COLUMNS, is_delete, is_rejected
-from tillbook.operators.joins import matching, union_all
+from tillbook.operators.joins import union_all
 from tillbook.operators.ordered import latest_per_key
 from tillbook.sources.quarantine import set_aside
 from tillbook.sources.schema import ORDER_CHANGES, ORDERS
@@ -51,30 +52,37 @@ def stream_order_upserts(
 def stream_sales_summary(
     spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the monthly figures of completed orders in ``live_sales_summary`` as changes arrive."""
+    """Keep the monthly figures of completed orders in ``live_sales_summary`` as changes arrive.
+
+    The amounts are kept twice: sorted by order, to look up what a change replaces, and by month, to
+    recount one. So a batch reads only its own orders, and months that lose an extreme.
+    """
     warehouse = open_target(spark, source, target)
-    sales = KeyedTable(warehouse, "live_sales", ["order_id"])
-    month = month_start("order_date").alias("month")
+    sales = KeyedTable(warehouse, "live_sales", ["order_id"], sorted_by=["order_id"])
+    by_month = KeyedTable(warehouse, "live_sales_by_month", ["order_id"], sorted_by=["month"])
+    month = month_of("order_date").alias("month")
     if not warehouse.has(LIVE_SUMMARY):
         with warehouse.transaction():
             completed = warehouse.read(ORDERS).where(is_completed())
             sales.start_from(completed.select("order_id", month, "total_amount"))
+            by_month.start_from(sales.read())
             warehouse.replace(LIVE_SUMMARY, _summarize(sales.read()))
 
     def apply_batch(changes: DataFrame) -> None:
         is_sale = (~is_delete() & is_completed()).eqNullSafe(True)
         dated = changes.withColumn("month", month)
-        withdrawn = matching(sales.read(), changes, "order_id")
-        sales.upsert(dated, deleted=~is_sale)
+        withdrawn = sales.matching(changes, ["order_id"])
+        for table in (sales, by_month):
+            table.upsert(dated, deleted=~is_sale)
         summary = warehouse.read(LIVE_SUMMARY)
-        adjusted = adjust_summary(summary, withdrawn, dated.where(is_sale), sales.read())
+        adjusted = adjust_summary(summary, withdrawn, dated.where(is_sale), by_month.read())
         warehouse.replace(LIVE_SUMMARY, adjusted)
 
     changes = read_stream(spark, source, ORDER_CHANGES, pace).where(~is_rejected())
     run_stream(warehouse, LIVE_SUMMARY, deciding_changes(changes), apply_batch, pace)
     mean = F.try_divide(F.col("total_sales").cast("double"), "priced_orders")
     return warehouse.read(LIVE_SUMMARY).select(
-        "month",
+        F.col("month").cast("timestamp_ntz"),
         "order_count",
         "total_sales",
         mean.alias("avg_order_value"),
@@ -112,8 +120,8 @@ def adjust_summary(
         )
         .where("order_count > 0")
     )
-    in_doubt = [row[0] for row in corrected.where("in_doubt").select(month_of("month")).collect()]
-    recounted = _summarize(all_sales.where(in_months("month", in_doubt)))
+    in_doubt = [row[0] for row in corrected.where("in_doubt").select("month").collect()]
+    recounted = _summarize(all_sales.where(either([*map(F.col("month").eqNullSafe, in_doubt)])))
     return corrected.where("NOT in_doubt").drop("in_doubt").unionByName(recounted)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_start
+from tillbook.functions.dates import month_of
 from tillbook.functions.money import lifetime_value
 from tillbook.operators.joins import lookup, matching, union_all
 from tillbook.reports.customers import figures_per_customer
@@ -11,13 +11,15 @@ from tillbook.sources.schema import ORDER_ITEMS, ORDERS, PRODUCTS
 from tillbook.sources.scratch import stage
 from tillbook.sources.warehouse import Warehouse, ddl_of, open_target
 from tillbook.streaming.runner import Pace, read_stream, run_stream
-from tillbook.streaming.tables import KeyedTable
+from tillbook.streaming.tables import KeyedTable, stored_around
 
 ARRIVED_ORDERS = "product_sales_orders"
 WAITING_LINES = "product_sales_waiting_lines"
 BUYERS = "product_sales_buyers"
 
-_BUYER = ["product_id", "month", "customer_id"]
+_PRODUCT_MONTH = ["product_id", "month"]
+_BUYER = [*_PRODUCT_MONTH, "customer_id"]
+_BUYER_ORDER = ["month", "customer_id"]
 
 
 def stream_lifetime_value(
@@ -46,50 +48,55 @@ def stream_product_sales(
     """Keep units and exact buyers per product and month in table ``product_sales``.
 
     Orders and lines arrive separately, any time apart. A stream-to-stream join would have to hold
-    every line for ever; here a line is kept only until its order comes.
+    every line for ever; here a line is kept only until its order comes. A batch reads only the
+    stored orders, lines, buyers and months around its own.
     """
     warehouse = open_target(spark, source, target)
     orders = read_stream(spark, source, ORDERS, pace).select(
-        "order_id", "customer_id", month_start("order_date").alias("month")
+        "order_id", "customer_id", month_of("order_date").alias("month")
     )
     lines = read_stream(spark, source, ORDER_ITEMS, pace).drop("unit_price", "discount")
-    figures = KeyedTable(warehouse, "product_sales", ["product_id", "month"])
+    waiting = KeyedTable(warehouse, WAITING_LINES, ["order_id", "order_item_id"], ["order_id"])
+    figures = KeyedTable(warehouse, "product_sales", _PRODUCT_MONTH, sorted_by=_PRODUCT_MONTH[::-1])
     with warehouse.transaction():
         warehouse.create(ARRIVED_ORDERS, ddl_of(orders))
-        warehouse.create(WAITING_LINES, ddl_of(lines))
-        warehouse.create(BUYERS, "product_id bigint, month timestamp_ntz, customer_id bigint")
+        waiting.start_empty(ddl_of(lines))
+        warehouse.create(BUYERS, "product_id bigint, month date, customer_id bigint")
         figures.start_empty(
-            "product_id bigint, month timestamp_ntz, total_sold bigint, unique_customers bigint"
+            "product_id bigint, month date, total_sold bigint, unique_customers bigint"
         )
 
     def apply_batch(arrivals: DataFrame) -> None:
         is_line = F.col("order_item_id").isNotNull()
-        warehouse.append(ARRIVED_ORDERS, arrivals.where(~is_line).select(orders.columns))
-        sold = _match_lines(warehouse, arrivals.where(is_line).select(lines.columns))
+        new_orders = arrivals.where(~is_line).select(orders.columns)
+        warehouse.append(ARRIVED_ORDERS, new_orders.orderBy("order_id"))
+        sold = _match_lines(waiting, arrivals.where(is_line).select(lines.columns), new_orders)
         added = _added_figures(warehouse, sold.where(F.col("month").isNotNull()))
         figures.accumulate(added, {"total_sold": F.sum, "unique_customers": F.sum})
 
     run_stream(warehouse, figures.name, union_all([orders, lines]), apply_batch, pace)
     named = figures.read().join(warehouse.read(PRODUCTS), "product_id")
-    return named.select(*figures.keys, "product_name", "total_sold", "unique_customers")
+    month = F.col("month").cast("timestamp_ntz")
+    return named.select("product_id", month, "product_name", "total_sold", "unique_customers")
 
 
-def _match_lines(warehouse: Warehouse, new_lines: DataFrame) -> DataFrame:
+def _match_lines(waiting: KeyedTable, new_lines: DataFrame, new_orders: DataFrame) -> DataFrame:
     """The new and waiting lines whose order has arrived, joined to it. The rest go on waiting."""
-    lines = new_lines.unionByName(warehouse.read(WAITING_LINES))
-    orders = matching(warehouse.read(ARRIVED_ORDERS), lines, "order_id")
-    orders = orders.withColumn("arrived", F.lit(True))
+    woken = waiting.matching(new_orders, ["order_id"]).withColumn("waited", F.lit(True))
+    lines, named = union_all([new_lines, woken]), union_all([new_lines, new_orders])
+    orders = stored_around(waiting.warehouse, ARRIVED_ORDERS, named, "order_id")
+    orders = matching(orders, named, "order_id").withColumn("arrived", F.lit(True))
     joined = stage(lookup(lines, orders, "order_id", "left", spread_by="order_item_id"))
-    warehouse.replace(WAITING_LINES, joined.where(F.isnull("arrived")).select(lines.columns))
+    waiting.upsert(joined.where("waited OR arrived IS NULL"), deleted=F.isnotnull("arrived"))
     return joined.where("arrived")
 
 
 def _added_figures(warehouse: Warehouse, sold: DataFrame) -> DataFrame:
     """Per product and month the lines' units and first-time buyers, who are recorded as seen."""
     units = sold.select(*_BUYER, "quantity")
-    seen = matching(warehouse.read(BUYERS), units, _BUYER)
-    buyers = units.select(_BUYER).distinct()
-    new_buyers = warehouse.append(BUYERS, buyers.join(seen, _BUYER, "left_anti"))
+    seen = matching(stored_around(warehouse, BUYERS, units, *_BUYER_ORDER), units, _BUYER)
+    buyers = units.select(_BUYER).distinct().join(seen, _BUYER, "left_anti")
+    new_buyers = warehouse.append(BUYERS, buyers.orderBy(*_BUYER_ORDER))
     return (
         union_all([units.drop("customer_id"), new_buyers])
         .groupBy("product_id", "month")

@@ -1,4 +1,7 @@
-"""Stored tables that a micro-batch can update without rewriting them."""
+"""Stored tables that a micro-batch can read and update without touching all their rows.
+
+They are written sorted by a few columns, and a batch reads only the pages around its own values.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -6,8 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.ranges import around
 from tillbook.operators.joins import matching
 from tillbook.operators.ordered import latest_per_key
+from tillbook.sources.scratch import stage
 from tillbook.sources.warehouse import Table, Warehouse
 
 # Patches are folded in once there are this many, and they have this share of the table's size.
@@ -17,11 +22,15 @@ FOLD_AT_SHARE = 0.1
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per non-null key, stored as ``<name>_base`` and ``<name>_patches``."""
+    """A table with one row per non-null key, stored as ``<name>_base`` and ``<name>_patches``.
+
+    ``sorted_by`` names integer or date columns. Those that are keys narrow the lookups.
+    """
 
     warehouse: Warehouse
     name: str
     keys: Sequence[str]
+    sorted_by: Sequence[str] = ()
 
     @classmethod
     def find(cls, warehouse: Warehouse, name: str) -> "KeyedTable | None":
@@ -41,24 +50,30 @@ class KeyedTable:
         """Fill the table unless it exists."""
         self.warehouse.notes_on(self._base)["keys"] = list(self.keys)
         if not self.warehouse.has(self._base):
-            self.warehouse.replace(self._base, rows)
+            self.warehouse.replace(self._base, self._sorted(rows))
 
     def start_empty(self, ddl: str) -> None:
         """Declare the table unless it exists."""
         self.warehouse.notes_on(self._base)["keys"] = list(self.keys)
         self.warehouse.create(self._base, ddl)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        base = self.warehouse.read(self._base)
+    def read(self, keys_where: Column | str = "true") -> DataFrame:
+        """The current rows, or those whose keys meet a condition."""
+        base = self.warehouse.read(self._base).where(keys_where)
         if not self.warehouse.has(self._patches):
             return base
-        patches = self.warehouse.read(self._patches)
+        patches = self.warehouse.read(self._patches).where(keys_where)
         if len(self.warehouse.folders(self._patches)) > 1:
             patches = latest_per_key(patches, self.keys, ["_version"])
         unpatched = base.join(patches, list(self.keys), "left_anti")
         return patches.where("NOT _deleted").select(base.columns).unionByName(unpatched)
 
+    def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The current rows that agree with any of the given ones on some keys."""
+        if not self.warehouse.folders(self._base):
+            return self.read()
+        return matching(self.read(around(rows, *(k for k in self.sorted_by if k in on))), rows, on)
+
     def upsert(self, rows: DataFrame, deleted: Column | None = None) -> None:
         """Insert or replace rows by key, or remove those that are ``deleted``. Once per commit."""
         marks = {
@@ -69,36 +84,32 @@ class KeyedTable:
         patch = rows.withColumns(marks).select(
             *(F.col(n).cast(kind) for n, kind in columns), *marks
         )
+        patch = self._sorted(patch)
         if not self.warehouse.folders(self._base):
             self.warehouse.replace(self._base, patch.where("NOT _deleted").drop(*marks))
             return
         self.warehouse.append(self._patches, patch)
         if len(self.warehouse.folders(self._patches)) >= FOLD_AFTER_PATCHES:
-            if self._size(self._patches) >= FOLD_AT_SHARE * self._size(self._base):
+            patch_bytes, base_bytes = map(self.warehouse.size_bytes, (self._patches, self._base))
+            if patch_bytes >= FOLD_AT_SHARE * base_bytes:
                 self.fold()
 
     def accumulate(self, rows: DataFrame, merges: Mapping[str, Callable[[str], Column]]) -> None:
         """Combine one new row per key with the stored one, column by column, as by ``F.sum``."""
-        stored = matching(self.read(), rows, self.keys)
-        combined = stored.unionByName(rows).groupBy(*self.keys)
+        rows = stage(rows)
+        combined = self.matching(rows, self.keys).unionByName(rows).groupBy(*self.keys)
         self.upsert(combined.agg(*(merge(name).alias(name) for name, merge in merges.items())))
 
     def fold(self) -> None:
         """Rewrite the table with its patches applied."""
-        self.warehouse.replace(self._base, self.read())
+        self.warehouse.replace(self._base, self._sorted(self.read()))
         self.warehouse.drop(self._patches)
 
-    def _size(self, name: str) -> int:
-        return self.warehouse.size_bytes(name)
-
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*self.sorted_by) if self.sorted_by else rows
 
-def not_yet_in(warehouse: Warehouse, table: Table, rows: DataFrame, id_column: str) -> DataFrame:
-    """The rows, unique on their id, that a stored table does not have.
 
-    Ids rise with arrival, so the batch's id range lets the scan skip nearly all of the table.
-    """
-    if not warehouse.has(table) or not warehouse.folders(table):
-        return rows
-    low, high = rows.agg(F.min(id_column), F.max(id_column)).first()
-    nearby = warehouse.read(table).where(F.col(id_column).between(low, high))
-    return rows.join(matching(nearby, rows, id_column), id_column, "left_anti")
+def stored_around(warehouse: Warehouse, table: Table, rows: DataFrame, *columns: str) -> DataFrame:
+    """The part of a table, sorted by some columns, that holds all of the rows' values in them."""
+    stored = warehouse.read(table)
+    return stored.where(around(rows, *columns)) if warehouse.folders(table) else stored
