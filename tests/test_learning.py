@@ -181,12 +181,25 @@ def test_held_out_rows_have_no_influence(spark, small_shop, tmp_path, job, colum
 
 def test_live_scoring_uses_the_stored_model(spark, medium_shop, target):
     backtest = jobs.predict_repeat_purchase(spark, medium_shop, target)
-    live = jobs.score_customer_outlook(
-        spark, medium_shop, target, today=date(2025, 3, 17)
-    )
-    assert_same_rows(
-        live.select("customer_id", "repeat_probability"), backtest.drop("bought_again")
-    )
+    live = jobs.score_customer_outlook(spark, medium_shop, target, today=date(2025, 3, 16))
+    # The backtest also knows the orders placed on the stroke of the following midnight.
+    at_midnight = table(medium_shop, "FROM shop_orders WHERE order_date = '2025-03-17'").customer_id
+    both = live.join(backtest, "customer_id").toPandas()
+    both = both[~both.customer_id.isin(at_midnight)]
+    assert len(both) > 1_000 and np.allclose(both.repeat_probability, both.probability, rtol=1e-9)
+
+
+def test_the_outlook_has_every_account_once_and_knows_today_s_orders(spark, medium_shop):
+    sql = """
+        SELECT customer_id, coalesce(sum(total_amount), 0), DATE '2025-06-15' - max(order_date)::DATE
+        FROM shop_customers
+        LEFT JOIN (FROM shop_orders WHERE order_date < '2025-06-16') USING (customer_id)
+        GROUP BY ALL
+    """
+    scores = jobs.score_customer_outlook(spark, medium_shop)
+    assert_same_rows(scores.select(scores.columns[:3]), query(medium_shop, sql))
+    ((chance, spend),) = tuples(scores.where("days_since_last IS NULL").select(scores.columns[3:]).distinct())
+    assert 0 < chance < 0.5 and spend > 0
 
 
 @pytest.fixture(scope="module")

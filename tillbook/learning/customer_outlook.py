@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import moment
 from tillbook.functions.money import or_zero
 from tillbook.learning.linear import LinearModel, fit_linear, fit_logistic, steady_sum
+from tillbook.operators.mutations import delete_where
 from tillbook.sources.scratch import stage
 
 # Recent activity is measured as orders whose weight halves after this many days.
@@ -79,6 +80,22 @@ def fit_spend(orders: DataFrame, cutoff: date, horizon_days: int) -> dict[str, L
     }
 
 
+def first_order_prior(
+    customers: DataFrame, orders: DataFrame, cutoff: date, horizon_days: int
+) -> tuple[float, float]:
+    """The chance of a first order within the horizon, and the mean spend, of an account without any.
+
+    Both are those of the accounts that had no order one horizon before the cutoff.
+    """
+    start = cutoff - timedelta(horizon_days)
+    buyers = orders.where(F.col("order_date") <= moment(cutoff)).groupBy("customer_id")
+    buyers = buyers.agg(F.min("order_date").alias("first_order"), F.sum("total_amount").alias("spend"))
+    existing = delete_where(customers, F.col("created_at") > moment(start))
+    idle = delete_where(existing.join(buyers, "customer_id", "left"), F.col("first_order") <= moment(start))
+    chance = (F.count("first_order") + 1) / (F.count("*") + 2)
+    return idle.agg(chance, F.greatest(F.avg(or_zero("spend")).cast("double"), F.lit(0.0))).first()
+
+
 def repeat_probability(models: Mapping[str, LinearModel]) -> Column:
     """The chance that a customer in a ``snapshot`` orders again."""
     return models["returns"].probability(features())

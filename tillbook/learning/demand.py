@@ -1,7 +1,7 @@
 """Each product's units in the coming period.
 
 One period's sales of a slow product are mostly chance. The baseline is therefore its share of
-order lines over a long past, applied to the shop's latest volume. A regression over earlier
+order lines over a long past, applied to the shop's latest volume. A regression over all earlier
 periods learns how far to correct that towards recent sales, and how the shop grows.
 """
 
@@ -16,7 +16,8 @@ from tillbook.learning.linear import fit_linear, steady_sum
 from tillbook.reports.products import dated_lines
 from tillbook.sources.scratch import stage
 
-TRAINING_PERIODS = 6
+# Every past period is a training example. Its weight halves after this many periods.
+EXAMPLE_HALF_LIFE = 4
 # The number of periods after which a sale's weight has halved, for each view of the past.
 HALF_LIVES = {"long": 26, "short": 3}
 
@@ -38,7 +39,7 @@ def forecast(
         views.where("origin >= 1"),
         corrections,
         F.col("outcome") - F.col("long"),
-        weight=1 / (1 + F.col("long")),
+        weight=F.pow(0.5, F.col("origin") / EXAMPLE_HALF_LIFE) / (1 + F.col("long")),
         intercept=False,
     )
     predicted = views.where("origin = 0").select(
@@ -81,9 +82,8 @@ def _views_of_the_past(sales: DataFrame) -> DataFrame:
 
     histories = {name: faded("lines", half_life) for name, half_life in HALF_LIVES.items()}
     histories["long_units"] = faded("units", HALF_LIVES["long"])
-    origins = F.sequence(F.lit(0), F.least("period", F.lit(TRAINING_PERIODS)))
     views = (
-        sales.withColumn("origin", F.explode(origins))
+        sales.withColumn("origin", F.explode(F.sequence(F.lit(0), "period")))
         .groupBy("product_id", "origin")
         .agg(
             _units_in(F.col("origin")).alias("outcome"),
@@ -95,7 +95,7 @@ def _views_of_the_past(sales: DataFrame) -> DataFrame:
     scales = (
         or_zero(F.try_divide(volume, F.sum(name))).alias(f"{name}_scale") for name in histories
     )
-    # One row per origin, so at most TRAINING_PERIODS + 1.
+    # One row per period, so the calendar bounds it.
     shop = F.broadcast(views.groupBy("origin").agg(*scales))
     scaled = {name: F.col(name) * F.col(f"{name}_scale") for name in histories}
     return views.join(shop, "origin").withColumns(scaled).select(views.columns)

@@ -58,28 +58,37 @@ def predict_customer_spend(
 def score_customer_outlook(
     spark: SparkSession, source: str, target: str | None = None, *, today: date = TODAY
 ) -> DataFrame:
-    """Score who will order again and what they will spend from today on, as ``customer_outlook``.
+    """Score who will order and what they will spend after today, as ``customer_outlook``.
 
-    It uses the models stored in the target, and learns and stores any that is missing.
+    Every account gets one row, from its orders up to the end of today. It uses the models stored in
+    the target, and learns and stores any that is missing. Accounts without a dated order so far get
+    what such accounts did on average over the last 90 days and the last year.
     """
-    warehouse = open_target(spark, source, target)
-    orders = warehouse.read(ORDERS)
+    warehouse, cutoff = open_target(spark, source, target), today + timedelta(1)
+    customers = warehouse.read(CUSTOMERS)
+    orders = warehouse.read(ORDERS).where(F.col("order_date") < moment(cutoff))
 
     def models(name: str, fit, horizon_days: int) -> dict[str, linear.LinearModel]:
         if not warehouse.has(name):
-            warehouse.store(name, linear.to_table(spark, fit(orders, today, horizon_days)))
+            warehouse.store(name, linear.to_table(spark, fit(orders, cutoff, horizon_days)))
         return linear.from_table(warehouse.read(name))
 
     repeat = models(REPEAT_MODEL, outlook.fit_repeat_purchase, REPEAT_DAYS)
     spend = models(SPEND_MODEL, outlook.fit_spend, SPEND_DAYS)
-    scores = outlook.snapshot(orders, today, horizon_days=0).select(
+    scores = outlook.snapshot(orders, cutoff, horizon_days=0).select(
         "customer_id",
         "past_spend",
-        "days_since_last",
+        (F.col("days_since_last") - 1).alias("days_since_last"),
         outlook.repeat_probability(repeat).alias("repeat_probability"),
         outlook.expected_spend(spend).alias("predicted_spend"),
     )
-    return warehouse.store("customer_outlook", scores)
+    priors = {
+        "past_spend": 0,
+        "repeat_probability": outlook.first_order_prior(customers, orders, cutoff, REPEAT_DAYS)[0],
+        "predicted_spend": outlook.first_order_prior(customers, orders, cutoff, SPEND_DAYS)[1],
+    }
+    everyone = customers.select("customer_id").join(scores, "customer_id", "left")
+    return warehouse.store("customer_outlook", everyone.fillna(priors))
 
 
 def customer_segments(
