@@ -71,10 +71,9 @@ def test_a_join_with_hot_keys_on_both_sides_is_spread_and_complete(spark):
         assert sorted(tuples(joined)) == sorted(tuples(left.join(right, "key")))
 
 
-def test_hot_keys_beyond_the_salted_ones_still_join(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 2)
-    facts = spark.range(100).withColumn("key", F.col("id") % 10)
-    assert lookup(facts, spark.range(10).toDF("key"), "key", spread_by="id").count() == 100
+def test_hot_keys_beyond_the_salted_ones_still_join(spark, as_if_large):
+    facts = spark.range(1_000).withColumn("key", F.col("id") % 100)
+    assert lookup(facts, spark.range(100).toDF("key"), "key", spread_by="id").count() == 1_000
 
 
 def test_running_totals_and_next_values_cross_the_cuts(spark):

@@ -21,6 +21,7 @@ from tests.support import (
     tuples,
     write_tables,
 )
+from tillbook.generation.tables import Generator
 from tillbook.ingest.order_changes import CHANGED_COLUMNS
 from tillbook.maintenance.monthly_orders import ORDERS_BY_MONTH
 from tillbook.plans.report_batch import CONTROL_COLUMNS
@@ -327,3 +328,19 @@ def test_the_weekly_load_builds_on_each_step_and_survives_stops(spark, tmp_path,
     version = Warehouse(spark, target).version
     assert_same_rows(JOBS["load_weekly_feeds"](spark, source, target), wanted)
     assert Warehouse(spark, target).version == version
+
+
+def test_a_load_rejects_the_later_account_of_an_email(spark, tmp_path, target):
+    accounts = [{"customer_id": key, "customer_name": "Ada", "email": "a@example.com"} for key in (4, 2)]
+    source = write_tables(tmp_path / "source", dict.fromkeys(SHOP_TABLES, []) | {CUSTOMERS: accounts})
+    assert ("customers", 2, 1, 0, 1, None) in tuples(JOBS["load_shop_database"](spark, source, target))
+    set_aside = Warehouse(spark, target).read("customers_quarantine")
+    assert tuples(set_aside.select("customer_id", "outcome")) == [(4, "email_taken")]
+
+
+def test_a_shop_is_checked_before_its_tables_are_written(spark, target, monkeypatch):
+    customers = Generator.customers
+    monkeypatch.setattr(Generator, "customers", lambda *a: customers(*a).union(customers(*a)))
+    with pytest.raises(ValueError, match="unique on email"):
+        JOBS["build_shop"](spark, target, customers=5, orders=5, order_items=5)
+    assert not list(Path(target).glob("*/write=*"))

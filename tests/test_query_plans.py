@@ -5,10 +5,12 @@ from datetime import date
 
 import pytest
 
-from tests.support import physical_plan, settings
+from tests.support import frame, physical_plan, rows_read, settings, tuples
 from tillbook.functions.dates import in_months
+from tillbook.health.dependencies import drop_cascade_impact
 from tillbook.registry import JOBS
-from tillbook.sources.schema import ORDERS
+from tillbook.sources.schema import ORDERS, STORED_OBJECTS
+from tillbook.sources.scratch import stage
 from tillbook.sources.warehouse import read_table
 
 
@@ -54,3 +56,21 @@ def test_months_reach_the_scan_as_ranges(spark, awkward):
         plan = physical_plan(orders.where(in_months("order_date", [date(2024, 12, 1), None])))
     bounds = "GreaterThanOrEqual(order_date,2024-12-01T00:00),LessThan(order_date,2025-01-01T00:00)"
     assert f"PushedFilters: [Or(And({bounds}),IsNull(order_date))]" in plan
+
+
+@pytest.mark.parametrize("hubs", [1, 2])
+def test_many_tables_and_views_round_a_hub_cost_linear_work(spark, hubs):
+    def item(key: int, kind: str, needs: range) -> dict:
+        names = {"schemaname": "s", "object_name": str(key), "depends_on": [f"s.{n}" for n in needs]}
+        return {"object_id": key, "object_kind": kind, "size_bytes": 1} | names
+
+    count, impact = 10_000, []
+    rows = [item(key, "table", range(0)) for key in range(count)]
+    rows += [item(count + key, "index", range(key, key + 1)) for key in range(count)]
+    rows += [item(key, "view", range(count)) for key in range(-hubs, 0)]
+    rows += [item(2 * count + key, "view", range(-hubs, 0)) for key in range(count)]
+    objects = stage(frame(spark, STORED_OBJECTS, rows))
+    read = rows_read(spark, lambda: impact.extend(tuples(drop_cascade_impact(objects))))
+    views = count + hubs
+    assert sorted(impact) == [(key, views + 1, views, views + 2, 2) for key in range(count)]
+    assert read < 40 * len(rows)

@@ -1,10 +1,11 @@
 """What depends on what among the stored objects."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
 from tillbook.operators.joins import lookup
+from tillbook.operators.mutations import update_where
 from tillbook.operators.paths import depths, reachable
 from tillbook.sources.scratch import stage
 
@@ -22,19 +23,37 @@ def dependency_edges(objects: DataFrame) -> DataFrame:
 
 
 def drop_cascade_impact(objects: DataFrame) -> DataFrame:
-    """Per table, the number, size and greatest distance of all that depends on it by any chain."""
-    tables = objects.where("object_kind = 'table'").select(F.col("object_id").alias("root"))
-    dropped = reachable(stage(dependency_edges(objects)), tables)
-    details = objects.select(F.col("object_id").alias("node"), "object_kind", "size_bytes")
-    return (
-        lookup(dropped, details, "node", spread_by="root")
-        .groupBy(F.col("root").alias("object_id"))
-        .agg(
-            (F.count("*") - 1).alias("dependent_count"),
-            F.count_if(F.col("object_kind").isin(*DERIVED_KINDS)).alias("view_count"),
-            or_zero(F.sum("size_bytes")).alias("freed_bytes"),
-            F.max("distance").alias("max_distance"),
-        )
+    """Per table, the number, size and greatest distance of all that depends on it by any chain.
+
+    Listing every table's dependents would be quadratic where many tables lead to one hub. So leaves
+    are folded into what they hang from, and tables with the same direct dependents share a walk.
+    """
+    needs = dependency_edges(objects).groupBy(F.col("target").alias("object_id"))
+    nodes = objects.join(needs.agg(F.collect_list("source").alias("needs")), "object_id", "left")
+    nodes = nodes.select(
+        F.col("object_id").alias("node"),
+        "needs",
+        (F.col("object_kind") == "table").alias("is_table"),
+        F.lit(1).cast("bigint").alias("objects"),
+        F.col("object_kind").isin(*DERIVED_KINDS).cast("bigint").alias("views"),
+        or_zero("size_bytes").alias("bytes"),
+        F.lit(0).alias("height"),
+    )
+    # Twice, for the indexes of a table's partitions. Whatever is left is walked.
+    nodes = _fold_leaves(_fold_leaves(stage(nodes)))
+    edges = nodes.select(F.explode("needs").alias("source"), F.col("node").alias("target"))
+    tables = stage(_with_shared_root(nodes.where("is_table"), edges))
+
+    reached = reachable(edges, tables.where("node = root")).where("distance > 0")
+    weighed = lookup(reached, nodes, "node", spread_by="root")
+    walks = weighed.withColumn("height", F.col("height") + F.col("distance")).groupBy("root")
+    walks = walks.agg(F.struct(*_totals()).alias("walk"))
+    return lookup(tables, walks, "root", "left", spread_by="node").select(
+        F.col("node").alias("object_id"),
+        (F.col("objects") - 1 + or_zero("walk.objects")).alias("dependent_count"),
+        (F.col("views") + or_zero("walk.views")).alias("view_count"),
+        (F.col("bytes") + or_zero("walk.bytes")).alias("freed_bytes"),
+        F.greatest("height", "walk.height").alias("max_distance"),
     )
 
 
@@ -49,3 +68,31 @@ def view_refresh_order(objects: DataFrame) -> DataFrame:
         (F.col("depth") + 1).alias("wave"),
         F.col("depth").isNull().alias("blocked"),
     )
+
+
+def _totals() -> list[Column]:
+    sums = [F.sum(name).alias(name) for name in ("objects", "views", "bytes")]
+    return [*sums, F.max("height").alias("height")]
+
+
+def _fold_leaves(nodes: DataFrame) -> DataFrame:
+    """Add the figures of each dependent that needs one object and is needed by none to that one."""
+    needed = nodes.select(F.explode("needs").alias("node"), F.lit(True).alias("needed")).distinct()
+    is_leaf = F.isnull("needed") & ~F.col("is_table") & (F.array_size("needs") == 1)
+    folded = {"node": F.get("needs", 0), "needs": F.lit(None), "height": F.col("height") + 1}
+    parts = update_where(nodes.join(needed, "node", "left"), is_leaf, folded).groupBy("node")
+    own = F.max("needs").alias("needs"), F.bool_or("is_table").alias("is_table")
+    return stage(parts.agg(*own, *_totals()))
+
+
+def _with_shared_root(tables: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add the ``root`` whose walk serves a table: the first with the same direct dependents.
+
+    A table that needs something may lie on a cycle, and so walks by itself.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "target")) for half in (0, 1))
+    dependents = edges.groupBy(F.col("source").alias("node")).agg(F.array(*halves).alias("digest"))
+    alone = F.when(F.isnotnull("needs"), F.col("node"))
+    alike = tables.join(dependents, "node", "left").withColumn("alike", F.struct("digest", alone))
+    roots = alike.groupBy("alike").agg(F.min("node").alias("root"))
+    return lookup(alike, roots, "alike", spread_by="node").select(*tables.columns, "root")

@@ -11,6 +11,8 @@ from tillbook.operators.joins import lookup
 from tillbook.operators.per_column import count_distinct
 from tillbook.sources.schema import Field, TableSpec
 
+_KEY_KINDS = ("primary_key", "unique")
+
 
 class ConstraintError(ValueError):
     """Rows break their table's declaration and were not committed."""
@@ -59,24 +61,16 @@ def constraint_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     Keys count the rows beyond the first for each value. Nulls never collide, but a null primary
     key is a violation in itself.
     """
-    # For keys these count all rows concerned; their distinct values are subtracted below.
-    rules = [("primary_key", spec.key, F.lit(True))]
-    for field in spec.fields:
-        if field.unique:
-            rules.append(("unique", field.name, F.isnotnull(field.name)))
-        if field.required:
-            rules.append(("not_null", field.name, F.isnull(field.name)))
-        if field.max_length:
-            rules.append(("max_length", field.name, F.length(field.name) > field.max_length))
     counts = [
-        F.struct(F.lit(kind), F.lit(column), F.count_if(test)) for kind, column, test in rules
+        F.struct(F.lit(kind), F.lit(column), F.count_if(test))
+        for kind, column, test in _rules(spec)
     ]
     counted = rows.agg(F.array(*counts).alias("rules")).select(
         F.inline("rules").alias("constraint_type", "column_name", "rows")
     )
 
     keys = rows.select(spec.key, *(field.name for field in spec.fields if field.unique))
-    is_key = F.col("constraint_type").isin("primary_key", "unique")
+    is_key = F.col("constraint_type").isin(*_KEY_KINDS)
     allowed = F.coalesce(F.when(is_key, F.col("distinct_count")), F.lit(0))
     return counted.join(count_distinct({spec.name: keys}), "column_name", "left").select(
         "constraint_type", "column_name", (F.col("rows") - allowed).alias("violations")
@@ -85,7 +79,14 @@ def constraint_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def require_valid(rows: DataFrame, spec: TableSpec) -> None:
     """Raise ``ConstraintError``, naming each broken rule, unless the rows satisfy them all."""
-    broken = constraint_violations(rows, spec).where("violations > 0").collect()
+    rules = _rules(spec)
+    counts = rows.agg(
+        *(
+            F.count_if(test) - (F.countDistinct(column) if kind in _KEY_KINDS else 0)
+            for kind, column, test in rules
+        )
+    ).first()
+    broken = [(kind, column, count) for (kind, column, _), count in zip(rules, counts) if count]
     if broken:
         details = ", ".join(
             f"{kind} on {column} ({count})" for kind, column, count in sorted(broken)
@@ -96,3 +97,16 @@ def require_valid(rows: DataFrame, spec: TableSpec) -> None:
 def require_unique_key(rows: DataFrame, spec: TableSpec) -> None:
     """Raise ``ConstraintError`` if a primary key occurs twice."""
     require_valid(rows.dropna(subset=spec.key), TableSpec(spec.name, spec.fields[:1]))
+
+
+def _rules(spec: TableSpec) -> list[tuple[str, str, Column]]:
+    """Kind, column and the rows to count. For a key, its distinct values are then subtracted."""
+    rules = [("primary_key", spec.key, F.lit(True))]
+    for field in spec.fields:
+        if field.unique:
+            rules.append(("unique", field.name, F.isnotnull(field.name)))
+        if field.required:
+            rules.append(("not_null", field.name, F.isnull(field.name)))
+        if field.max_length:
+            rules.append(("max_length", field.name, F.length(field.name) > field.max_length))
+    return rules

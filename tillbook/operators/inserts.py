@@ -52,11 +52,11 @@ def append_rows(
     Unless the caller has ``screened`` them already, the table is checked with the new rows in it
     before anything is written, and one violation refuses them all.
     """
-    start = warehouse.next_id(spec)
-    numbered = assign_ids(rows, spec, order_by, start)
+    start, count = warehouse.next_id(spec), rows.count()
+    numbered = number_rows(rows, spec.key, order_by=order_by, start=start, row_count=count)
     complete = apply_defaults(numbered, spec, now).select(spec.columns)
     if not screened:
         require_valid(warehouse.read(spec).unionByName(complete), spec)
     stored = warehouse.append(spec, complete)
-    warehouse.keep_next_id(spec, start + stored.count())
+    warehouse.keep_next_id(spec, start + count)
     return stored

@@ -14,8 +14,6 @@ SALTS_PER_PARTITION = 4
 # made for the salts stay near 0.5% of the rows they serve, on a cluster of any size.
 ROWS_PER_SALT = 200
 SAMPLE_FRACTION = 0.01
-# Only the hottest keys are salted. Any other has under 0.1% of the rows and is joined plainly.
-MAX_SALTED_KEYS = 1_024
 
 
 def lookup(
@@ -90,7 +88,10 @@ def _salted_join(left: _Side, right: _Side, keys: list[str], how: str) -> DataFr
     salts = _salts(left.rows)
 
     def salt_count(hot: frozenset[int]) -> Column:
-        return F.when(F.xxhash64(*keys).isin(sorted(hot)), salts).otherwise(1).cast("bigint")
+        # As text, tens of thousands of literals reach the JVM in one call.
+        listed = ", ".join(f"{value}L" for value in sorted(hot)) or "NULL"
+        is_hot = F.expr(f"xxhash64(`{'`, `'.join(keys)}`) IN ({listed})")
+        return F.when(is_hot, salts).otherwise(1).cast("bigint")
 
     def salted(own: _Side, other: _Side) -> DataFrame:
         salt = F.pmod(F.xxhash64(F.lit(0), *_names(own.spread_by)), salt_count(own.hot))
@@ -116,6 +117,10 @@ def _is_small(rows: DataFrame) -> bool:
 
 
 def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> frozenset[int]:
+    """Every key that would crowd a partition, on a cluster of any size.
+
+    Beyond as many of the hottest keys as there are salts, none can have a salt's share of the rows.
+    """
     counts = rows.sample(SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
     hot = counts.where(F.col("count") >= _salts(rows) * ROWS_PER_SALT * SAMPLE_FRACTION)
-    return frozenset(row["hash"] for row in hot.orderBy(F.desc("count")).take(MAX_SALTED_KEYS))
+    return frozenset(row["hash"] for row in hot.orderBy(F.desc("count")).take(_salts(rows)))

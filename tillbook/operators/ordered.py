@@ -42,13 +42,15 @@ def running(
     order_by: Sequence[Column | str],
     group_by: Sequence[str] = (),
     following: Mapping[str, Column] | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add totals over each row's predecessors in its group, and values of the row that follows.
 
-    The order is ascending with nulls first, and must leave no ties within a group.
+    The order is ascending with nulls first, and must leave no ties within a group. A known
+    ``row_count`` saves counting.
     """
     following = following or {}
-    sliced = _sliced(rows, group_by, order_by)
+    sliced = _sliced(rows, group_by, order_by, row_count)
     window = Window.partitionBy(*group_by, "_slice").orderBy(*order_by)
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     local = {name: _AGGREGATE[kind](value).over(earlier) for name, (kind, value) in totals.items()}
@@ -101,11 +103,11 @@ def number_rows(
     order_by: Sequence[Column | str],
     group_by: Sequence[str] = (),
     start: int = 1,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add a 64-bit column that numbers each group's rows from ``start``, without gaps."""
-    counted = running(
-        rows, {"_before": Total("sum", F.lit(1))}, order_by=order_by, group_by=group_by
-    )
+    before = {"_before": Total("sum", F.lit(1))}
+    counted = running(rows, before, order_by=order_by, group_by=group_by, row_count=row_count)
     return counted.withColumn(name, F.coalesce("_before", F.lit(0)) + start).drop("_before")
 
 
@@ -127,7 +129,10 @@ def later_than(rows: DataFrame, earlier: DataFrame, key: str, order_by: Sequence
 
 
 def _sliced(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str]
+    rows: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[Column | str],
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add each row's ``_place`` in the order, and its ``_slice`` if its group is cut.
 
@@ -137,7 +142,7 @@ def _sliced(
     place = F.struct(*(part.alias(f"p{index}") for index, part in enumerate(parts)))
     group_hash = F.xxhash64(F.lit(0), *group_by)
     placed = rows.withColumn("_place", place)
-    cuts, cut_count, cut_groups = _sample_cuts(placed, group_hash)
+    cuts, cut_count, cut_groups = _sample_cuts(placed, group_hash, row_count or rows.count())
 
     def advance(below: Column, step: Column) -> Column:
         passed = F.get(cuts, below + step - 1) < F.col("_place")
@@ -152,13 +157,15 @@ def _sliced(
     return placed.withColumns({"_is_cut": is_cut, "_slice": F.when(is_cut, binary_search)})
 
 
-def _sample_cuts(placed: DataFrame, group_hash: Column) -> tuple[Column, int, list[int]]:
+def _sample_cuts(
+    placed: DataFrame, group_hash: Column, row_count: int
+) -> tuple[Column, int, list[int]]:
     """Evenly spaced places as a sorted literal array, their number, and the large groups' hashes.
 
     A group counts as large from its second cut on. The others fit in a task as they are.
     """
     slices = min(SLICES_PER_PARTITION * shuffle_partitions(placed.sparkSession), MAX_SLICES)
-    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(placed.count(), 1))
+    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(row_count, 1))
     point = F.struct("_place", group_hash.alias("group"))
     cuts = F.filter(
         F.sort_array(F.collect_list(point)), lambda _, index: index % SAMPLES_PER_SLICE == 0

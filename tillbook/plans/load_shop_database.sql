@@ -10,7 +10,8 @@ fates AS (
     SELECT 'customers' AS table_name,
            length(customer_name) > 255 OR length(email) > 255 OR length(phone) > 50
                OR length(city) > 100 OR length(state) > 50 OR length(zip_code) > 20
-               OR length(country) > 100 AS rejected,
+               OR length(country) > 100
+               OR customer_id > min(customer_id) OVER (PARTITION BY email) AS rejected,
            length(customer_name) >= 4 AND ends_with(customer_name, 'dup') AS purged,
            NULL::DECIMAL(10, 2) AS amount
     FROM shop_customers

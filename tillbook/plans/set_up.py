@@ -23,6 +23,7 @@ from tillbook.plans.reporting_layer import sql_objects
 from tillbook.quality.jobs import store_column_stats
 from tillbook.sources import catalog
 from tillbook.sources.columns import require_columns
+from tillbook.sources.draft import Draft
 from tillbook.sources.quarantine import quarantine_of
 from tillbook.sources.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES
 from tillbook.sources.scratch import scratch_scope
@@ -44,8 +45,8 @@ def build_shop(
 ) -> DataFrame:
     """Create a synthetic shop of the given sizes. Returns a line per table, as read back.
 
-    The generated tables go through the seven bulk updates, are checked against their constraints
-    at every step and profiled, and ``customer_report`` becomes callable from SQL.
+    The generated tables go through the seven bulk updates. Each is then checked against its
+    constraints, written once and profiled, and ``customer_report`` becomes callable from SQL.
     """
     warehouse, generator = open_target(spark, None, target), Generator(spark, seed, today, now)
     generated = {
@@ -55,14 +56,17 @@ def build_shop(
         ORDER_ITEMS: (order_items, generator.order_items(order_items, orders, products)),
     }
     with scratch_scope(), warehouse.transaction():
-        _declare_afresh(warehouse)
+        draft = Draft()
         for spec, (size, rows) in generated.items():
-            require_valid(rows, spec)
-            warehouse.append(spec, rows)
-            warehouse.keep_next_id(spec, size + 1)
+            draft.replace(spec, rows)
+            draft.keep_next_id(spec, size + 1)
         for step in maintenance_steps(now):
-            step.apply(warehouse)
-            require_valid(warehouse.read(step.table), step.table)
+            step.apply(draft)
+        _declare_afresh(warehouse)
+        for spec in SHOP_TABLES:
+            require_valid(draft.read(spec), spec)
+            warehouse.replace(spec, draft.read(spec))
+            warehouse.keep_next_id(spec, draft.next_id(spec))
         store_column_stats(warehouse)
     catalog.publish(warehouse, sql_objects(today, "customer_report"), database=database)
 
@@ -110,8 +114,7 @@ def load_shop_database(spark: SparkSession, source: str, target: str | None = No
             require_columns(raw, spec)
             rows = raw.read(spec)
             require_unique_key(rows, spec)
-            # Accounts that share an email both load: dropping one would orphan its orders.
-            screened = with_outcome(rows, spec, first_wins=["sku"] if spec is PRODUCTS else [])
+            screened = with_outcome(rows, spec, [field.name for field in spec.fields if field.unique])
             bad = screened.where(F.col("outcome").isNotNull())
             rejected[spec] = warehouse.replace(quarantine_of(spec), bad)
             accepted[spec] = screened.where(F.col("outcome").isNull()).drop("outcome")
