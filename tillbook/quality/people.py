@@ -168,12 +168,15 @@ def _spellings(texts: DataFrame) -> DataFrame:
     one_text = Window.partitionBy("node", "rule", "form")
     so_far = one_text.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Leaving out the added last character gives the text itself.
-    characters = F.split(F.concat("text", F.lit("$")), "")
+    # Leaving out the added null, which has no term, gives the text itself.
+    characters = F.array_append(F.split("text", ""), F.lit(None).cast("string"))
     each = texts.repartition("node").select(
         "node", "rule", "block", "form", F.posexplode(characters).alias("place", "character")
     )
-    staying, moving = (F.xxhash64("character", F.col("place") - shift) for shift in (0, 1))
+    staying, moving = (
+        F.when(F.isnull("character"), 0).otherwise(F.xxhash64("character", F.col("place") - shift))
+        for shift in (0, 1)
+    )
     before = F.bit_xor(staying).over(so_far).bitwiseXOR(staying)
     after = F.bit_xor(moving).over(whole).bitwiseXOR(F.bit_xor(moving).over(so_far))
     return each.select("node", "rule", "block", before.bitwiseXOR(after).alias("spelling"))
