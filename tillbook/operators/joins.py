@@ -1,7 +1,8 @@
 """Joins that do not pile a hot key onto one task."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from math import ceil, log2
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tillbook.session import shuffle_partitions
 
+# A hot key is cut into salts of which so many fill a partition, but none much smaller than so many
+# rows. So the copies made for the salts stay under 1% of the rows they serve, on any cluster.
 SALTS_PER_PARTITION = 4
-# A key is hot if a sample suggests that it would give every salt this many rows. So the copies
-# made for the salts stay near 0.5% of the rows they serve, on a cluster of any size.
 ROWS_PER_SALT = 200
 SAMPLE_FRACTION = 0.01
 
@@ -39,7 +40,7 @@ def lookup(
     keys = _names(on)
     if _is_small(dimension) or _is_small(facts):
         return facts.join(dimension, keys, how)
-    hot = _hot_key_hashes(facts if keys_like is None else keys_like, keys)
+    hot = _hot_key_salts(facts if keys_like is None else keys_like, keys)
     return _salted_join(_Side(facts, hot, spread_by), _Side(dimension), keys, how)
 
 
@@ -52,8 +53,8 @@ def join_many(
     """
     if _is_small(left) or _is_small(right):
         return left.join(right, on)
-    hot_left = _hot_key_hashes(left, [on])
-    hot_right = _hot_key_hashes(right, [on]) - hot_left
+    hot_left = _hot_key_salts(left, [on])
+    hot_right = {key: n for key, n in _hot_key_salts(right, [on]).items() if key not in hot_left}
     sides = _Side(left, hot_left, spread_by[0]), _Side(right, hot_right, spread_by[1])
     return _salted_join(*sides, [on], "inner")
 
@@ -75,7 +76,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 class _Side(NamedTuple):
     rows: DataFrame
-    hot: frozenset[int] = frozenset()
+    hot: Mapping[int, int] = {}
     spread_by: str | Sequence[str] = ()
 
 
@@ -85,13 +86,15 @@ def _salted_join(left: _Side, right: _Side, keys: list[str], how: str) -> DataFr
         return left.rows.join(right.rows, keys, how)
     if left.rows.select(keys).dtypes != right.rows.select(keys).dtypes:
         raise TypeError(f"The join keys {keys} must have the same types on both sides.")
-    salts = _salts(left.rows)
+    key_hash = f"xxhash64(`{'`, `'.join(keys)}`)"
 
-    def salt_count(hot: frozenset[int]) -> Column:
-        # As text, tens of thousands of literals reach the JVM in one call.
-        listed = ", ".join(f"{value}L" for value in sorted(hot)) or "NULL"
-        is_hot = F.expr(f"xxhash64(`{'`, `'.join(keys)}`) IN ({listed})")
-        return F.when(is_hot, salts).otherwise(1).cast("bigint")
+    def salt_count(hot: Mapping[int, int]) -> Column:
+        count = F.lit(1)
+        for salts in set(hot.values()):
+            # As text, tens of thousands of literals reach the JVM in one call.
+            listed = ", ".join(f"{key}L" for key in hot if hot[key] == salts)
+            count = F.when(F.expr(f"{key_hash} IN ({listed})"), salts).otherwise(count)
+        return count.cast("bigint")
 
     def salted(own: _Side, other: _Side) -> DataFrame:
         salt = F.pmod(F.xxhash64(F.lit(0), *_names(own.spread_by)), salt_count(own.hot))
@@ -101,10 +104,6 @@ def _salted_join(left: _Side, right: _Side, keys: list[str], how: str) -> DataFr
     return salted(left, right).join(salted(right, left), [*keys, "_salt"], how).drop("_salt")
 
 
-def _salts(rows: DataFrame) -> int:
-    return SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-
-
 def _names(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 
@@ -116,11 +115,15 @@ def _is_small(rows: DataFrame) -> bool:
     return estimate <= session.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> frozenset[int]:
-    """Every key that would crowd a partition, on a cluster of any size.
+def _hot_key_salts(rows: DataFrame, keys: list[str]) -> dict[int, int]:
+    """The hash of every key with half a partition's share of the rows, and its number of salts.
 
-    Beyond as many of the hottest keys as there are salts, none can have a salt's share of the rows.
+    So there are at most twice as many as partitions, and no other key can crowd one.
     """
-    counts = rows.sample(SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
-    hot = counts.where(F.col("count") >= _salts(rows) * ROWS_PER_SALT * SAMPLE_FRACTION)
-    return frozenset(row["hash"] for row in hot.orderBy(F.desc("count")).take(_salts(rows)))
+    partitions = shuffle_partitions(rows.sparkSession)
+    sample = rows.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("hash"))
+    counts = sample.rollup("hash").count().orderBy(F.desc("count")).take(2 * partitions + 1)
+    sizes = {key: count / SAMPLE_FRACTION for key, count in counts}
+    per_salt = max(ROWS_PER_SALT, sizes.pop(None, 0) / partitions / SALTS_PER_PARTITION)
+    # Powers of two keep the expression that picks a key's number short.
+    return {key: 2 ** ceil(log2(size / per_salt)) for key, size in sizes.items() if size > 2 * per_salt}
