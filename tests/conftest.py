@@ -68,5 +68,6 @@ def as_if_large(spark, monkeypatch):
     """Take the paths meant for large tables: nothing is broadcast, and repeated keys are salted."""
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3 / 32)
+    monkeypatch.setattr(joins, "_is_within", lambda rows, setting: False)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -23,6 +23,7 @@ from tillbook.sources.warehouse import Warehouse
 NOW = datetime(2024, 3, 31, 8)
 FIXED_PARTITIONS = {
     "spark.sql.adaptive.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "16",
 }

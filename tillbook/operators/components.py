@@ -10,6 +10,7 @@ from tillbook.sources.scratch import stage
 
 # The later passes are tiny, and would otherwise start as many tasks as the first.
 LINKS_PER_TASK = 250_000
+_ORDERED_PASSES = 2
 
 
 def link_by_key(members: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,9 +39,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, most_tasks = stage(_without_repeats(links)), 1
     while tasks := -(-links.count() // LINKS_PER_TASK):
         links, most_tasks = links.coalesce(tasks), max(most_tasks, tasks)
-        merges.append(stage(_merge_targets(links, seed=len(merges)).coalesce(tasks)))
-        contracted = _without_repeats(_rename(_rename(links, merges[-1]), merges[-1]))
-        links = stage(contracted.coalesce(tasks))
+        merges.append(_stage_on(tasks, _merge_targets(links, seed=len(merges))))
+        links = _stage_on(tasks, _without_repeats(_renamed(links, merges[-1])))
 
     roots = merges.pop() if merges else links.withColumnRenamed("other", "target")
     for earlier in reversed(merges):
@@ -48,30 +48,40 @@ def connected_components(links: DataFrame) -> DataFrame:
         followed = lookup(earlier, later, "target", "left", spread_by="node")
         roots = followed.select("node", F.coalesce("root", "target").alias("target"))
 
-    roots = stage(roots.coalesce(most_tasks))
+    roots = _stage_on(most_tasks, roots)
     groups = roots.groupBy("target").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
     return lookup(roots, groups, "target", spread_by="node").drop("target")
 
 
+def _stage_on(tasks: int, rows: DataFrame) -> DataFrame:
+    return stage(rows.coalesce(tasks)).coalesce(tasks)
+
+
 def _without_repeats(links: DataFrame) -> DataFrame:
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
     return links.where(F.col("node") != F.col("other")).select(*ends).distinct()
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``target``: itself or the neighbour with the lowest hash."""
+    """Each node's ``target``: itself or the neighbour with the lowest hash.
+
+    The first passes go by the nodes themselves, which finishes every star around its least node.
+    """
 
     def priority(column: str):
-        return F.xxhash64(F.lit(seed), column)
+        return F.col(column) if seed < _ORDERED_PASSES else F.xxhash64(F.lit(seed), column)
 
     lower = F.when(priority("node") < priority("other"), F.col("node")).otherwise(F.col("other"))
     offers = links.select(F.explode(F.array("node", "other")).alias("node"), lower.alias("target"))
     return offers.groupBy("node").agg(F.min_by("target", priority("target")).alias("target"))
 
 
-def _rename(links: DataFrame, targets: DataFrame) -> DataFrame:
-    """Replace ``node`` by its target and swap the ends, so that a second call does the other."""
-    joined = lookup(links, targets, "node", spread_by="other")
-    return joined.select(F.col("other").alias("node"), F.col("target").alias("other"))
+def _renamed(links: DataFrame, targets: DataFrame) -> DataFrame:
+    """The links with both ends replaced by their targets."""
+    joined = links
+    for end, far_end in (("node", "other"), ("other", "node")):
+        new_names = targets.toDF(end, f"new_{end}")
+        joined = lookup(joined, new_names, end, spread_by=far_end, keys_like=links)
+    return joined.selectExpr("new_node AS node", "new_other AS other")

@@ -110,16 +110,25 @@ def _names(columns: str | Sequence[str]) -> list[str]:
 
 def _is_small(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within the session's broadcast threshold."""
-    session = rows.sparkSession._jsparkSession
+    return _is_within(rows, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def _is_within(rows: DataFrame, setting: str) -> bool:
+    spark = rows.sparkSession
+    limit = spark.conf.get(setting)
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= session.sessionState().conf().autoBroadcastJoinThreshold()
+    return not limit.startswith("-") and estimate <= as_bytes(limit)
 
 
 def _hot_key_salts(rows: DataFrame, keys: list[str]) -> dict[int, int]:
     """The hash of every key with half a partition's share of the rows, and its number of salts.
 
-    So there are at most twice as many as partitions, and no other key can crowd one.
+    So there are at most twice as many as partitions, and no other key can crowd one. Rows that fit
+    one partition all together have none.
     """
+    if _is_within(rows, "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+        return {}
     partitions = shuffle_partitions(rows.sparkSession)
     sample = rows.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("hash"))
     counts = sample.rollup("hash").count().orderBy(F.desc("count")).take(2 * partitions + 1)

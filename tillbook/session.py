@@ -20,14 +20,14 @@ def build_session(
     # Recording the Python call site of every expression more than doubles plan-building time.
     builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    _set_where_unset(spark, PREFERRED_SETTINGS)
+    set_where_unset(spark, PREFERRED_SETTINGS)
     return spark
 
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, except those the session has chosen itself."""
-    applied = _set_where_unset(spark, settings)
+    applied = set_where_unset(spark, settings)
     try:
         yield
     finally:
@@ -41,7 +41,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session has not chosen itself, and return their names."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
