@@ -46,7 +46,7 @@ def test_probabilities_are_the_softmax_of_the_mean_embedding(model):
     for text, found in zip(texts, model.probabilities(pa.array(texts))):
         buckets = np.concatenate([part for _, part in model.subwords(pa.array([text]))])
         ngrams = sum(max(0, len(text) + 3 - size) for size in model.ngram_sizes)
-        assert len(buckets) == len(text.split()) + ngrams
+        assert len(buckets) == 2 * len(text.split()) - 1 + ngrams
         odds = np.exp(model.embeddings[buckets].mean(axis=0, dtype=float) @ model.output + model.bias)
         assert found == pytest.approx(odds / odds.sum(), abs=1e-4)
 

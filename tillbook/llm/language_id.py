@@ -54,14 +54,26 @@ class LanguageModel:
     spectrum: Spectrum
     languages: list[str]
     weights: np.ndarray
+    known: np.ndarray
 
     def classify(self, texts: pa.Array) -> pa.Array:
-        """The language with the highest response, and its share of all positive responses."""
-        responses = self.spectrum.presence(texts).astype(np.float32) @ self.weights
+        """The language with the highest response, and a score.
+
+        The score is that language's share of all positive responses, but no more than the share of
+        the text's n-grams that the landmarks know. So an unlearned script scores near 0.
+        """
+        present = self.spectrum.presence(texts)
+        responses = present.astype(np.float32) @ self.weights
         positive = np.maximum(responses, 0).astype(np.float64)
-        shares = positive.max(axis=1) / np.maximum(positive.sum(axis=1), np.finfo(float).tiny)
+        shares = positive.max(axis=1) / np.maximum(positive.sum(axis=1), 1)
+
+        # Some new n-grams hash to known columns, so the share that does not is scaled up.
+        bits, unknown = np.packbits(present, axis=1), np.packbits(~self.known)
+        new, total = (np.bitwise_count(some).sum(axis=1) for some in (bits & unknown, bits))
+        novelty = new / total / max(1 - self.known.mean(), np.finfo(float).eps)
+        scores = pa.array(np.clip(1 - novelty, 0, shares))
         best = pa.array(self.languages, pa.string()).take(responses.argmax(axis=1))
-        return pa.StructArray.from_arrays([best, pa.array(shares)], ["language", "score"])
+        return pa.StructArray.from_arrays([best, scores], ["language", "score"])
 
 
 def fit_language_model(
@@ -81,10 +93,11 @@ def fit_language_model(
     rows = examples.rows.withColumn("text", F.make_valid_utf8("text"))
     quota = max(1, landmarks // max(1, len(examples.labels)))
     marks = _presence_rows(rows.where(F.col("draw") <= quota), spectrum)
+    known = marks.any(axis=0)
     if not len(marks):
-        return LanguageModel(spectrum, [UNDETERMINED], np.zeros((1 << spectrum.bits, 1), "f4"))
+        return LanguageModel(spectrum, [UNDETERMINED], np.zeros((len(known), 1), "f4"), known)
 
-    used = np.flatnonzero(marks.any(axis=0))
+    used = np.flatnonzero(known)
     marks = marks[:, used]
     gram, moments, count = _normal_equations(rows, marks, used, len(examples.labels), spectrum)
     features = _unit_rows(marks, marks)
@@ -94,7 +107,7 @@ def fit_language_model(
     weights[used] = features.T @ coefficients.astype(np.float32)
     # Small whole numbers add up exactly, so a score does not depend on the rows batched with it.
     weights = np.trunc(weights * 2**24 / np.abs(weights).sum(axis=0).max())
-    return LanguageModel(spectrum, examples.labels, weights.astype(np.float32))
+    return LanguageModel(spectrum, examples.labels, weights.astype(np.float32), known)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -122,7 +135,7 @@ def keep_languages(
     docs: DataFrame,
     model: LanguageModel,
     wanted: Collection[str] | None = None,
-    min_score: float = 0.5,
+    min_score: float = 0.4,
 ) -> DataFrame:
     """The rows, unchanged, whose text is clearly in a wanted language; by default any learned one.
 

@@ -1,6 +1,6 @@
 """A text classifier on learned subword embeddings, used to score the quality of documents.
 
-Words and character n-grams are hashed to rows of an embedding table. A document is the mean of its
+Word and character n-grams are hashed to rows of an embedding table. A document is the mean of its
 rows, and a softmax layer turns that into class probabilities (Joulin, Grave, Bojanowski and
 Mikolov, "Bag of tricks for efficient text classification", 2017). Both are learned by stochastic
 gradient descent: in each epoch tasks train on shards of the sample, and their models are averaged.
@@ -26,8 +26,8 @@ class Training:
     bucket_bits: int = 17
     dimensions: int = 8
     ngram_sizes: range = range(3, 6)
-    epochs: int = 5
-    learning_rate: float = 0.2
+    epochs: int = 6
+    learning_rate: float = 0.5
     # Examples of each label that one task trains on in an epoch.
     shard_size: int = 1_000
     seed: int = 42
@@ -44,10 +44,15 @@ class SubwordModel:
     bias: np.ndarray
 
     def subwords(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For every word and character n-gram, in several parts: its text's row and its bucket."""
+        """For each word, word pair and character n-gram, in parts: its text's row and its bucket.
+
+        A pair hashes to the difference of its words, so all doubled words share one embedding.
+        """
         bits = len(self.embeddings).bit_length() - 1
         rows, hashes = word_hashes(texts)
         yield rows, (hashes >> (64 - bits)).astype(np.uint32)
+        paired = rows[1:] == rows[:-1]
+        yield rows[1:][paired], (np.diff(hashes)[paired] >> (64 - bits)).astype(np.uint32)
         for rows, hashes in ngram_hashes(texts, self.ngram_sizes):
             yield rows, hashes >> (32 - bits)
 
