@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.robust_distances import chi_square_quantile, robust_distances
+from tillbook.llm.robust_distances import robust_distances
 from tillbook.llm.text_statistics import text_statistics
 from tillbook.sources.scratch import stage
 
@@ -24,14 +24,14 @@ def judge_documents(
     docs: DataFrame,
     group_by: Sequence[str] = ("lang", "source"),
     support: float = 0.6,
-    quantile: float = 0.9999,
+    max_distance: float = 13.0,
 ) -> DataFrame:
     """Return ``doc_id``, the counts of ``text_statistics`` and a verdict for every row.
 
     ``base_failed`` marks texts that are too short or too repetitive, which null and empty ones are.
-    They take no part in the estimates. The others get their squared Mahalanobis ``distance`` from
-    their group's robust estimate, and are ``kept`` up to the given quantile of the distances that
-    normally distributed statistics would have.
+    They take no part in the estimates. The others get their Mahalanobis ``distance`` from their
+    group's robust estimate, and are ``kept`` up to ``max_distance``. The default lies far beyond
+    the normal distribution's tail, because the statistics of short texts scatter that widely.
 
     A null language or source is a group like any other, and a group's only document is kept. Every
     row is judged and counts once, whatever its id; equal texts of a group get equal verdicts.
@@ -45,23 +45,24 @@ def judge_documents(
     points = counted.where(~F.col("base_failed")).withColumns(
         {"id": F.col("doc_id")} | {f"x{axis}": value for axis, value in enumerate(coordinates)}
     )
-    measured = robust_distances(points, floors, support).select(*counted.columns, "distance")
+    measured = robust_distances(points, floors, support)
+    measured = measured.select(*counted.columns, F.sqrt("distance").alias("distance"))
     everything = measured.unionByName(counted.where("base_failed"), allowMissingColumns=True)
-    near = F.col("distance") <= chi_square_quantile(quantile, len(floors))
+    near = F.col("distance") <= max_distance
     return everything.drop("group").withColumn("kept", F.coalesce(near, F.lit(False)))
 
 
 def _coordinates() -> list[tuple[Column, float]]:
-    """The statistics, transformed towards normality, each with the spread that never matters."""
+    """The statistics, transformed towards normality, each with the least spread to assume."""
 
     def share(part: str, whole: str, padding: int) -> Column:
         return F.asin(F.sqrt(F.col(part) / (F.col(whole) + padding)))
 
     return [
-        (F.log(F.try_divide("word_chars", "n_words")), 0.12),
-        (share("n_symbols", "word_chars", _PADDING_CHARS), 0.04),
-        (share("n_upper", "word_chars", _PADDING_CHARS), 0.07),
-        (share("n_non_letters", "word_chars", _PADDING_CHARS), 0.08),
-        (share("n_dup_lines", "n_words", _PADDING_WORDS), 0.05),
-        (share("n_repeat_words", "n_words", _PADDING_WORDS), 0.15),
+        (F.log(F.try_divide("word_chars", "n_words")), 0.04),
+        (share("n_symbols", "word_chars", _PADDING_CHARS), 0.015),
+        (share("n_upper", "word_chars", _PADDING_CHARS), 0.02),
+        (share("n_non_letters", "word_chars", _PADDING_CHARS), 0.03),
+        (share("n_dup_lines", "n_words", _PADDING_WORDS), 0.02),
+        (share("n_repeat_words", "n_words", _PADDING_WORDS), 0.06),
     ]
