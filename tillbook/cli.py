@@ -5,7 +5,7 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
@@ -18,13 +18,14 @@ _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 _CLOCK = {"today": date.today, "now": datetime.now}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser made from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="tillbook", description="Run one of the shop's jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("%", "%%").replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command.set_defaults(function=job)
         _add_options(command, job)
         command.add_argument("--output", help="a new folder for the result, instead of showing it")
         command.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
@@ -34,7 +35,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the chosen job, deliver its result and clear away its scratch folders."""
-    job = JOBS[options.job]
+    job = options.function
     with scratch_scope():
         result = job(spark, **_arguments(job, options))
         if options.output:
@@ -43,8 +44,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
             result.show(options.show, truncate=80)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
     spark = build_session(f"tillbook {options.job}")

@@ -29,7 +29,8 @@ JOB_MODULES = (
 )
 
 
-def _jobs_in(module_name: str) -> dict[str, Callable[..., DataFrame]]:
+def jobs_in(module_name: str) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that a module defines."""
     return {
         name: member
         for name, member in vars(import_module(module_name)).items()
@@ -41,4 +42,4 @@ def _jobs_in(module_name: str) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-JOBS = {name: job for module in JOB_MODULES for name, job in _jobs_in(f"tillbook.{module}").items()}
+JOBS = {name: job for module in JOB_MODULES for name, job in jobs_in(f"tillbook.{module}").items()}
