@@ -74,10 +74,10 @@ def test_concentration_reaches_the_smallest_determinant_of_all_subsets(spark):
     points = np.random.default_rng(4).normal(size=(14, 3)) * np.repeat([1, 30], [9, 5])[:, None]
     best = min(np.linalg.slogdet(np.cov(np.transpose(some), bias=True))[1] for some in combinations(points, 9))
     rows = small_frame(spark, [(i, 0, *row) for i, row in enumerate(points.tolist())], POINTS)
-    space = robust._Space([1e-6] * 3)
-    estimates = stage(space.starting_estimates(rows))
+    space = robust._Space([1e-6] * 3, groups=1)
+    estimates = space.starting_estimates(rows)
     for _ in range(3):
-        estimates = stage(space.concentrate(rows, estimates, support=0.6))
+        estimates = space.concentrate(rows, estimates, support=0.6)
     assert min(row["log_det"] for row in records(estimates)) == pytest.approx(best)
 
 

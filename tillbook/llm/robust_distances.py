@@ -26,6 +26,7 @@ TOLERANCE = 0.01
 REWEIGHTING_QUANTILE = 0.975
 
 _SHELLS_PER_LOG = 32
+_GROUPS_PER_TASK = 500
 _CORE_SHARE, _CORE_STEPS = 0.2, 3
 _IQR_IN_DEVIATIONS = 1.349
 
@@ -40,15 +41,14 @@ def robust_distances(points: DataFrame, floors: Sequence[float], support: float
     """
     if not 0.5 <= support < 1 or min(floors) <= 0:
         raise ValueError("The support must be from 0.5 to under 1, and the floors positive.")
-    space = _Space(floors)
-    estimates = stage(space.starting_estimates(points))
+    space = _Space(floors, groups=points.select("group").distinct().count())
+    estimates = space.starting_estimates(points)
     for _ in range(MAX_STEPS):
-        estimates = stage(space.concentrate(points, estimates, support))
+        estimates = space.concentrate(points, estimates, support)
         if estimates.where(f"earlier_log_det - log_det > {TOLERANCE}").isEmpty():
             break
     lowest = "row_number() OVER (PARTITION BY group ORDER BY log_det, start) = 1 AS lowest"
-    best = stage(estimates.selectExpr("*", lowest).where("lowest"))
-    final = stage(space.reweight(points, best, support))
+    final = space.reweight(points, estimates.selectExpr("*", lowest).where("lowest"), support)
     return space.with_distances(points, final).select(*points.columns, "distance")
 
 
@@ -82,8 +82,8 @@ class _Space:
     the means ``m0``, the inverse covariance ``c0_1`` and the covariance's ``log_det``.
     """
 
-    def __init__(self, floors: Sequence[float]):
-        self._floors = floors
+    def __init__(self, floors: Sequence[float], groups: int):
+        self._floors, self._tasks = floors, groups // _GROUPS_PER_TASK + 1
         self._axes = range(len(floors))
         self._pairs = list(combinations_with_replacement(self._axes, 2))
         self._terms = {"n": "1D"} | {f"s{i}": f"x{i}" for i in self._axes}
@@ -108,9 +108,9 @@ class _Space:
             )
         )
         plain = self._moments(points.groupBy("group").agg(*self._sums), ["group", "1 AS start"])
-        core = stage(self._inverted(robust))
+        core = self._inverted(robust)
         for _ in range(_CORE_STEPS):
-            core = stage(self.concentrate(points, core, _CORE_SHARE))
+            core = self.concentrate(points, core, _CORE_SHARE)
         starts = core.drop("earlier_log_det").unionByName(self._inverted(plain))
         return starts.withColumn("log_det", F.lit(float("inf")))
 
@@ -152,7 +152,7 @@ class _Space:
         )
 
     def _inverted(self, moments: DataFrame) -> DataFrame:
-        """Add the floors to the covariance and invert it, by sweeping one pivot after the other."""
+        """Store estimates, with the floors added to the covariance and that inverted by sweeps."""
         cells = {(i, j): f"c{i}_{j}" for i, j in self._pairs}
         others = [name for name in moments.columns if name not in cells.values()]
         cell = cells | {(j, i): name for (i, j), name in cells.items()}
@@ -170,4 +170,5 @@ class _Space:
             entries = (f"{swept(i, j, k)} AS {name}" for (i, j), name in cells.items())
             matrix = matrix.selectExpr(*others, f"log_det + ln({cell[k, k]}) AS log_det", *entries)
         # Sweeping every pivot leaves the inverse with its sign reversed.
-        return matrix.selectExpr(*others, "log_det", *(f"-{name} AS {name}" for name in cells.values()))
+        inverse = (f"-{name} AS {name}" for name in cells.values())
+        return stage(matrix.selectExpr(*others, "log_det", *inverse).coalesce(self._tasks))
