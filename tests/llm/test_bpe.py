@@ -11,7 +11,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import query, records, tuples
 from tillbook.llm import bpe
 from tillbook.llm.jobs import token_digests
@@ -71,7 +71,7 @@ def test_odd_rows_and_very_long_pre_tokens_round_trip(spark, vocabulary, library
 @given(st.lists(st.text(max_size=40), min_size=1, max_size=6))
 @settings(deadline=None, derandomize=True)
 def test_any_unicode_is_encoded_as_the_library_does(vocabulary, library_encode, texts):
-    assert bpe._encode(pa.array(texts), vocabulary).to_pylist() == list(map(library_encode, texts))
+    assert bpe._Encoder(vocabulary)(pa.array(texts)).to_pylist() == list(map(library_encode, texts))
 
 
 @given(
@@ -81,10 +81,17 @@ def test_any_unicode_is_encoded_as_the_library_does(vocabulary, library_encode,
 @settings(deadline=None, max_examples=400)
 def test_ranks_in_any_order_merge_lowest_first_and_then_leftmost(tokens, texts):
     ranks = BYTES | {token.encode(): 256 + 3 * index for index, token in enumerate(tokens)}
-    found = bpe._encode(pa.array(texts), bpe.Vocabulary(ranks)).to_pylist()
+    found = bpe._Encoder(bpe.Vocabulary(ranks))(pa.array(texts)).to_pylist()
     assert found == [one_merge_at_a_time(text.encode(), ranks) for text in texts]
 
 
+def test_remembering_and_forgetting_pre_tokens_changes_no_id(vocabulary, library_encode, monkeypatch):
+    monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", 2_000)
+    encoder, rng = bpe._Encoder(vocabulary), random.Random(2)
+    for text in (prose(rng, 80) for _ in range(10)):
+        assert encoder(pa.array([text])).to_pylist() == [library_encode(text)]
+
+
 def test_the_queue_gives_whole_buckets_in_rank_order():
     queue = RankQueue(300_000)
     queue.push(np.array([299_999, 64, -1, 4_096, 64]), np.arange(5))

@@ -6,11 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.expressions import or_empty
+from tillbook.session import set_where_unset
 
+# A batch is copied several times off the heap, so the default of 64 MB strains a small executor.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 # Characters hashed at a time. This keeps the working arrays in the CPU's cache for any text.
 _STRIDE = 1 << 16
 
@@ -24,8 +27,10 @@ def map_texts(
 ) -> Column:
     """Apply a function to whole texts, a bounded slice of rows at a time.
 
-    It gets null as an empty text, and bytes that are not UTF-8 as the replacement character.
+    It gets null as an empty text, and bytes that are not UTF-8 as the replacement character. Each
+    task has its own copy of the function. A session that sets no size for Arrow batches gets one.
     """
+    set_where_unset(SparkSession.active(), _SMALL_BATCHES)
 
     @F.arrow_udf(return_type)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -7,7 +7,7 @@ near-duplicates for web crawling", 2007). The layout affects the cost and never
 """
 
 from dataclasses import dataclass
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, starmap
 from math import comb
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tillbook.sources.scratch import stage
 
 BITS = 64
+# A table's number and its leading bits share one long, which Spark can sort by radix.
+_PREFIX_BITS = 44
 
 
 def bit_distance(first: Column, second: Column) -> Column:
@@ -57,7 +59,7 @@ class BlockTables:
             f"WHEN ((a.fingerprint ^ b.fingerprint) & {_mask(leading)}) = 0 THEN {table}"
             for table, leading in enumerate(self._leading_blocks())
         )
-        only_here = F.expr(f"a.block_table = CASE {table_of_pair} END")
+        only_here = F.expr(f"shiftright(a.bucket, {_PREFIX_BITS}) = CASE {table_of_pair} END")
         pairs = self._probe(rows, wanted & only_here, "inner")
         sides = (F.struct(*(f"{side}.{name}" for name in rows.columns)) for side in "ab")
         return pairs.select(*sides).toDF("a", "b")
@@ -87,9 +89,9 @@ class BlockTables:
 
     def _probe(self, rows: DataFrame, wanted: Column, how: str) -> DataFrame:
         """Join all tables to themselves on their leading bits, as sides ``a`` and ``b``."""
-        prefixes = ", ".join(map(_prefix, self._leading_blocks()))
-        tables = rows.selectExpr("*", f"posexplode(array({prefixes})) AS (block_table, prefix)")
-        together = F.expr("a.prefix = b.prefix AND a.block_table = b.block_table")
+        buckets = ", ".join(starmap(_bucket, enumerate(self._leading_blocks())))
+        tables = rows.selectExpr("*", f"explode(array({buckets})) AS bucket")
+        together = F.col("a.bucket") == F.col("b.bucket")
         near = bit_distance(F.col("a.fingerprint"), F.col("b.fingerprint")) <= self.radius
         # Spark's size estimate ignores the explosion, so it must not decide on a broadcast.
         return tables.alias("a").join(tables.hint("merge").alias("b"), together & near & wanted, how)
@@ -100,10 +102,10 @@ def _mask(blocks: tuple[tuple[int, int], ...]) -> str:
     return f"{int.from_bytes(bits.to_bytes(8), signed=True)}L"
 
 
-def _prefix(blocks: tuple[tuple[int, int], ...]) -> str:
-    """SQL for the leading bits of a fingerprint whose given blocks are moved to the front."""
+def _bucket(table: int, blocks: tuple[tuple[int, int], ...]) -> str:
+    """SQL for a table's number and the leading bits of a fingerprint as permuted for it."""
     prefix = "0L"
     for low, high in blocks:
         block = f"(shiftright(fingerprint, {low}) & {(1 << high - low) - 1}L)"
         prefix = f"(shiftleft({prefix}, {high - low}) | {block})"
-    return prefix
+    return f"{table << _PREFIX_BITS}L | ({prefix} & {(1 << _PREFIX_BITS) - 1}L)"

@@ -5,13 +5,15 @@ of the token that it would merge into, and the lowest rank goes first. Entries t
 them has made stale stay in the queue and are skipped. No step rescans a pre-token, so one of a
 million bytes costs no more per byte than a word.
 
-All distinct pre-tokens of a slice of rows share one list and one queue, and a whole bucket is
-merged at once. Nothing is shuffled.
+Many distinct pre-tokens share one list and one queue, and a whole bucket is merged at once. Nothing
+is shuffled.
 """
 
 import base64
 import os
+from collections import defaultdict
 from collections.abc import Mapping
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,11 @@ from tillbook.sources.storage import read_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# Larger slices share more pre-tokens and take more memory: about 30 bytes for each byte of text.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 5 << 20
+# A task forgets the pre-tokens it has merged once their ids take this much: some 500,000 words.
+_REMEMBERED_BYTES = 10 << 20
+# The bytes merged, or ids decoded, at a time.
+_WORKING_SIZE = 1 << 20
 _NO_MERGE = -1
 
 
@@ -42,7 +47,8 @@ class Vocabulary:
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         self.pattern = pattern
         self.size = max(ranks.values()) + 1
-        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        # The id after the last marks the slots around pre-tokens and those emptied by a merge.
+        self.byte_ids = np.array([*(ranks[bytes([n])] for n in range(256)), self.size], np.int32)
         by_rank = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array(map(by_rank.get, range(self.size)), pa.binary())
         merges = sorted(
@@ -52,10 +58,11 @@ class Vocabulary:
             if token[:cut] in ranks and token[cut:] in ranks
         )
         self._pairs, self._merged = np.array([*merges, (2**63 - 1, _NO_MERGE)]).T.copy()
+        self.byte_merges = self.merged(self.byte_ids[:, None], self.byte_ids).astype(np.int32)
 
     def merged(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
         """The rank of each pair's joined bytes, or -1 if they are no token."""
-        pairs = left << 32 | right
+        pairs = np.left_shift(left, 32, dtype=np.int64) | right
         found = self._pairs.searchsorted(pairs)
         return np.where(self._pairs[found] == pairs, self._merged[found], _NO_MERGE)
 
@@ -74,7 +81,7 @@ def read_vocabulary(
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The token ids of a whole text, without special tokens. A null or empty text has none."""
-    return map_texts(lambda texts: _encode(texts, vocabulary), "array<int>", text, _SLICE_BYTES)
+    return map_texts(_Encoder(vocabulary), "array<int>", text, _SLICE_BYTES)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -82,8 +89,7 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def decode_batch(lists: pa.Array) -> pa.Array:
-        parts = slices(pc.list_value_length(lists).fill_null(0).to_numpy(), _SLICE_BYTES)
-        return pa.concat_arrays([_decode(lists[rows], vocabulary) for rows in parts])
+        return _decode(lists, vocabulary)
 
     return decode_batch(token_ids)
 
@@ -94,9 +100,10 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Every row is encoded on its own, so null ids and repeated rows make no difference. A null or
     empty text has no tokens and decodes to no bytes.
     """
+    encoder = _Encoder(vocabulary)
 
     def round_trip(texts: pa.Array) -> pa.Array:
-        ids = _encode(texts, vocabulary)
+        ids = encoder(texts)
         return pa.StructArray.from_arrays([ids, _decode(ids, vocabulary)], ["ids", "decoded"])
 
     both = map_texts(round_trip, "struct<ids: array<int>, decoded: binary>", "text", _SLICE_BYTES)
@@ -108,16 +115,36 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return unpacked(docs.select(F.struct("*").alias("row"), both.alias("both")), outputs)
 
 
-def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
-    split = regex.compile(vocabulary.pattern).findall
-    by_text = [pa.array(split(text), pa.string()) for text in texts.to_pylist()]
-    pieces = pa.concat_arrays(by_text).dictionary_encode()
-    ids = _merge_pieces(pieces.dictionary, vocabulary).take(pieces.indices)
-    bounds = ids.offsets.take(offsets_of(list(map(len, by_text))))
-    return pa.ListArray.from_arrays(bounds, ids.values)
+class _Encoder:
+    """Encodes slices of texts, and remembers the ids of the pre-tokens it has seen."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+        self._numbers: dict[str, int] | None = None
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        if self._numbers is None or self._ids.nbytes > _REMEMBERED_BYTES:
+            self._numbers = defaultdict(count().__next__)
+            self._ids = pa.array([], pa.list_(pa.int32()))
+        split, number = regex.compile(self._vocabulary.pattern).findall, self._numbers.__getitem__
+        by_text = [np.fromiter(map(number, split(text.as_py())), np.int32) for text in texts]
+
+        new = pa.array(islice(self._numbers, len(self._ids), None), pa.string())
+        parts = slices(byte_lengths(new), _WORKING_SIZE)
+        merged = (_merge_pieces(new[part], self._vocabulary) for part in parts)
+        self._ids = pa.concat_arrays([self._ids, *merged])
+
+        ids = self._ids.take(np.concatenate(by_text))
+        bounds = ids.offsets.take(offsets_of(list(map(len, by_text))))
+        return pa.ListArray.from_arrays(bounds, ids.values)
 
 
 def _decode(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    parts = slices(pc.list_value_length(lists).fill_null(0).to_numpy(), _WORKING_SIZE)
+    return pa.concat_arrays([_join_tokens(lists[rows], vocabulary) for rows in parts])
+
+
+def _join_tokens(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
     ids = lists.flatten()
     known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, vocabulary.size))
     tokens = vocabulary.tokens.take(pc.if_else(known, ids, None))
@@ -127,12 +154,11 @@ def _decode(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
 
 def _merge_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The ids of each pre-token: its lowest-ranked pair merges first, the leftmost among equals."""
-    # The id after the last marks the slots around pre-tokens and those emptied by a merge.
     vacant, bounds = vocabulary.size, offsets_of(byte_lengths(pieces))
-    tokens = np.insert(vocabulary.byte_ids[flat_bytes(pieces)], bounds, vacant)
-    slots = np.arange(len(tokens))
+    content = np.insert(flat_bytes(pieces).astype(np.int16), bounds, 256)
+    tokens, slots = vocabulary.byte_ids[content], np.arange(len(content), dtype=np.int32)
     preceding, following = slots - 1, slots + 1
-    waiting = vocabulary.merged(tokens, np.roll(tokens, -1))
+    waiting = vocabulary.byte_merges[content, np.roll(content, -1)]
     queue = RankQueue(vocabulary.size)
     queue.push(waiting, slots)
 
@@ -144,8 +170,8 @@ def _merge_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
         left = _without_overlaps(live[opens_run(live)], following)
         if len(left) > 1:
             neighbours = tokens[preceding[left]], tokens[following[following[left]]]
-            if (count := _safe_at_once(vocabulary, rank, *neighbours)) < len(left):
-                left = left[:count]
+            if (safe := _safe_at_once(vocabulary, rank, *neighbours)) < len(left):
+                left = left[:safe]
                 queue.push(waiting[live], live)
         right = following[left]
         tokens[left], tokens[right], waiting[right] = rank, vacant, _NO_MERGE

@@ -18,8 +18,8 @@ def allowed_edits(first_length: Column, second_length: Column, similarity: float
 def is_similar(first: Column, second: Column, similarity: float) -> Column:
     """Whether the Levenshtein distance of two whole strings is within ``allowed_edits``.
 
-    That distance costs the square of the length. So what the strings share at both ends, which
-    cannot affect it, is cut off, and it is computed only if a cheap upper bound is too high.
+    That distance costs the square of the length. So it is computed only if two cheaper upper bounds
+    are too high, and without what the strings share at both ends, which cannot affect it.
     """
     allowed = allowed_edits(F.length(first), F.length(second), similarity)
 
@@ -28,7 +28,18 @@ def is_similar(first: Column, second: Column, similarity: float) -> Column:
         return (_piecewise_distance(pair) <= allowed) | exactly
 
     tails = _without_shared(F.array(first, second), F.left, F.right)
-    return let(_without_shared(tails, F.right, F.left), within_allowed)
+    middles = _without_shared(tails, F.right, F.left)
+    return (_wordwise_distance(first, second) <= allowed) | let(middles, within_allowed)
+
+
+def _wordwise_distance(first: Column, second: Column) -> Column:
+    """The edits needed if every word that differs from the one in its place is typed anew."""
+
+    def edits(one: Column, other: Column) -> Column:
+        return F.when(one == other, 0).otherwise(F.greatest(F.length(one), F.length(other)) + 1)
+
+    per_word = F.zip_with(F.split(first, " "), F.split(second, " "), edits)
+    return F.aggregate(per_word, F.lit(0), lambda total, count: total + count)
 
 
 def _piecewise_distance(pair: Column) -> Column:

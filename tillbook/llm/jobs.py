@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.llm import bpe, fingerprints, language_id, mixing, quality_classifier
 from tillbook.llm.documents import read
 from tillbook.llm.domains import DomainModel, fit_domain_model
+from tillbook.llm.expressions import let
 from tillbook.llm.line_dedup import dedup_lines
 from tillbook.llm.near_dedup import near_duplicate_groups
 from tillbook.llm.quality_rules import judge_documents
@@ -94,7 +95,9 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
 def token_digests(spark: SparkSession, source: str, rank_file: str | None = None) -> DataFrame:
     """Encode and decode every document, and give checksums of its ids and of the decoded bytes."""
     tokenized = bpe.tokenize(read(spark, source), bpe.read_vocabulary(spark, rank_file))
-    ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
+    # Going through JSON spares the JVM a string for every id.
+    listed = F.replace(F.to_json("token_ids"), F.lit(","), F.lit(" ")).cast("binary")
+    ids = let(listed, lambda in_brackets: F.substring(in_brackets, 2, F.length(in_brackets) - 2))
     return tokenized.select(
         "doc_id",
         "n_tokens",

@@ -9,6 +9,7 @@ Lines travel as hashes. Their text is fetched only for those that have a candida
 own copies, and a line that occurs a billion times is compared as one.
 """
 
+import string
 from math import log
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,9 @@ from tillbook.operators.joins import join_many, lookup
 from tillbook.sources.scratch import stage
 
 # Lines that agree in these have the same normal form.
-_FORM = ["fingerprint", "form_hash", "length"]
+_FORM = ["fingerprint", "form_hash"]
+# Anything but a space, letter or digit. Java tests listed characters much faster than categories.
+_SEPARATOR = rf"[^{string.ascii_lowercase} ](?<![\p{{L}}\p{{M}}\p{{N}}])"
 
 
 def dedup_lines(docs: DataFrame, radius: int = 3, similarity: float = 0.8) -> DataFrame:
@@ -49,12 +52,12 @@ def dedup_lines(docs: DataFrame, radius: int = 3, similarity: float = 0.8) -> Da
         "text": F.when(F.isnull("removed"), text).otherwise(let(F.split(text, "\n"), remaining)),
         "n_removed_lines": F.coalesce(F.array_size("removed"), F.lit(0)).cast("bigint"),
     }
-    return unpacked(packed(docs).join(by_document, KEY, "left"), outputs)
+    return unpacked(packed(docs).join(by_document.hint("shuffle_hash"), KEY, "left"), outputs)
 
 
 def _surplus_lines(docs: DataFrame, radius: int, similarity: float) -> DataFrame:
     """The key and ``line_no`` of every line that is not the first of its group."""
-    lines = stage(_fingerprinted_lines(docs))
+    lines = _fingerprinted_lines(docs)
     fingerprints = stage(lines.groupBy("fingerprint").count())
     tables = BlockTables.sized_for(fingerprints.count(), radius)
     near = stage(tables.spanning_pairs(fingerprints))
@@ -74,25 +77,24 @@ def _surplus_lines(docs: DataFrame, radius: int, similarity: float) -> DataFrame
     return placed.where(F.col("place") != F.col("first")).select("place.*")
 
 
-def _normal_words(line: Column) -> Column:
-    spaced = F.regexp_replace(F.lower(line), r"[^\x20\p{L}\p{M}\p{N}]", " ")
-    return F.array_remove(F.split(spaced, " "), "")
+def _pieces(line: Column) -> Column:
+    """A line's lower-case words, with an empty string between any two adjacent separators."""
+    return F.split(F.regexp_replace(F.lower(line), _SEPARATOR, " "), " ")
 
 
 def _fingerprinted_lines(docs: DataFrame) -> DataFrame:
     lines = keyed(docs, F.split("text", "\n").alias("lines"))
     lines = lines.select(*KEY, F.posexplode_outer("lines").alias("line_no", "line"))
-    lines = lines.select(*KEY, "line_no", _normal_words(F.col("line")).alias("all_words"))
-    form = F.concat_ws(" ", "all_words")
+    hashes = F.transform(_pieces(F.col("line")), lambda word: F.xxhash64(word))
+    lines = lines.withColumn("words", F.array_remove(hashes, F.xxhash64(F.lit(""))))
     described = lines.select(
         *KEY,
         "line_no",
-        # With the default seed a line of one word would hash to its own fingerprint.
-        F.xxhash64(F.lit(1), form).alias("form_hash"),
-        F.length(form).alias("length"),
-        F.array_distinct("all_words").alias("words"),
+        F.xxhash64("words").alias("form_hash"),
+        F.array_distinct("words").alias("hashes"),
     )
-    return majority_fingerprints(described, shingle_words=1).where("fingerprint != 0 OR length > 0")
+    # Before staging, Spark would push this filter down and so split each line twice.
+    return stage(majority_fingerprints(described)).where(F.col("form_hash") != F.xxhash64(F.array()))
 
 
 def _contested(forms: DataFrame) -> DataFrame:
@@ -103,15 +105,16 @@ def _contested(forms: DataFrame) -> DataFrame:
 
 def _with_text(forms: DataFrame, docs: DataFrame) -> DataFrame:
     """Fetch each form's normalised ``text`` from its first place. A document is joined once."""
-    wanted = F.collect_list(F.struct("node", "fingerprint", "length")).alias("wanted")
+    wanted = F.collect_list(F.struct("node", "fingerprint")).alias("wanted")
     by_document = forms.groupBy(*(F.col("node")[name].alias(name) for name in KEY)).agg(wanted)
 
     def fetch(lines: Column) -> Column:
         return F.transform("wanted", lambda form: form.withField("text", lines[form.node.line_no]))
 
-    joined = keyed(docs, "text").join(by_document, KEY)
+    joined = keyed(docs, "text").join(by_document.hint("shuffle_hash"), KEY)
     fetched = joined.select(F.inline(let(F.split("text", "\n"), fetch)))
-    return stage(fetched.withColumn("text", F.concat_ws(" ", _normal_words(F.col("text")))).distinct())
+    normal = fetched.withColumn("text", F.concat_ws(" ", F.array_remove(_pieces(F.col("text")), "")))
+    return stage(normal.withColumn("length", F.length("text")).distinct())
 
 
 def _link_forms(

@@ -22,7 +22,7 @@ from tillbook.llm.block_tables import BITS
 from tillbook.llm.documents import KEY, id_or_null, keyed, packed, unpacked
 from tillbook.llm.expressions import words
 from tillbook.llm.fingerprints import fingerprint_classes, name_components
-from tillbook.llm.shingle_votes import majority_fingerprints
+from tillbook.llm.shingle_votes import majority_fingerprints, shingle_hashes
 from tillbook.operators.joins import lookup, union_all
 from tillbook.session import shuffle_partitions
 from tillbook.sources.scratch import stage
@@ -84,8 +84,8 @@ def ball_links(fingerprints: DataFrame, radius: int) -> DataFrame:
 
 
 def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
-    texts = keyed(docs, "doc_id", words(_ascii_lower(F.col("text"))).alias("words"))
-    fingerprinted = stage(majority_fingerprints(texts, shingle_words))
+    hashes = shingle_hashes(words(_ascii_lower(F.col("text"))), shingle_words)
+    fingerprinted = stage(majority_fingerprints(keyed(docs, "doc_id", hashes.alias("hashes"))))
     classes = fingerprint_classes(fingerprinted.withColumn("doc_id", F.col("id")))
     components = name_components(classes, ball_links(classes, radius))
     return lookup(fingerprinted, components, "fingerprint", spread_by="id")

@@ -1,43 +1,66 @@
-"""The SimHash of word shingles, from built-in functions only."""
+"""The SimHash of equally weighted features, such as word shingles, from built-in functions only."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One 64-bit sum counts two bit positions. No text has enough words to overflow a half.
-_HALF = 32
-_BOTH_HALVES = (1 << _HALF) | 1
+from tillbook.llm.expressions import let
 
+# Votes are counted side by side within a long: first 15 hashes in sixteen counters of four bits,
+# then all of a row in two counters of 32 bits, which no text has enough words to fill.
+_GROUP = 15
+_SIXTEEN_ONES, _TWO_ONES = 0x1111_1111_1111_1111, 0x0000_0001_0000_0001
+_CARRY_BIT = 30
+_LOWEST = "shiftleft(1L, 63)"
 
-def majority_fingerprints(rows: DataFrame, shingle_words: int) -> DataFrame:
-    """Replace the array ``words`` by the ``fingerprint`` of its shingles, repeats included.
 
-    A bit is 1 if it is set in over half of the shingles' XXH64 hashes (seed 42). Fewer words than
-    a shingle has make one shingle, and no words give 0. The other columns must identify the
-    words; rows that are equal in them come out once.
+def shingle_hashes(words: Column, size: int) -> Column:
+    """The XXH64 (seed 42) of every run of so many words, joined by spaces; fewer make one run."""
 
-    The shingles are exploded and summed in one generated loop, so only a row per input row is
+    def hashes(every: Column) -> Column:
+        firsts = F.slice(every, 1, F.greatest(F.size(every) - size + 1, F.lit(1)))
+        return F.transform(
+            firsts, lambda _, index: F.xxhash64(F.concat_ws(" ", F.slice(every, index + 1, size)))
+        )
+
+    return let(words, hashes)
+
+
+def majority_fingerprints(rows: DataFrame) -> DataFrame:
+    """Replace the array ``hashes`` by a ``fingerprint``: the bits that are set in over half of them.
+
+    The other columns must identify the hashes; rows that are equal in them come out once.
+
+    The hashes are exploded and summed in one generated loop, so only a row per input row is
     shuffled. That is several times faster than folding over the array, which Spark interprets.
     """
-    keys = [name for name in rows.columns if name != "words"]
-    count = F.greatest(F.size("words") - shingle_words + 1, F.lit(1))
-    parts = [f"word{offset}" for offset in range(shingle_words)]
-    shifted = (F.slice("words", offset + 1, count) for offset in range(shingle_words))
-    shingles = rows.select(*keys, F.inline_outer(F.arrays_zip(*shifted)).alias(*parts))
-    vote = F.when(F.col(parts[0]).isNull(), 0).otherwise(F.xxhash64(F.concat_ws(" ", *parts)))
-
-    tallies = [f"sum(shiftright(vote, {bit}) & {_BOTH_HALVES}) AS ones{bit}" for bit in range(_HALF)]
+    keys = [name for name in rows.columns if name != "hashes"]
+    starts = f"sequence(1, greatest(size(hashes), 1), {_GROUP})"
+    groups = f"explode_outer(transform({starts}, start -> slice(hashes, start, {_GROUP}))) AS some"
+    members = [f"coalesce(get(some, {index}), 0L) AS hash{index}" for index in range(_GROUP)]
+
+    def narrow(bit: int) -> str:
+        votes = [f"(shiftright(hash{index}, {bit}) & {_SIXTEEN_ONES})" for index in range(_GROUP)]
+        # Counting from the lowest long lets the top counter use the sign bit without an overflow.
+        return f"(({votes[0]} ^ {_LOWEST}) + {' + '.join(votes[1:])}) ^ {_LOWEST} AS narrow{bit}"
+
+    def wide(bit: int) -> Column:
+        return F.expr(f"sum(shiftright(narrow{bit % 4}, {bit - bit % 4}) & {0xF * _TWO_ONES})")
+
     counted = (
-        shingles.select(*keys, vote.alias("vote"))
+        rows.selectExpr(*keys, groups)
+        .selectExpr(*keys, "size(some) AS votes", *members)
+        .selectExpr(*keys, "votes", *map(narrow, range(4)))
         .groupBy(*keys)
-        .agg(F.count("*").alias("votes"), *map(F.expr, tallies))
+        .agg(F.sum("votes").alias("votes"), F.array(*map(wide, range(32))).alias("counters"))
     )
-    ones = [f"(ones{bit} & {(1 << _HALF) - 1})" for bit in range(_HALF)]
-    ones += [f"shiftright(ones{bit}, {_HALF})" for bit in range(_HALF)]
-    bits = [f"shiftleft(bigint(2 * {tally} > votes), {bit})" for bit, tally in enumerate(ones)]
-    return counted.selectExpr(*keys, f"{_any_of(bits)} AS fingerprint")
+    # With this added, a counter reaches its carry bit exactly if it holds over half the votes.
+    bias = (2**_CARRY_BIT - 1 - F.shiftright("votes", 1)) * _TWO_ONES
+
+    def majority_bits(bias: Column) -> Column:
+        def append(bits: Column, counters: Column) -> Column:
+            carries = F.shiftright(counters + bias, _CARRY_BIT).bitwiseAND(_TWO_ONES)
+            return F.shiftleft(bits, 1).bitwiseOR(carries)
 
+        return F.aggregate(F.reverse("counters"), F.lit(0).cast("bigint"), append)
 
-def _any_of(bits: list[str]) -> str:
-    """A bitwise OR as a balanced tree; the analyzer needs a pass for every level."""
-    half = len(bits) // 2
-    return f"({_any_of(bits[:half])} | {_any_of(bits[half:])})" if half else bits[0]
+    return counted.select(*keys, let(bias, majority_bits).alias("fingerprint"))
