@@ -148,10 +148,11 @@ def _block(rule: MatchRule) -> Column:
 def _forms(detail: str) -> Column:
     """The ways to write a detail. A name may have the family name first, or any order.
 
-    Sorting its words is not enough, since a slip in a first letter changes their order.
+    Sorting its words is not enough, since a slip in a first letter changes their order. Other
+    details lose their spaces, so that a stray letter between two words is one slip and not two.
     """
     if detail != "name":
-        return F.array(detail)
+        return F.array(F.replace(detail, F.lit(" ")))
     words = F.col("name_words")
     turned = F.array_append(F.slice(words, 2, F.size(words)), F.get(words, 0))
     orders = words, turned, F.sort_array(words)
