@@ -234,6 +234,7 @@ def planted(tmp_path_factory) -> str:
         for index, (text, ms) in enumerate(times.items())
     ]
     tables = {
+        schema.CUSTOMERS: [{"customer_id": customer} for customer in range(-1, 200)],
         schema.PRODUCTS: [{"product_id": 1, "stock_quantity": 400}, {"product_id": 2}],
         schema.ORDERS: [order | {"order_id": key} for key, order in enumerate(orders)],
         schema.ORDER_ITEMS: lines,
