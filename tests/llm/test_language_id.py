@@ -54,7 +54,11 @@ def test_with_every_example_a_landmark_it_is_plain_kernel_ridge_regression(spark
     gram = kernels([row[1] for row in labelled]) + 1e-4 * len(labelled) * np.eye(len(labelled))
     positive = np.maximum(kernels(mixed) @ np.linalg.solve(gram, targets), 0)
     scores = model.classify(pa.array(mixed)).field("score").to_numpy()
-    assert scores == pytest.approx(positive.max(axis=1) / positive.sum(axis=1), abs=0.02)
+    learned = set().union(*(spectrum(row[1]) for row in labelled))
+    familiar = [len(ngrams & learned) / len(ngrams) for ngrams in map(spectrum, mixed)]
+    shares = positive.max(axis=1) / positive.sum(axis=1)
+    assert (shares < familiar).sum() >= 3
+    assert scores == pytest.approx(np.minimum(shares, familiar), abs=0.02)
 
 
 def test_odd_rows_get_defined_results_and_long_texts_are_read_to_the_end(spark, model):
