@@ -34,33 +34,28 @@ def majority_fingerprints(rows: DataFrame) -> DataFrame:
     shuffled. That is several times faster than folding over the array, which Spark interprets.
     """
     keys = [name for name in rows.columns if name != "hashes"]
-    starts = f"sequence(1, greatest(size(hashes), 1), {_GROUP})"
-    groups = f"explode_outer(transform({starts}, start -> slice(hashes, start, {_GROUP}))) AS some"
-    members = [f"coalesce(get(some, {index}), 0L) AS hash{index}" for index in range(_GROUP)]
+    starts = f"explode_outer(sequence(0, greatest(array_size(hashes) - 1, 0), {_GROUP})) AS start"
+    members = [f"coalesce(get(hashes, start + {at}), 0L) AS hash{at}" for at in range(_GROUP)]
 
     def narrow(bit: int) -> str:
-        votes = [f"(shiftright(hash{index}, {bit}) & {_SIXTEEN_ONES})" for index in range(_GROUP)]
+        votes = [f"(shiftright(hash{at}, {bit}) & {_SIXTEEN_ONES})" for at in range(_GROUP)]
         # Counting from the lowest long lets the top counter use the sign bit without an overflow.
         return f"(({votes[0]} ^ {_LOWEST}) + {' + '.join(votes[1:])}) ^ {_LOWEST} AS narrow{bit}"
 
     def wide(bit: int) -> Column:
-        return F.expr(f"sum(shiftright(narrow{bit % 4}, {bit - bit % 4}) & {0xF * _TWO_ONES})")
+        two_counters = f"shiftright(narrow{bit % 4}, {bit - bit % 4}) & {0xF * _TWO_ONES}"
+        return F.expr(f"sum({two_counters}) AS wide{bit}")
 
-    counted = (
-        rows.selectExpr(*keys, groups)
-        .selectExpr(*keys, "size(some) AS votes", *members)
+    def majority(bit: int) -> str:
+        return f"shiftleft(shiftright(wide{bit} + bias, {_CARRY_BIT}) & {_TWO_ONES}, {bit})"
+
+    # With this added, a counter reaches its carry bit exactly if it holds over half the votes.
+    bias = (2**_CARRY_BIT - 1 - F.shiftright(F.sum("votes"), 1)) * _TWO_ONES
+    return (
+        rows.selectExpr(*keys, "hashes", starts)
+        .selectExpr(*keys, f"least(array_size(hashes) - start, {_GROUP}) AS votes", *members)
         .selectExpr(*keys, "votes", *map(narrow, range(4)))
         .groupBy(*keys)
-        .agg(F.sum("votes").alias("votes"), F.array(*map(wide, range(32))).alias("counters"))
+        .agg(bias.alias("bias"), *map(wide, range(32)))
+        .selectExpr(*keys, f"{' | '.join(map(majority, range(32)))} AS fingerprint")
     )
-    # With this added, a counter reaches its carry bit exactly if it holds over half the votes.
-    bias = (2**_CARRY_BIT - 1 - F.shiftright("votes", 1)) * _TWO_ONES
-
-    def majority_bits(bias: Column) -> Column:
-        def append(bits: Column, counters: Column) -> Column:
-            carries = F.shiftright(counters + bias, _CARRY_BIT).bitwiseAND(_TWO_ONES)
-            return F.shiftleft(bits, 1).bitwiseOR(carries)
-
-        return F.aggregate(F.reverse("counters"), F.lit(0).cast("bigint"), append)
-
-    return counted.select(*keys, let(bias, majority_bits).alias("fingerprint"))
