@@ -95,7 +95,9 @@ def fit_mixture(docs: DataFrame, model: DomainModel, recipe: Recipe = Recipe())
 
     even_rate = min(recipe.max_rate, size / by_source.sum() if by_source.any() else 1.0)
     members = members.withColumn("rate", F.lit(float(even_rate)))
-    rates, expected = problem.solve(members, available, size * shares, size * recipe.tolerance, recipe.max_steps)
+    rates, expected = problem.solve(
+        members, available, size * shares, size * recipe.tolerance, recipe.max_steps
+    )
     figures = np.column_stack([available, size * shares, expected]).tolist()
     return Mixture(rates.drop("slot"), [Target(*part, *row) for part, row in zip(parts, figures)])
 
@@ -145,8 +147,9 @@ class _LeastSquares:
         """The expected tokens of each part."""
         weighed = members.withColumn("tokens", rate * F.col("n_rows") * F.col("n_tokens"))
         sums = [F.expr(f"sum(tokens * posteriors[{domain}])") for domain in range(self.domains)]
+        by_slot = weighed.groupBy("slot").agg(F.sum("tokens"), *sums)
         totals = np.zeros(self.parts)
-        for slot, tokens, *by_domain in sorted(weighed.groupBy("slot").agg(F.sum("tokens"), *sums).collect()):
+        for slot, tokens, *by_domain in sorted(by_slot.collect()):
             totals[slot] = tokens
             totals[: self.domains] += by_domain
         return totals
