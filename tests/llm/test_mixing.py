@@ -2,9 +2,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, runs_python, with_clashing_columns
-from tests.support import records
+from tests.support import records, tuples
 from tillbook.llm.documents import read
 from tillbook.llm.domains import domain_posteriors, fit_domain_model
 from tillbook.llm.jobs import mixing_rates
@@ -49,13 +50,34 @@ def test_expected_tokens_meet_the_domain_and_source_weights(docs, model, max_rat
     memberships = [row["posteriors"] + [row["source"] == name for name in SOURCE_WEIGHTS] for row in rows]
     expected = np.array([row["rate"] * row["n_tokens"] for row in rows]) @ memberships
     assert expected / tokens == pytest.approx([0.3, 0.4, 0.3, 0.25, 0.25, 0.5], abs=1.1e-3)
-    assert [target.expected for target in mixture.targets[:-1]] == pytest.approx(expected)
+    targets = records(mixture.targets.where("name IS NOT NULL").orderBy("kind", "name"))
+    assert [target["expected"] for target in targets] == pytest.approx(expected)
 
     mixed = apply_mixture(docs, mixture)
     assert mixed.dtypes == docs.dtypes and not runs_python(mixed)
     assert sum(len(row["text"].split()) for row in records(mixed)) == pytest.approx(tokens, rel=0.12)
 
 
+def test_each_of_many_sources_meets_its_own_target(spark, model, as_if_large):
+    rng = random.Random(3)
+    sizes = {"hot": 150} | {f"site{number}": 1 + number % 4 for number in range(120)}
+    sources = [name for name, size in sizes.items() for _ in range(size)]
+    docs = documents(spark, [(at, prose(rng, 40), "en", name) for at, name in enumerate(sources)])
+    rates = fit_mixture(docs, model, Recipe(flattening=0.5, tokens=6_000)).rates
+    taken = dict(tuples(rates.groupBy("source").agg(F.sum(F.col("rate") * F.col("n_tokens")))))
+    whole = sum(size**0.5 for size in sizes.values())
+    wanted = {name: 6_000 * size**0.5 / whole for name, size in sizes.items()}
+    assert taken == pytest.approx(wanted, rel=0.02)
+
+
+def test_a_stray_source_does_not_shrink_the_mix(spark, docs, model):
+    def tokens(rows):
+        return sum(row["rate"] * row["n_tokens"] for row in records(fit_mixture(rows, model).rates))
+
+    stray = documents(spark, [(900, "the thing", "en", "wbe")])
+    assert tokens(docs.union(stray)) == pytest.approx(tokens(docs), rel=0.01)
+
+
 def test_targets_out_of_reach_are_approached_and_logged(docs, model, caplog):
     mixture = fit_mixture(docs, model, Recipe(tokens=10**7))
     assert {row["rate"] for row in records(mixture.rates)} == {1.0}
@@ -73,8 +95,9 @@ def test_no_documents_or_no_labels(spark, docs, model):
     empty = documents(spark, [])
     assert apply_mixture(empty, fit_mixture(empty, model)).isEmpty()
     untrained = fit_domain_model(empty, empty.withColumnRenamed("lang", "label"))
-    targets = fit_mixture(docs, untrained, Recipe(source_weights=SOURCE_WEIGHTS)).targets
-    assert [t.expected for t in targets] == pytest.approx([t.wanted for t in targets], abs=30)
+    targets = records(fit_mixture(docs, untrained, Recipe(source_weights=SOURCE_WEIGHTS)).targets)
+    assert len(targets) == 4
+    assert [t["expected"] for t in targets] == pytest.approx([t["wanted"] for t in targets], abs=30)
 
 
 def test_the_sample_corpus_gets_flatter_shares(spark, sample_corpus):

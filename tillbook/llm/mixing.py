@@ -1,28 +1,32 @@
 """Mixing a corpus to target weights when documents belong to domains only with some probability.
 
 A classifier gives each document its posterior for every domain, and it belongs wholly to its
-source. Taken at some rate, it adds rate * tokens * membership to the expected tokens of each. The
-rates are fitted so that those totals meet the targets, as a least-squares problem solved by
-projected gradient descent. A step is one aggregation over a narrow table, and only the totals
-reach the driver. All of it uses built-in functions, and nothing is ever grouped by source.
+source. Taken at some rate, it adds rate * tokens * membership to the expected tokens of each such
+part. The rates minimise the sum over all parts of (expected - wanted tokens) squared / available
+tokens, by projected gradient descent.
+
+A step is one aggregation over a narrow table, summed within each task before the shuffle. The parts
+stay in a table too, so there may be any number of sources. All of it uses built-in functions.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import cycle
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.documents import KEY, keyed, packed, unpacked
 from tillbook.llm.domains import DomainModel, domain_posteriors
 from tillbook.llm.expressions import clamp, uniform
+from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import stage
 
-# Without source weights, so many of the largest sources get a target and the others share one.
-LARGEST_SOURCES = 32
+# A document's gradient is divided by its tokens. The curvature is then 2 for moving all rates
+# together and about 1 for moving tokens between parts, and each of these sizes suits one of the two.
+_STEP_SIZES = 0.95, 0.5
 # The rates are stored after so many steps. In between they are recomputed from the last stored.
 _STEPS_PER_STAGE = 8
 
@@ -35,14 +39,19 @@ class Recipe:
 
     ``domain_weights`` and ``source_weights`` are relative, and what they leave out gets nothing.
     Without them the natural shares are raised to the power ``flattening``, which lifts the small
-    ones. ``tokens`` defaults to ``headroom`` times the most that the scarcest part can fill when
-    no document is taken more than ``max_rate`` times. The fit ends when every total is within
-    ``tolerance`` of its target, as a share of the mix, or as near as it gets in ``max_steps``.
+    ones. The smallest, that together hold under ``stray_share`` of the tokens, are lifted only as
+    much as the next larger one; otherwise a single stray document would set the size of the mix.
+
+    ``tokens`` defaults to ``headroom`` times the most that the scarcest part can fill when no
+    document is taken more than ``max_rate`` times. The fit ends when all domains together, and all
+    sources together, miss their targets by at most ``tolerance`` as a share of the mix, or as near
+    as it gets in ``max_steps``.
     """
 
     domain_weights: Mapping[str, float] | None = None
     source_weights: Mapping[str, float] | None = None
     flattening: float = 0.7
+    stray_share: float = 0.01
     tokens: float | None = None
     max_rate: float = 1.0
     headroom: float = 0.85
@@ -50,56 +59,41 @@ class Recipe:
     max_steps: int = 60
 
 
-class Target(NamedTuple):
-    """The tokens of one domain or source. The source None stands for all that are not named."""
-
-    kind: str
-    name: str | None
-    available: float
-    wanted: float
-    expected: float
-
-
 class Mixture(NamedTuple):
-    """Per document its ``n_tokens``, ``posteriors`` and ``rate``, and how well they meet targets."""
+    """Fitted rates, and how well they meet the targets.
+
+    ``rates`` has each document's ``n_tokens``, ``posteriors`` and ``rate``. ``targets`` has each
+    part's ``kind`` (domain or source), ``name``, and its ``available``, ``wanted`` and ``expected``
+    tokens.
+    """
 
     rates: DataFrame
-    targets: list[Target]
+    targets: DataFrame
 
 
 def fit_mixture(docs: DataFrame, model: DomainModel, recipe: Recipe = Recipe()) -> Mixture:
     """Fit a rate from 0 to ``max_rate`` for every document. Equal texts of a source get the same.
 
-    A null source counts among those not named. A null or empty text has no tokens and the prior
-    memberships. Rows equal in id, text and source all count, and come out as one with ``n_rows``.
-    A weight for something that has no tokens is ignored; targets out of reach are logged.
+    Null is a source like any other, but no weight can name it. A null or empty text has no tokens
+    and the prior memberships. Rows equal in id, text and source all count, and come out as one with
+    ``n_rows``. A weight for something without tokens is ignored; targets out of reach are logged.
     """
     texts = keyed(docs, "doc_id", F.col("source").cast("string").alias("source"), "text")
     members = stage(domain_posteriors(texts, model))
-    sources = list(recipe.source_weights or _largest_sources(members))
-    position = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
-    slot = F.coalesce(F.nullif(position, F.lit(0)) - 1, F.lit(len(sources))) + len(model.domains)
-    members = members.withColumns({"slot": slot.cast("int"), "rate": F.lit(1.0)})
-
-    parts = [("domain", name) for name in model.domains]
-    parts += [("source", name) for name in [*sources, None]]
-    problem = _LeastSquares(len(model.domains), len(parts), recipe.max_rate)
-    available = problem.totals(members, F.col("rate"))
-    by_domain, by_source = np.split(available, [len(model.domains)])
-    shares = np.append(
-        _shares(model.domains, by_domain, recipe.domain_weights, recipe.flattening),
-        _shares([*sources, None], by_source, recipe.source_weights, recipe.flattening),
-    )
-    fillable = min(available[shares > 0] / shares[shares > 0], default=0.0) * recipe.max_rate
-    size = recipe.headroom * fillable if recipe.tokens is None else recipe.tokens
-
-    even_rate = min(recipe.max_rate, size / by_source.sum() if by_source.any() else 1.0)
-    members = members.withColumn("rate", F.lit(float(even_rate)))
-    rates, expected = problem.solve(
-        members, available, size * shares, size * recipe.tolerance, recipe.max_steps
-    )
-    figures = np.column_stack([available, size * shares, expected]).tolist()
-    return Mixture(rates.drop("slot"), [Target(*part, *row) for part, row in zip(parts, figures)])
+    everything = _contributions(members.withColumn("rate", F.lit(1.0)), model.domains)
+    parts = stage(everything.groupBy("kind", "name").agg(F.sum("tokens").alias("available")))
+    domains = _with_shares(parts.where("kind = 'domain'"), recipe.domain_weights, recipe)
+    sources = _with_shares(parts.where("kind = 'source'"), recipe.source_weights, recipe)
+    parts = domains.union(sources)
+
+    fillable, total = parts.selectExpr(
+        "coalesce(min(try_divide(available, share)), 0)", "sum(if(kind = 'source', available, 0))"
+    ).first()
+    size = recipe.headroom * recipe.max_rate * fillable if recipe.tokens is None else recipe.tokens
+    even_rate = F.lit(float(min(recipe.max_rate, size / total if total else 1)))
+    start = {"wanted": size * F.col("share"), "expected": even_rate * F.col("available")}
+    members, parts = members.withColumn("rate", even_rate), parts.withColumns(start)
+    return _descend(members, parts, model.domains, recipe, size * recipe.tolerance)
 
 
 def copies(seed: int = 0) -> Column:
@@ -115,78 +109,93 @@ def apply_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame
     return unpacked(joined.select("row", F.explode(F.sequence(F.lit(1), "n"))))
 
 
-def _largest_sources(members: DataFrame) -> list[str]:
-    tokens = F.sum(F.col("n_rows") * F.col("n_tokens")).alias("tokens")
-    sizes = members.where(F.col("source").isNotNull()).groupBy("source").agg(tokens)
-    return [row[0] for row in sizes.orderBy(F.desc("tokens"), "source").take(LARGEST_SOURCES)]
-
-
-def _shares(
-    names: list, available: np.ndarray, weights: Mapping[str, float] | None, flattening: float
-) -> np.ndarray:
-    if weights is not None and min(weights.values(), default=0) < 0:
+def _with_shares(parts: DataFrame, weights: Mapping[str, float] | None, recipe: Recipe) -> DataFrame:
+    """Add the ``share`` of the mix that each part of one kind should get."""
+    available = F.col("available")
+    if weights is None:
+        # Rounding leaves the percentile a few thousand different values at most.
+        log_size = F.percentile(F.round(F.log(available), 2), recipe.stray_share, F.floor(available))
+        least_size = F.lit(parts.agg(F.exp(log_size)).first()[0] or 1.0)
+        weight = available * F.greatest(available, least_size) ** (recipe.flattening - 1)
+    elif min(weights.values(), default=0) < 0:
         raise ValueError("Weights cannot be negative.")
-    raw = available**flattening if weights is None else [weights.get(name, 0) for name in names]
+    else:
+        names = F.lit(list(weights)).cast("array<string>")
+        values = F.lit(list(map(float, weights.values()))).cast("array<double>")
+        weight = F.try_element_at(F.map_from_arrays(names, values), "name")
     # Posteriors are never quite zero, so a domain needs a whole token to count as present.
-    raw = np.where(available >= 1, raw, 0.0)
-    return raw / (raw.sum() or 1)
-
-
-@dataclass(frozen=True)
-class _LeastSquares:
-    """The sum over all parts of (expected - wanted tokens) squared / available tokens.
+    weight = F.coalesce(F.when(available >= 1, weight), F.lit(0.0))
+    return parts.withColumn("share", weight / (parts.agg(F.sum(weight)).first()[0] or 1.0))
+
+
+def _descend(
+    members: DataFrame, parts: DataFrame, domains: Sequence[str], recipe: Recipe, tolerance: float
+) -> Mixture:
+    """Move the members' rates until the parts are within so many tokens, or no longer change."""
+    rated, gap = members, F.col("wanted") - F.col("expected")
+    (missed,) = _most_of_a_kind(parts, gap)
+    for number, step_size in zip(range(recipe.max_steps), cycle(_STEP_SIZES)):
+        if missed <= tolerance:
+            break
+        if number % _STEPS_PER_STAGE == 0:
+            members = stage(rated) if number else members
+            parts = parts.withColumn("moves", F.array().cast("array<double>"))
+        move = step_size * gap / F.greatest("available", F.lit(1.0))
+        parts = parts.withColumn("moves", F.array_append("moves", move))
+        rated = _after_moves(members, parts, domains, recipe.max_rate)
+        parts = stage(_recounted(parts, _contributions(rated, domains)))
+        missed, changed = _most_of_a_kind(parts, gap, F.col("expected") - F.col("before"))
+        if changed <= tolerance / 100:
+            break
+    if missed > tolerance:
+        _log.warning("The mix misses a target, by %.0f tokens in all.", missed)
+    return Mixture(rated, parts.select("kind", "name", "available", "wanted", "expected"))
+
+
+def _after_moves(
+    members: DataFrame, parts: DataFrame, domains: Sequence[str], max_rate: float
+) -> DataFrame:
+    """The members after the gradient steps in ``moves``, each projected back between the bounds."""
+    of_domain = dict(parts.where("kind = 'domain'").select("name", "moves").collect())
+    of_source = parts.where("kind = 'source'").select(F.xxhash64("name").alias("of"), "moves")
+
+    def step(rate: Column, number: Column) -> Column:
+        by_domain = (
+            F.col("posteriors")[index] * F.lit(of_domain[name])[number]
+            for index, name in enumerate(domains)
+        )
+        return clamp(sum(by_domain, rate + F.col("moves")[number]), 0.0, float(max_rate))
+
+    moved = F.aggregate(F.sequence(F.lit(0), F.size("moves") - 1), "rate", step)
+    hashed = members.withColumn("of", F.xxhash64("source"))
+    joined = lookup(hashed, of_source, "of", "left", spread_by=KEY)
+    return joined.withColumn("rate", moved).select(members.columns)
+
+
+def _contributions(members: DataFrame, domains: Sequence[str]) -> DataFrame:
+    """The expected ``tokens`` that each source adds to itself and to each domain."""
+    tokens = F.col("rate") * F.col("n_rows") * F.col("n_tokens")
+
+    def part(kind: str, name: Column, membership: Column) -> Column:
+        added = F.sum(tokens * membership).alias("tokens")
+        return F.struct(F.lit(kind).alias("kind"), name.alias("name"), added)
+
+    own = part("source", F.col("source"), F.lit(1.0))
+    shared = (part("domain", F.lit(name), F.col("posteriors")[at]) for at, name in enumerate(domains))
+    return members.groupBy("source").agg(F.array(own, *shared).alias("to")).select(F.inline("to"))
+
+
+def _recounted(parts: DataFrame, contributions: DataFrame) -> DataFrame:
+    """The parts with their ``expected`` tokens summed anew, and the former ones as ``before``."""
+    rows = parts.unionByName(contributions, allowMissingColumns=True)
+    return rows.groupBy("kind", "name").agg(
+        *(F.max(name).alias(name) for name in ("available", "wanted", "moves")),
+        F.max("expected").alias("before"),
+        F.sum("tokens").alias("expected"),
+    )
 
-    Parts are numbered with the domains first. A member's source is the part in its ``slot``.
-    """
 
-    domains: int
-    parts: int
-    max_rate: float
-
-    def totals(self, members: DataFrame, rate: Column) -> np.ndarray:
-        """The expected tokens of each part."""
-        weighed = members.withColumn("tokens", rate * F.col("n_rows") * F.col("n_tokens"))
-        sums = [F.expr(f"sum(tokens * posteriors[{domain}])") for domain in range(self.domains)]
-        by_slot = weighed.groupBy("slot").agg(F.sum("tokens"), *sums)
-        totals = np.zeros(self.parts)
-        for slot, tokens, *by_domain in sorted(by_slot.collect()):
-            totals[slot] = tokens
-            totals[: self.domains] += by_domain
-        return totals
-
-    def solve(
-        self,
-        members: DataFrame,
-        available: np.ndarray,
-        wanted: np.ndarray,
-        tolerance: float,
-        max_steps: int,
-    ) -> tuple[DataFrame, np.ndarray]:
-        """The members with their fitted ``rate``, and the totals that those rates give.
-
-        Each document's gradient is divided by its tokens. As it belongs to one domain in all and to
-        one source, the curvature is then at most 2, and any step below 1 converges.
-        """
-        moves: list[np.ndarray] = []
-        expected = self.totals(members, F.col("rate"))
-        for _ in range(max_steps):
-            if np.abs(wanted - expected).max() <= tolerance:
-                break
-            if len(moves) == _STEPS_PER_STAGE:
-                members, moves = stage(members.withColumn("rate", self._after(moves))), []
-            moves.append(0.85 * (wanted - expected) / np.maximum(available, 1))
-            before, expected = expected, self.totals(members, self._after(moves))
-            if np.abs(expected - before).max() <= tolerance / 100:
-                break
-        if (gap := np.abs(wanted - expected).max()) > tolerance:
-            _log.warning("The mix misses a target by %.0f tokens.", gap)
-        return members.withColumn("rate", self._after(moves)), expected
-
-    def _after(self, moves: list[np.ndarray]) -> Column:
-        """A member's rate after further gradient steps, each projected back between the bounds."""
-
-        def step(rate: Column, move: Column) -> Column:
-            by_domain = (F.col("posteriors")[domain] * move[domain] for domain in range(self.domains))
-            return clamp(sum(by_domain, rate + move[F.col("slot")]), 0.0, float(self.max_rate))
-
-        return F.aggregate(F.array(*map(F.lit, moves)), "rate", step) if moves else F.col("rate")
+def _most_of_a_kind(parts: DataFrame, *differences: Column) -> list[float]:
+    """For each difference, its absolute sum over the domains or over the sources, if that is more."""
+    sums = parts.groupBy("kind").agg(*(F.sum(F.abs(value)) for value in differences)).collect()
+    return [max((row[1 + at] for row in sums), default=0.0) for at in range(len(differences))]
