@@ -91,6 +91,14 @@ def test_the_first_occurrence_stays_whatever_the_rows_look_like(spark):
     assert {row["removed"] for row in found} == {"mine"}
 
 
+def test_lines_of_any_script_are_equal_but_for_their_separators(spark):
+    words = ["größe", "déjà", "слово", "日本語", "e\u0301", "x²", "٣", "𝒜𝒷"] * 20_000
+    lines = [separator.join(words) for separator in (" ", ", ", "\r", "😀", "×", "\u2028", "_")]
+    lines.append("".join(words))
+    cleaned = dedup_lines(documents(spark, lines)).orderBy("doc_id")
+    assert [row[0] for row in tuples(cleaned.select("n_removed_lines"))] == [0, *[1] * 6, 0]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
 
