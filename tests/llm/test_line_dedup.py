@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import (
     ODD_TEXTS,
-    bits_apart,
     documents,
     edited,
     least_reachable,
-    majority_hash,
     prose,
     runs_python,
     with_clashing_columns,
@@ -41,13 +39,13 @@ def by_comparing_all_lines(texts: list[str | None]) -> list[str | None]:
         for doc_id, text in enumerate(texts)
         for number, line in enumerate((text or "").split("\n"))
     }
-    hashes = {place: majority_hash(set(words)) for place, words in lines.items() if words}
+    forms = {place: " ".join(words) for place, words in lines.items() if words}
 
     def linked(a: tuple, b: tuple) -> bool:
-        near = bits_apart(hashes[a], hashes[b]) <= 3
-        return near and similar(" ".join(lines[a]), " ".join(lines[b]))
+        shorter, longer = sorted((len(forms[a]), len(forms[b])))
+        return 5 * (longer - shorter) <= longer and similar(forms[a], forms[b])
 
-    gone = {place for place, first in least_reachable(hashes, linked).items() if place != first}
+    gone = {place for place, first in least_reachable(forms, linked).items() if place != first}
     return [
         text and "\n".join(line for n, line in enumerate(text.split("\n")) if (doc_id, n) not in gone)
         for doc_id, text in enumerate(texts)
@@ -70,6 +68,34 @@ def test_the_result_equals_that_of_comparing_all_lines(spark, as_if_large):
     assert sorted(tuples(cleaned.select("doc_id", "text"))) == list(enumerate(by_comparing_all_lines(texts)))
 
 
+def test_edited_lines_go_whenever_they_are_similar_by_edit_distance(spark):
+    # The lines and their typing errors are made up for the test.
+    rng = random.Random(4)
+
+    def mistyped(line: str) -> str:
+        return "".join(rng.choice(["", "x", char * 2]) if rng.random() < 0.06 else char for char in line)
+
+    lines = [prose(rng, count, "de") for count in (4, 8, 12, 20, 40, 90) for _ in range(10)]
+    pairs = [(line, edited(rng, line, 1 + line.count(" ") // 8)) for line in lines[::2]]
+    pairs += [(line, " ".join(mistyped(line).split())) for line in lines[1::2]]
+    unspaced = "".join(chr(0x4E00 + rng.randrange(2_000)) for _ in range(70))
+    pairs += [(unspaced, mistyped(unspaced)), ("abcde", "abde"), ("0123456789", "012x456x89")]
+    wanted = [count for pair in pairs for count in (0, int(similar(*pair)))]
+    assert sum(wanted) > 50
+    cleaned = dedup_lines(documents(spark, [line for pair in pairs for line in pair]))
+    assert [row["n_removed_lines"] for row in records(cleaned.orderBy("doc_id"))] == wanted
+
+
+def test_a_crowd_of_edited_lines_goes_and_lines_that_only_share_a_phrase_stay(spark):
+    rng = random.Random(5)
+    phrase = prose(rng, 8)
+    own = [f"{prose(rng, 15)} {phrase} {prose(rng, 15)}" for _ in range(30)]
+    crowd = [edited(rng, own[0], 3) for _ in range(40)]
+    assert all(similar(own[0], line) for line in crowd)
+    cleaned = dedup_lines(documents(spark, own + crowd)).orderBy("doc_id")
+    assert [row["text"] for row in records(cleaned)] == own + [""] * 40
+
+
 def test_the_first_occurrence_stays_whatever_the_rows_look_like(spark):
     rng = random.Random(2)
     long = prose(rng, 30_000)

@@ -1,12 +1,14 @@
 """Fuzzy line dedup across a corpus, from built-in functions only.
 
 A line is normalised to its lower-case letters and digits, with single spaces between words. Two
-lines are linked if the SimHashes of their distinct words are within a radius, which a join on
-pigeonhole blocks finds, and their normal forms are similar by edit distance. Of each connected
-group only the first occurrence stays.
-
-Lines travel as hashes. Their text is fetched only for those that have a candidate other than their
-own copies, and a line that occurs a billion times is compared as one.
+lines are compared if the SimHashes of their distinct words are within a radius, which a join on
+pigeonhole blocks finds, or if they share an anchor (see ``line_anchors``). The first finds lines of
+nearly the same words, however repetitive; the second those with changed words or letters, which move
+a SimHash too far. They are linked if their normal forms are similar by edit distance. Of each
+connected group only the first occurrence stays.
+
+Lines travel as hashes. The text is fetched once for each normal form, so a line that occurs a
+billion times is compared as one.
 """
 
 import string
@@ -19,15 +21,18 @@ from tillbook.llm.block_tables import BlockTables
 from tillbook.llm.documents import KEY, keyed, packed, unpacked
 from tillbook.llm.edit_distance import allowed_edits, is_similar
 from tillbook.llm.expressions import let
+from tillbook.llm.line_anchors import leader_pairs, shared_anchors, unconnected_pairs
 from tillbook.llm.shingle_votes import majority_fingerprints
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import join_many, lookup
+from tillbook.operators.joins import join_many, lookup, union_all
 from tillbook.sources.scratch import stage
 
 # Lines that agree in these have the same normal form.
 _FORM = ["fingerprint", "form_hash"]
 # Anything but a space, letter or digit. Java tests listed characters much faster than categories.
 _SEPARATOR = rf"[^{string.ascii_lowercase} ](?<![\p{{L}}\p{{M}}\p{{N}}])"
+# Up to this length the edit distance costs less than the bounds that could spare it.
+_DIRECT_LENGTH = 600
 
 
 def dedup_lines(docs: DataFrame, radius: int = 3, similarity: float = 0.8) -> DataFrame:
@@ -58,19 +63,11 @@ def dedup_lines(docs: DataFrame, radius: int = 3, similarity: float = 0.8) -> Da
 def _surplus_lines(docs: DataFrame, radius: int, similarity: float) -> DataFrame:
     """The key and ``line_no`` of every line that is not the first of its group."""
     lines = _fingerprinted_lines(docs)
-    fingerprints = stage(lines.groupBy("fingerprint").count())
-    tables = BlockTables.sized_for(fingerprints.count(), radius)
-    near = stage(tables.spanning_pairs(fingerprints))
-
-    suspects = near.selectExpr("explode(array(node, other)) AS fingerprint", "true AS has_near")
-    suspects = suspects.union(fingerprints.where("count > 1").selectExpr("fingerprint", "false"))
-    suspects = suspects.groupBy("fingerprint").agg(F.bool_or("has_near").alias("has_near"))
-    lines = lookup(lines, suspects, "fingerprint", spread_by=["id", "line_no"])
-    lines = stage(lines.select(*_FORM, "has_near", F.struct("id", "line_no", "tag").alias("place")))
+    lines = lines.select(*_FORM, F.struct("id", "line_no", "tag").alias("place"))
 
     # A form goes by its first place, so the least node of a component is the line to keep.
-    forms = stage(lines.groupBy(*_FORM, "has_near").agg(F.min("place").alias("node")))
-    components = _link_forms(_with_text(_contested(forms), docs), near, tables, similarity)
+    forms = stage(lines.groupBy(*_FORM).agg(F.min("place").alias("node")))
+    components = _link_forms(_with_text(forms, docs), radius, similarity)
     firsts = forms.join(components, "node", "left")
     firsts = firsts.select(*_FORM, F.coalesce("component", "node").alias("first"))
     placed = lookup(lines, firsts, _FORM, spread_by="place")
@@ -97,10 +94,15 @@ def _fingerprinted_lines(docs: DataFrame) -> DataFrame:
     return stage(majority_fingerprints(described)).where(F.col("form_hash") != F.xxhash64(F.array()))
 
 
-def _contested(forms: DataFrame) -> DataFrame:
-    """The forms that have another form within the radius."""
-    groups = forms.groupBy("fingerprint", "has_near").count().where("has_near OR count > 1")
-    return lookup(forms, groups.select("fingerprint"), "fingerprint", "left_semi", spread_by="node")
+def _contested(
+    forms: DataFrame, fingerprints: DataFrame, near: DataFrame, anchors: list[DataFrame]
+) -> DataFrame:
+    """The forms that have another form within the radius or share an anchor."""
+    crowded = near.selectExpr("explode(array(node, other)) AS fingerprint")
+    crowded = crowded.union(fingerprints.where("count > 1").select("fingerprint")).distinct()
+    close = lookup(forms.drop("text"), crowded, "fingerprint", "left_semi", spread_by="node")
+    nodes = union_all(rows.select("node") for rows in (close, *anchors)).distinct()
+    return stage(forms.join(nodes.hint("shuffle_hash"), "node", "left_semi"))
 
 
 def _with_text(forms: DataFrame, docs: DataFrame) -> DataFrame:
@@ -117,24 +119,31 @@ def _with_text(forms: DataFrame, docs: DataFrame) -> DataFrame:
     return stage(normal.withColumn("length", F.length("text")).distinct())
 
 
-def _link_forms(
-    forms: DataFrame, near: DataFrame, tables: BlockTables, similarity: float
-) -> DataFrame:
-    """Each form's ``component``, exactly as if all forms within the radius had been compared.
+def _link_forms(forms: DataFrame, radius: int, similarity: float) -> DataFrame:
+    """Each form's ``component``, as if all within the radius or sharing an anchor were compared.
 
     A few likely pairs per form connect nearly all of a large group. After that only pairs from
     different components can change the result, and all of those are compared.
     """
+    fingerprints = stage(forms.groupBy("fingerprint").count())
+    tables = BlockTables.sized_for(fingerprints.count(), radius)
+    near = stage(tables.spanning_pairs(fingerprints))
+    anchors = shared_anchors(forms, similarity)
+    forms = _contested(forms, fingerprints, near, anchors)
 
-    def regroup(members: DataFrame, pairs: DataFrame) -> DataFrame:
-        merged = connected_components(_verified(stage(pairs), forms, similarity))
+    def regroup(members: DataFrame, *found: DataFrame) -> DataFrame:
+        pairs = stage(union_all(found).distinct())
+        merged = connected_components(_verified(pairs, forms, similarity))
         merged = merged.selectExpr("node AS component", "component AS merged")
         joined = lookup(members, merged, "component", "left", spread_by="node")
         return stage(joined.withColumn("component", F.coalesce("merged", "component")).drop("merged"))
 
     members = forms.drop("text").withColumn("component", F.col("node"))
-    members = regroup(members, _likely_pairs(members, near, similarity))
-    return regroup(members, _open_pairs(members, tables, similarity)).select("node", "component")
+    anchored = [leader_pairs(table, similarity) for table in anchors]
+    members = regroup(members, _likely_pairs(members, near, similarity), *anchored)
+    anchored = [unconnected_pairs(table, members, similarity) for table in anchors]
+    members = regroup(members, _open_pairs(members, tables, similarity), *anchored)
+    return members.select("node", "component")
 
 
 def _likely_pairs(forms: DataFrame, near: DataFrame, similarity: float) -> DataFrame:
@@ -173,5 +182,8 @@ def _verified(pairs: DataFrame, forms: DataFrame, similarity: float) -> DataFram
     for end, other_end in (("left", "right"), ("right", "left")):
         texts = forms.select(F.col("node").alias(end), F.col("text").alias(f"{end}_text"))
         joined = lookup(joined, texts, end, spread_by=other_end, keys_like=pairs)
-    similar = is_similar(F.col("left_text"), F.col("right_text"), similarity)
-    return joined.where(similar).select("node", "other")
+    left, right = F.col("left_text"), F.col("right_text")
+    allowed = allowed_edits(F.length(left), F.length(right), similarity)
+    directly = F.call_function("levenshtein", left, right, allowed) >= 0
+    similar = F.when(F.length(left) <= _DIRECT_LENGTH, directly)
+    return joined.where(similar.otherwise(is_similar(left, right, similarity))).select("node", "other")
