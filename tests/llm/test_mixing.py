@@ -78,6 +78,33 @@ def test_a_stray_source_does_not_shrink_the_mix(spark, docs, model):
     assert tokens(docs.union(stray)) == pytest.approx(tokens(docs), rel=0.01)
 
 
+def test_a_corpus_that_meets_its_targets_is_kept_whole(docs, model):
+    mixture = fit_mixture(docs, model, Recipe(flattening=1))
+    assert [row["rate"] for row in records(mixture.rates)] == pytest.approx([1.0] * 900)
+    assert apply_mixture(docs, mixture).count() == 900
+
+
+def test_a_mix_shrinks_only_as_far_as_its_weights_require(spark, model, caplog):
+    rng = random.Random(4)
+    kinds = [("de", "books")] * 10 + [("en", "books")] * 10 + [("de", "web")] * 8 + [("en", "web")] * 40
+    docs = documents(spark, [(at, prose(rng, 100, kind[0]), *kind) for at, kind in enumerate(kinds)])
+    # German could fill 3,600 tokens, but a quarter of the mix must come from its 800 on the web.
+    mixture = fit_mixture(docs, model, Recipe({"de": 1, "en": 1}, {"books": 1, "web": 3}))
+    tokens = sum(row["rate"] * row["n_tokens"] for row in records(mixture.rates))
+    assert tokens == pytest.approx(3_200, rel=0.02)
+    assert "misses a target" not in caplog.text
+
+
+def test_contradictory_weights_do_not_shrink_the_mix(spark, model, caplog):
+    rng = random.Random(5)
+    kinds = [("de", "books"), ("en", "web")] * 10
+    docs = documents(spark, [(at, prose(rng, 100, kind[0]), *kind) for at, kind in enumerate(kinds)])
+    mixture = fit_mixture(docs, model, Recipe({"de": 4, "en": 1}, {"books": 1, "web": 4}))
+    sources = records(mixture.targets.where("kind = 'source'"))
+    assert sum(row["wanted"] for row in sources) == pytest.approx(1_250, rel=0.005)
+    assert "misses a target" in caplog.text
+
+
 def test_targets_out_of_reach_are_approached_and_logged(docs, model, caplog):
     mixture = fit_mixture(docs, model, Recipe(tokens=10**7))
     assert {row["rate"] for row in records(mixture.rates)} == {1.0}

@@ -29,6 +29,8 @@ from tillbook.sources.scratch import stage
 _STEP_SIZES = 0.95, 0.5
 # The rates are stored after so many steps. In between they are recomputed from the last stored.
 _STEPS_PER_STAGE = 8
+# The least and the most that a mix which misses its targets shrinks by at a time, as a share.
+_SHRINK_BOUNDS = 0.01, 0.05
 
 _log = logging.getLogger(__name__)
 
@@ -42,10 +44,10 @@ class Recipe:
     ones. The smallest, that together hold under ``stray_share`` of the tokens, are lifted only as
     much as the next larger one; otherwise a single stray document would set the size of the mix.
 
-    ``tokens`` defaults to ``headroom`` times the most that the scarcest part can fill when no
-    document is taken more than ``max_rate`` times. The fit ends when all domains together, and all
-    sources together, miss their targets by at most ``tolerance`` as a share of the mix, or as near
-    as it gets in ``max_steps``.
+    The fit ends when all domains together, and all sources together, miss their targets by at most
+    ``tolerance`` as a share of the mix, or as near as it gets in ``max_steps``. Without ``tokens``
+    the mix starts at ``headroom`` times the most that the scarcest part can fill when no document is
+    taken more than ``max_rate`` times. It shrinks only while the fit misses and shrinking helps.
     """
 
     domain_weights: Mapping[str, float] | None = None
@@ -54,7 +56,7 @@ class Recipe:
     stray_share: float = 0.01
     tokens: float | None = None
     max_rate: float = 1.0
-    headroom: float = 0.85
+    headroom: float = 1.0
     tolerance: float = 1e-3
     max_steps: int = 60
 
@@ -93,7 +95,22 @@ def fit_mixture(docs: DataFrame, model: DomainModel, recipe: Recipe = Recipe())
     even_rate = F.lit(float(min(recipe.max_rate, size / total if total else 1)))
     start = {"wanted": size * F.col("share"), "expected": even_rate * F.col("available")}
     members, parts = members.withColumn("rate", even_rate), parts.withColumns(start)
-    return _descend(members, parts, model.domains, recipe, size * recipe.tolerance)
+    mixture, missed = _descend(members, parts, model.domains, recipe, size * recipe.tolerance)
+
+    # The scarcest part's documents also belong to other parts, and may overfill those.
+    while recipe.tokens is None and missed > size * recipe.tolerance:
+        shortfall = F.expr("max(1 - try_divide(expected, wanted))")
+        kept = 1 - mixture.targets.select(clamp(shortfall, *_SHRINK_BOUNDS)).first()[0]
+        parts = mixture.targets.withColumn("wanted", kept * F.col("wanted"))
+        tolerance = kept * size * recipe.tolerance
+        smaller, still_missed = _descend(stage(mixture.rates), parts, model.domains, recipe, tolerance)
+        # Weights that contradict each other are missed by the same share at any size.
+        if still_missed > max(tolerance, kept * missed * (1 - _SHRINK_BOUNDS[0])):
+            break
+        mixture, missed, size = smaller, still_missed, kept * size
+    if missed > size * recipe.tolerance:
+        _log.warning("The mix misses a target, by %.0f tokens in all.", missed)
+    return mixture
 
 
 def copies(seed: int = 0) -> Column:
@@ -130,8 +147,11 @@ def _with_shares(parts: DataFrame, weights: Mapping[str, float] | None, recipe:
 
 def _descend(
     members: DataFrame, parts: DataFrame, domains: Sequence[str], recipe: Recipe, tolerance: float
-) -> Mixture:
-    """Move the members' rates until the parts are within so many tokens, or no longer change."""
+) -> tuple[Mixture, float]:
+    """Move the members' rates until the parts are within so many tokens, or no longer change.
+
+    Also gives the tokens by which they still miss their targets.
+    """
     rated, gap = members, F.col("wanted") - F.col("expected")
     (missed,) = _most_of_a_kind(parts, gap)
     for number, step_size in zip(range(recipe.max_steps), cycle(_STEP_SIZES)):
@@ -147,9 +167,7 @@ def _descend(
         missed, changed = _most_of_a_kind(parts, gap, F.col("expected") - F.col("before"))
         if changed <= tolerance / 100:
             break
-    if missed > tolerance:
-        _log.warning("The mix misses a target, by %.0f tokens in all.", missed)
-    return Mixture(rated, parts.select("kind", "name", "available", "wanted", "expected"))
+    return Mixture(rated, parts.select("kind", "name", "available", "wanted", "expected")), missed
 
 
 def _after_moves(
