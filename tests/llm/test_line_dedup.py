@@ -16,7 +16,8 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.support import records, tuples
-from tillbook.llm.edit_distance import is_similar
+from tillbook.llm import passes
+from tillbook.llm.edit_distance import head, is_similar, may_be_similar
 from tillbook.llm.line_dedup import dedup_lines
 from tillbook.sources.scratch import small_frame, stage
 
@@ -96,6 +97,19 @@ def test_a_crowd_of_edited_lines_goes_and_lines_that_only_share_a_phrase_stay(sp
     assert [row["text"] for row in records(cleaned)] == own + [""] * 40
 
 
+def test_small_passes_lose_no_line_and_leave_only_the_result_on_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(passes, "MIN_PASS_BYTES", 25_000)
+    rng = random.Random(6)
+    own = [prose(rng, count) for count in (8, 20, 40, 90) for _ in range(4)]
+    copies = [(line, edited(rng, line)) for line in own + [own[0], own[8]] * 15]
+    copies = [copy for line, copy in copies if similar(line, copy)]
+    assert len(copies) > 35
+    monkeypatch.setattr("tillbook.sources.scratch.shared_root", lambda _: str(tmp_path))
+    cleaned = dedup_lines(documents(spark, own + copies)).orderBy("doc_id")
+    assert [row["text"] for row in records(cleaned)] == own + [""] * len(copies)
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_the_first_occurrence_stays_whatever_the_rows_look_like(spark):
     rng = random.Random(2)
     long = prose(rng, 30_000)
@@ -139,3 +153,19 @@ def test_similarity_equals_that_of_the_full_table_of_distances(spark):
     table = stage(small_frame(spark, pairs, "a string, b string"))
     found = tuples(table.withColumn("similar", is_similar(F.col("a"), F.col("b"), 0.8)))
     assert sorted(found) == sorted((*pair, similar(*pair)) for pair in pairs)
+
+
+def test_heads_reject_unrelated_lines_and_no_similar_ones(spark):
+    rng = random.Random(7)
+    lines = [prose(rng, rng.randint(20, 80), "fr") for _ in range(40)]
+    # Made up for the test: every allowed edit falls into the head.
+    alike = [
+        (line, start * (len(line) // 5) + line[cut * (len(line) // 5) :])
+        for line in [*lines, "abcde", "a"]
+        for start, cut in (("😀", 1), ("", 1), ("x", 0))
+    ]
+    wanted = [(a, b, True) for pair in alike for a, b in (pair, pair[::-1])]
+    wanted += [(line, prose(rng, 300)[: len(line)], False) for line in lines]
+    table = stage(small_frame(spark, wanted, "a string, b string"))
+    heads = (head(F.col(name), F.length(name), 0.8) for name in "ab")
+    assert sorted(tuples(table.withColumn("may", may_be_similar(*heads, 0.8)))) == sorted(wanted)
