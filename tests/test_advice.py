@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from tests import awkward_shop
-from tests.support import assert_same_rows, frame, query, records, tuples, write_tables
+from tests.support import assert_same_rows, frame, query, records, rows_read, tuples, write_tables
 from tillbook.health.tuning import recommend
 from tillbook.quality.jobs import match_paper_signups, orphan_rows, sample_shop_database
 from tillbook.quality.people import similar_records
@@ -91,6 +91,19 @@ def test_first_letter_slips_match_and_lookalikes_elsewhere_do_not(spark):
     assert sorted(tuples(similar_records(*tables).select("record_id", "person_id"))) == [(0, 0), (1, 0)]
 
 
+def test_neighbours_are_matched_without_storing_their_spellings(spark):
+    chance, found = random.Random(4), []
+    names = ["".join(chance.choices(string.ascii_lowercase, k=16)) for _ in range(600)]
+    accounts = [
+        {"customer_id": n, "customer_name": name, "address": f"{n % 20} Elm Road", "zip_code": "00001"}
+        for n, name in enumerate([*names, names[0][1:] + "x", names[1][:-1]])
+    ]
+    tables = frame(spark, schema.CUSTOMERS, accounts), frame(spark, schema.CUSTOMER_INTAKE, [])
+    read = rows_read(spark, lambda: found.extend(records(similar_records(*tables))))
+    assert {row["record_id"]: row["person_id"] for row in found} == {0: 0, 1: 1, 600: 0, 601: 1}
+    assert read < 12 * len(accounts)
+
+
 def test_precision_and_recall_on_planted_slips_and_lookalikes(spark, tmp_path):
     chance = random.Random(3)
 

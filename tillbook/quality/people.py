@@ -25,6 +25,10 @@ from tillbook.sources.scratch import stage
 # Names and mailboxes that staff enter when the customer gives none.
 PLACEHOLDER_NAMES = ("anonymous", "customer", "guest", "test", "unknown")
 PLACEHOLDER_MAILBOXES = ("no-reply", "nobody", "none", "noreply", "test", "unknown")
+# A block is searched within one row while the spellings of its texts have about so many characters.
+MAX_BLOCK_CHARACTERS = 2_000_000
+
+_BLOCK = ["rule", "block"]
 
 
 class MatchRule(NamedTuple):
@@ -126,14 +130,59 @@ def _with_details(records: DataFrame, shop_address: str | None) -> DataFrame:
 
 def _matches(records: DataFrame) -> DataFrame:
     """Links from each matching ``node`` to an ``other``, with the number of the ``rule``."""
-    # Most records share their exact details with nobody and need no spelling variants.
-    blocks = F.posexplode(F.array(*map(_block, MATCH_RULES))).alias("rule", "block")
-    blocked = records.select("node", blocks).where(F.isnotnull("block"))
-    shared = link_by_key(blocked, ["rule", "block"]).drop("other")
-    forms = F.get(F.array(*(_forms(rule.similar) for rule in MATCH_RULES)), "rule")
-    texts = shared.join(records, "node").select(*shared.columns, F.posexplode(forms).alias("form", "text"))
-    links = link_by_key(stage(_spellings(texts)), ["rule", "block", "spelling"])
-    return links.select("node", "other", "rule").distinct()
+    keys = (F.struct(_block(r).alias("block"), _text(r.similar).alias("text")) for r in MATCH_RULES)
+    blocked = records.select("node", F.posexplode(F.array(*keys)).alias("rule", "key"))
+    blocked = blocked.select("node", "rule", "key.*").where(F.isnotnull("block"))
+    # The added characters stand for what even an empty text takes up in a row.
+    characters = F.sum((F.length("text") + 8) ** 2)
+    is_large = (characters > MAX_BLOCK_CHARACTERS) & (F.count("*") > 1)
+    large = stage(blocked.groupBy(_BLOCK).agg(is_large.alias("large")).where("large").select(_BLOCK))
+
+    links = _small_block_links(lookup(blocked, large, _BLOCK, "left_anti", spread_by="node"))
+    if not large.isEmpty():
+        crowded = stage(lookup(blocked, large, _BLOCK, "left_semi", spread_by="node"))
+        links = links.unionByName(_large_block_links(crowded))
+    return links.distinct()
+
+
+def _small_block_links(blocked: DataFrame) -> DataFrame:
+    """Link equal texts and those that share a spelling. The spellings never leave a block's row."""
+    members = F.collect_list(F.struct("text", "node")).alias("members")
+    shared = blocked.repartition(*_BLOCK).groupBy(_BLOCK).agg(members).where(F.size("members") > 1)
+    holders = F.min("node").alias("first"), F.collect_list("node").alias("nodes")
+    texts = shared.select(*_BLOCK, F.inline("members")).groupBy(*_BLOCK, "text").agg(*holders)
+    blocks = texts.groupBy(_BLOCK).agg(F.collect_list(F.struct("text", "first", "nodes")).alias("texts"))
+
+    def star(nodes: Column, other: Column) -> Column:
+        return F.transform(nodes, lambda node: F.struct(node.alias("node"), other.alias("other")))
+
+    def spelled(held: Column) -> Column:
+        spellings = F.flatten(F.transform(_forms(held["text"]), _short_spellings))
+        return F.transform(spellings, lambda one: F.struct(one.alias("key"), held["first"].alias("node")))
+
+    def neighbours(ordered: Column) -> Column:
+        def link(this: Column, index: Column) -> Column:
+            last = F.get(ordered, index - 1)
+            meet = (this["key"] == last["key"]) & (this["node"] != last["node"])
+            return F.when(meet, star(F.array(this["node"], last["node"]), last["node"]))
+
+        return F.flatten(F.array_compact(F.transform(ordered, link)))
+
+    repeated = F.filter("texts", lambda held: F.size(held["nodes"]) > 1)
+    equal = F.transform(repeated, lambda held: star(held["nodes"], held["first"]))
+    # As the one element of an array, the sorted spellings are computed once and not for each use.
+    near = F.transform(F.array(F.sort_array(F.flatten(F.transform("texts", spelled)))), neighbours)
+    links = F.when(F.size("texts") > 1, F.concat(equal, near)).otherwise(equal)
+    return blocks.select(F.inline(F.flatten(links)), "rule")
+
+
+def _large_block_links(blocked: DataFrame) -> DataFrame:
+    """The same for blocks of any size, with the spellings of each different text spread over tasks."""
+    firsts = blocked.groupBy(*_BLOCK, "text").agg(F.min("node").alias("node"))
+    texts = firsts.select("node", *_BLOCK, F.posexplode(_forms(F.col("text"))).alias("form", "text"))
+    equal = link_by_key(blocked, [*_BLOCK, "text"]).select("node", "other", "rule")
+    near = link_by_key(stage(_spellings(texts)), [*_BLOCK, "spelling"])
+    return equal.union(near.select(equal.columns))
 
 
 def _block(rule: MatchRule) -> Column:
@@ -145,18 +194,30 @@ def _block(rule: MatchRule) -> Column:
     return F.when(~any_of(map(F.isnull, exact)), F.xxhash64(*exact))
 
 
-def _forms(detail: str) -> Column:
-    """The ways to write a detail. A name may have the family name first, or any order.
+def _text(detail: str) -> Column:
+    """A detail as it is compared. A name keeps its words in the given order.
 
-    Sorting its words is not enough, since a slip in a first letter changes their order. Other
-    details lose their spaces, so that a stray letter between two words is one slip and not two.
+    Other details lose their spaces, so that a stray letter between two words is one slip and not two.
     """
-    if detail != "name":
-        return F.array(F.replace(detail, F.lit(" ")))
-    words = F.col("name_words")
+    return F.array_join("name_words", " ") if detail == "name" else F.replace(detail, F.lit(" "))
+
+
+def _forms(text: Column) -> Column:
+    """The ways to write the text of a ``rule``. A name may have the family name first, or any order.
+
+    Sorting its words is not enough, since a slip in a first letter changes their order.
+    """
+    words = F.split(text, " ")
     turned = F.array_append(F.slice(words, 2, F.size(words)), F.get(words, 0))
-    orders = words, turned, F.sort_array(words)
-    return F.array_distinct(F.array(*(F.array_join(order, " ") for order in orders)))
+    orders = F.array(text, *(F.array_join(order, " ") for order in (turned, F.sort_array(words))))
+    on_names = [number for number, rule in enumerate(MATCH_RULES) if rule.similar == "name"]
+    return F.when(F.col("rule").isin(on_names), F.array_distinct(orders)).otherwise(F.array(text))
+
+
+def _short_spellings(text: Column) -> Column:
+    """Hashes that match as those of ``_spellings`` do, at a cost of the text's length squared."""
+    places = F.sequence(F.lit(1), F.length(text) + 1)
+    return F.transform(places, lambda place: F.xxhash64(F.overlay(text, F.lit(""), place, 1)))
 
 
 def _spellings(texts: DataFrame) -> DataFrame:
