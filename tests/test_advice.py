@@ -104,6 +104,19 @@ def test_neighbours_are_matched_without_storing_their_spellings(spark):
     assert read < 12 * len(accounts)
 
 
+def test_a_name_repeated_on_a_crowded_phone_is_spelled_out_once(spark):
+    names, found = ["Wilhelmina Featherstonehaugh"] * 3_000, []
+    names += ["Featherstonehaugh, Vilhelmina", "Cy Dahl", "Cy Dhal", "Bo Ek"]
+    sign_ups = [
+        {"intake_id": n, "customer_name": name, "phone": "555 010 0001"} for n, name in enumerate(names)
+    ]
+    tables = frame(spark, schema.CUSTOMERS, []), frame(spark, schema.CUSTOMER_INTAKE, sign_ups)
+    read = rows_read(spark, lambda: found.extend(records(similar_records(*tables))))
+    wanted = dict.fromkeys(range(3_001), 0) | {3_001: 3_001, 3_002: 3_001}
+    assert {row["record_id"]: row["person_id"] for row in found} == wanted
+    assert read < 60 * len(sign_ups)
+
+
 def test_precision_and_recall_on_planted_slips_and_lookalikes(spark, tmp_path):
     chance = random.Random(3)
 
