@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import prose
+from tests.llm.corpus import edited, prose
 from tests.llm.test_line_dedup import similar
 from tests.support import tuples
 from tillbook.llm.edit_distance import head, is_similar, may_be_similar
@@ -53,3 +53,26 @@ def test_edits_at_the_end_count_exactly(spark):
     table = stage(small_frame(spark, wanted, "a string, b string"))
     found = table.withColumn("similar", is_similar(F.col("a"), F.col("b"), 0.8))
     assert sorted(tuples(found)) == sorted(wanted)
+
+
+def test_lines_shifted_by_added_and_dropped_words_need_no_long_distance(spark, short_distances_only):
+    rng = random.Random(4)
+    lines = [prose(rng, 600, "fr") for _ in range(6)]
+    shifted = [f"{prose(rng, 30)} {edited(rng, line, 10)[:-100]}" for line in lines]
+    pairs = [*zip(lines, shifted), *zip(shifted, lines)]
+    table = stage(small_frame(spark, pairs, "a string, b string"))
+    assert tuples(table.select(is_similar(F.col("a"), F.col("b"), 0.8))) == [(True,)] * 12
+
+
+def test_shifted_and_repetitive_lines_near_the_limit_count_exactly(spark):
+    rng, pairs = random.Random(5), []
+    for vocabulary in [2, 5, 200] * 30:
+        words = rng.choices(prose(rng, vocabulary, "de").split(), k=rng.randint(1, 50))
+        # Made up for the test: words dropped, doubled and replaced.
+        noisy = [rng.choice(["", f"{word} {word}", "😀"]) if rng.random() < 0.25 else word for word in words]
+        pairs.append((" ".join(words), " ".join(filter(None, noisy))))
+    wanted = [(a, b, similar(*pair)) for pair in pairs for a, b in (pair, pair[::-1])]
+    assert {verdict for *_, verdict in wanted} == {True, False}
+    table = stage(small_frame(spark, wanted, "a string, b string"))
+    found = table.withColumn("similar", is_similar(F.col("a"), F.col("b"), 0.8))
+    assert sorted(tuples(found)) == sorted(wanted)

@@ -4,6 +4,7 @@ from functools import cache
 import numpy as np
 import pytest
 import regex
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import (
@@ -15,7 +16,7 @@ from tests.llm.corpus import (
     runs_python,
     with_clashing_columns,
 )
-from tests.support import records, tuples
+from tests.support import physical_plan, records, tuples
 from tillbook.llm import passes
 from tillbook.llm.edit_distance import head, is_similar, may_be_similar
 from tillbook.llm.line_dedup import dedup_lines
@@ -139,6 +140,26 @@ def test_lines_of_any_script_are_equal_but_for_their_separators(spark):
     assert [row[0] for row in tuples(cleaned.select("n_removed_lines"))] == [0, *[1] * 6, 0]
 
 
+def test_the_corpus_is_normalised_only_once(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    docs = stage(documents(spark, ["Read more", " -- read   (MORE) ,", "read\tless"]))
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    cleaned = dedup_lines(docs).orderBy("doc_id")
+    assert [row["text"] for row in records(cleaned)] == ["Read more", "", "read\tless"]
+    assert sum(plan.count("lower(") for plan in plans) == 1
+
+
+def test_equal_rows_count_each_removed_line_once(spark):
+    rows = [(1, "subscribe now"), *[(2, "own line\nSubscribe now!\nown line")] * 2]
+    cleaned = dedup_lines(documents(spark, rows)).select("doc_id", "text", "n_removed_lines")
+    assert sorted(tuples(cleaned)) == [(1, "subscribe now", 0), *[(2, "own line", 2)] * 2]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
 
