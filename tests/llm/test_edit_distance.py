@@ -76,3 +76,15 @@ def test_shifted_and_repetitive_lines_near_the_limit_count_exactly(spark):
     table = stage(small_frame(spark, wanted, "a string, b string"))
     found = table.withColumn("similar", is_similar(F.col("a"), F.col("b"), 0.8))
     assert sorted(tuples(found)) == sorted(wanted)
+
+
+def test_short_lines_with_unlike_tails_are_not_cut_into_pieces(spark, monkeypatch):
+    def refused(first: Column, *_: Column) -> Column:
+        return F.when(F.length(first) > 0, F.raise_error("cut into pieces")).otherwise(False)
+
+    monkeypatch.setattr("tillbook.llm.edit_distance._piecewise_within", refused)
+    rng = random.Random(6)
+    passage = prose(rng, 200)[:400]
+    lines = [f"{prose(rng, count)} {passage} {prose(rng, 300, 'de')}"[:1_000] for count in range(12)]
+    table = stage(small_frame(spark, list(zip(lines, lines[1:])), "a string, b string"))
+    assert tuples(table.select(is_similar(F.col("a"), F.col("b"), 0.8))) == [(False,)] * 11

@@ -2,6 +2,7 @@ import random
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import edited, prose
 from tests.support import rows_read, tuples
@@ -41,3 +42,26 @@ def test_cut_tiers_and_spread_buckets_give_the_same_pairs_and_crowds(spark, monk
     pairs, crowds = map(tuples, search_anchors(forms, 0.8, MIN_PASS_BYTES))
     assert set(pairs) == set(wanted_pairs)
     assert sorted(crowds) == sorted(wanted_crowds)
+
+
+def test_each_pass_reads_the_lines_once(spark):
+    rng, room = random.Random(3), 15_000
+    lines = [prose(rng, 80) for _ in range(300)]
+    forms = forms_of(spark, lines)
+    passes = len(line_anchors._passes(forms, 0.8, room))
+    assert passes >= 5
+    assert rows_read(spark, lambda: search_anchors(forms, 0.8, room)) < (passes + 3) * len(lines)
+
+
+def test_anchors_travel_in_four_columns_and_come_back_whole(spark):
+    rows = [
+        (bucket, node, length, length - 1, 64)
+        for bucket in (-(2**63), -1, 0, 7, 2**63 - 1)
+        for node, length in ((0, 1), (1, 70_000), (2**62, 2**31 - 1))
+    ]
+    anchors = small_frame(spark, rows, "bucket bigint, node bigint, length int, at int, gap int")
+    common = F.col("bucket").isin(-1, 7)
+    narrow = stage(line_anchors._narrowed(anchors, common))
+    assert len(narrow.columns) == 4
+    assert narrow.select("spot").distinct().count() == 3 + 2 * 3
+    assert sorted(tuples(line_anchors._widened(narrow, common).select(anchors.columns))) == rows
