@@ -1,20 +1,21 @@
 """The seven bulk updates, each to be called inside a warehouse transaction.
 
 Every step returns the rows it inserted, deleted or altered, as a lazy DataFrame that costs
-nothing unless it is used. ``max_id`` confines a step to the rows up to that key.
+nothing unless it is used. ``max_id`` confines a step to the rows up to that key. The steps that
+alter rows also count them while writing, as ``rows`` of the observation ``altered``, if given one.
 """
 
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillbook.maintenance.totals import apply_totals, line_totals, total_updates
+from tillbook.maintenance.totals import apply_totals, is_real_change, line_totals, total_updates
 from tillbook.operators.constraints import is_too_long
 from tillbook.operators.inserts import append_rows
 from tillbook.operators.joins import lookup
-from tillbook.operators.mutations import altered_by, delete_where, update_where
+from tillbook.operators.mutations import altered_by, delete_where, is_altered, update_where
 from tillbook.sources.quarantine import set_aside
 from tillbook.sources.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, SIGN_UP_COLUMNS, TableSpec
 from tillbook.sources.scratch import stage
@@ -41,11 +42,14 @@ def is_named_like(pattern: str = COPY_NAME_PATTERN) -> Column:
     return F.col("customer_name").like(pattern)
 
 
-def recompute_order_totals(warehouse: Warehouse, max_id: int | None = None) -> DataFrame:
+def recompute_order_totals(
+    warehouse: Warehouse, max_id: int | None = None, altered: Observation | None = None
+) -> DataFrame:
     """Set totals from the lines. Returns ``total_updates`` of all orders covered."""
     orders, covered = warehouse.read(ORDERS), _up_to(ORDERS, max_id)
     totals = line_totals(warehouse.read(ORDER_ITEMS).where(covered))
-    updates = stage(total_updates(orders.where(covered), totals))
+    updates = total_updates(orders.where(covered), totals)
+    updates = stage(_counted(updates, is_real_change(), altered))
     warehouse.replace(ORDERS, apply_totals(orders, updates))
     return updates
 
@@ -104,10 +108,14 @@ def delete_customers_like(warehouse: Warehouse, pattern: str = COPY_NAME_PATTERN
 
 
 def append_customer_address(
-    warehouse: Warehouse, suffix: str = ADDRESS_SUFFIX, max_id: int | None = None
+    warehouse: Warehouse,
+    suffix: str = ADDRESS_SUFFIX,
+    max_id: int | None = None,
+    altered: Observation | None = None,
 ) -> DataFrame:
     """Add a suffix to each address. A null address stays null."""
-    return _update(warehouse, CUSTOMERS, max_id, {"address": F.concat("address", F.lit(suffix))})
+    values = {"address": F.concat("address", F.lit(suffix))}
+    return _update(warehouse, CUSTOMERS, max_id, values, altered)
 
 
 def set_order_addresses(
@@ -115,10 +123,11 @@ def set_order_addresses(
     shipping: str = SHIPPING_ADDRESS,
     billing: str = BILLING_ADDRESS,
     max_id: int | None = None,
+    altered: Observation | None = None,
 ) -> DataFrame:
     """Overwrite both addresses of each order."""
     values = {"shipping_address": F.lit(shipping), "billing_address": F.lit(billing)}
-    return _update(warehouse, ORDERS, max_id, values)
+    return _update(warehouse, ORDERS, max_id, values, altered)
 
 
 def _up_to(spec: TableSpec, max_id: int | None) -> Column:
@@ -133,8 +142,17 @@ def _delete(warehouse: Warehouse, spec: TableSpec, condition: Column) -> DataFra
 
 
 def _update(
-    warehouse: Warehouse, spec: TableSpec, max_id: int | None, values: Mapping[str, Column]
+    warehouse: Warehouse,
+    spec: TableSpec,
+    max_id: int | None,
+    values: Mapping[str, Column],
+    altered: Observation | None,
 ) -> DataFrame:
     rows, covered = warehouse.read(spec), _up_to(spec, max_id)
-    warehouse.replace(spec, update_where(rows, covered, values))
+    counted = _counted(rows, is_altered(covered, values), altered)
+    warehouse.replace(spec, update_where(counted, covered, values))
     return altered_by(rows, covered, values)
+
+
+def _counted(rows: DataFrame, condition: Column, seen: Observation | None) -> DataFrame:
+    return rows if seen is None else rows.observe(seen, F.count_if(condition).alias("rows"))

@@ -1,6 +1,6 @@
 """Order totals as their lines imply them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import AMOUNT, or_zero, value_of_lines
@@ -37,9 +37,14 @@ def total_updates(orders: DataFrame, totals: DataFrame) -> DataFrame:
     return retotalled(orders, totals).select("order_id", "old_total", new_total, "overflow")
 
 
+def is_real_change() -> Column:
+    """Whether a row of ``total_updates`` alters its total."""
+    return ~F.col("new_total").eqNullSafe(F.col("old_total"))
+
+
 def real_changes(updates: DataFrame) -> DataFrame:
     """The ``total_updates`` that alter a total."""
-    return updates.where(~F.col("new_total").eqNullSafe(F.col("old_total")))
+    return updates.where(is_real_change())
 
 
 def apply_totals(orders: DataFrame, updates: DataFrame) -> DataFrame:

@@ -13,10 +13,15 @@ def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column
     )
 
 
+def is_altered(condition: Column, values: Mapping[str, Column]) -> Column:
+    """Whether the same ``update_where`` leaves a row with a different value."""
+    assigned = F.struct(*(value.alias(name) for name, value in values.items()))
+    return condition & (assigned != F.struct(*values))
+
+
 def altered_by(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
     """The rows that the same ``update_where`` leaves with a different value."""
-    assigned = F.struct(*(value.alias(name) for name, value in values.items()))
-    return rows.where(condition & (assigned != F.struct(*values)))
+    return rows.where(is_altered(condition, values))
 
 
 def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
