@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import lookup
 from tillbook.operators.per_column import count_distinct
 from tillbook.sources.schema import Field, TableSpec
+from tillbook.sources.scratch import stage
 
 _KEY_KINDS = ("primary_key", "unique")
 
@@ -47,7 +48,7 @@ def with_outcome(rows: DataFrame, spec: TableSpec, first_wins: Sequence[str] = (
     outcome = F.coalesce(F.when(F.isnull(spec.key), "null_value"), row_problem(spec.fields))
     screened = rows
     for column in first_wins:
-        owners = rows.dropna(subset=column).groupBy(column).agg(F.min(spec.key).alias(f"_{column}"))
+        owners = stage(_owners_of_repeats(rows, spec.key, column))
         screened = lookup(screened, owners, column, "left", spread_by=spec.key, keys_like=rows)
         outcome = F.coalesce(
             outcome, F.when(F.col(f"_{column}") < F.col(spec.key), f"{column}_taken")
@@ -99,6 +100,16 @@ def require_unique_key(rows: DataFrame, spec: TableSpec) -> None:
     require_valid(rows.dropna(subset=spec.key), TableSpec(spec.name, spec.fields[:1]))
 
 
+def _owners_of_repeats(rows: DataFrame, key: str, column: str) -> DataFrame:
+    """The lowest key, as ``_<column>``, of each value that occurs more than once.
+
+    Only these can be taken. While they are few, the whole rows need no shuffle to meet them.
+    """
+    owner = F.min(key).alias(f"_{column}")
+    values = rows.dropna(subset=column).groupBy(column).agg(owner, F.count("*").alias("_rows"))
+    return values.where(F.col("_rows") > 1).drop("_rows")
+
+
 def _rules(spec: TableSpec) -> list[tuple[str, str, Column]]:
     """Kind, column and the rows to count. For a key, its distinct values are then subtracted."""
     rules = [("primary_key", spec.key, F.lit(True))]

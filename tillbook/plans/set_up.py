@@ -6,7 +6,7 @@ running it again starts afresh.
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.defaults import LOAD_TIME, SEED, TODAY
@@ -23,12 +23,22 @@ from tillbook.plans.reporting_layer import sql_objects
 from tillbook.quality.jobs import store_column_stats
 from tillbook.sources import catalog
 from tillbook.sources.columns import require_columns
+from tillbook.sources.counting import CountingWarehouse
 from tillbook.sources.draft import Draft
 from tillbook.sources.quarantine import quarantine_of
-from tillbook.sources.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES
-from tillbook.sources.scratch import scratch_scope
+from tillbook.sources.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES, TableSpec
+from tillbook.sources.scratch import scratch_scope, small_frame
 from tillbook.sources.warehouse import Warehouse, open_target
 
+LOAD_COLUMNS = {
+    "table_name": "string",
+    "rows_read": "bigint",
+    "rows_rejected": "bigint",
+    "rows_deleted": "bigint",
+    "rows_written": "bigint",
+    "amount_total": TOTAL,
+}
+
 
 def build_shop(
     spark: SparkSession,
@@ -106,39 +116,62 @@ def load_shop_database(spark: SparkSession, source: str, target: str | None = No
     A repeated primary key stops the load, as there is no telling which row is right.
     """
     raw, warehouse = Warehouse(spark, source), open_target(spark, source, target)
-    leftovers = {ORDERS: steps.is_marked(), CUSTOMERS: steps.is_named_like()}
-    accepted, rejected = {}, {}
+    raw, screened = CountingWarehouse(raw), {}
     with scratch_scope(), warehouse.transaction():
         _declare_afresh(warehouse)
         for spec in SHOP_TABLES:
             require_columns(raw, spec)
             rows = raw.read(spec)
             require_unique_key(rows, spec)
-            screened = with_outcome(rows, spec, [field.name for field in spec.fields if field.unique])
-            bad = screened.where(F.col("outcome").isNotNull())
-            rejected[spec] = warehouse.replace(quarantine_of(spec), bad)
-            accepted[spec] = screened.where(F.col("outcome").isNull()).drop("outcome")
-
-        orders = retotalled(accepted[ORDERS], line_totals(accepted[ORDER_ITEMS]))
-        for spec, rows in (accepted | {ORDERS: orders}).items():
-            warehouse.replace(spec, delete_where(rows, leftovers.get(spec, F.lit(False))))
-            warehouse.keep_next_id(spec, raw.next_id(spec))
+            unique = [field.name for field in spec.fields if field.unique]
+            screened[spec] = with_outcome(rows, spec, unique)
+
+        lines = [_load_table(raw, warehouse, spec, screened) for spec in SHOP_TABLES]
         store_column_stats(warehouse)
 
-    def count(rows: DataFrame) -> Column:
-        return rows.agg(F.count("*")).scalar()
+    ddl = ", ".join(f"{name} {kind}" for name, kind in LOAD_COLUMNS.items())
+    return small_frame(spark, [[line[name] for name in LOAD_COLUMNS] for line in lines], ddl)
 
-    return union_all(
-        warehouse.read(spec).agg(
-            F.lit(spec.name).alias("table_name"),
-            count(raw.read(spec)).alias("rows_read"),
-            count(rejected[spec]).alias("rows_rejected"),
-            count(accepted[spec].where(leftovers.get(spec, F.lit(False)))).alias("rows_deleted"),
-            F.count("*").alias("rows_written"),
-            _amount_total(F.col("total_amount") if spec is ORDERS else None),
-        )
-        for spec in SHOP_TABLES
+
+def _load_table(
+    raw: CountingWarehouse,
+    warehouse: Warehouse,
+    spec: TableSpec,
+    screened: dict[TableSpec, DataFrame],
+) -> dict:
+    """Write one table and its quarantine. Returns the ``LOAD_COLUMNS``, counted on the way."""
+    leftovers = {ORDERS: steps.is_marked(), CUSTOMERS: steps.is_named_like()}
+    is_bad, is_leftover = F.isnotnull("outcome"), leftovers.get(spec, F.lit(False))
+    left_out, written = Observation(), Observation()
+
+    def write_quarantine(rows: DataFrame) -> None:
+        warehouse.replace(quarantine_of(spec), rows.where(is_bad))
+
+    def write_table(rows: DataFrame) -> None:
+        accepted, amount = rows.where(~is_bad).drop("outcome"), None
+        if spec is ORDERS:
+            totals = line_totals(screened[ORDER_ITEMS].where(~is_bad))
+            accepted, amount = retotalled(accepted, totals), F.col("total_amount")
+        figures = F.count("*").alias("rows_written"), _amount_total(amount)
+        warehouse.replace(spec, delete_where(accepted, is_leftover).observe(written, *figures))
+
+    rows = screened[spec]
+    watched = rows.observe(
+        left_out,
+        F.count_if(is_bad).alias("rows_rejected"),
+        F.count_if(~is_bad & is_leftover).alias("rows_deleted"),
     )
+    if spec is ORDERS:
+        # Orders are shuffled to meet their totals, so it is the other write that can count them.
+        with raw.counting(spec, watched) as counted:
+            write_quarantine(counted)
+        write_table(rows)
+    else:
+        with raw.counting(spec, watched) as counted:
+            write_table(counted)
+        write_quarantine(rows if left_out.get["rows_rejected"] else rows.limit(0))
+    warehouse.keep_next_id(spec, raw.next_id(spec))
+    return {"table_name": spec.name, "rows_read": raw.row_count(spec)} | left_out.get | written.get
 
 
 def _declare_afresh(warehouse: Warehouse) -> None:
