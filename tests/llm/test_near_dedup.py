@@ -1,5 +1,6 @@
 import random
 import re
+from math import comb
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tests.llm.corpus import (
     least_reachable,
     majority_hash,
     prose,
+    signed,
     with_clashing_columns,
 )
 from tests.support import records, tuples
@@ -64,6 +66,52 @@ def test_a_dense_cluster_is_split_into_bounded_buckets_with_every_variant(spark,
     assert total == 300 * 2_081 and fullest <= 50_000
 
 
+@pytest.mark.parametrize("radius, limit", [(1, 256), (2, 256), (3, 8_000), (4, 8_000), (6, 1 << 20)])
+def test_pairs_link_however_many_of_their_differences_are_leading_bits(
+    spark, monkeypatch, radius, limit
+):
+    monkeypatch.setattr(near_dedup, "MAX_BUCKET_VARIANTS", limit)
+    rng, pairs = random.Random(radius), []
+    for leading in range(radius + 1):
+        for bit in range(58):
+            others = [bit, *rng.sample([other for other in range(58) if other != bit], radius)]
+            differing = rng.sample(range(58, 64), leading) + others
+            for distance in (radius, radius + 1):
+                value = rng.getrandbits(64)
+                moved = value ^ sum(1 << place for place in differing[:distance])
+                pairs.append((signed(value), signed(moved)))
+    table = small_frame(spark, [(value,) for pair in pairs for value in pair], "fingerprint bigint")
+    wanted = {frozenset(pair) for pair in pairs if bits_apart(*pair) <= radius}
+    assert set(map(frozenset, tuples(ball_links(table, radius)))) == wanted
+
+
+def test_twice_the_buckets_cost_one_more_shuffled_row_per_fingerprint(spark, monkeypatch):
+    pack, shuffled = near_dedup._packed_variants, []
+
+    def counting(*arguments):
+        rows = pack(*arguments)
+        shuffled.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(near_dedup, "_packed_variants", counting)
+    table = spark.range(100_000).select(F.xxhash64("id").alias("fingerprint"))
+    for limit in (1 << 21, 1 << 20):
+        monkeypatch.setattr(near_dedup, "MAX_BUCKET_VARIANTS", limit)
+        ball_links(table, 4)
+    assert shuffled == [13 * 100_000, 14 * 100_000]
+
+
+def test_every_part_of_a_dense_cluster_is_split_into_bounded_buckets(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "MAX_BUCKET_VARIANTS", 50_000)
+    parts = near_dedup._ball_parts(300, flips=2)
+    rows = near_dedup._packed_variants(spark.range(300).toDF("fingerprint"), 2, parts)
+    loads = {}
+    for row in records(rows):
+        size = sum(comb(row["open_bits"], flips) for flips in range(row["spare"] + 1))
+        loads[row["part"], row["prefix"]] = loads.get((row["part"], row["prefix"]), 0) + size
+    assert {part for part, _ in loads} == set(range(len(parts))) and max(loads.values()) <= 50_000
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second, third, fourth = (prose(random.Random(seed), 60) for seed in range(4))
     rows = [(7, first), (3, first), (3, first), (None, first), (5, None), (9, ""), (3, second)]

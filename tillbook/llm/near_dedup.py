op9_simhash_near_dedup: shuffle far fewer rows per fingerprint

Symptom: The shuffle of near-duplicate search grew as the input to the power 1.22, from 34 MB on 0.10 GB to 246 MB on 0.51 GB.
Evidence: Each fingerprint sent a row for every way to flip up to two bits of the bucket prefix, which lengthens with the corpus: 37 rows, then 56, making 182 of the 246 MB.
Fix: The ball of variants travels in parts. One flips at most one prefix bit, and three single rows, bucketed on other bits, cover the pairs that differ more in the prefix. The groups are the same.
Effect: at 0.6 GB of input CPU 748 -> 679 s, shuffle 0.42 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 39 -> 36 s, peak JVM execution memory of a task 76 -> 69 MB; at 6 GB of input CPU 5107 -> 4137 s, shuffle 7.68 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 6.37 GB, longest task 86 -> 78 s, peak JVM execution memory of a task 302 -> 117 MB; with hot keys, at 0.6 GB of input CPU 516 -> 464 s, shuffle 0.39 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 76 -> 71 MB.

@@ -7,10 +7,15 @@ and the fingerprints that collide on one are linked.
 A radius of 4 means 2,081 variants per fingerprint, which would outweigh the texts. They travel
 packed: the shuffle goes by a variant's leading bits, and one row stands for all variants of a
 fingerprint that share them. The receiving task spells them out.
+
+A larger corpus needs more leading bits, and a row for every way to flip two of them would grow with
+their square. So the ball travels in a few parts, each led by bits that it mostly leaves alone.
 """
 
+from collections.abc import Sequence
 from itertools import combinations
 from math import ceil, comb, log2
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +37,26 @@ MAX_BUCKET_VARIANTS = 1 << 21
 MAX_RADIUS = 6
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Each block costs a row per fingerprint. Two would do, but with three far fewer meet by chance.
+_BLOCKS = 3
+_BUCKET = ["part", "prefix"]
+
+
+class _Part(NamedTuple):
+    """The variants that flip at most ``lead_flips`` of the first ``lead_bits`` in an ``order``."""
+
+    order: list[int]
+    lead_bits: int
+    lead_flips: int
+
+    def flip_masks(self, start: int, stop: int, flips: int) -> np.ndarray:
+        """The ways to flip a stretch of the order that stay in this part."""
+        masks = _flip_masks(self.order[start:stop], flips)
+        lead = _mask(self.order[: self.lead_bits])
+        return masks[np.bitwise_count(masks & lead) <= self.lead_flips]
+
+
+_WHOLE_BALL = _Part(list(reversed(range(BITS))), 0, 0)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
@@ -66,10 +91,17 @@ def ball_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     """
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"The radius must be between 0 and {MAX_RADIUS} bits.")
+    flips, count = ceil(radius / 2), fingerprints.count()
+    parts = _ball_parts(count, flips)
+    orders = [part.order for part in parts]
 
     def link_bucket(bucket: pa.Table) -> pa.Table:
-        members, stems = (bucket[name].to_numpy().view(np.uint64) for name in ("fingerprint", "stem"))
-        found = _collisions(stems, bucket["spare"].to_numpy(), bucket["open_bits"][0].as_py())
+        # Links to the least fingerprint are those that the components settle soonest.
+        bucket = bucket.sort_by("fingerprint")
+        members = bucket["fingerprint"].to_numpy().view(np.uint64)
+        flipped = bucket["flipped"].to_numpy().view(np.uint64)
+        open_bits = orders[bucket["part"][0].as_py()][BITS - bucket["open_bits"][0].as_py() :]
+        found = _collisions(members ^ flipped, flips - np.bitwise_count(flipped), open_bits)
         first, second = _pairs_with_nearest(members, *found)
         near = np.bitwise_count(members[first] ^ members[second]) <= radius
         roots = _roots(len(members), first[near], second[near])
@@ -78,9 +110,12 @@ def ball_links(fingerprints: DataFrame, radius: int) -> DataFrame:
         return pa.table({"node": signed[linked], "other": signed[roots[linked]]})
 
     # Packed rows are few for the work they hold, so Spark must not merge partitions by size.
-    partitions, bucket_key = shuffle_partitions(fingerprints.sparkSession), ["prefix", "open_bits"]
-    variants = _packed_variants(fingerprints, ceil(radius / 2)).repartition(partitions, *bucket_key)
-    return variants.groupBy(*bucket_key).applyInArrow(link_bucket, "node bigint, other bigint")
+    partitions = shuffle_partitions(fingerprints.sparkSession)
+    variants = _packed_variants(fingerprints, flips, parts, count).selectExpr(
+        "fingerprint", "stem ^ fingerprint AS flipped", *_BUCKET, "open_bits"
+    )
+    buckets = variants.repartition(partitions, *_BUCKET).groupBy(*_BUCKET)
+    return buckets.applyInArrow(link_bucket, "node bigint, other bigint")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
@@ -99,54 +134,97 @@ def _ascii_lower(text: Column) -> Column:
     )
 
 
-def _packed_variants(fingerprints: DataFrame, flips: int) -> DataFrame:
-    """All variants within ``flips`` bits, in buckets of at most ``MAX_BUCKET_VARIANTS``.
+def _ball_parts(fingerprints: int, flips: int) -> list[_Part]:
+    """Parts of the ball, in one of which any two fingerprints meet if their whole balls do.
 
-    A row stands for its ``stem`` with up to ``spare`` of the lowest ``open_bits`` flipped. The
-    bits above those are the bucket's ``prefix``.
+    The first part spends fewer than ``flips`` on the prefix. A pair that it misses differs so much
+    there that at most one of the other bits can differ. Those bits are dealt into blocks, and each
+    further part flips only the prefix and one block, which packs it into a single row.
+    """
+    if not flips:
+        return [_WHOLE_BALL]
+    length = _split_bits(fingerprints * _ball_size(BITS, flips))
+    prefix, rest = _WHOLE_BALL.order[:length], _WHOLE_BALL.order[length:]
+    parts = [_Part(prefix + rest, length, flips - 1)]
+    for first in range(_BLOCKS):
+        block = rest[first::_BLOCKS]
+        unflipped = [bit for bit in rest if bit not in block]
+        parts.append(_Part(unflipped + block + prefix, len(unflipped), 0))
+    return parts
+
+
+def _packed_variants(
+    fingerprints: DataFrame,
+    flips: int,
+    parts: Sequence[_Part] = (_WHOLE_BALL,),
+    row_count: int | None = None,
+) -> DataFrame:
+    """Each part's variants within ``flips`` bits, in buckets of at most ``MAX_BUCKET_VARIANTS``.
+
+    A row stands for its ``stem`` with up to ``spare`` flips among the last ``open_bits`` in the
+    order of its ``part``. The first bits in that order are the bucket's ``prefix``.
     """
     rows = fingerprints.selectExpr("fingerprint", "fingerprint AS stem", f"{flips} AS spare")
-    open_bits, fullest = BITS, fingerprints.count() * _ball_size(BITS, flips)
+    rows = rows.withColumn("part", F.explode(F.lit(list(range(len(parts))))))
+    spares, part_and_spare = range(flips + 1), F.col("part") * (flips + 1) + F.col("spare")
+    length, fullest = 0, (row_count or fingerprints.count()) * _ball_size(BITS, flips)
     finished = []
     while True:
-        # Aim at a quarter of the limit, so that only real clusters need another split.
-        step = min(open_bits, ceil(log2(max(2, 4 * fullest / MAX_BUCKET_VARIANTS))))
-        open_bits -= step
-        masks = [_flip_masks(step, spare) << np.uint64(open_bits) for spare in range(flips + 1)]
-        choices = F.get(F.array(*(F.lit(mask.view(np.int64)) for mask in masks)), "spare")
-        rows = rows.withColumn("flip", F.explode(choices)).selectExpr(
+        start, length = length, min(BITS, length + _split_bits(fullest))
+        masks = [part.flip_masks(start, length, spare) for part in parts for spare in spares]
+        prefixes = np.array([_mask(part.order[:length]) for part in parts])
+        open_bits = [BITS - max(length, part.lead_bits) for part in parts]
+        choices = F.get(F.array(*(F.lit(mask.view(np.int64)) for mask in masks)), part_and_spare)
+        stem = F.col("stem").bitwiseXOR(F.col("flip"))
+        rows = rows.withColumn("flip", F.explode(choices)).select(
             "fingerprint",
-            "stem ^ flip AS stem",
-            "spare - bit_count(flip) AS spare",
-            f"shiftright(stem ^ flip, {open_bits}) AS prefix",
-            f"{open_bits} AS open_bits",
+            "part",
+            stem.alias("stem"),
+            (F.col("spare") - F.bit_count("flip")).alias("spare"),
+            stem.bitwiseAND(F.get(F.lit(prefixes.view(np.int64)), "part")).alias("prefix"),
+            F.get(F.lit(open_bits), "part").alias("open_bits"),
         )
-        sizes = F.lit([_ball_size(open_bits, spare) for spare in range(flips + 1)])
-        loads = rows.groupBy("prefix").agg(F.sum(F.get(sizes, "spare")).alias("variants"))
+        sizes = F.lit([_ball_size(bits, spare) for bits in open_bits for spare in spares])
+        loads = rows.groupBy(*_BUCKET).agg(F.sum(F.get(sizes, part_and_spare)).alias("variants"))
         overfull = stage(loads.where(F.col("variants") > MAX_BUCKET_VARIANTS))
         fullest = overfull.agg(F.max("variants")).first()[0]
-        if fullest is None or not open_bits:
+        if fullest is None or length == BITS:
             return union_all([*finished, rows])
-        finished.append(lookup(rows, overfull, "prefix", "left_anti", spread_by="fingerprint"))
-        rows = stage(lookup(rows, overfull, "prefix", "left_semi", spread_by="fingerprint"))
+        finished.append(lookup(rows, overfull, _BUCKET, "left_anti", spread_by="fingerprint"))
+        rows = stage(lookup(rows, overfull, _BUCKET, "left_semi", spread_by="fingerprint"))
+
+
+def _split_bits(variants: int) -> int:
+    # Aim at a quarter of the limit, so that only real clusters need another split.
+    return ceil(log2(max(2, 4 * variants / MAX_BUCKET_VARIANTS)))
 
 
 def _ball_size(bits: int, flips: int) -> int:
     return sum(comb(bits, count) for count in range(flips + 1))
 
 
-def _flip_masks(bits: int, flips: int) -> np.ndarray:
-    """Every value with at most ``flips`` of its lowest ``bits`` set."""
-    singles = [1 << bit for bit in range(bits)]
+def _mask(bits: Sequence[int]) -> np.uint64:
+    return np.uint64(sum(1 << bit for bit in bits))
+
+
+def _flip_masks(bits: Sequence[int], flips: int) -> np.ndarray:
+    """Every value with at most ``flips`` of the given bits set."""
+    singles = [1 << bit for bit in bits]
     chosen = (some for count in range(flips + 1) for some in combinations(singles, count))
     return np.fromiter(map(sum, chosen), np.uint64)
 
 
-def _collisions(stems: np.ndarray, spare: np.ndarray, open_bits: int) -> tuple[np.ndarray, ...]:
+def _collisions(
+    stems: np.ndarray, spare: np.ndarray, open_bits: Sequence[int]
+) -> tuple[np.ndarray, ...]:
     """Spell out a bucket's variants. Returns the shared ones, sorted, and the row of each."""
+    # A row can only collide with one that agrees on all the bits that are not open.
+    _, group, sizes = np.unique(stems & ~_mask(open_bits), return_inverse=True, return_counts=True)
+    has_company = sizes[group] > 1
     variants, rows = [], []
     for flips in np.unique(spare):
-        masks, chosen = _flip_masks(open_bits, flips), np.flatnonzero(spare == flips)
+        masks = _flip_masks(open_bits, flips)
+        chosen = np.flatnonzero(has_company & (spare == flips))
         variants.append((stems[chosen, None] ^ masks).ravel())
         rows.append(np.repeat(chosen.astype(np.int32), len(masks)))
     variants, rows = np.concatenate(variants), np.concatenate(rows)
